@@ -79,18 +79,21 @@ class Inputs:
 
     def check(self, *names: str, output: str) -> None:
         """Fail before any work if a table lacks columns or writing ``output`` would damage it."""
-        target = files.qualified(self.spark, output).rstrip("/") + "/"
+        self.protect(*names, output=output)
         for name in names:
-            if self._in_catalog(name):
-                continue
-            location = self.location(name)
+            location, fmt = self.location(name), self._format(name)
+            # JSON leaves out null fields, so its columns cannot be told from its files.
+            if fmt != "json":
+                stored = tables.read_source(self.spark, location, fmt)
+                tables.require_columns(stored.columns, INPUT_SCHEMAS[name], location)
+
+    def protect(self, *names: str, output: str) -> None:
+        """Refuse an ``output`` that is, holds or lies in the path of one of these tables."""
+        target = files.qualified(self.spark, output).rstrip("/") + "/"
+        for location in (self.location(name) for name in names if not self._in_catalog(name)):
             source = files.qualified(self.spark, location) + "/"
             if source.startswith(target) or target.startswith(source):
                 raise ValueError(f"the output {output} overlaps the input {location}")
-            # JSON leaves out null fields, so its columns cannot be told from its files.
-            if self._format(name) != "json":
-                stored = tables.read_path(self.spark, location, self._format(name))
-                tables.require_columns(stored.columns, INPUT_SCHEMAS[name], location)
 
     def _in_catalog(self, name: str) -> bool:
         return tables.is_table_name(self.location(name), self._format(name))

@@ -22,6 +22,7 @@ _FORMAT_OPTIONS = {
         "header": "true",
         "multiLine": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "nullValue": r"\N",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
