@@ -10,16 +10,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import settings
+from tests.helpers import settings, write_responses, write_table
 from tonegauge import limits
 from tonegauge.session import build_session
+from tonegauge.sources.schemas import INPUT_SCHEMAS
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "tonegauge-tests",
-        "local[*]",
+        # A task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
@@ -48,13 +50,23 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def minimal_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """One response with an empty comment, and word tables without rows."""
+    folder = tmp_path_factory.mktemp("minimal")
+    for name in INPUT_SCHEMAS:
+        write_table(folder, name, [])
+    write_responses(folder, [""])
+    return str(folder)
+
+
 @pytest.fixture
 def large_table_plans(spark: SparkSession) -> Iterator[None]:
     """Limits so low that every operator takes the plan meant for very large tables."""
     tiny = {
         limits.INLINE_ENTRIES.key: 0,
         limits.BROADCAST_BYTES.key: 300,
-        limits.RANKED_ROWS_PER_TASK.key: 7,
+        limits.ROWS_PER_TASK.key: 7,
     }
     with settings(spark, tiny):
         yield

@@ -40,7 +40,7 @@ def plain_predictions(weights, sequences, keep=None):
         vectors = weights[[0] * (SETTINGS.sequence_length - len(sequence)) + sequence]
         for number, bank in enumerate(banks):
             factor = 1 if keep is None else keep[number, row]
-            peaks = activation(vectors, bank.width, bank.kernel, bank.bias)
+            peaks = activation(vectors, bank.width, np.hstack(bank.kernel).T, bank.bias)
             results[row] += (peaks * factor) @ bank.out_weight
     return results
 
@@ -70,15 +70,14 @@ def test_gradients_match_finite_differences():
     weights, batch = random_weights(), windows_of(SEQUENCES)
     keep = np.random.default_rng(2).choice([0.0, 2.0], (2, len(SEQUENCES), SETTINGS.num_filters))
     gradient = np.zeros_like(weights)
-    errors, input_slopes = descent.batch_gradients(
-        weights[batch.ids].reshape(len(batch.ids), -1),
+    errors, gradient[:WORDS] = descent.batch_gradients(
+        weights[:WORDS],
         batch,
         LABELS,
         keep,
         descent.layer_views(weights, SETTINGS),
         descent.layer_views(gradient, SETTINGS),
     )
-    np.add.at(gradient, batch.ids.ravel(), input_slopes.reshape(-1, SETTINGS.embedding_dim))
     assert errors == pytest.approx(plain_predictions(weights, SEQUENCES, keep) - LABELS)
     assert gradient == pytest.approx(numeric_gradient(weights, SEQUENCES, LABELS, keep), abs=1e-6)
 

@@ -58,6 +58,11 @@ def test_on_awkward_tables(spark, awkward_dir, name):
     assert len(check(spark, name, awkward_dir)) > 0
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_minimal_tables(spark, minimal_dir, name):
+    check(spark, name, minimal_dir)
+
+
 @pytest.mark.usefixtures("large_table_plans")
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_with_large_table_plans(spark, awkward_dir, name):

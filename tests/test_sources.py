@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.helpers import assert_same_rows, rows_of, settings
@@ -80,7 +80,7 @@ def test_a_cluster_gets_no_machine_local_folder():
 @pytest.fixture
 def keyed(spark, tmp_path):
     schema = StructType.fromDDL(VERSIONS)
-    return KeyedTable(spark, str(tmp_path / "table"), schema, ["id"], F.col("id"), buckets=2)
+    return KeyedTable(spark, str(tmp_path / "table"), schema, ["id"], "id", buckets=2)
 
 
 def merge(table, *rows):
@@ -112,3 +112,9 @@ def test_the_next_merge_completes_an_interrupted_one(keyed, tmp_path):
     for path in [*tmp_path.glob("table/bucket=1/*.parquet"), *tmp_path.rglob("_PUBLISHED")]:
         path.unlink()
     assert merge(keyed, (2, 1, "c")) == [(1, 2, "b"), (2, 1, "c"), (3, 1, "a")]
+
+
+def test_a_table_with_another_layout_is_refused(keyed):
+    merge(keyed, (3, 1, "a"))
+    with pytest.raises(DataQualityError, match="other rows or settings"):
+        merge(replace(keyed, buckets=3), (3, 2, "b"))

@@ -61,7 +61,7 @@ def test_trees_equal_those_of_spark_ml(
         model = fit_gbt_baseline(labelled, no_stops, SMALL)
     predictions = dict(model.transform(labelled).select("expanded_comment", "prediction").collect())
     assert predictions == pytest.approx(spark_ml_predictions, abs=1e-6)
-    assert model.forest.at_least.max() > 1
+    assert ">= 2" in model.forest.sql("counts", tree=0)
 
 
 def test_texts_without_tokens_get_the_mean(spark, no_stops):

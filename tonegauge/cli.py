@@ -69,8 +69,8 @@ def build_parser() -> ArgumentParser:
     job(
         "merge-latest",
         "merge a batch of the export into the table of current responses",
-        lambda inputs, args: prepare.merge_export(inputs, args.output),
-    )
+        lambda inputs, args: prepare.merge_export(inputs, args.output, args.ids_per_range),
+    ).add_argument("--ids-per-range", type=int, default=prepare.IDS_PER_RANGE)
     job(
         "shards",
         "store the prepared texts and labels as shards",
@@ -167,7 +167,7 @@ def _add_stream_arguments(command: ArgumentParser) -> None:
     command.add_argument("kind", choices=_STREAMS)
     command.add_argument("--checkpoint", required=True, metavar="FOLDER")
     command.add_argument("--interval", help='such as "1 minute"; by default, catch up and end')
-    command.add_argument("--files-per-batch", type=int)
+    command.add_argument("--files-per-batch", type=int, default=StreamOptions.files_per_batch)
 
 
 def _table_location(text: str) -> tuple[str, str]:

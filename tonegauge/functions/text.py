@@ -59,22 +59,17 @@ def is_ascii(text: Column) -> Column:
     return F.length(text) == F.octet_length(text)
 
 
-def _replace_in_order(text: Column, rules: Replacements) -> Column:
-    for old, new in rules:
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
-
-
-def normalize_text(text: Column, rules: Replacements = TEXT_REPLACEMENTS) -> Column:
-    """Apply literal, case-sensitive replacements one after another.
+def normalize_text(column: str, rules: Replacements = TEXT_REPLACEMENTS) -> Column:
+    """Apply literal, case-sensitive replacements to a column, one after another.
 
     Most comments are plain ASCII, and skip the rules that could not match them.
     """
     ascii_rules = [(old, new) for old, new in rules if old.isascii()]
-    normalized = _replace_in_order(text, rules)
+    normalized = _replace_in_order(column, rules)
     if not all(new.isascii() for _, new in ascii_rules):
         return normalized
-    return F.when(is_ascii(text), _replace_in_order(text, ascii_rules)).otherwise(normalized)
+    shortcut = _replace_in_order(column, ascii_rules)
+    return F.when(is_ascii(F.col(column)), shortcut).otherwise(normalized)
 
 
 def foreign_run(text: Column, allow: str = ALLOWED_SYMBOLS) -> Column:
@@ -83,6 +78,11 @@ def foreign_run(text: Column, allow: str = ALLOWED_SYMBOLS) -> Column:
     return F.regexp_extract(text, rf"[^\x00-\x7F{allowed}]++", 0)
 
 
+def stays_foreign(column: str, rules: Replacements = TEXT_REPLACEMENTS) -> Column:
+    """Whether a column's text holds a foreign character even once it is normalized."""
+    return ~is_ascii(F.col(column)) & (foreign_run(normalize_text(column, rules)) != "")
+
+
 def first_foreign_char(text: Column) -> Column:
     """The first character beyond ASCII, allowed or not; empty if there is none."""
     return F.regexp_extract(text, _NON_ASCII, 0)
@@ -91,3 +91,15 @@ def first_foreign_char(text: Column) -> Column:
 def non_ascii_chars(text: Column) -> Column:
     """Every code point beyond ASCII, in order."""
     return F.regexp_extract_all(text, F.lit(_NON_ASCII), 0)
+
+
+def _replace_in_order(column: str, rules: Replacements) -> Column:
+    sql = f"`{column}`"
+    for old, new in rules:
+        sql = f"replace({sql}, {_sql_text(old)}, {_sql_text(new)})"
+    return F.expr(sql)
+
+
+def _sql_text(text: str) -> str:
+    """A SQL constant that needs no escaping, whatever the text and the parser's settings."""
+    return f"string(X'{text.encode().hex()}')"

@@ -28,5 +28,5 @@ INLINE_ENTRIES = Limit("spark.tonegauge.inlineEntries", 50_000)
 # Most bytes of a measured table that may be broadcast.
 BROADCAST_BYTES = Limit("spark.tonegauge.broadcastBytes", 64 * 1024 * 1024)
 
-# Most rows that one task may order when rows are ranked.
-RANKED_ROWS_PER_TASK = Limit("spark.tonegauge.rankedRowsPerTask", 500_000)
+# Most rows of an aggregated table that one task may hold, as when it ranks them.
+ROWS_PER_TASK = Limit("spark.tonegauge.rowsPerTask", 200_000)

@@ -4,6 +4,9 @@ Classification", 2014).
 Comments are far shorter than the padded sequence, and all windows of pure padding are the same.
 So padding is never stored: a row gets one window ending at each of its words and one that stands
 for the padding before them. The result is that of the padded sequence at a tenth of the work.
+
+Words also repeat, so each distinct word is multiplied with the kernels once. A window's response
+is then a sum of those products.
 """
 
 from __future__ import annotations
@@ -12,17 +15,23 @@ from typing import NamedTuple
 
 import numpy as np
 
-_WINDOWS_PER_CHUNK = 2048
+# These bound the memory of a prediction, whatever the number of rows.
+_PRODUCTS_PER_CHUNK = 2**25
+_WINDOWS_PER_BLOCK = 256
 
 
 class FilterBank(NamedTuple):
-    """The filters of one width. ``kernel`` has a row per window value and a column per filter."""
+    """The filters of one width. ``kernel`` holds a vector for each window position and filter."""
 
-    width: int
     kernel: np.ndarray
     bias: np.ndarray
     out_weight: np.ndarray
 
+    @property
+    def width(self) -> int:
+        """The number of words that a filter spans."""
+        return len(self.kernel)
+
 
 class Windows(NamedTuple):
     """The windows of successive rows: row ``i`` owns those from ``bounds[i]`` to ``bounds[i+1]``.
@@ -41,6 +50,11 @@ class Windows(NamedTuple):
         span = slice(bounds[0], bounds[-1])
         return Windows(self.ids[span], self.room[span], bounds - bounds[0])
 
+    def renumbered(self) -> tuple[np.ndarray, Windows]:
+        """The distinct ids, and the windows with each id replaced by its index among them."""
+        words, indexes = np.unique(self.ids, return_inverse=True)
+        return words, Windows(indexes.reshape(self.ids.shape), self.room, self.bounds)
+
 
 def make_windows(ids: np.ndarray, lengths: np.ndarray, width: int, length: int) -> Windows:
     """Lay out rows whose unpadded ids, at most ``length`` each, follow one another in ``ids``."""
@@ -55,27 +69,43 @@ def make_windows(ids: np.ndarray, lengths: np.ndarray, width: int, length: int)
     return Windows(contexts, length - lengths[row] + words_seen, bounds)
 
 
-def convolve(inputs: np.ndarray, room: np.ndarray, bank: FilterBank) -> np.ndarray:
-    """Each filter's response to each embedded window, before the bias."""
-    responses = inputs[:, -len(bank.kernel) :] @ bank.kernel
-    responses[room < bank.width] = -np.inf
+def project(vectors: np.ndarray, bank: FilterBank) -> np.ndarray:
+    """What each word adds to a filter's response, by word, window position and filter."""
+    products = vectors @ bank.kernel.reshape(-1, vectors.shape[1]).T
+    return products.reshape(len(vectors), bank.width, -1)
+
+
+def convolve(products: np.ndarray, ids: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Each filter's response to each window, before the bias."""
+    width = products.shape[1]
+    responses = products[ids[:, -width], 0]
+    for position in range(1, width):
+        responses += products[ids[:, position - width], position]
+    responses[room < width] = -np.inf
     return responses
 
 
 def predict(embedding: np.ndarray, banks: list[FilterBank], windows: Windows) -> np.ndarray:
-    """Per row, the weighted sum of every filter's highest rectified response."""
+    """Per row, the weighted sum of every filter's highest rectified response.
+
+    In double precision, a prediction does not depend visibly on the rows batched with it.
+    """
     sizes = np.diff(windows.bounds)
+    words, local = windows.renumbered()
+    products_per_word = max((bank.width * len(bank.bias) for bank in banks), default=0)
+    if len(sizes) > 1 and len(words) * products_per_word > _PRODUCTS_PER_CHUNK:
+        halves = windows.rows(0, len(sizes) // 2), windows.rows(len(sizes) // 2, len(sizes))
+        return np.concatenate([predict(embedding, banks, half) for half in halves])
+
     predictions = np.zeros(len(sizes))
-    # Rows of equal size form a block, whose maximum over positions is a single operation.
-    for size in np.unique(sizes):
-        alike = np.flatnonzero(sizes == size)
-        step = max(1, _WINDOWS_PER_CHUNK // size)
-        for start in range(0, len(alike), step):
-            rows = alike[start : start + step]
-            chosen = (windows.bounds[rows, None] + np.arange(size)).ravel()
-            inputs = embedding[windows.ids[chosen]].reshape(len(chosen), -1)
-            for bank in banks:
-                responses = convolve(inputs, windows.room[chosen], bank)
-                peaks = responses.reshape(len(rows), size, -1).max(axis=1) + bank.bias
+    for bank in banks:
+        products = project(embedding[words].astype(np.float64), bank)
+        # Rows of equal size form a block, whose maximum over positions is a single operation.
+        for size in np.unique(sizes):
+            alike, step = np.flatnonzero(sizes == size), max(1, _WINDOWS_PER_BLOCK // size)
+            for rows in np.split(alike, range(step, len(alike), step)):
+                chosen = (local.bounds[rows] + np.arange(size)[:, None]).ravel()
+                responses = convolve(products, local.ids[chosen], local.room[chosen])
+                peaks = responses.reshape(size, len(rows), -1).max(axis=0) + bank.bias
                 predictions[rows] += (np.maximum(peaks, 0) * bank.out_weight).sum(axis=1)
     return predictions

@@ -8,12 +8,16 @@ as plain rows.
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 import numpy as np
 
-from tonegauge.models.convolution import FilterBank, Windows, convolve
+from tonegauge.models.convolution import FilterBank, Windows, convolve, project
 from tonegauge.models.settings import CnnSettings
 
+# The filter banks and the output's intercept.
+Layers = tuple[list[FilterBank], np.ndarray]
+
 # Weights with their first and second moments.
 State = list[np.ndarray]
 
@@ -28,22 +32,20 @@ _NEGLIGIBLE = 1e-30
 
 def layer_rows(settings: CnnSettings) -> int:
     """How many rows at the end of the weight matrix hold the filters and the output layer."""
-    values = 1 + settings.num_filters * sum(
-        width * settings.embedding_dim + 2 for width in settings.filter_sizes
-    )
-    return math.ceil(values / settings.embedding_dim)
+    scalars = 2 * len(settings.filter_sizes) * settings.num_filters + 1
+    kernel_rows = sum(settings.filter_sizes) * settings.num_filters
+    return kernel_rows + math.ceil(scalars / settings.embedding_dim)
 
 
-def layer_views(weights: np.ndarray, settings: CnnSettings) -> tuple[list[FilterBank], np.ndarray]:
+def layer_views(weights: np.ndarray, settings: CnnSettings) -> Layers:
     """The filter banks and the intercept, as views that share memory with ``weights``."""
-    values = weights[-layer_rows(settings) :].reshape(-1)
-    banks, start = [], 1
-    for width in settings.filter_sizes:
-        stop = start + (width * settings.embedding_dim + 2) * settings.num_filters
-        block = values[start:stop].reshape(-1, settings.num_filters)
-        banks.append(FilterBank(width, block[:-2], block[-2], block[-1]))
-        start = stop
-    return banks, values[:1]
+    ends = np.cumsum(settings.filter_sizes) * settings.num_filters
+    *kernels, rest = np.split(weights[-layer_rows(settings) :], ends)
+    scalars = rest.reshape(-1)
+    per_bank = scalars[: 2 * len(kernels) * settings.num_filters].reshape(len(kernels), 2, -1)
+    shape = (-1, settings.num_filters, settings.embedding_dim)
+    banks = [FilterBank(kernel.reshape(shape), *pair) for kernel, pair in zip(kernels, per_bank)]
+    return banks, scalars[-1:]
 
 
 def initial_weights(settings: CnnSettings, word_ids: int, mean_label: float) -> np.ndarray:
@@ -63,23 +65,23 @@ def initial_weights(settings: CnnSettings, word_ids: int, mean_label: float) ->
 
 
 def batch_gradients(
-    inputs: np.ndarray,
+    vectors: np.ndarray,
     batch: Windows,
     labels: np.ndarray,
     keep: np.ndarray,
-    layers: tuple[list[FilterBank], np.ndarray],
-    gradients: tuple[list[FilterBank], np.ndarray],
+    layers: Layers,
+    gradients: Layers,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Fill ``gradients`` for a batch's mean squared error; return its errors and input gradient.
+    """Fill ``gradients`` for a batch's mean squared error; return its errors and word gradients.
 
-    ``keep`` holds the dropout factor of each bank, row and filter.
+    The batch's ids index ``vectors``. ``keep`` is the dropout factor by bank, row and filter.
     """
     banks, intercept = layers
-    responses = np.stack([convolve(inputs, batch.room, bank) for bank in banks])
-    spans = zip(batch.bounds[:-1], batch.bounds[1:])
+    responses = np.stack([convolve(project(vectors, b), batch.ids, batch.room) for b in banks])
+    spans = pairwise(batch.bounds.tolist())
     winners = np.stack([responses[:, a:b].argmax(axis=1) + a for a, b in spans], axis=1)
-    biases = np.stack([bank.bias for bank in banks])[:, None]
-    out_weights = np.stack([bank.out_weight for bank in banks])[:, None]
+    biases = np.array([[bank.bias] for bank in banks])
+    out_weights = np.array([[bank.out_weight] for bank in banks])
     peaks = np.take_along_axis(responses, winners, axis=1) + biases
     gates = keep * (peaks > 0)
     activations = peaks * gates
@@ -87,18 +89,24 @@ def batch_gradients(
 
     slopes = errors * (2 / len(labels))
     peak_slopes = gates * out_weights * slopes[:, None]
-    response_slopes = np.zeros_like(responses)
-    np.put_along_axis(response_slopes, winners, peak_slopes, axis=1)
-    input_slopes = np.zeros_like(inputs)
+    word_gradient = np.zeros_like(vectors)
     bank_gradients, intercept_gradient = gradients
     for number, (bank, gradient) in enumerate(zip(banks, bank_gradients)):
-        seen = slice(-len(bank.kernel), None)
-        np.matmul(inputs[:, seen].T, response_slopes[number], out=gradient.kernel)
+        # An active filter's slope goes to the products that make up its winning window.
+        width, filters, dim = bank.kernel.shape
+        active = np.flatnonzero(gates[number])
+        words = batch.ids[winners[number].take(active), -width:]
+        cells = (words * width + np.arange(width)) * filters + active[:, None] % filters
+        product_slopes = np.zeros((len(vectors), width * filters), vectors.dtype)
+        shares = peak_slopes[number].take(active).repeat(width)
+        np.add.at(product_slopes.reshape(-1), cells.ravel(), shares)
+
+        np.matmul(product_slopes.T, vectors, out=gradient.kernel.reshape(-1, dim))
+        word_gradient += product_slopes @ bank.kernel.reshape(-1, dim)
         gradient.bias[:] = peak_slopes[number].sum(axis=0)
         gradient.out_weight[:] = slopes @ activations[number]
-        input_slopes[:, seen] += response_slopes[number] @ bank.kernel.T
     intercept_gradient[:] = slopes.sum()
-    return errors, input_slopes
+    return errors, word_gradient
 
 
 class Adam:
@@ -188,14 +196,11 @@ def run_batches(
     errors = np.empty(len(labels))
     for start in starts:
         rows = slice(start, start + settings.batch_size)
-        batch, targets = windows.rows(rows.start, rows.stop), labels[rows].astype(weights.dtype)
-        words, slots = np.unique(batch.ids.ravel(), return_inverse=True)
-        state = adam.current(words)
-        inputs = state[0][slots].reshape(len(batch.ids), -1)
+        words, batch = windows.rows(rows.start, rows.stop).renumbered()
+        state, targets = adam.current(words), labels[rows].astype(weights.dtype)
         shape = (len(settings.filter_sizes), len(targets), settings.num_filters)
         keep = (random.random(shape) >= settings.dropout_rate) * survivor
-        errors[rows], slopes = batch_gradients(inputs, batch, targets, keep, layers, gradients)
-        slot_of_word = (slots == np.arange(len(words))[:, None]).astype(weights.dtype)
-        adam.step(words, state, slot_of_word @ slopes.reshape(len(slots), -1), layer_gradient)
+        errors[rows], gradient = batch_gradients(state[0], batch, targets, keep, layers, gradients)
+        adam.step(words, state, gradient, layer_gradient)
     adam.finish()
     return errors

@@ -130,17 +130,15 @@ def _train_shard(
     table = table.take(random.permutation(every_copy))
 
     sequences = table["term_ids"].combine_chunks()
-    ids = sequences.flatten().to_numpy()
-    words = np.union1d([0], ids)
-    all_rows = len(shared.value)
-    rows = np.concatenate([words, np.arange(all_rows - layer_rows(settings), all_rows)])
-    weights = shared.value[rows]
-    windows = make_windows(
-        np.searchsorted(words, ids),
+    words, windows = make_windows(
+        sequences.flatten().to_numpy(),
         sequences.value_lengths().to_numpy(),
         max(settings.filter_sizes),
         settings.sequence_length,
-    )
+    ).renumbered()
+    all_rows = len(shared.value)
+    rows = np.concatenate([words, np.arange(all_rows - layer_rows(settings), all_rows)])
+    weights = shared.value[rows]
     errors = run_batches(weights, settings, windows, table["label"].to_numpy(), random)
 
     totals = (len(errors), np.square(errors).sum(), np.abs(errors).sum())

@@ -46,8 +46,9 @@ class Examples:
         return deal(rows.drop("split", "wave"), shards, "shard", salt=epoch)
 
     def validation(self) -> DataFrame:
-        """The validation examples."""
-        return self.table.where(F.col("split") == VALIDATION)
+        """The validation examples. They are small for the work they take, so they are spread."""
+        tasks = self.sharding.shards(self.validation_rows)
+        return self.table.where(F.col("split") == VALIDATION).repartition(tasks, "term_ids", "label")
 
 
 def store_examples(

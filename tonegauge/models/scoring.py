@@ -59,7 +59,7 @@ class TextCnnModel(Model):
         settings = network.settings
         banks, intercept = layer_views(network.weights, settings)
         # The intercept is a filter that always responds with 1.
-        constant = FilterBank(1, np.zeros((settings.embedding_dim, 1)), np.ones(1), intercept)
+        constant = FilterBank(np.zeros((1, 1, settings.embedding_dim)), np.ones(1), intercept)
         embedding = network.weights[: -layer_rows(settings)]
         length = settings.sequence_length
         return cls(examples.vocabulary, embedding, [*banks, constant], length, text, examples.ids)
@@ -75,11 +75,9 @@ class TextCnnModel(Model):
         terms = self._vocabulary.toArrow().sort_by("term_id")["term"].to_pylist()
         embeddings = list(zip([PADDING_TERM, *terms], self._embedding, strict=True))
         filters = [
-            (f"bank{number}_{index:05d}", bank.width, kernel, float(bias), float(out_weight))
+            (f"bank{number}_{n:05d}", bank.width, bank.kernel[:, n].ravel().tolist(), bias, weight)
             for number, bank in enumerate(self._banks)
-            for index, (kernel, bias, out_weight) in enumerate(
-                zip(bank.kernel.T.tolist(), bank.bias, bank.out_weight)
-            )
+            for n, (bias, weight) in enumerate(zip(bank.bias.tolist(), bank.out_weight.tolist()))
         ]
         overwrite_table(
             small_table(spark, embeddings, CNN_EMBEDDINGS), target.location("cnn_embeddings")
@@ -152,9 +150,9 @@ def _load_banks(filters: DataFrame, dim: int, length: int) -> list[FilterBank]:
     banks = []
     for span in sorted(table["width"].unique().to_pylist()):
         bank = table.filter(pc.equal(table["width"], span))
-        kernel = pc.list_flatten(bank["kernel"]).to_numpy().reshape(len(bank), span * dim).T
+        kernel = pc.list_flatten(bank["kernel"]).to_numpy().reshape(len(bank), span, dim)
         bias, out_weight = bank["bias"].to_numpy(), bank["out_weight"].to_numpy()
-        banks.append(FilterBank(span, kernel, bias, out_weight))
+        banks.append(FilterBank(kernel.swapaxes(0, 1).copy(), bias, out_weight))
     return banks
 
 
@@ -187,8 +185,7 @@ def _vector_scorer(
 def _score(
     sequences: pa.Array, ids: np.ndarray, embedding: np.ndarray, banks: Sequence[tuple], length: int
 ) -> pa.Array:
-    # In double precision, a prediction does not depend visibly on the rows batched with it.
-    precise = [FilterBank(width, *(p.astype(np.float64) for p in parts)) for width, *parts in banks]
-    widest = max((bank.width for bank in precise), default=1)
+    banks = [FilterBank(*parts) for parts in banks]
+    widest = max((bank.width for bank in banks), default=1)
     windows = make_windows(ids, sequences.value_lengths().to_numpy(), widest, length)
-    return pa.array(predict(embedding.astype(np.float64), precise, windows))
+    return pa.array(predict(embedding, banks, windows))

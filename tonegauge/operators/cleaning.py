@@ -9,13 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonegauge.functions.parsing import flag_equals, parse_boolean, parse_int, parse_timestamp
-from tonegauge.functions.text import (
-    TEXT_REPLACEMENTS,
-    Replacements,
-    foreign_run,
-    is_ascii,
-    normalize_text,
-)
+from tonegauge.functions.text import TEXT_REPLACEMENTS, Replacements, stays_foreign
 
 Parsers = Mapping[str, Callable[[Column], Column]]
 
@@ -72,9 +66,8 @@ def fold_case(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def drop_incomplete(typed: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Keep the rows that have every required value. Empty text counts as a value."""
-    for name in required:
-        typed = typed.where(F.col(name).isNotNull())
-    return typed
+    # Unlike dropna, one test per column reaches the scan.
+    return typed.where(" AND ".join(f"`{name}` IS NOT NULL" for name in required))
 
 
 def drop_sentinel(
@@ -91,30 +84,33 @@ def split_by_charset(
 
     This tests characters, not language: foreign text in ASCII passes, and an unlisted emoji fails.
     """
-    foreign = _stays_foreign(F.col(column), rules)
+    foreign = stays_foreign(column, rules)
     return df.where(~foreign), df.where(foreign)
 
 
 def screen(
-    typed: DataFrame,
+    raw: DataFrame,
     required: Sequence[str] = REQUIRED_COLUMNS,
     rules: Replacements = TEXT_REPLACEMENTS,
 ) -> DataFrame:
-    """Add each row's screening ``status`` and its first ``missing_column``; no row is dropped."""
-    missing = F.coalesce(*[F.when(F.col(name).isNull(), name) for name in required])
+    """Add each export row's screening ``status`` and its first ``missing_column``.
+
+    The row itself stays as delivered, so a rejected one still shows its unreadable value.
+    """
+
+    def typed(name: str) -> Column:
+        return EXPORT_PARSERS[name](raw[name]) if name in EXPORT_PARSERS else raw[name]
+
+    missing = F.coalesce(*[F.when(F.isnull(typed(name)), name) for name in required])
     status = (
-        F.when(F.col("missing_column").isNotNull(), INCOMPLETE)
-        .when(F.col("sentiment_score") == UNSCORED, ZERO_SCORE)
-        .when(_stays_foreign(F.col("comment"), rules), CHARSET)
+        F.when(F.isnotnull("missing_column"), INCOMPLETE)
+        .when(typed("sentiment_score") == UNSCORED, ZERO_SCORE)
+        .when(stays_foreign("comment", rules), CHARSET)
         .otherwise(KEPT)
     )
-    return typed.withColumn("missing_column", missing).withColumn("status", status)
+    return raw.withColumn("missing_column", missing).withColumn("status", status)
 
 
 def has_status(status: str) -> Column:
     """Whether a screened row has this status."""
     return F.col("status") == status
-
-
-def _stays_foreign(text: Column, rules: Replacements) -> Column:
-    return ~is_ascii(text) & (foreign_run(normalize_text(text, rules)) != "")

@@ -19,7 +19,6 @@ from tonegauge.operators.gaps import Pairs
 from tonegauge.operators.joins import attach_totals
 from tonegauge.operators.ranking import running_totals
 from tonegauge.operators.sizing import measure
-from tonegauge.sources.workspace import materialize
 
 Values = Mapping[str, Column]
 
@@ -43,7 +42,7 @@ def value_counts(df: DataFrame, values: Values, label: str) -> DataFrame:
 
 def value_shares(df: DataFrame, values: Values, label: str) -> DataFrame:
     """``value_counts`` with each count's ``percentage``, half up to two decimal places."""
-    counts = materialize(value_counts(df, values, label))
+    counts = measure(value_counts(df, values, label)).table
     totals = counts.groupBy(label).agg(F.sum("responses").alias("total"))
     percentage = F.round(exact_ratio(F.col("responses"), F.col("total")), 4) * 100
     return _per_name(counts, totals, label).select(
@@ -88,7 +87,7 @@ def histogram(df: DataFrame, values: Values, bins: Mapping[str, int], label: str
 
     A bin holds its lower edge, and the last one also its upper edge. A constant has one bin.
     """
-    counts = materialize(value_counts(df, values, label))
+    counts = measure(value_counts(df, values, label)).table
     low, span = F.col("low"), F.col("high") - F.col("low")
     wanted = F.create_map(*[F.lit(part) for name in values for part in (name, bins[name])])
     ranges = (
@@ -123,7 +122,7 @@ def density_curve(df: DataFrame, values: Values, label: str, points: int = 200)
 
     A constant has no curve.
     """
-    counts = materialize(value_counts(df, values, label))
+    counts = measure(value_counts(df, values, label)).table
     means = counts.groupBy(label).agg((F.sum(_mass()) / F.sum("responses")).alias("mean"))
     shapes = (
         _per_name(counts, means, label)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
@@ -20,8 +20,10 @@ from tonegauge.sources.workspace import materialize
 Combine = Callable[[Column, Column], Column]
 
 _ENTRIES_PER_MAP = 4
-_INLINE_ENTRY_BYTES = 32 * 1024
-_INLINE_TOTAL_BYTES = 8 * 1024 * 1024
+_USUAL_ENTRY_BYTES = 256
+# Spark's JSON reader refuses keys that are much longer.
+_LONGEST_ENTRY_BYTES = 32 * 1024
+_INLINE_BYTES = 8 * 1024 * 1024
 
 
 class TokenLookup:
@@ -54,24 +56,35 @@ class TokenLookup:
         Spark searches a map from its first key to its last, so the entries are hashed into many
         small maps and a lookup searches only one of them.
         """
-        limit = INLINE_ENTRIES.value(self._entries.sparkSession)
-        entry = F.to_json(F.create_map("token", "value"))
-        bounded_entry = F.when(F.octet_length(entry) <= _INLINE_ENTRY_BYTES, entry)
-        rows = self._entries.limit(limit + 1).select(F.hash("token"), bounded_entry).collect()
-        if len(rows) > limit or any(text is None for _, text in rows):
-            return None
-        if sum(len(text) for _, text in rows) > _INLINE_TOTAL_BYTES:
+        rows = self._fetch_if_small()
+        if rows is None:
             return None
-
         members: list[list[str]] = [[] for _ in range(len(rows) // _ENTRIES_PER_MAP + 1)]
-        for code, text in rows:
+        for code, _, text in rows:
             members[code % len(members)].append(text[1:-1])
         document = "[{" + "},{".join(",".join(entries) for entries in members) + "}]"
-        value_type = self._entries.schema["value"].dataType
-        maps = F.from_json(F.lit(document), ArrayType(MapType(StringType(), value_type)))
+        maps_type = ArrayType(MapType(StringType(), self._entries.schema["value"].dataType))
+        maps = F.from_json(F.lit(document), maps_type, {"mode": "FAILFAST"})
         map_count = len(members)
         return lambda token: F.try_element_at(F.get(maps, F.pmod(F.hash(token), map_count)), token)
 
+    def _fetch_if_small(self, longest: int = _USUAL_ENTRY_BYTES) -> list[Row] | None:
+        """Each entry's hash, size and JSON. A long entry is fetched only once the total is known."""
+        limit = INLINE_ENTRIES.value(self._entries.sparkSession)
+        rows = (
+            self._entries.limit(limit + 1)
+            .selectExpr("hash(token) AS code", "to_json(map(token, value)) AS text")
+            .withColumn("size", F.octet_length("text"))
+            .selectExpr("code", "size", f"if(size <= {longest}, text, NULL)")
+            .collect()
+        )
+        sizes = [0, *(row.size for row in rows)]
+        if len(rows) > limit or sum(sizes) > _INLINE_BYTES or max(sizes) > _LONGEST_ENTRY_BYTES:
+            return None
+        if max(sizes) > longest:
+            return self._fetch_if_small(_LONGEST_ENTRY_BYTES)
+        return rows
+
     def _map_by_join(
         self, df: DataFrame, tokens: Column, output: str, combine: Combine
     ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonegauge.functions.text import normalize_text
+from tonegauge.operators.cleaning import cast_columns
 from tonegauge.operators.gaps import LEXICON_PAIRS, absolute_gaps
 from tonegauge.operators.language import expand_terms, lemmatize, lexicon_polarity
 from tonegauge.operators.lookup import TokenLookup
@@ -37,7 +38,7 @@ def expand_comments(kept: DataFrame, meanings: TokenLookup) -> DataFrame:
 
     ``expanded_abbreviations`` heeds case, so it also lists words that were merely lower-cased.
     """
-    normalized = kept.withColumn("comment", normalize_text(F.col("comment")))
+    normalized = kept.withColumn("comment", normalize_text("comment"))
     return (
         expand_terms(normalized, "comment", meanings, "expanded_comment")
         .withColumn("original_words", F.split("comment", " "))
@@ -49,8 +50,8 @@ def expand_comments(kept: DataFrame, meanings: TokenLookup) -> DataFrame:
 def reduce_comments(
     kept: DataFrame, meanings: TokenLookup, stops: TokenLookup, lemmas: TokenLookup
 ) -> DataFrame:
-    """Expand the comments and reduce ``expanded_comment`` to lemmas: the models' input."""
-    expanded = expand_comments(kept.select(*CARRIED_COLUMNS), meanings)
+    """Type the rows, expand their comments and reduce those to lemmas: the models' input."""
+    expanded = expand_comments(cast_columns(kept).select(*CARRIED_COLUMNS), meanings)
     return lemmatize(expanded, "expanded_comment", stops, lemmas, "expanded_comment")
 
 

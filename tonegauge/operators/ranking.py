@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonegauge.limits import RANKED_ROWS_PER_TASK
 from tonegauge.operators.sizing import measure
 from tonegauge.sources.workspace import materialize
 
@@ -50,9 +48,8 @@ def running_totals(
     into ordered slices; each sums its own rows and adds the totals of the slices before it.
     """
     measured = measure(df)
-    slices = math.ceil(measured.rows / RANKED_ROWS_PER_TASK.value(df.sparkSession))
     group = Window.partitionBy(*by)
-    if slices <= 1:
+    if measured.tasks == 1:
         so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return measured.table.select(
             "*",
@@ -61,7 +58,7 @@ def running_totals(
         )
 
     # Range boundaries are sampled, so the slices are stored before two plans rely on them.
-    ranged = measured.table.repartitionByRange(slices, *by, *order)
+    ranged = measured.table.repartitionByRange(measured.tasks, *by, *order)
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
     earlier = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

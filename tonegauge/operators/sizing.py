@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
-from tonegauge.limits import BROADCAST_BYTES
+from tonegauge.limits import BROADCAST_BYTES, ROWS_PER_TASK
 from tonegauge.sources.workspace import materialize
 
 _BYTES_PER_FIELD = 16
@@ -28,24 +29,36 @@ class Measured:
         """Whether the whole table may be sent to every executor."""
         return self.total_bytes <= BROADCAST_BYTES.value(self.table.sparkSession)
 
+    @property
+    def tasks(self) -> int:
+        """How many tasks the rows need."""
+        return max(1, math.ceil(self.rows / ROWS_PER_TASK.value(self.table.sparkSession)))
+
     def reduced_to(self, table: DataFrame) -> Measured:
         """The same bounds for a filter or a roll-up of this table."""
         return replace(self, table=table)
 
 
 def measure(df: DataFrame) -> Measured:
-    """Compute ``df`` once, keep it in the shared folder and take its size."""
-    table = materialize(df)
-    row_bytes = sum(_field_bytes(field) for field in table.schema)
-    rows, total, widest = table.agg(F.count("*"), F.sum(row_bytes), F.max(row_bytes)).first()
-    return Measured(table, rows, total or 0, widest or 0)
+    """Compute ``df`` once, keep it in the shared folder and take its size on the way.
+
+    The table comes back in no more partitions than its rows need, which spares a small one the
+    shuffles of the following steps.
+    """
+    row_bytes = F.expr(" + ".join(_field_bytes(field) for field in df.schema))
+    size = Observation()
+    figures = {"rows": F.count("*"), "total": F.sum(row_bytes), "widest": F.max(row_bytes)}
+    table = materialize(df.observe(size, *[value.alias(name) for name, value in figures.items()]))
+    observed = size.get
+    measured = Measured(table, *(observed[name] or 0 for name in figures))
+    return measured.reduced_to(table.coalesce(measured.tasks))
 
 
-def _field_bytes(field: StructField) -> Column:
+def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, StringType):
-        content = F.col(field.name)
+        content = f"`{field.name}`"
     elif isinstance(field.dataType, AtomicType):
-        return F.lit(_BYTES_PER_FIELD)
+        content = "''"
     else:
-        content = F.to_json(field.name)
-    return F.coalesce(F.octet_length(content), F.lit(0)) + _BYTES_PER_FIELD
+        content = f"to_json(`{field.name}`)"
+    return f"zeroifnull(octet_length({content})) + {_BYTES_PER_FIELD}L"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import product
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,19 +82,31 @@ def compare_scores(df: DataFrame, pairs: Pairs) -> DataFrame:
 
 def correlation_matrix(df: DataFrame, scores: Sequence[str]) -> DataFrame:
     """Pearson's correlation for every ordered pair, over the rows where both values are finite."""
-
-    def row(score_a: str, score_b: str) -> dict[str, Column]:
-        # Both orders of a pair name the same aggregates, which Spark then computes once.
-        first, second = map(F.col, sorted((score_a, score_b)))
-        return {
-            "score_a": F.lit(score_a),
-            "score_b": F.lit(score_b),
-            "responses": F.regr_count(first, second),
-            "correlation": correlation(first, second),
-        }
-
+    pairs = combinations_with_replacement(range(len(scores)), 2)
+    values = ", ".join(
+        f"struct({a} AS a, {b} AS b, `{scores[a]}` AS x, `{scores[b]}` AS y)" for a, b in pairs
+    )
     finite = df.select([finite_or_null(F.col(name)).alias(name) for name in scores])
-    return summary_rows(finite, (row(a, b) for a, b in product(scores, repeat=2)))
+    # A row without values counts for nothing, but gives an empty table its pairs too.
+    blank = df.sparkSession.range(1, numPartitions=1).drop("id")
+    # One narrow aggregate per pair compiles; a single wide one for all pairs would be interpreted.
+    triangle = (
+        finite.unionByName(blank, allowMissingColumns=True)
+        .selectExpr(f"inline(array({values}))")
+        .groupBy("a", "b")
+        .agg(
+            F.regr_count("x", "y").alias("responses"),
+            correlation(F.col("x"), F.col("y")).alias("correlation"),
+        )
+    )
+    names = F.lit(list(scores))
+    both_orders = F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a")))
+    return triangle.withColumn("pair", F.explode(both_orders)).select(
+        names[F.col("pair")[0]].alias("score_a"),
+        names[F.col("pair")[1]].alias("score_b"),
+        "responses",
+        "correlation",
+    )
 
 
 def _gap_figures(gap: Column) -> dict[str, Column]:

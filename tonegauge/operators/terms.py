@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tonegauge.functions.arrays import element_counts, ngrams
 from tonegauge.functions.tokens import term_tokens
 from tonegauge.operators.entities import ENTITY_COLUMNS, ENTITY_KEY, per_entity
-from tonegauge.operators.language import remove_stop_words
+from tonegauge.operators.language import mask_stop_words, remove_stop_words
 from tonegauge.operators.lookup import TokenLookup
 from tonegauge.operators.ranking import top_per_group
 
@@ -34,8 +34,8 @@ def top_terms(
 ) -> DataFrame:
     """The ``k`` most frequent words of each group, stop words aside."""
     counts = (
-        remove_stop_words(df.select(group, text), term_tokens(F.col(text)), stops, "terms")
-        .select(group, F.explode("terms").alias("term"))
+        mask_stop_words(df.select(group, text), term_tokens(F.col(text)), stops, "terms")
+        .select(group, F.explode(F.array_compact("terms")).alias("term"))
         .groupBy(group, "term")
         .agg(F.count("*").alias("occurrences"))
     )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonegauge.functions.text import first_foreign_char, foreign_run, normalize_text
+from tonegauge.functions.text import first_foreign_char, foreign_run, normalize_text, stays_foreign
 from tonegauge.jobs import prepare
 from tonegauge.jobs.word_tables import WordTables
 from tonegauge.operators import cleaning, entities, language, profiling
-from tonegauge.operators.cleaning import CHARSET, KEPT, has_status
+from tonegauge.operators.cleaning import KEPT, has_status
 from tonegauge.operators.gaps import LEXICON, SUPPLIER
 from tonegauge.operators.preparation import expand_comments
 from tonegauge.sources.inputs import Inputs
@@ -24,7 +24,7 @@ def prepare_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 def worst_agents_by_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten agents with the most negative comments, found without a trained model."""
     inputs = Inputs(spark, data_dir)
-    kept = _screened(inputs.read_spread("raw_feedback")).where(has_status(KEPT))
+    kept = cleaning.screen(inputs.read_spread("raw_feedback")).where(has_status(KEPT))
     stats = entities.entity_stats(WordTables(inputs).prepare(kept), LEXICON, ["agent"])
     return entities.top_entities(stats, 10, ascending=True).select(
         "place", F.col("entity").alias("agent_username"), *entities.STAT_COLUMNS
@@ -44,7 +44,7 @@ def screen_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment with its typographic marks, listed accents and symbols cleaned up."""
-    normalized = normalize_text(F.col("comment")).alias("normalized_comment")
+    normalized = normalize_text("comment").alias("normalized_comment")
     return (
         _raw(spark, data_dir)
         .select("id", "comment", normalized)
@@ -57,7 +57,7 @@ def preparation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each preparation filter removes, and how many remain."""
     inputs = Inputs(spark, data_dir)
     # Rejected rows lose their text, so the same pass expands only the kept ones.
-    texts = _screened(inputs.read_spread("raw_feedback")).select(
+    texts = cleaning.screen(inputs.read_spread("raw_feedback")).select(
         "status", F.when(has_status(KEPT), F.col("comment")).alias("comment")
     )
     was_expanded = F.array_size("expanded_abbreviations") > 0
@@ -67,6 +67,16 @@ def preparation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and columns of the export, beside those of the training and scored tables."""
+    inputs = Inputs(spark, data_dir)
+    raw, training, scored = (
+        profiling.table_shape(inputs.read(name)).select(F.lit(name).alias("table_name"), "*")
+        for name in ("raw_feedback", "training_feedback", "scored_feedback")
+    )
+    return raw.union(training).union(scored)
+
+
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's shape, and each column's missing and unreadable values."""
     return profiling.missing_value_profile(_raw(spark, data_dir))
@@ -92,8 +102,8 @@ def charset_flagged_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def charset_bias_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether dropping comments with foreign characters shifts the mean supplied score."""
-    scored = cleaning.screen(cleaning.drop_sentinel(_complete(spark, data_dir)))
-    return profiling.cohort_means(scored, SUPPLIER, has_status(CHARSET))
+    scored = cleaning.drop_sentinel(_complete(spark, data_dir))
+    return profiling.cohort_means(scored, SUPPLIER, stays_foreign("comment"))
 
 
 def foreign_char_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,17 +142,13 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).read("raw_feedback")
 
 
-def _screened(raw: DataFrame) -> DataFrame:
-    return cleaning.screen(cleaning.cast_columns(raw))
-
-
 def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_incomplete(typed_feedback(spark, data_dir))
 
 
 def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     _, flagged = cleaning.split_by_charset(cleaning.drop_sentinel(_complete(spark, data_dir)))
-    return flagged.withColumn("comment", normalize_text(F.col("comment")))
+    return flagged.withColumn("comment", normalize_text("comment"))
 
 
 def _expanded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,6 +147,13 @@ SELECT count(*) AS raw_rows,
        (SELECT count(*) FROM prepared WHERE len(expanded_abbreviations) > 0) AS expanded_rows
 FROM screened"""
 
+TABLE_SHAPES = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, count(*) AS total_rows,
+               (SELECT count(*)::INT FROM (DESCRIBE {name})) AS total_columns
+        FROM {name}"""
+    for name in ("raw_feedback", "training_feedback", "scored_feedback")
+)
+
 MISSING_VALUE_PROFILE = f"WITH {SCREENED} " + " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, count(*) AS total_rows,
                {len(RAW_FEEDBACK)} AS total_columns,
@@ -187,16 +194,19 @@ SELECT id, rewritten AS expanded_comment, counted AS replaced_tokens
 FROM raw JOIN {_expanded("raw", "comment")} USING (row_no)"""
 
 EXPANSION_AUDIT = f"""WITH {SCREENED},
-compared AS (
-    SELECT id, comment, rewritten, {pieces("comment", _WHITE_SPACE)} AS original,
-           {pieces("rewritten", _WHITE_SPACE)} AS result,
-           list_filter(result, lambda w, i:
-               list_position(result, w) = i AND NOT list_contains(original, w)) AS added
-    FROM raw JOIN {_expanded("raw", "comment")} USING (row_no)
+expanded AS (
+    SELECT *, {pieces("rewritten", _WHITE_SPACE)} AS list FROM {_expanded("raw", "comment")}
+), added AS (
+    SELECT row_no, word, min(pos) AS pos
+    FROM (SELECT row_no, unnest(list) AS word, generate_subscripts(list, 1) AS pos FROM expanded)
+    ANTI JOIN (SELECT row_no, unnest({pieces("comment", _WHITE_SPACE)}) AS word FROM raw)
+        USING (row_no, word)
+    GROUP BY ALL
 )
-SELECT id, comment, rewritten AS expanded_comment, array_to_string(added, ' ') AS new_words,
-       len(added)::INT AS new_word_count
-FROM compared WHERE len(added) > 0"""
+SELECT id, comment, rewritten AS expanded_comment, new_words, new_word_count
+FROM raw JOIN expanded USING (row_no) JOIN (
+    SELECT row_no, string_agg(word, ' ' ORDER BY pos) AS new_words, count(*)::INT AS new_word_count
+    FROM added GROUP BY row_no) USING (row_no)"""
 
 ABBREVIATION_USAGE = f"""WITH {SCREENED}
 SELECT word, meaning, distinct_meanings, count(row_no) AS occurrences,

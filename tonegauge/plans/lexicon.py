@@ -10,6 +10,7 @@ from tonegauge.operators import distributions, summaries
 from tonegauge.operators.gaps import CUSTOMER, LEXICON, LEXICON_PAIRS, SUPPLIER, absolute_gaps
 from tonegauge.operators.language import lexicon_polarity
 from tonegauge.sources.inputs import Inputs
+from tonegauge.sources.workspace import materialize
 
 _SCORES = (CUSTOMER, SUPPLIER, LEXICON)
 _GAP_BINS = 5
@@ -62,6 +63,13 @@ def lexicon_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.box_stats(_rated(spark, data_dir), values, "score_name")
 
 
+def lexicon_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every response with how many share each pair of its lexicon rating and given scores."""
+    # The rows are read twice, to count and to join, but the text is rated once.
+    scores = materialize(_rated(spark, data_dir).select("id", *_SCORES))
+    return distributions.pair_counts(scores, LEXICON_PAIRS)
+
+
 def _rated(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     responses = inputs.read_spread("training_feedback")

@@ -43,3 +43,10 @@ SELECT gap_name, gap, count(*) AS responses FROM gaps GROUP BY ALL"""
 LEXICON_GAP_HISTOGRAMS = f"WITH {_RATED} {histogram('gaps')}"
 
 LEXICON_BOX_STATS = f"WITH {_RATED} {box_plot('scores')}"
+
+LEXICON_PAIR_COUNTS = f"""WITH {_RATED}
+SELECT id, survey_score, sentiment_score, rating AS new_sentiment_score,
+       count(*) OVER (PARTITION BY sentiment_score, survey_score) AS count_is_cs,
+       count(*) OVER (PARTITION BY rating, survey_score) AS count_ns_cs,
+       count(*) OVER (PARTITION BY rating, sentiment_score) AS count_ns_is
+FROM rated"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is absent or holds nothing."""
+    system, location = _resolve(spark, folder)
+    return not (system.exists(location) and system.listStatusIterator(location).hasNext())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = _resolve(spark, path)
@@ -28,12 +36,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def footprint(spark: SparkSession, pattern: str) -> tuple[int, int]:
-    """The number of files and of bytes under a path or glob pattern."""
+def data_file_sizes(spark: SparkSession, pattern: str) -> Iterator[int]:
+    """The bytes of each data file under a path or glob pattern, listed only as far as asked."""
     system, location = _resolve(spark, pattern)
-    matches = system.globStatus(location) or ()
-    summaries = [system.getContentSummary(match.getPath()) for match in matches]
-    return sum(s.getFileCount() for s in summaries), sum(s.getLength() for s in summaries)
+    for match in system.globStatus(location) or ():
+        listing = system.listFiles(match.getPath(), True)
+        while listing.hasNext():
+            status = listing.next()
+            if not status.getPath().getName().startswith(("_", ".")):
+                yield status.getLen()
 
 
 def finished_at(spark: SparkSession, table_path: str) -> int | None:

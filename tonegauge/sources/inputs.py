@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tonegauge.sources import files, tables
 from tonegauge.sources.schemas import INPUT_SCHEMAS
 
-# A table with less than this much per core may be a single row group, which one task must read.
+# A file of up to this size may be a single row group, which one task must read.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
@@ -58,9 +60,9 @@ class Inputs:
         if self._in_catalog(name):
             return rows
         cores = self.spark.sparkContext.defaultParallelism
-        file_count, size = files.footprint(self.spark, self.location(name))
-        readers = max(file_count, size // _ROW_GROUP_BYTES)
-        return rows.repartition(cores) if 2 * readers <= cores else rows
+        sizes = files.data_file_sizes(self.spark, self.location(name))
+        readers = accumulate(math.ceil(size / _ROW_GROUP_BYTES) for size in sizes)
+        return rows if any(2 * count > cores for count in readers) else rows.repartition(cores)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream of its files, oldest first."""

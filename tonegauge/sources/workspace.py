@@ -5,11 +5,15 @@ Everything that must outlive an executor goes under the folder named by ``spark.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonegauge.errors import DataQualityError
+from tonegauge.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -34,6 +38,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def claim_folder(spark: SparkSession, folder: str, identity: str) -> None:
+    """Tie a folder that several runs add to, to the work that ``identity`` describes.
+
+    A folder that already holds anything else is refused.
+    """
+    marker = f"{folder}/_CLAIMED_{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
+    if files.exists(spark, marker):
+        return
+    if not files.is_empty(spark, folder):
+        raise DataQualityError(f"{folder} was written with other rows or settings than {identity}")
+    files.touch(spark, marker)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder, where executor loss cannot reach it."""
     shared_folder(df.sparkSession)

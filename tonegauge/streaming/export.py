@@ -28,7 +28,7 @@ def prepare_stream(
         prepared: lambda batch: words.prepare(batch.where(is_kept)),
         rejected: lambda batch: batch.where(~is_kept),
     }
-    return append_batches(cleaning.screen(_typed(inputs, options)), outputs, options)
+    return append_batches(_screened(inputs, options), outputs, options)
 
 
 def score_stream(inputs: Inputs, output: str, options: StreamOptions) -> RunningStream:
@@ -46,7 +46,7 @@ def score_stream(inputs: Inputs, output: str, options: StreamOptions) -> Running
             signed_gap(CUSTOMER, "rating").alias("gap"),
         )
 
-    kept = cleaning.screen(_typed(inputs, options)).where(cleaning.has_status(cleaning.KEPT))
+    kept = _screened(inputs, options).where(cleaning.has_status(cleaning.KEPT))
     return append_batches(kept, {output: score}, options)
 
 
@@ -66,12 +66,14 @@ def daily_department_scores(typed: DataFrame) -> DataFrame:
 
 def daily_scores_stream(inputs: Inputs, output: str, options: StreamOptions) -> RunningStream:
     """Keep ``daily_department_scores`` current. A row counts for its own day, however late."""
-    days = daily_department_scores(_typed(inputs, options))
-    period = F.floor(F.unix_date("created_date") / _DAYS_PER_PERIOD)
+    raw = inputs.stream("raw_feedback", options.files_per_batch)
+    days = daily_department_scores(cleaning.cast_columns(raw))
+    period = f"unix_date(created_date) div {_DAYS_PER_PERIOD}"
     keys = ["created_date", "department"]
     table = KeyedTable(inputs.spark, output, days.schema, keys, period, _PERIOD_BUCKETS)
     return merge_into(days, table, options)
 
 
-def _typed(inputs: Inputs, options: StreamOptions) -> DataFrame:
-    return cleaning.cast_columns(inputs.stream("raw_feedback", options.files_per_batch))
+def _screened(inputs: Inputs, options: StreamOptions) -> DataFrame:
+    raw = inputs.stream("raw_feedback", options.files_per_batch)
+    return cleaning.screen(inputs.spread("raw_feedback", raw))

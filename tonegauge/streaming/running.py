@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tonegauge.sources import files
 from tonegauge.sources.keyed import KeyedTable
 from tonegauge.sources.tables import overwrite_table, read_path, small_table
+from tonegauge.sources.workspace import materialize
 
 BatchStep = Callable[[DataFrame], DataFrame]
 
@@ -28,7 +29,7 @@ class StreamOptions:
 
     checkpoint: str
     interval: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
 
 
 @dataclass(frozen=True)
@@ -98,5 +99,8 @@ def merge_into(changes: DataFrame, table: KeyedTable, options: StreamOptions) ->
     The first column after the keys must be a count, so that the newest version is the greatest and
     a repeated batch changes nothing.
     """
-    writer = changes.writeStream.outputMode("update").foreachBatch(lambda df, _: table.merge(df))
+    # A merge reads its batch twice, and the state must advance only once.
+    writer = changes.writeStream.outputMode("update").foreachBatch(
+        lambda batch, _: table.merge(materialize(batch))
+    )
     return RunningStream(start(changes.sparkSession, writer, options), table.read)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from tonegauge.operators.entities import ENTITY_KEY, STAT_COLUMNS, entity_stats
 from tonegauge.operators.gaps import contradictions
 from tonegauge.sources.inputs import Inputs
@@ -17,8 +15,7 @@ def entity_stats_stream(
     """Keep every entity's rating statistics current. The state is one small row per entity."""
     scored = inputs.stream("scored_feedback", options.files_per_batch)
     stats = entity_stats(scored).select(*ENTITY_KEY, *STAT_COLUMNS)
-    locality = F.xxhash64("entity")
-    table = KeyedTable(inputs.spark, output, stats.schema, ENTITY_KEY, locality, buckets)
+    table = KeyedTable(inputs.spark, output, stats.schema, ENTITY_KEY, "xxhash64(entity)", buckets)
     return merge_into(stats, table, options)
 
 
