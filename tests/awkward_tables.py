@@ -64,7 +64,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         "lemmas": [{"token": token, "lemma": lemma} for token, lemma in LEMMAS.items()],
         "polarity_lexicon": [dict(zip(("term", "polarity", "intensity"), e)) for e in LEXICON],
         "stop_words": [
-            {"list_name": name, "word": word} for name, words in STOP_WORDS.items() for word in words
+            {"list_name": name, "word": word} for name in STOP_WORDS for word in STOP_WORDS[name]
         ],
         "cnn_embeddings": [
             {"term": term, "embedding": _noise(draw, EMBEDDING_DIM)}

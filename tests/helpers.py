@@ -51,7 +51,9 @@ def write_responses(folder: Path | str, comments: Sequence[str]) -> None:
     """Write the raw, training and scored tables with one ordinary response per comment."""
     raw = [raw_response(id=number, comment=comment) for number, comment in enumerate(comments)]
     scores = {"survey_score": 5, "sentiment_score": 4, "predicted_sentiment_score": 1}
-    typed = [row | scores | {"query_resolved": True, "expanded_comment": row["comment"]} for row in raw]
+    typed = [
+        row | scores | {"query_resolved": True, "expanded_comment": row["comment"]} for row in raw
+    ]
     write_table(folder, "raw_feedback", raw)
     write_table(folder, "training_feedback", typed)
     write_table(folder, "scored_feedback", typed)

@@ -60,7 +60,8 @@ def test_frequent_ngrams(spark, folder):
         for n in (2, 3):
             grams = (" ".join(words[i : i + n]) for i in range(len(words) - n + 1))
             exact["negative" if rating < 3 else "positive", n].update(grams)
-    reported = {row[:3]: row[3] for row in estimates.approx_frequent_ngrams(spark, folder).collect()}
+    rows = estimates.approx_frequent_ngrams(spark, folder).collect()
+    reported = {row[:3]: row.estimated_occurrences for row in rows}
     assert reported
     for (segment, n, gram), estimate in reported.items():
         counts = exact[segment, n]

@@ -95,7 +95,7 @@ def test_deferred_embedding_steps_equal_plain_adam():
         expected -= rate * momentum / (np.sqrt(variance) + 1e-7)
 
     weights, no_dropout = random_weights(), replace(SETTINGS, dropout_rate=0)
-    descent.run_batches(weights, no_dropout, windows_of(sequences), labels, np.random.default_rng(0))
+    descent.run_batches(weights, no_dropout, windows_of(sequences), labels, np.random.default_rng())
     assert np.abs(weights - random_weights()).max() > 0.003
     assert weights == pytest.approx(expected, abs=1e-7)
 
@@ -114,7 +114,9 @@ def test_shards_stay_bounded_at_any_size(rows):
     assert rows / (sharding.waves(rows) * sharding.shards(rows)) <= sharding.max_shard_rows
 
 
-@pytest.mark.parametrize("change", [{"filter_sizes": (101,)}, {"dropout_rate": 1}, {"batch_size": 0}])
+@pytest.mark.parametrize(
+    "change", [{"filter_sizes": (101,)}, {"dropout_rate": 1}, {"batch_size": 0}]
+)
 def test_impossible_settings_are_refused(change):
     with pytest.raises(ValueError, match="must"):
         CnnSettings(**change)

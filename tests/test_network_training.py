@@ -153,7 +153,9 @@ def test_full_size_network_beats_a_constant_on_held_out_rows(spark, sample_dir):
 
 
 def test_default_grid_has_sixteen_trials_with_the_batch_size_varying_fastest():
-    trials = [(t.filter_sizes, t.num_filters, t.dropout_rate, t.batch_size) for t in Grid().trials()]
+    trials = [
+        (t.filter_sizes, t.num_filters, t.dropout_rate, t.batch_size) for t in Grid().trials()
+    ]
     assert len(set(trials)) == 16
     assert trials[:2] == [((3, 4, 5), 64, 0.5, 4), ((3, 4, 5), 64, 0.5, 8)]
     assert trials[-1] == ((2, 3, 4), 128, 0.6, 8)

@@ -154,7 +154,7 @@ def test_exact_halves(spark):
 )
 def test_entities_at_the_median_are_in_neither_half(spark, means, halves):
     stats = agent_stats(spark, **{f"a{n}": [mean] for n, mean in enumerate(means)})
-    assert [half for _, half in rows_of(entities.standings(stats).select("entity", "half"))] == halves
+    assert [row.half for row in entities.standings(stats).orderBy("entity").collect()] == halves
 
 
 @pytest.mark.parametrize(("means", "cuts"), [((1, 1, 4, 4, 5, 5), (1, 5)), ((3, 4, 5), (None, 5))])

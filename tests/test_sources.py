@@ -36,6 +36,13 @@ def test_replacing_a_table_leaves_no_old_partition(spark, tmp_path):
         assert rows_of(write((3, "a"))) == [(3, "a")]
 
 
+def test_a_folder_that_is_no_table_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(ValueError, match="other than a table"):
+        overwrite_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_catalog_table_is_read_by_name_in_any_column_case(spark, awkward_dir):
     table = Inputs(spark, awkward_dir).read("scored_feedback")
     table.toDF(*map(str.title, table.columns)).write.mode("overwrite").saveAsTable("scored_copy")

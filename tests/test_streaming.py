@@ -8,6 +8,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, read_rows, run_sql, write_table
 from tests.plain_network import nearest_rating, saved_network_predictions
+from tonegauge.errors import DataQualityError
 from tonegauge.plans import export_sql, streams_sql
 from tonegauge.sources.inputs import Inputs
 from tonegauge.streaming import export, scored
@@ -71,3 +72,27 @@ def test_every_kept_row_is_scored_once(awkward_dir, run_with_a_stop):
 )
 def test_state_survives_a_stop(awkward_dir, run_with_a_stop, name, start, sql):
     assert_same_rows(run_with_a_stop(name, start), run_sql(sql, awkward_dir))
+
+
+def test_copies_of_an_alert_are_merged_before_the_state_store(spark, awkward_dir, tmp_path):
+    row = read_rows(awkward_dir, "scored_feedback")[0]
+    contradiction = row | {"survey_score": 5, "predicted_sentiment_score": 1}
+    for part in ("first", "second"):
+        write_table(tmp_path, "scored_feedback", [contradiction] * 500, part)
+    options = StreamOptions(str(tmp_path / "checkpoint"), files_per_batch=1)
+    stream = scored.alerts_stream(Inputs(spark, str(tmp_path)), str(tmp_path / "alerts"), options)
+    assert stream.result().count() == 1
+    assert [progress.numInputRows for progress in stream.query.recentProgress] == [500, 500]
+    (state,) = stream.query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (1, 1)
+    assert any("rocksdb" in metric for metric in state.customMetrics)
+
+
+def test_a_new_stream_does_not_write_into_another_streams_table(spark, awkward_dir, tmp_path):
+    def run(checkpoint):
+        options = StreamOptions(str(tmp_path / checkpoint))
+        scored.alerts_stream(Inputs(spark, awkward_dir), str(tmp_path / "alerts"), options).result()
+
+    run("first")
+    with pytest.raises(DataQualityError, match="not empty"):
+        run("second")

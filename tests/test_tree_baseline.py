@@ -12,7 +12,8 @@ from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, read_rows, settings
+from tests.awkward_tables import STOP_WORDS
+from tests.helpers import assert_same_rows, settings
 from tonegauge.jobs.train import split_responses
 from tonegauge.limits import BROADCAST_BYTES
 from tonegauge.models.trees import TreeSettings, fit_gbt_baseline
@@ -80,7 +81,7 @@ def test_trees_beat_a_constant_on_held_out_rows(spark, sample_dir):
 
 
 def test_tf_idf_equals_a_plain_count(spark, awkward_dir):
-    stops = {r["word"] for r in read_rows(awkward_dir, "stop_words") if r["list_name"] == "baseline"}
+    stops = set(STOP_WORDS["baseline"])
     rows = split_responses(Inputs(spark, awkward_dir)).collect()
     # Bytes split at ASCII white space only.
     texts = [[w.decode() for w in row.expanded_comment.lower().encode().split()] for row in rows]

@@ -94,7 +94,7 @@ def build_parser() -> ArgumentParser:
     tune_command = job(
         "tune",
         "try a grid of network settings",
-        lambda inputs, args: train.tune(inputs, args.output, _grid(args), args.judge_on),
+        lambda inputs, args: train.tune(inputs, args.output, _grid(args), args.evaluate_on),
     )
     job(
         "publish",
@@ -150,7 +150,7 @@ def _add_training_arguments(command: ArgumentParser) -> None:
     command.add_argument("--batch-size", type=int, default=network.batch_size)
     command.add_argument("--patience", type=int, default=stopping.patience)
     command.add_argument("--max-epochs", type=int, default=stopping.max_epochs)
-    command.add_argument("--state", metavar="FOLDER", help="store each epoch, and resume from there")
+    command.add_argument("--state", metavar="FOLDER", help="store each epoch, and resume from it")
 
 
 def _add_grid_arguments(command: ArgumentParser) -> None:
@@ -160,7 +160,7 @@ def _add_grid_arguments(command: ArgumentParser) -> None:
     command.add_argument("--dropout-rates", type=float, nargs="+", default=grid.dropout_rates)
     command.add_argument("--batch-sizes", type=int, nargs="+", default=grid.batch_sizes)
     command.add_argument("--epochs", type=int, default=grid.epochs)
-    command.add_argument("--judge-on", choices=(TEST, VALIDATION), default=TEST)
+    command.add_argument("--evaluate-on", choices=(TEST, VALIDATION), default=TEST)
 
 
 def _add_stream_arguments(command: ArgumentParser) -> None:

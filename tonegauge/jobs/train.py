@@ -9,6 +9,7 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonegauge.columns import CUSTOMER, PREDICTED, SUPPLIER, TEXT, TREES
 from tonegauge.functions.ratings import prediction_to_rating
 from tonegauge.jobs.together import run_together
 from tonegauge.jobs.word_tables import WordTables
@@ -18,7 +19,7 @@ from tonegauge.models.scoring import load_text_cnn, score_text_cnn
 from tonegauge.models.settings import CnnSettings, EarlyStopping
 from tonegauge.models.trees import TreeSettings, fit_gbt_baseline
 from tonegauge.models.tuning import Grid, grid_search
-from tonegauge.operators.gaps import CUSTOMER, PREDICTED, SUPPLIER, TREES, signed_gaps
+from tonegauge.operators.gaps import signed_gaps
 from tonegauge.operators.metrics import regression_metrics
 from tonegauge.operators.profiling import require_values
 from tonegauge.operators.sequences import SEQUENCE_LENGTH
@@ -148,12 +149,12 @@ def tune(
     inputs: Inputs,
     output: str,
     grid: Grid = Grid(),
-    judge_on: str = TEST,
+    evaluate_on: str = TEST,
     fmt: str = DEFAULT_FORMAT,
 ) -> DataFrame:
     """Try every combination of the grid, and replace the trial table with the results."""
     inputs.check("training_feedback", output=output)
-    trials = grid_search(split_responses(inputs), grid, judge_on=judge_on)
+    trials = grid_search(split_responses(inputs), grid, evaluate_on=evaluate_on)
     return overwrite_table(trials, output, fmt)
 
 
@@ -165,5 +166,5 @@ def write_shards(
     Every task writes its own part of each shard, so few shards do not mean few tasks.
     """
     inputs.check("training_feedback", output=output)
-    examples = inputs.read("training_feedback").select("id", "expanded_comment", CUSTOMER)
+    examples = inputs.read("training_feedback").select("id", TEXT, CUSTOMER)
     return overwrite_table(assign_shard(examples, shards), output, fmt, ["shard"])

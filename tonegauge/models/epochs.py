@@ -31,7 +31,7 @@ from tonegauge.models.descent import initial_weights, layer_rows, run_batches
 from tonegauge.models.examples import Examples
 from tonegauge.models.settings import CnnSettings
 
-_BLOCK_ROWS = 512
+_BLOCK_ROWS = 256
 
 # Some rows of one block of a network's weights, with the totals of the examples behind them.
 _PIECE = pa.schema(
@@ -92,7 +92,8 @@ def _train_wave(
     context = examples.table.sparkSession.sparkContext
     shards = examples.sharding.shards(examples.train_rows, len(networks))
     tasks = shards * len(networks)
-    blocks = sum(math.ceil(len(network.weights) / _BLOCK_ROWS) for network in networks)
+    blocks = max(math.ceil(len(network.weights) / _BLOCK_ROWS) for network in networks)
+    averagers = min(shards, blocks) * len(networks)
     piece_schema = from_arrow_schema(_PIECE)
     with ExitStack() as cleanup:
         starts = [(network.settings, context.broadcast(network.weights)) for network in networks]
@@ -107,7 +108,7 @@ def _train_wave(
         )
         if shards > 1:
             pieces = (
-                pieces.repartition(min(tasks, blocks), "network", "block")
+                pieces.repartitionById(averagers, F.col("network") * blocks + F.col("block"))
                 .sortWithinPartitions("network", "block", "shard")
                 .mapInArrow(_average_blocks, piece_schema)
             )

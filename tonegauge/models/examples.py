@@ -47,8 +47,8 @@ class Examples:
 
     def validation(self) -> DataFrame:
         """The validation examples. They are small for the work they take, so they are spread."""
-        tasks = self.sharding.shards(self.validation_rows)
-        return self.table.where(F.col("split") == VALIDATION).repartition(tasks, "term_ids", "label")
+        rows = self.table.where(F.col("split") == VALIDATION)
+        return rows.repartition(self.sharding.shards(self.validation_rows), "term_ids", "label")
 
 
 def store_examples(

@@ -11,6 +11,7 @@ from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonegauge.columns import TEXT
 from tonegauge.errors import DataQualityError
 from tonegauge.functions.arrays import last_elements
 from tonegauge.functions.ratings import prediction_to_rating
@@ -21,7 +22,7 @@ from tonegauge.models.descent import layer_rows, layer_views
 from tonegauge.models.epochs import Network
 from tonegauge.models.examples import Examples, with_sequences
 from tonegauge.operators.lookup import TokenLookup
-from tonegauge.operators.sequences import SEQUENCE_LENGTH, TEXT, id_lookup
+from tonegauge.operators.sequences import SEQUENCE_LENGTH, id_lookup
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.schemas import CNN_EMBEDDINGS, CNN_FILTERS
 from tonegauge.sources.tables import overwrite_table, small_table

@@ -48,7 +48,6 @@ INCOMPLETE = "incomplete"
 ZERO_SCORE = "zero_score"
 CHARSET = "charset"
 KEPT = "kept"
-STATUSES = (INCOMPLETE, ZERO_SCORE, CHARSET, KEPT)
 
 # The supplier's score for a comment that it did not score.
 UNSCORED = 0

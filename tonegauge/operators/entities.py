@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonegauge.columns import AGENT, CUSTOMER, PREDICTED
 from tonegauge.functions.aggregates import (
     NOISE,
     exact_ratio,
@@ -20,7 +21,6 @@ from tonegauge.functions.aggregates import (
     without_noise,
 )
 from tonegauge.functions.ratings import HARSHER_GAPS, KINDER_GAPS, signed_gap
-from tonegauge.operators.gaps import CUSTOMER, PREDICTED
 from tonegauge.operators.joins import flag_membership
 from tonegauge.operators.ranking import first_rows, running_totals, top_per_group
 
@@ -29,7 +29,7 @@ ENTITY_KEY = (KIND, "entity")
 
 # The column that names each kind of entity.
 ENTITY_COLUMNS = {
-    "agent": "agent_username",
+    "agent": AGENT,
     "manager": "team_manager",
     "department": "department",
     "call_type": "call_type",

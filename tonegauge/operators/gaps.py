@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonegauge.columns import CUSTOMER, LEXICON, PREDICTED, SUPPLIER
 from tonegauge.functions.ratings import (
     HARSHER_GAPS,
     KINDER_GAPS,
@@ -24,12 +25,6 @@ from tonegauge.operators.ranking import top_per_group
 
 Pairs = Mapping[str, tuple[str, str]]
 
-CUSTOMER = "survey_score"
-SUPPLIER = "sentiment_score"
-LEXICON = "new_sentiment_score"
-PREDICTED = "predicted_sentiment_score"
-TREES = "gbt_predicted_sentiment_score"
-
 LEXICON_PAIRS: Pairs = {
     "is_cs": (SUPPLIER, CUSTOMER),
     "ns_cs": (LEXICON, CUSTOMER),

@@ -69,7 +69,7 @@ class TokenLookup:
         return lambda token: F.try_element_at(F.get(maps, F.pmod(F.hash(token), map_count)), token)
 
     def _fetch_if_small(self, longest: int = _USUAL_ENTRY_BYTES) -> list[Row] | None:
-        """Each entry's hash, size and JSON. A long entry is fetched only once the total is known."""
+        """Each entry's hash, size and JSON. Long entries wait until the total is known."""
         limit = INLINE_ENTRIES.value(self._entries.sparkSession)
         rows = (
             self._entries.limit(limit + 1)

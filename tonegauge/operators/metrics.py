@@ -13,7 +13,7 @@ from tonegauge.operators.summaries import summary_rows
 
 
 def regression_metrics(df: DataFrame, label: str, predictions: Mapping[str, Column]) -> DataFrame:
-    """Errors and correlation of each named ``model``, over the rows where its prediction is finite."""
+    """Errors and correlation of each named ``model``, where its prediction is finite."""
     columns = {model: f"prediction_{number}" for number, model in enumerate(predictions)}
     finite = df.select(
         label, *[finite_or_null(predictions[model]).alias(name) for model, name in columns.items()]
@@ -40,7 +40,7 @@ def mean_of(df: DataFrame, column: str) -> Column:
 
 
 def confusion_counts(df: DataFrame, label: str, prediction: str) -> DataFrame:
-    """Responses per pair of true and predicted rating, zeros included, over the ratings that occur."""
+    """Responses for every pair of the ratings that occur on either side, zeros included."""
     pair = F.struct("true_label", "predicted_label")
     # Both sides are ratings, so the whole matrix is one row of at most 25 cells.
     matrix = _confusion_cells(df, label, prediction).agg(

@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonegauge.columns import TEXT
 from tonegauge.functions.arrays import ngrams
 from tonegauge.functions.tokens import phrase_tokens, without_plural_s
 from tonegauge.operators.joins import attach_totals
 from tonegauge.operators.language import mask_stop_words
 from tonegauge.operators.lookup import TokenLookup
 from tonegauge.operators.sizing import Measured, measure
-from tonegauge.operators.terms import CLOUD_TERMS, TEXT, term_weights
+from tonegauge.operators.terms import CLOUD_TERMS, term_weights
 
 COLLOCATION_THRESHOLD = 30.0
 _SMALLEST_PROBABILITY = 1e-10

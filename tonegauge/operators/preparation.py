@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonegauge.columns import LEXICON, TEXT
 from tonegauge.functions.text import normalize_text
 from tonegauge.operators.cleaning import cast_columns
 from tonegauge.operators.gaps import LEXICON_PAIRS, absolute_gaps
@@ -40,9 +41,9 @@ def expand_comments(kept: DataFrame, meanings: TokenLookup) -> DataFrame:
     """
     normalized = kept.withColumn("comment", normalize_text("comment"))
     return (
-        expand_terms(normalized, "comment", meanings, "expanded_comment")
+        expand_terms(normalized, "comment", meanings, TEXT)
         .withColumn("original_words", F.split("comment", " "))
-        .withColumn("expanded_words", F.split("expanded_comment", " "))
+        .withColumn("expanded_words", F.split(TEXT, " "))
         .withColumn("expanded_abbreviations", F.array_except("expanded_words", "original_words"))
     )
 
@@ -52,19 +53,19 @@ def reduce_comments(
 ) -> DataFrame:
     """Type the rows, expand their comments and reduce those to lemmas: the models' input."""
     expanded = expand_comments(cast_columns(kept).select(*CARRIED_COLUMNS), meanings)
-    return lemmatize(expanded, "expanded_comment", stops, lemmas, "expanded_comment")
+    return lemmatize(expanded, TEXT, stops, lemmas, TEXT)
 
 
 def rate_comments(reduced: DataFrame, lexicon: TokenLookup) -> DataFrame:
     """Finish the prepared table with the lexicon's rating and its distance from both scores."""
     gaps = absolute_gaps(LEXICON_PAIRS, prefix="score_difference_")
-    rated = lexicon_polarity(reduced, "expanded_comment", lexicon, "new_sentiment_score")
+    rated = lexicon_polarity(reduced, TEXT, lexicon, LEXICON)
     return rated.withColumns(gaps).select(
         *CARRIED_COLUMNS,
-        "expanded_comment",
+        TEXT,
         "original_words",
         "expanded_words",
         "expanded_abbreviations",
-        "new_sentiment_score",
+        LEXICON,
         *gaps,
     )

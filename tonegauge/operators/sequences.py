@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonegauge.columns import TEXT
 from tonegauge.functions.tokens import sequence_tokens
 from tonegauge.operators.lookup import TokenLookup
 from tonegauge.operators.ranking import first_rows
 
-TEXT = "expanded_comment"
 VOCABULARY_SIZE = 20_000
 SEQUENCE_LENGTH = 100
 
@@ -34,7 +34,8 @@ def encode_tokens(df: DataFrame, ids: TokenLookup, text: str = TEXT) -> DataFram
     """Add the ``term_ids`` of a text's ``known_words`` in order, and its ``total_words``."""
     return (
         ids.map_tokens(df, sequence_tokens(F.col(text)), "term_ids")
-        .withColumns({"total_words": F.array_size("term_ids"), "term_ids": F.array_compact("term_ids")})
+        .withColumn("total_words", F.array_size("term_ids"))
+        .withColumn("term_ids", F.array_compact("term_ids"))
         .withColumn("known_words", F.array_size("term_ids"))
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LANES = 256
@@ -27,21 +27,10 @@ _COUNTERS_PER_ITEM = 10
 def approx_distincts(df: DataFrame, by: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     """Per group, the exact ``rows`` and, by name, the estimated distinct values of each column."""
     # Hashing first makes empty text count, which the sketch would otherwise ignore.
-    sketches = [
-        F.hll_sketch_agg(F.when(F.isnotnull(source), F.xxhash64(source)), _HLL_REGISTER_BITS).alias(
-            name
-        )
-        for name, source in columns.items()
-    ]
-    return (
-        _in_lanes(df, by)
-        .agg(F.count("*").alias("rows"), *sketches)
-        .groupBy(*by)
-        .agg(
-            F.sum("rows").alias("rows"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in columns],
-        )
-    )
+    hashes = {name: F.when(F.isnotnull(of), F.xxhash64(of)) for name, of in columns.items()}
+    sketches = [F.hll_sketch_agg(hashes[name], _HLL_REGISTER_BITS).alias(name) for name in columns]
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in columns]
+    return _in_two_steps(df, by, sketches, estimates)
 
 
 def approx_quantiles(
@@ -49,14 +38,9 @@ def approx_quantiles(
 ) -> DataFrame:
     """Per group and ``pct``, an observed ``value`` near that rank among its non-null ``rows``."""
     present = df.select(*by, value.cast("double").alias("value")).where(F.isnotnull("value"))
-    merged = (
-        _in_lanes(present, by)
-        .agg(F.count("*").alias("rows"), F.kll_sketch_agg_double("value", _KLL_SIZE).alias("sketch"))
-        .groupBy(*by)
-        .agg(
-            F.sum("rows").alias("rows"), F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch")
-        )
-    )
+    sketch = F.kll_sketch_agg_double("value", _KLL_SIZE).alias("sketch")
+    union = F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch")
+    merged = _in_two_steps(present, by, [sketch], [union])
     found = F.kll_sketch_get_quantile_double("sketch", F.lit([pct / 100 for pct in percents]))
     per_percent = F.inline(F.arrays_zip(F.lit(list(percents)), found)).alias("pct", "value")
     return merged.select(*by, "rows", per_percent)
@@ -70,18 +54,9 @@ def approx_frequent(df: DataFrame, by: Sequence[str], item: str, share: float) -
     """
     most_items = math.ceil(2 / share)
     counters = F.lit(_COUNTERS_PER_ITEM * most_items)
-    merged = (
-        _in_lanes(df, by)
-        .agg(
-            F.count(item).alias("rows"),
-            F.call_function("approx_top_k_accumulate", F.col(item), counters).alias("sketch"),
-        )
-        .groupBy(*by)
-        .agg(
-            F.sum("rows").alias("rows"),
-            F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
-        )
-    )
+    sketch = F.call_function("approx_top_k_accumulate", F.col(item), counters).alias("sketch")
+    union = F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch")
+    merged = _in_two_steps(df, by, [sketch], [union])
     leading = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_items))
     return (
         merged.select(*by, "rows", F.inline(leading).alias(item, "estimated_occurrences"))
@@ -90,5 +65,13 @@ def approx_frequent(df: DataFrame, by: Sequence[str], item: str, share: float) -
     )
 
 
-def _in_lanes(df: DataFrame, by: Sequence[str]) -> GroupedData:
-    return df.withColumn("_lane", F.spark_partition_id() % _LANES).groupBy(*by, "_lane")
+def _in_two_steps(
+    df: DataFrame, by: Sequence[str], sketches: Sequence[Column], unions: Sequence[Column]
+) -> DataFrame:
+    return (
+        df.withColumn("_lane", F.spark_partition_id() % _LANES)
+        .groupBy(*by, "_lane")
+        .agg(F.count("*").alias("rows"), *sketches)
+        .groupBy(*by)
+        .agg(F.sum("rows").alias("rows"), *unions)
+    )

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonegauge.columns import TEXT
 from tonegauge.functions.arrays import element_counts, ngrams
 from tonegauge.functions.tokens import term_tokens
 from tonegauge.operators.entities import ENTITY_COLUMNS, ENTITY_KEY, per_entity
@@ -17,13 +18,14 @@ from tonegauge.operators.language import mask_stop_words, remove_stop_words
 from tonegauge.operators.lookup import TokenLookup
 from tonegauge.operators.ranking import top_per_group
 
-TEXT = "expanded_comment"
 TOP_TERMS = 20
 CLOUD_TERMS = 200
 
 
-def term_weights(counts: DataFrame, by: Sequence[str], term: str, k: int = CLOUD_TERMS) -> DataFrame:
-    """The ``k`` most frequent terms per group, with ``place`` and ``weight`` relative to the first."""
+def term_weights(
+    counts: DataFrame, by: Sequence[str], term: str, k: int = CLOUD_TERMS
+) -> DataFrame:
+    """The ``k`` most frequent terms per group, with their ``weight`` relative to the first."""
     leading = top_per_group(counts, by, [F.desc("occurrences"), term], k)
     highest = F.max("occurrences").over(Window.partitionBy(*by))
     return leading.withColumn("weight", F.col("occurrences") / highest)

@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonegauge.columns import AGENT, PREDICTED
 from tonegauge.functions.aggregates import exact_ratio
 from tonegauge.functions.ratings import band_label, volume_band
-from tonegauge.operators.gaps import PREDICTED
 from tonegauge.operators.joins import attach_totals
 from tonegauge.operators.sizing import measure
 
-AGENT = "agent_username"
 BAND_WIDTHS = (5, 10)
 
 

@@ -77,8 +77,8 @@ def box_plot(scores: str) -> str:
                greatest(q3, max(score) FILTER (score <= q3 + reach)) AS whisker_high,
                count(*) FILTER (score < q1 - reach OR score > q3 + reach) AS outliers
         FROM {scores} JOIN (
-            SELECT score_name, quantile_cont(score, 0.25) AS q1, quantile_cont(score, 0.5) AS median,
-                   quantile_cont(score, 0.75) AS q3, 1.5 * (q3 - q1) AS reach
+            SELECT score_name, quantile_cont(score, 0.25) AS q1, quantile_cont(score, 0.75) AS q3,
+                   quantile_cont(score, 0.5) AS median, 1.5 * (q3 - q1) AS reach
             FROM {scores} GROUP BY score_name) USING (score_name)
         GROUP BY score_name, q1, median, q3"""
 

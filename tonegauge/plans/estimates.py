@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonegauge.columns import CUSTOMER, TREES
 from tonegauge.functions.ratings import finite_or_null
 from tonegauge.operators import sketches
-from tonegauge.operators.gaps import CUSTOMER, TREES, in_segments
+from tonegauge.operators.gaps import in_segments
 from tonegauge.operators.terms import ngram_rows
 from tonegauge.sources.inputs import Inputs
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonegauge.columns import LEXICON, SUPPLIER
 from tonegauge.functions.text import first_foreign_char, foreign_run, normalize_text, stays_foreign
 from tonegauge.jobs import prepare
 from tonegauge.jobs.word_tables import WordTables
 from tonegauge.operators import cleaning, entities, language, profiling
 from tonegauge.operators.cleaning import KEPT, has_status
-from tonegauge.operators.gaps import LEXICON, SUPPLIER
 from tonegauge.operators.preparation import expand_comments
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.workspace import new_folder

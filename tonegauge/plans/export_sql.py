@@ -26,8 +26,9 @@ def _integer(column: str) -> str:
 
 
 def _boolean(column: str) -> str:
-    return f"""CASE WHEN lower({_trimmed(column)}) IN ('t', 'true', 'y', 'yes', '1') THEN true
-        WHEN lower({_trimmed(column)}) IN ('f', 'false', 'n', 'no', '0') THEN false END AS {column}"""
+    text = f"lower({_trimmed(column)})"
+    return f"""CASE WHEN {text} IN ('t', 'true', 'y', 'yes', '1') THEN true
+        WHEN {text} IN ('f', 'false', 'n', 'no', '0') THEN false END AS {column}"""
 
 
 def _timestamp(column: str) -> str:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonegauge.columns import CUSTOMER
 from tonegauge.functions.arrays import pad_ids
 from tonegauge.jobs import train
 from tonegauge.jobs.word_tables import WordTables
 from tonegauge.operators import sequences, splits, tfidf
-from tonegauge.operators.gaps import CUSTOMER
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.workspace import new_folder
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonegauge.columns import CUSTOMER, SUPPLIER, TEXT
 from tonegauge.jobs import end_to_end, train
 from tonegauge.jobs.word_tables import WordTables
 from tonegauge.models.progress import training_history
 from tonegauge.models.scoring import load_text_cnn, score_text_cnn
 from tonegauge.models.settings import EarlyStopping
 from tonegauge.operators import metrics
-from tonegauge.operators.gaps import CUSTOMER, SUPPLIER
 from tonegauge.operators.language import lexicon_polarity
 from tonegauge.operators.splits import for_fitting, held_out
 from tonegauge.sources.inputs import Inputs
@@ -61,8 +61,8 @@ def cnn_fit_and_score_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_saved_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prepared comment rated by the saved network, without training."""
     inputs = Inputs(spark, data_dir)
-    texts = inputs.read_spread("training_feedback").select("id", "expanded_comment")
-    return score_text_cnn(texts, load_text_cnn(inputs)).drop("expanded_comment")
+    texts = inputs.read_spread("training_feedback").select("id", TEXT)
+    return score_text_cnn(texts, load_text_cnn(inputs)).drop(TEXT)
 
 
 def gbt_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     responses = train.split_responses(inputs)
     fit, trees = train.fit_both(inputs)
-    rated = lexicon_polarity(held_out(responses), "expanded_comment", WordTables(inputs).lexicon)
+    rated = lexicon_polarity(held_out(responses), TEXT, WordTables(inputs).lexicon)
     predictions = {
         "constant": metrics.mean_of(for_fitting(responses), CUSTOMER),
         "supplied": F.col(SUPPLIER),

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonegauge.columns import CUSTOMER, LEXICON, SUPPLIER, TEXT
 from tonegauge.jobs.word_tables import WordTables
 from tonegauge.operators import distributions, summaries
-from tonegauge.operators.gaps import CUSTOMER, LEXICON, LEXICON_PAIRS, SUPPLIER, absolute_gaps
+from tonegauge.operators.gaps import LEXICON_PAIRS, absolute_gaps
 from tonegauge.operators.language import lexicon_polarity
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.workspace import materialize
@@ -30,7 +31,7 @@ def negation_rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How lexicon ratings move when the negations and intensifiers are left in the text."""
     inputs = Inputs(spark, data_dir)
     lexicon, responses = WordTables(inputs).lexicon, inputs.read_spread("training_feedback")
-    reduced = lexicon_polarity(responses, "expanded_comment", lexicon, "reduced_rating")
+    reduced = lexicon_polarity(responses, TEXT, lexicon, "reduced_rating")
     return (
         lexicon_polarity(reduced, "comment", lexicon, "full_text_rating")
         .groupBy("reduced_rating", "full_text_rating")
@@ -73,4 +74,4 @@ def lexicon_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _rated(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     responses = inputs.read_spread("training_feedback")
-    return lexicon_polarity(responses, "expanded_comment", WordTables(inputs).lexicon, LEXICON)
+    return lexicon_polarity(responses, TEXT, WordTables(inputs).lexicon, LEXICON)

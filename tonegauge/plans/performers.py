@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonegauge.columns import AGENT, CUSTOMER, PREDICTED, SUPPLIER
 from tonegauge.jobs import report
 from tonegauge.operators import entities, metrics, volume
 from tonegauge.operators.entities import ALL_KINDS, ENTITY_KEY, KIND, STAFF_KINDS, STAT_COLUMNS
-from tonegauge.operators.gaps import CUSTOMER, PREDICTED, SUPPLIER
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.workspace import new_folder
 
@@ -70,7 +70,7 @@ def prediction_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def responses_with_agent_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response with its agent's number of responses and the bands of that number."""
-    return volume.attach_volume(_scored(spark, data_dir).select("id", volume.AGENT, PREDICTED))
+    return volume.attach_volume(_scored(spark, data_dir).select("id", AGENT, PREDICTED))
 
 
 def volume_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:

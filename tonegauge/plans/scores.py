@@ -1,14 +1,15 @@
-"""Queries that describe the scores of the scored table and judge its predictions."""
+"""Queries that describe the scores of the scored table and measure its predictions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonegauge.columns import CUSTOMER, PREDICTED, SUPPLIER, TREES
 from tonegauge.functions.ratings import finite_or_null, prediction_to_rating
 from tonegauge.jobs import report
 from tonegauge.operators import distributions, gaps, metrics, summaries
-from tonegauge.operators.gaps import CUSTOMER, PREDICTED, PREDICTION_PAIRS, SUPPLIER, TREES
+from tonegauge.operators.gaps import PREDICTION_PAIRS
 from tonegauge.sources.inputs import Inputs
 
 _SCORES = (CUSTOMER, SUPPLIER, PREDICTED)

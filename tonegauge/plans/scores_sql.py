@@ -25,7 +25,8 @@ _GAPS = """named AS (
 )"""
 
 _LABELLED = """labelled AS (
-    SELECT least(5, greatest(1, survey_score))::INT AS truth, predicted_sentiment_score::INT AS guess
+    SELECT least(5, greatest(1, survey_score))::INT AS truth,
+           predicted_sentiment_score::INT AS guess
     FROM scored_feedback
 ), ratings AS (SELECT truth AS rating FROM labelled UNION SELECT guess FROM labelled)"""
 

@@ -18,10 +18,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, listed only as far as asked; none if it is absent."""
+    system, location = _resolve(spark, folder)
+    if system.exists(location):
+        listing = system.listStatusIterator(location)
+        while listing.hasNext():
+            yield listing.next().getPath().getName()
+
+
 def is_empty(spark: SparkSession, folder: str) -> bool:
     """Whether a folder is absent or holds nothing."""
-    system, location = _resolve(spark, folder)
-    return not (system.exists(location) and system.listStatusIterator(location).hasNext())
+    return next(entry_names(spark, folder), None) is None
 
 
 def touch(spark: SparkSession, path: str) -> None:

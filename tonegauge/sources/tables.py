@@ -31,6 +31,9 @@ _FORMAT_OPTIONS = {
 
 _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}")
 
+# What Spark puts in a table's folder: data files, partition folders, markers and staging folders.
+_TABLE_ENTRY = re.compile(r"part-|\w+=|_|\.spark-staging")
+
 
 def format_options(fmt: str) -> dict[str, str]:
     """Reader and writer options under which ``fmt`` keeps text intact."""
@@ -86,7 +89,12 @@ def read_source(
 def overwrite_table(
     df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace the rows and the schema of the table at ``path``, and return it as stored."""
+    """Replace the rows and the schema of the table at ``path``, and return it as stored.
+
+    A path that holds anything but a table is refused, so a mistyped one loses no files.
+    """
+    if not _holds_table_or_nothing(df.sparkSession, path):
+        raise ValueError(f"{path} holds something other than a table")
     writer = df.write.format(fmt).mode("overwrite").partitionBy(*partition_by)
     writer.options(
         overwriteSchema="true", partitionOverwriteMode="static", **format_options(fmt)
@@ -114,3 +122,9 @@ def small_table(
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _holds_table_or_nothing(spark: SparkSession, path: str) -> bool:
+    if path.rstrip("/").rpartition(".")[2] in FILE_FORMATS or files.is_finished(spark, path):
+        return True
+    return all(_TABLE_ENTRY.match(name) for name in files.entry_names(spark, path))

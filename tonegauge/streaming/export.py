@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonegauge.columns import AGENT, CUSTOMER, SUPPLIER, TEXT
 from tonegauge.functions.ratings import signed_gap
 from tonegauge.jobs.word_tables import WordTables
 from tonegauge.models.scoring import load_text_cnn, score_text_cnn
 from tonegauge.operators import cleaning
-from tonegauge.operators.gaps import CUSTOMER, SUPPLIER
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.keyed import KeyedTable
 from tonegauge.streaming.running import RunningStream, StreamOptions, append_batches, merge_into
@@ -34,16 +34,11 @@ def prepare_stream(
 def score_stream(inputs: Inputs, output: str, options: StreamOptions) -> RunningStream:
     """Append each usable arriving row to ``output`` with a saved network's rating."""
     words, model = WordTables(inputs), load_text_cnn(inputs)
+    gap = signed_gap(CUSTOMER, "rating")
 
     def score(batch: DataFrame) -> DataFrame:
         return score_text_cnn(words.reduce(batch), model).select(
-            "id",
-            "agent_username",
-            CUSTOMER,
-            "expanded_comment",
-            "prediction",
-            "rating",
-            signed_gap(CUSTOMER, "rating").alias("gap"),
+            "id", AGENT, CUSTOMER, TEXT, "prediction", "rating", gap.alias("gap")
         )
 
     kept = _screened(inputs, options).where(cleaning.has_status(cleaning.KEPT))

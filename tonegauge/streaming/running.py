@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from tonegauge.errors import DataQualityError
 from tonegauge.sources import files
 from tonegauge.sources.keyed import KeyedTable
 from tonegauge.sources.tables import overwrite_table, read_path, small_table
@@ -45,31 +46,6 @@ class RunningStream:
         return self.read()
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
-    """Start a stream.
-
-    No row is dropped for being late, so state has no time limit. Unless the session chooses a
-    state store, it is kept in RocksDB, where the executors' heaps do not bound it.
-    """
-    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", options.checkpoint).trigger(**trigger)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    # A stream copies the session's settings as it starts.
-    spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
-
-
-def append_to(rows: DataFrame, output: str, options: StreamOptions) -> RunningStream:
-    """Append a stream to a Parquet table; the file sink shows every batch exactly once."""
-    spark = rows.sparkSession
-    query = start(spark, rows.writeStream.format("parquet").option("path", output), options)
-    return RunningStream(query, lambda: read_path(spark, output, schema=rows.schema))
-
-
 def append_batches(
     rows: DataFrame, outputs: Mapping[str, BatchStep], options: StreamOptions
 ) -> RunningStream:
@@ -80,17 +56,18 @@ def append_batches(
     """
     spark = rows.sparkSession
     result_path, result_step = next(iter(outputs.items()))
+    _require_own_tables(spark, outputs, options)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         for path, step in outputs.items():
             overwrite_table(step(batch), f"{path}/batch={batch_id}")
 
     def read() -> DataFrame:
-        if not files.exists(spark, result_path):
+        if files.is_empty(spark, result_path):
             return result_step(small_table(spark, [], rows.schema))
         return read_path(spark, result_path).drop("batch")
 
-    return RunningStream(start(spark, rows.writeStream.foreachBatch(write), options), read)
+    return RunningStream(_start(rows, write, options), read)
 
 
 def merge_into(changes: DataFrame, table: KeyedTable, options: StreamOptions) -> RunningStream:
@@ -99,8 +76,42 @@ def merge_into(changes: DataFrame, table: KeyedTable, options: StreamOptions) ->
     The first column after the keys must be a count, so that the newest version is the greatest and
     a repeated batch changes nothing.
     """
+    _require_own_tables(table.spark, [table.path], options)
     # A merge reads its batch twice, and the state must advance only once.
-    writer = changes.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _: table.merge(materialize(batch))
+    query = _start(changes, lambda batch, _: table.merge(materialize(batch)), options)
+    return RunningStream(query, table.read)
+
+
+def _require_own_tables(spark: SparkSession, paths: Iterable[str], options: StreamOptions) -> None:
+    """A new stream counts from nothing, so it would corrupt what another one has stored."""
+    if not files.is_empty(spark, options.checkpoint):
+        return
+    for path in paths:
+        if not files.is_empty(spark, path):
+            raise DataQualityError(f"{path} is not empty, but {options.checkpoint} is")
+
+
+def _start(
+    rows: DataFrame, write: Callable[[DataFrame, int], None], options: StreamOptions
+) -> StreamingQuery:
+    """Start passing each batch's new or changed rows to ``write``.
+
+    No row is dropped for being late, so state has no time limit. Unless the session chooses a
+    state store, it is kept in RocksDB, where the executors' heaps do not bound it.
+    """
+    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
+    writer = (
+        rows.writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", options.checkpoint)
+        .trigger(**trigger)
     )
-    return RunningStream(start(changes.sparkSession, writer, options), table.read)
+    settings = rows.sparkSession.conf
+    if settings.get(_STATE_STORE, None):
+        return writer.start()
+    # A stream copies the session's settings as it starts.
+    settings.set(_STATE_STORE, _STATE_ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        settings.unset(_STATE_STORE)
