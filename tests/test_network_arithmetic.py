@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -109,9 +110,10 @@ def test_early_stopping_keeps_the_first_of_equal_losses():
 
 @pytest.mark.parametrize("rows", [1, 5_000, 10**6, 10**9, 10**12])
 def test_shards_stay_bounded_at_any_size(rows):
-    sharding = Sharding()
-    assert sharding.shards(rows) <= sharding.max_shards_per_wave
-    assert rows / (sharding.waves(rows) * sharding.shards(rows)) <= sharding.max_shard_rows
+    sharding = Sharding(max_shards_per_wave=4_096)
+    shards = sharding.shards(math.ceil(rows / sharding.waves(rows)))
+    assert shards <= sharding.max_shards_per_wave
+    assert rows / (sharding.waves(rows) * shards) <= sharding.max_shard_rows
 
 
 @pytest.mark.parametrize(

@@ -104,6 +104,15 @@ def test_an_epoch_in_waves_meets_every_train_row_once(responses, tmp_path):
     assert np.array_equal(result.network.weights, network.weights)
 
 
+def test_stored_examples_keep_their_waves_on_a_larger_cluster(responses, tmp_path):
+    narrow = Sharding(max_shards_per_wave=2, min_tasks=1, max_shard_rows=40)
+    first, second = (
+        store_examples(responses, TEXT, LABEL, SMALL, sharding, str(tmp_path))
+        for sharding in (narrow, replace(narrow, max_shards_per_wave=64))
+    )
+    assert (first.waves, first.shards(1)) == (second.waves, second.shards(1)) == (3, 2)
+
+
 def test_a_very_common_example_is_spread_over_all_shards(spark):
     schema = "term_ids array<int>, label double, copies bigint"
     dealt = deal(small_table(spark, [([1], 5.0, 10**12 + 3)], schema), 8, "shard", salt=1).collect()

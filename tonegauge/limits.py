@@ -23,7 +23,7 @@ class Limit:
 
 
 # Most entries of a word table that may be sent to the tasks as part of the plan.
-INLINE_ENTRIES = Limit("spark.tonegauge.inlineEntries", 50_000)
+INLINE_ENTRIES = Limit("spark.tonegauge.inlineEntries", 250_000)
 
 # Most bytes of a measured table that may be broadcast.
 BROADCAST_BYTES = Limit("spark.tonegauge.broadcastBytes", 64 * 1024 * 1024)

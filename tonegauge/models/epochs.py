@@ -90,7 +90,7 @@ def _train_wave(
     examples: Examples, networks: Sequence[Network], epoch: int, wave: int
 ) -> list[dict]:
     context = examples.table.sparkSession.sparkContext
-    shards = examples.sharding.shards(examples.train_rows, len(networks))
+    shards = examples.shards(len(networks))
     tasks = shards * len(networks)
     blocks = max(math.ceil(len(network.weights) / _BLOCK_ROWS) for network in networks)
     averagers = min(shards, blocks) * len(networks)

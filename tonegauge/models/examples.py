@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -34,11 +35,11 @@ class Examples:
     validation_rows: int
     mean_label: float
     sharding: Sharding
+    waves: int
 
-    @property
-    def waves(self) -> int:
-        """The number of waves in an epoch."""
-        return self.sharding.waves(self.train_rows)
+    def shards(self, networks: int) -> int:
+        """The number of shards in a wave, when ``networks`` train at once."""
+        return self.sharding.shards(math.ceil(self.train_rows / self.waves), networks)
 
     def shards_of(self, wave: int, shards: int, epoch: int) -> DataFrame:
         """One wave's train examples with their ``shard``, dealt anew in every epoch."""
@@ -61,22 +62,11 @@ def store_examples(
 ) -> Examples:
     """Fit the vocabulary on the non-test ``responses`` and encode them.
 
-    Tables that an earlier run finished in ``folder`` are used as they are.
+    Tables that an earlier run finished in ``folder`` are used as they are. That includes their
+    waves, so a training continues unchanged on a cluster of another size.
     """
     spark = responses.sparkSession
     rows = for_fitting(responses).select("split", text, F.col(label).cast("double").alias("label"))
-    is_train = F.col("split") == TRAIN
-    train_rows, validation_rows, mean_label, unlabelled = rows.agg(
-        F.count_if(is_train),
-        F.count_if(~is_train),
-        F.avg(F.when(is_train, F.col("label"))),
-        F.count_if(F.isnull("label")),
-    ).first()
-    if not train_rows:
-        raise DataQualityError("there are no train rows")
-    if unlabelled:
-        raise DataQualityError(f"{unlabelled} rows have no {label}")
-
     vocabulary = write_once(
         spark,
         f"{folder}/vocabulary",
@@ -84,21 +74,40 @@ def store_examples(
         lambda: fit_vocabulary(rows, text, settings.vocabulary_size),
     )
     ids = id_lookup(vocabulary)
+    is_train, copies = F.col("split") == TRAIN, F.col("copies")
 
     def encode() -> DataFrame:
+        waves = sharding.waves(rows.where(is_train).count())
         distinct = (
             with_sequences(rows, ids, text, settings.sequence_length)
             .groupBy("split", "term_ids", "label")
             .agg(F.count("*").alias("copies"))
         )
-        waves = sharding.waves(train_rows)
         dealt = deal(distinct, waves, "wave", salt=0)
         return dealt.hint("rebalance", "split", "wave") if waves > 1 else dealt
 
     table = write_once(spark, f"{folder}/examples", _EXAMPLES, encode, ["split", "wave"])
-    word_ids = vocabulary.count() + 1
+    totals = table.agg(
+        F.sum(F.when(is_train, copies)).alias("train_rows"),
+        F.sum(F.when(~is_train, copies)).alias("validation_rows"),
+        F.sum(F.when(is_train, copies * F.col("label"))).alias("label_sum"),
+        F.count_if(F.isnull("label")).alias("unlabelled"),
+        F.max("wave").alias("last_wave"),
+    ).first()
+    if not totals.train_rows:
+        raise DataQualityError("there are no train rows")
+    if totals.unlabelled:
+        raise DataQualityError(f"some rows have no {label}")
     return Examples(
-        table, vocabulary, ids, word_ids, train_rows, validation_rows, mean_label, sharding
+        table,
+        vocabulary,
+        ids,
+        word_ids=vocabulary.count() + 1,
+        train_rows=totals.train_rows,
+        validation_rows=totals.validation_rows or 0,
+        mean_label=totals.label_sum / totals.train_rows,
+        sharding=sharding,
+        waves=totals.last_wave + 1,
     )
 
 

@@ -6,8 +6,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
 from tonegauge.operators.sequences import SEQUENCE_LENGTH, VOCABULARY_SIZE
 
+# Bounds the copies of a block of weights that one task averages.
+_WIDEST_WAVE = 8_192
+
 
 @dataclass(frozen=True)
 class CnnSettings:
@@ -58,23 +63,29 @@ class Sharding:
     """How an epoch's rows are cut into tasks.
 
     An epoch is a series of waves. The shards of a wave train side by side from the same weights,
-    which are then averaged. The cut depends on the number of rows and never on the cluster, so a
-    run gives the same network with any number of executors.
+    which are then averaged. Each wave builds on the last, so none is wider than the cluster.
     """
 
+    max_shards_per_wave: int = 8
+    min_tasks: int = 8
     # Fewer rows make too few steps between two averagings.
     min_shard_rows: int = 1_024
     # Bounds a task's memory, and the work that is repeated when it fails.
     max_shard_rows: int = 32_768
-    min_tasks: int = 8
-    max_shards_per_wave: int = 4_096
+
+    @classmethod
+    def for_cluster(cls, spark: SparkSession) -> Sharding:
+        """Waves as wide as the cluster. If that can still grow, its shuffle width stands for it."""
+        cores = spark.sparkContext.defaultParallelism
+        if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+            cores = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return cls(min(max(cores, cls.min_tasks), _WIDEST_WAVE))
 
     def waves(self, rows: int) -> int:
         """The number of waves in an epoch over ``rows``."""
         return max(1, math.ceil(rows / (self.max_shard_rows * self.max_shards_per_wave)))
 
-    def shards(self, rows: int, networks: int = 1) -> int:
-        """The number of shards in each of those waves, when ``networks`` train at once."""
-        wave_rows = math.ceil(rows / self.waves(rows))
+    def shards(self, wave_rows: int, networks: int = 1) -> int:
+        """The number of shards for the rows of one wave, when ``networks`` train at once."""
         wanted = min(math.ceil(self.min_tasks / networks), wave_rows // self.min_shard_rows)
         return max(1, wanted, math.ceil(wave_rows / self.max_shard_rows))
