@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -94,6 +95,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_close, row, other)), f"{row} differs from {other}"
 
 
+def run_side_by_side(step: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """Run ``step`` for every name. Small queries mostly wait, so several at once save minutes."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(step, name) for name in names}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

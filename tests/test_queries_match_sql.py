@@ -7,7 +7,7 @@ import inspect
 
 import pytest
 
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, run_side_by_side, run_sql
 
 AREAS = ("export", "lexicon", "scores", "performers", "themes", "features", "streams")
 
@@ -42,25 +42,32 @@ QUERIES = stated_queries()
 
 
 def check(spark, name, folder):
+    """Fail unless the query and its SQL give the same rows; return those rows."""
     query, sql = QUERIES[name]
     expected = run_sql(sql, folder)
     assert_same_rows(query(spark, folder), expected)
     return expected
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def comparisons(spark, request):
+    folder = request.getfixturevalue(request.param)
+    return run_side_by_side(lambda name: check(spark, name, folder), QUERIES)
+
+
+@pytest.fixture(scope="module")
+def minimal_comparisons(spark, minimal_dir):
+    return run_side_by_side(lambda name: check(spark, name, minimal_dir), QUERIES)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert len(check(spark, name, awkward_dir)) > 0
+def test_on_full_tables(comparisons, name):
+    assert len(comparisons[name].result()) > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_minimal_tables(spark, minimal_dir, name):
-    check(spark, name, minimal_dir)
+def test_on_minimal_tables(minimal_comparisons, name):
+    minimal_comparisons[name].result()
 
 
 @pytest.mark.usefixtures("large_table_plans")

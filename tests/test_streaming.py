@@ -96,3 +96,13 @@ def test_a_new_stream_does_not_write_into_another_streams_table(spark, awkward_d
     run("first")
     with pytest.raises(DataQualityError, match="not empty"):
         run("second")
+
+
+def test_an_export_in_partition_folders_is_streamed(spark, awkward_dir, tmp_path):
+    rows = read_rows(awkward_dir, "raw_feedback")
+    for day in (0, 1):
+        write_table(tmp_path, "raw_feedback", rows[day::2], part=f"day={day}/part")
+    inputs, options = Inputs(spark, str(tmp_path)), StreamOptions(str(tmp_path / "checkpoint"))
+    assert "day" not in inputs.read("raw_feedback").columns
+    days = export.daily_scores_stream(inputs, str(tmp_path / "days"), options).result()
+    assert_same_rows(days, run_sql(streams_sql.STREAM_DAILY_DEPARTMENT_SCORES, awkward_dir))

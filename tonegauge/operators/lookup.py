@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
+from tonegauge.errors import DataQualityError
 from tonegauge.limits import INLINE_ENTRIES
 from tonegauge.operators.joins import attach_totals
 from tonegauge.operators.sizing import measure
@@ -20,14 +21,14 @@ from tonegauge.sources.workspace import materialize
 Combine = Callable[[Column, Column], Column]
 
 _ENTRIES_PER_MAP = 4
-_USUAL_ENTRY_BYTES = 256
+_USUAL_ENTRY_BYTES = 128
 # Spark's JSON reader refuses keys that are much longer.
 _LONGEST_ENTRY_BYTES = 32 * 1024
 _INLINE_BYTES = 8 * 1024 * 1024
 
 
 class TokenLookup:
-    """A table with one value per word.
+    """A table with one value per word; a word that is listed twice is an error.
 
     A table within the inline limits becomes a constant of the plan, and the lookup is then a
     plain projection: no shuffle, no Python, no skew. A larger table is joined to the exploded
@@ -35,7 +36,8 @@ class TokenLookup:
     """
 
     def __init__(self, table: DataFrame, word: str, value: Column) -> None:
-        self._entries = table.select(F.col(word).alias("token"), value.alias("value"))
+        entries = table.select(F.col(word).alias("token"), value.alias("value"))
+        self._entries = entries.where("token IS NOT NULL")
 
     def map_tokens(
         self, df: DataFrame, tokens: Column, output: str, combine: Combine = lambda _, value: value
@@ -58,10 +60,13 @@ class TokenLookup:
         """
         rows = self._fetch_if_small()
         if rows is None:
+            _require_unique(self._entries.groupBy("token").count().where("count > 1").isEmpty())
             return None
+        _require_unique(len({row.entry.token for row in rows}) == len(rows))
+
         members: list[list[str]] = [[] for _ in range(len(rows) // _ENTRIES_PER_MAP + 1)]
-        for code, _, text in rows:
-            members[code % len(members)].append(text[1:-1])
+        for row in rows:
+            members[row.code % len(members)].append(row.entry.json[1:-1])
         document = "[{" + "},{".join(",".join(entries) for entries in members) + "}]"
         maps_type = ArrayType(MapType(StringType(), self._entries.schema["value"].dataType))
         maps = F.from_json(F.lit(document), maps_type, {"mode": "FAILFAST"})
@@ -69,13 +74,14 @@ class TokenLookup:
         return lambda token: F.try_element_at(F.get(maps, F.pmod(F.hash(token), map_count)), token)
 
     def _fetch_if_small(self, longest: int = _USUAL_ENTRY_BYTES) -> list[Row] | None:
-        """Each entry's hash, size and JSON. Long entries wait until the total is known."""
+        """Each entry with its hash and size. Long entries wait until the total is known."""
         limit = INLINE_ENTRIES.value(self._entries.sparkSession)
+        entry = f"if(size <= {longest}, struct(token, json), NULL) AS entry"
         rows = (
             self._entries.limit(limit + 1)
-            .selectExpr("hash(token) AS code", "to_json(map(token, value)) AS text")
-            .withColumn("size", F.octet_length("text"))
-            .selectExpr("code", "size", f"if(size <= {longest}, text, NULL)")
+            .selectExpr("token", "to_json(map(token, value)) AS json")
+            .withColumn("size", F.octet_length("json"))
+            .selectExpr("hash(token) AS code", "size", entry)
             .collect()
         )
         sizes = [0, *(row.size for row in rows)]
@@ -106,3 +112,8 @@ class TokenLookup:
             .withColumn(output, combined)
             .drop("_row", "_tokens", "_values")
         )
+
+
+def _require_unique(is_unique: bool) -> None:
+    if not is_unique:
+        raise DataQualityError("a word table lists a word twice")

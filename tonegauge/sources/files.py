@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a single file is there."""
+    system, location = _resolve(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in a folder, listed only as far as asked; none if it is absent."""
     system, location = _resolve(spark, folder)

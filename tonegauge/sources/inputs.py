@@ -72,12 +72,13 @@ class Inputs:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._in_catalog(name):
             return reader.table(location).to(schema)
-        # The file source takes a folder or a pattern. A pattern that matches nothing but this
-        # name serves a table that is a single file as well.
-        parent, slash, leaf = location.rpartition("/")
+        if files.is_file(self.spark, location):
+            # The file source takes a folder or a pattern, so a pattern must stand for the file.
+            parent, slash, leaf = location.rpartition("/")
+            location = f"{parent}{slash}{{{leaf}}}"
         fmt = self._format(name)
         reader = reader.options(enforceSchema="false", **tables.format_options(fmt))
-        return reader.format(fmt).schema(schema).load(f"{parent}{slash}{{{leaf}}}")
+        return reader.format(fmt).schema(schema).load(location).selectExpr(schema.names)
 
     def check(self, *names: str, output: str) -> None:
         """Fail before any work if a table lacks columns or writing ``output`` would damage it."""

@@ -70,7 +70,9 @@ def read_path(
     if schema is None:
         return reader.load(path)
     if fmt in ("parquet", "orc", "json"):
-        return reader.schema(schema).load(path)
+        stored = reader.schema(schema).load(path)
+        # Partition folders add their own columns.
+        return stored if stored.columns == schema.names else stored.select(schema.names)
     # CSV would match a schema by position, and table formats accept none.
     stored = reader.load(path)
     require_columns(stored.columns, schema, path)
@@ -99,7 +101,7 @@ def overwrite_table(
     writer.options(
         overwriteSchema="true", partitionOverwriteMode="static", **format_options(fmt)
     ).save(path)
-    return read_path(df.sparkSession, path, fmt, df.schema).select(df.columns)
+    return read_path(df.sparkSession, path, fmt, df.schema)
 
 
 def write_once(

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +19,8 @@ from tonegauge.sources.workspace import materialize
 BatchStep = Callable[[DataFrame], DataFrame]
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -106,12 +109,19 @@ def _start(
         .option("checkpointLocation", options.checkpoint)
         .trigger(**trigger)
     )
-    settings = rows.sparkSession.conf
-    if settings.get(_STATE_STORE, None):
+    with _state_on_disk(rows.sparkSession):
         return writer.start()
-    # A stream copies the session's settings as it starts.
-    settings.set(_STATE_STORE, _STATE_ON_DISK)
-    try:
-        return writer.start()
-    finally:
-        settings.unset(_STATE_STORE)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Choose RocksDB for a stream that starts now; it copies the session's settings as it does."""
+    with _STARTING:
+        if spark.conf.get(_STATE_STORE, None):
+            yield
+            return
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_STATE_STORE)
