@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, rows_of
 from tests.plain_network import nearest_rating, saved_network_predictions
-from tonegauge.errors import DataQualityError
+from tonegauge.errors import DataQualityError, LocationError
 from tonegauge.jobs import train
 from tonegauge.models.cnn import fit_text_cnn
 from tonegauge.models.epochs import Network, train_epoch
@@ -79,7 +79,7 @@ def test_a_resumed_training_equals_an_uninterrupted_one(fit, responses, tmp_path
     finished = run(3)
     assert finished.records == resumed.records
     assert_same_rows(predictions(finished.model, responses), predictions(fit.model, responses))
-    with pytest.raises(DataQualityError, match="other rows or settings"):
+    with pytest.raises(LocationError, match="other rows or settings"):
         run(3, responses.withColumn(LABEL, F.col(LABEL) + 1))
 
 

@@ -58,9 +58,11 @@ def test_dictionary_prefers_priority_and_then_the_greatest_meaning(sheet):
 
 def test_expansion_replaces_whole_tokens(spark, sheet):
     comments = texts(spark, "PLS  call pls,", "Good thx", "thanks thx", " ", None)
-    expanded = language.expand_terms(comments, "text", language.meaning_lookup(sheet), "out")
+    meanings = language.meaning_lookup(sheet)
+    expanded = language.expand_terms(comments, "text", meanings, "out")
     assert column(expanded, "out") == ["please call pls,", "good thanks", "thanks thanks", "", None]
-    assert column(expanded, "replaced_tokens") == [1, 1, 1, 0, None]
+    counted = language.count_shorthand(comments, "text", meanings, "replaced")
+    assert column(counted, "replaced") == [1, 1, 1, 0, None]
     audit = language.expansion_audit(expanded, "text", "out")
     assert column(audit, "new_words") == ["please", "thanks"]
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tests.helpers import assert_same_rows, rows_of, settings
-from tonegauge.errors import DataQualityError
+from tonegauge.errors import DataQualityError, LocationError
 from tonegauge.sources import workspace
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.keyed import KeyedTable
@@ -38,7 +38,7 @@ def test_replacing_a_table_leaves_no_old_partition(spark, tmp_path):
 
 def test_a_folder_that_is_no_table_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(ValueError, match="other than a table"):
+    with pytest.raises(LocationError, match="other than a table"):
         overwrite_table(spark.range(1), str(tmp_path))
     assert (tmp_path / "notes.txt").exists()
 
@@ -59,7 +59,7 @@ def test_a_table_without_a_needed_column_is_refused(spark, tmp_path):
 
 @pytest.mark.parametrize("output", ["", "lemmas.parquet", "lemmas.parquet/inner", "x/.."])
 def test_an_output_may_not_overlap_an_input(spark, tmp_path, output):
-    with pytest.raises(ValueError, match="overlaps"):
+    with pytest.raises(LocationError, match="overlaps"):
         Inputs(spark, str(tmp_path)).protect("lemmas", output=f"{tmp_path}/{output}")
 
 
@@ -123,5 +123,5 @@ def test_the_next_merge_completes_an_interrupted_one(keyed, tmp_path):
 
 def test_a_table_with_another_layout_is_refused(keyed):
     merge(keyed, (3, 1, "a"))
-    with pytest.raises(DataQualityError, match="other rows or settings"):
+    with pytest.raises(LocationError, match="other rows or settings"):
         merge(replace(keyed, buckets=3), (3, 2, "b"))

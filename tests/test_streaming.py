@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, read_rows, run_sql, write_table
 from tests.plain_network import nearest_rating, saved_network_predictions
-from tonegauge.errors import DataQualityError
+from tonegauge.errors import LocationError
 from tonegauge.plans import export_sql, streams_sql
 from tonegauge.sources.inputs import Inputs
 from tonegauge.streaming import export, scored
@@ -94,7 +94,7 @@ def test_a_new_stream_does_not_write_into_another_streams_table(spark, awkward_d
         scored.alerts_stream(Inputs(spark, awkward_dir), str(tmp_path / "alerts"), options).result()
 
     run("first")
-    with pytest.raises(DataQualityError, match="not empty"):
+    with pytest.raises(LocationError, match="not empty"):
         run("second")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from itertools import batched
 
 import pytest
 from pyspark.ml import Pipeline
@@ -80,13 +81,30 @@ def test_trees_beat_a_constant_on_held_out_rows(spark, sample_dir):
     assert test.prediction.corr(test.survey_score) > 0.25
 
 
+def murmur3(data: bytes, seed: int) -> int:
+    """The published 32-bit x86 MurmurHash3, as a signed number."""
+
+    def rotated(value: int, bits: int) -> int:
+        value %= 2**32
+        return (value << bits | value >> (32 - bits)) % 2**32
+
+    state = seed
+    for chunk in batched(data, 4):
+        state ^= rotated(int.from_bytes(chunk, "little") * 0xCC9E2D51, 15) * 0x1B873593 % 2**32
+        if len(chunk) == 4:
+            state = (rotated(state, 13) * 5 + 0xE6546B64) % 2**32
+    state ^= len(data)
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        state = (state ^ state >> shift) * factor % 2**32
+    return state - 2**32 if state >= 2**31 else state
+
+
 def test_tf_idf_equals_a_plain_count(spark, awkward_dir):
     stops = set(STOP_WORDS["baseline"])
     rows = split_responses(Inputs(spark, awkward_dir)).collect()
     # Bytes split at ASCII white space only.
     texts = [[w.decode() for w in row.expanded_comment.lower().encode().split()] for row in rows]
-    hasher = HashingTF(numFeatures=20_000)
-    feature_of = {word: hasher.indexOf(word) for word in set().union(*texts) - stops}
+    feature_of = {word: murmur3(word.encode(), seed=42) % 20_000 for word in set().union(*texts)}
     counts = [Counter(feature_of[word] for word in words if word not in stops) for words in texts]
     fitted = [count for count, row in zip(counts, rows) if row.split != "test"]
     occurrences = sum(fitted, Counter())

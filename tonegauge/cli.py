@@ -6,7 +6,7 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
-from tonegauge.errors import DataQualityError
+from tonegauge.errors import DataQualityError, LocationError
 from tonegauge.jobs import end_to_end, prepare, report, train
 from tonegauge.models.settings import CnnSettings, EarlyStopping
 from tonegauge.models.tuning import Grid
@@ -33,13 +33,13 @@ _STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one subcommand. The exit status is 1 if the data fails a check."""
+    """Run one subcommand. The exit status is 1 if the data or a location fails a check."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
         args.run(args)
-    except DataQualityError as error:
+    except (DataQualityError, LocationError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,66 +15,66 @@ from tonegauge.jobs.word_tables import WordTables
 from tonegauge.operators import distributions, entities, gaps, phrases, terms, volume
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.tables import DEFAULT_FORMAT, overwrite_table
+from tonegauge.sources.workspace import materialize
 
 
-def scorecard(inputs: Inputs) -> DataFrame:
-    """Every entity's statistics, place, half and tails."""
-    return entities.scorecard(entities.entity_stats(inputs.read("scored_feedback"))).select(
-        *entities.ENTITY_KEY,
-        *entities.STAT_COLUMNS,
-        "place",
-        "half",
-        "in_high_tail",
-        "in_low_tail",
-        "is_team_manager",
-    )
+@dataclass(frozen=True)
+class Report:
+    """The report's tables, each of which can also be computed alone."""
 
+    inputs: Inputs
+    scored: DataFrame
+    discrepancies: DataFrame
 
-def gap_shares(inputs: Inputs) -> DataFrame:
-    """The responses at each value of every signed and absolute gap."""
-    values = gaps.signed_gaps() | gaps.absolute_gaps(gaps.PREDICTION_PAIRS)
-    shares = distributions.value_shares(inputs.read("scored_feedback"), values, "gap_name")
-    return shares.withColumnRenamed("value", "gap")
+    @classmethod
+    def of(cls, inputs: Inputs) -> Report:
+        """The report on the scored table among ``inputs``."""
+        scored = inputs.read("scored_feedback")
+        return cls(inputs, scored, gaps.discrepancy_rows(scored))
 
+    def scorecard(self) -> DataFrame:
+        """Every entity's statistics, place, half and tails."""
+        return entities.scorecard(entities.entity_stats(self.scored)).drop("exact_mean")
 
-def discrepancy_examples(inputs: Inputs) -> DataFrame:
-    """Ten examples of each kind of contradiction between rating and text."""
-    return gaps.discrepancy_examples(inputs.read("scored_feedback"))
+    def gap_shares(self) -> DataFrame:
+        """The responses at each value of every signed and absolute gap."""
+        values = gaps.signed_gaps() | gaps.absolute_gaps(gaps.PREDICTION_PAIRS)
+        shares = distributions.value_shares(self.scored, values, "gap_name")
+        return shares.withColumnRenamed("value", "gap")
 
+    def top_terms_by_sentiment(self) -> DataFrame:
+        """The most frequent words of negative and of positive feedback."""
+        segmented = gaps.in_segments(self.inputs.spread("scored_feedback", self.scored))
+        return terms.top_terms(segmented, "segment", WordTables(self.inputs).term_stops)
 
-def top_terms_by_sentiment(inputs: Inputs) -> DataFrame:
-    """The most frequent words of negative and of positive feedback."""
-    segmented = gaps.in_segments(inputs.read_spread("scored_feedback"))
-    return terms.top_terms(segmented, "segment", WordTables(inputs).term_stops)
+    def volume_band_stats(self) -> DataFrame:
+        """Agents and mean predicted rating per band of response volume."""
+        return volume.volume_band_stats(self.scored)
 
+    def discrepancy_examples(self) -> DataFrame:
+        """Ten examples of each kind of contradiction between rating and text."""
+        return gaps.first_examples(self.discrepancies)
 
-def gap_ngram_weights(inputs: Inputs) -> DataFrame:
-    """The leading words, pairs and triples of each kind of contradiction."""
-    counts = terms.ngram_counts(gaps.contradictions(inputs.read("scored_feedback")), "gap_group")
-    return terms.term_weights(counts, ["gap_group", "n"], "ngram")
+    def gap_ngram_weights(self) -> DataFrame:
+        """The leading words, pairs and triples of each kind of contradiction."""
+        counts = terms.ngram_counts(self.discrepancies, "gap_group")
+        return terms.term_weights(counts, ["gap_group", "n"], "ngram")
 
+    def gap_key_phrases(self) -> DataFrame:
+        """The key words and phrases of each of the four large gaps."""
+        rows = self.discrepancies.withColumn("gap", F.col("gap").cast("int"))
+        return phrases.key_phrases(rows, "gap", WordTables(self.inputs).phrase_stops)
 
-def gap_key_phrases(inputs: Inputs) -> DataFrame:
-    """The key words and phrases of each of the four large gaps."""
-    rows = gaps.contradictions(inputs.read("scored_feedback"))
-    leading = phrases.key_phrases(rows, "gap", WordTables(inputs).phrase_stops)
-    return leading.withColumn("gap", F.col("gap").cast("int"))
 
-
-def volume_band_stats(inputs: Inputs) -> DataFrame:
-    """Agents and mean predicted rating per band of response volume."""
-    return volume.volume_band_stats(inputs.read("scored_feedback"))
-
-
-# Each table of the report is stored under the name of the function that computes it.
+# Each table is stored under the name of the method that computes it.
 REPORT_TABLES = (
-    scorecard,
-    gap_shares,
-    discrepancy_examples,
-    top_terms_by_sentiment,
-    gap_ngram_weights,
-    gap_key_phrases,
-    volume_band_stats,
+    Report.scorecard,
+    Report.gap_shares,
+    Report.top_terms_by_sentiment,
+    Report.volume_band_stats,
+    Report.discrepancy_examples,
+    Report.gap_ngram_weights,
+    Report.gap_key_phrases,
 )
 
 
@@ -83,17 +85,19 @@ def write_report(inputs: Inputs, folder: str, fmt: str = DEFAULT_FORMAT) -> dict
     if the volume bands do not account for every agent and response.
     """
     inputs.check("scored_feedback", "stop_words", output=folder)
+    report = Report.of(inputs)
+    # Three tables need only the few contradictions, so the texts are scanned for them once.
+    report = replace(report, discrepancies=materialize(report.discrepancies))
 
-    def writer(build: Callable[[Inputs], DataFrame]) -> Callable[[], DataFrame]:
-        return lambda: overwrite_table(build(inputs), f"{folder}/{build.__name__}", fmt)
+    def write(table: Callable[[Report], DataFrame]) -> tuple[str, DataFrame]:
+        return table.__name__, overwrite_table(table(report), f"{folder}/{table.__name__}", fmt)
 
-    stored = run_together(inputs.spark, *map(writer, REPORT_TABLES))
-    tables = {build.__name__: table for build, table in zip(REPORT_TABLES, stored)}
-    totals = volume.reconcile_entities(inputs.read("scored_feedback"), tables["volume_band_stats"])
+    stored = dict(run_together(inputs.spark, *[partial(write, table) for table in REPORT_TABLES]))
+    totals = volume.reconcile_entities(report.scored, stored["volume_band_stats"])
     unbalanced = totals.where(~F.col("balanced")).collect()
     if unbalanced:
         raise DataQualityError(f"the volume bands do not add up: {unbalanced}")
-    return tables
+    return stored
 
 
 def publish_scored(inputs: Inputs, output: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:

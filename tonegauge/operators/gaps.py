@@ -79,8 +79,8 @@ def discrepancy_rows(scored: DataFrame) -> DataFrame:
     )
 
 
-def discrepancy_examples(scored: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` contradictions of each kind with the lowest ids, whatever the row order."""
-    rows = discrepancy_rows(scored)
-    details = rows.columns[1:]
-    return top_per_group(rows, ["gap_group"], details, k).select("gap_group", "place", *details)
+def first_examples(discrepancies: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` discrepancy rows of each kind with the lowest ids, whatever the row order."""
+    details = [name for name in discrepancies.columns if name != "gap_group"]
+    examples = top_per_group(discrepancies, ["gap_group"], details, k)
+    return examples.select("gap_group", "place", *details)

@@ -59,22 +59,19 @@ def lemma_lookup(lemmas: DataFrame) -> TokenLookup:
 
 def polarity_lookup(lexicon: DataFrame) -> TokenLookup:
     """A word to its polarity and to how it scales the next word."""
-    return TokenLookup(lexicon, "term", F.struct("polarity", "intensity"))
+    return TokenLookup(lexicon, "term", _entry(F.col("polarity"), F.col("intensity"), False))
 
 
 def expand_terms(df: DataFrame, text: str, meanings: TokenLookup, output: str) -> DataFrame:
-    """Lower-case ``text`` and replace whole tokens once; count them in ``replaced_tokens``."""
-    found = meanings.map_tokens(
-        df,
-        shorthand_tokens(F.col(text)),
-        "_found",
-        lambda token, meaning: F.struct(token.alias("token"), meaning.alias("meaning")),
-    )
-    words = F.transform("_found", lambda entry: F.coalesce(entry["meaning"], entry["token"]))
-    replaced = F.array_size(F.array_compact(F.col("_found.meaning")))
-    return found.withColumns({output: F.array_join(words, " "), "replaced_tokens": replaced}).drop(
-        "_found"
-    )
+    """Lower-case ``text`` and replace each whole token that has a meaning, once."""
+    words = meanings.map_tokens(df, shorthand_tokens(F.col(text)), output, _value_or_token)
+    return words.withColumn(output, F.array_join(output, " "))
+
+
+def count_shorthand(df: DataFrame, text: str, meanings: TokenLookup, output: str) -> DataFrame:
+    """Add the number of tokens of ``text`` that ``expand_terms`` replaces."""
+    found = meanings.map_tokens(df, shorthand_tokens(F.col(text)), output)
+    return found.withColumn(output, F.array_size(F.array_compact(output)))
 
 
 def expansion_audit(df: DataFrame, before: str, after: str) -> DataFrame:
@@ -122,12 +119,8 @@ def lemmatize(
     df: DataFrame, text: str, stops: TokenLookup, lemmas: TokenLookup, output: str
 ) -> DataFrame:
     """Reduce ``text`` to the base forms of its content words; count them in ``kept_tokens``."""
-    reduced = lemmas.map_tokens(
-        content_tokens(df, text, stops, "_words"),
-        F.col("_words"),
-        "_words",
-        lambda token, lemma: F.coalesce(lemma, token),
-    )
+    content = content_tokens(df, text, stops, "_words")
+    reduced = lemmas.map_tokens(content, F.col("_words"), "_words", _value_or_token)
     return reduced.withColumns(
         {output: F.array_join("_words", " "), "kept_tokens": F.array_size("_words")}
     ).drop("_words")
@@ -141,30 +134,39 @@ def lexicon_polarity(
     A hit is scaled by the intensifier before it and turned around by a negation before either.
     A text without hits has polarity 0.
     """
-    worded = df.withColumn("_words", alphanumeric_tokens(F.col(text)))
-    found = lexicon.map_tokens(worded, F.col("_words"), "_entries")
-    values = bind(
-        F.struct("_words", "_entries"), lambda row: _hit_values(row["_words"], row["_entries"])
-    )
-    summed = found.withColumn("_hits", values).withColumns(
-        {
-            "hits": F.array_size("_hits"),
-            "_sum": F.aggregate("_hits", F.lit(0).cast("bigint"), lambda total, hit: total + hit),
-        }
+
+    def with_negations(token: Column, entry: Column) -> Column:
+        negation = _entry(entry["polarity"], entry["intensity"], True)
+        return F.when(token.isin(*NEGATIONS), negation).otherwise(entry)
+
+    def tally(values: Column) -> Column:
+        total = F.aggregate(values, F.lit(0).cast("bigint"), lambda so_far, value: so_far + value)
+        return F.struct(total.alias("total"), F.array_size(values).alias("hits"))
+
+    found = lexicon.map_tokens(df, alphanumeric_tokens(F.col(text)), "_entries", with_negations)
+    tallied = found.withColumn("_tally", bind(bind(F.col("_entries"), _hit_values), tally))
+    total, hits = F.col("_tally.total"), F.col("_tally.hits")
+    unit = F.greatest(hits, F.lit(1)).cast("bigint") * _POLARITY_UNIT
+    figures = {"hits": hits, "polarity": total / unit, rating: polarity_to_rating(total, unit)}
+    return tallied.withColumns(figures).drop("_entries", "_tally")
+
+
+def _value_or_token(token: Column, value: Column) -> Column:
+    return F.coalesce(value, token)
+
+
+def _entry(polarity: Column, intensity: Column, negates: bool) -> Column:
+    return F.struct(
+        polarity.alias("polarity"), intensity.alias("intensity"), F.lit(negates).alias("negates")
     )
-    unit = F.greatest("hits", F.lit(1)).cast("bigint") * _POLARITY_UNIT
-    return summed.withColumns(
-        {"polarity": F.col("_sum") / unit, rating: polarity_to_rating(F.col("_sum"), unit)}
-    ).drop("_words", "_entries", "_hits", "_sum")
 
 
-def _hit_values(words: Column, entries: Column) -> Column:
+def _hit_values(entries: Column) -> Column:
     def value(entry: Column, at: Column) -> Column:
-        intensity = F.get(entries, at - 1)["intensity"]
+        previous = F.get(entries, at - 1)
+        intensity = previous["intensity"]
         scaled = entry["polarity"].cast("bigint") * F.coalesce(intensity, F.lit(_HUNDREDTHS))
-        negated = F.get(words, at - 1).isin(*NEGATIONS) | (
-            intensity.isNotNull() & F.get(words, at - 2).isin(*NEGATIONS)
-        )
+        negated = previous["negates"] | (intensity.isNotNull() & F.get(entries, at - 2)["negates"])
         strength = clip(scaled, -_FULL_STRENGTH, _FULL_STRENGTH)
         return F.when(entry["polarity"].isNotNull(), strength * F.when(negated, -1).otherwise(2))
 

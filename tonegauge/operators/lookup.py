@@ -8,7 +8,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
@@ -58,38 +59,37 @@ class TokenLookup:
         Spark searches a map from its first key to its last, so the entries are hashed into many
         small maps and a lookup searches only one of them.
         """
-        rows = self._fetch_if_small()
-        if rows is None:
+        entries = self._fetch_if_small()
+        if entries is None:
             _require_unique(self._entries.groupBy("token").count().where("count > 1").isEmpty())
             return None
-        _require_unique(len({row.entry.token for row in rows}) == len(rows))
+        _require_unique(len(entries["token"].unique()) == len(entries))
 
-        members: list[list[str]] = [[] for _ in range(len(rows) // _ENTRIES_PER_MAP + 1)]
-        for row in rows:
-            members[row.code % len(members)].append(row.entry.json[1:-1])
-        document = "[{" + "},{".join(",".join(entries) for entries in members) + "}]"
+        members: list[list[str]] = [[] for _ in range(len(entries) // _ENTRIES_PER_MAP + 1)]
+        for code, json in zip(entries["code"].to_pylist(), entries["json"].to_pylist()):
+            members[code % len(members)].append(json[1:-1])
+        document = "[{" + "},{".join(",".join(pairs) for pairs in members) + "}]"
         maps_type = ArrayType(MapType(StringType(), self._entries.schema["value"].dataType))
         maps = F.from_json(F.lit(document), maps_type, {"mode": "FAILFAST"})
         map_count = len(members)
         return lambda token: F.try_element_at(F.get(maps, F.pmod(F.hash(token), map_count)), token)
 
-    def _fetch_if_small(self, longest: int = _USUAL_ENTRY_BYTES) -> list[Row] | None:
+    def _fetch_if_small(self, longest: int = _USUAL_ENTRY_BYTES) -> pa.Table | None:
         """Each entry with its hash and size. Long entries wait until the total is known."""
         limit = INLINE_ENTRIES.value(self._entries.sparkSession)
-        entry = f"if(size <= {longest}, struct(token, json), NULL) AS entry"
-        rows = (
+        texts = [f"if(size <= {longest}, {name}, NULL) AS {name}" for name in ("token", "json")]
+        entries = (
             self._entries.limit(limit + 1)
             .selectExpr("token", "to_json(map(token, value)) AS json")
             .withColumn("size", F.octet_length("json"))
-            .selectExpr("hash(token) AS code", "size", entry)
-            .collect()
+            .selectExpr("hash(token) AS code", "size", *texts)
+            .toArrow()
         )
-        sizes = [0, *(row.size for row in rows)]
-        if len(rows) > limit or sum(sizes) > _INLINE_BYTES or max(sizes) > _LONGEST_ENTRY_BYTES:
+        sizes = entries["size"].to_numpy()
+        widest = sizes.max(initial=0)
+        if len(entries) > limit or sizes.sum() > _INLINE_BYTES or widest > _LONGEST_ENTRY_BYTES:
             return None
-        if max(sizes) > longest:
-            return self._fetch_if_small(_LONGEST_ENTRY_BYTES)
-        return rows
+        return entries if widest <= longest else self._fetch_if_small(_LONGEST_ENTRY_BYTES)
 
     def _map_by_join(
         self, df: DataFrame, tokens: Column, output: str, combine: Combine

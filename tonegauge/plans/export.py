@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonegauge.columns import LEXICON, SUPPLIER
+from tonegauge.columns import LEXICON, SUPPLIER, TEXT
 from tonegauge.functions.text import first_foreign_char, foreign_run, normalize_text, stays_foreign
 from tonegauge.jobs import prepare
 from tonegauge.jobs.word_tables import WordTables
@@ -113,13 +113,19 @@ def foreign_char_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment in lower case, with its shorthand spelled out."""
-    return _expanded(spark, data_dir).drop("comment")
+    inputs = Inputs(spark, data_dir)
+    meanings, raw = WordTables(inputs).meanings, inputs.read_spread("raw_feedback")
+    expanded = language.expand_terms(raw.select("id", "comment"), "comment", meanings, TEXT)
+    counted = language.count_shorthand(expanded, "comment", meanings, "replaced_tokens")
+    return counted.drop("comment")
 
 
 def expansion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments that expansion changed, with the words that it brought in."""
-    expanded = _expanded(spark, data_dir).drop("replaced_tokens")
-    return language.expansion_audit(expanded, "comment", "expanded_comment")
+    inputs = Inputs(spark, data_dir)
+    meanings, raw = WordTables(inputs).meanings, inputs.read_spread("raw_feedback")
+    expanded = language.expand_terms(raw.select("id", "comment"), "comment", meanings, TEXT)
+    return language.expansion_audit(expanded, "comment", TEXT)
 
 
 def abbreviation_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,10 +155,3 @@ def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
 def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     _, flagged = cleaning.split_by_charset(cleaning.drop_sentinel(_complete(spark, data_dir)))
     return flagged.withColumn("comment", normalize_text("comment"))
-
-
-def _expanded(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    comments = inputs.read_spread("raw_feedback").select("id", "comment")
-    meanings = WordTables(inputs).meanings
-    return language.expand_terms(comments, "comment", meanings, "expanded_comment")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonegauge.columns import AGENT, CUSTOMER, PREDICTED, SUPPLIER
-from tonegauge.jobs import report
+from tonegauge.jobs.report import Report, write_report
 from tonegauge.operators import entities, metrics, volume
 from tonegauge.operators.entities import ALL_KINDS, ENTITY_KEY, KIND, STAFF_KINDS, STAT_COLUMNS
 from tonegauge.sources.inputs import Inputs
@@ -17,7 +17,7 @@ from tonegauge.sources.workspace import new_folder
 
 def feedback_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard of all entities, after the whole report is written and checked."""
-    return report.write_report(Inputs(spark, data_dir), new_folder(spark, "report"))["scorecard"]
+    return write_report(Inputs(spark, data_dir), new_folder(spark, "report"))["scorecard"]
 
 
 def entity_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def responses_with_agent_volume(spark: SparkSession, data_dir: str) -> DataFrame
 
 def volume_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether busier agents score differently: agents and mean rating per band of volume."""
-    return report.volume_band_stats(Inputs(spark, data_dir))
+    return Report.of(Inputs(spark, data_dir)).volume_band_stats()
 
 
 def band_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

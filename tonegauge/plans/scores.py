@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tonegauge.columns import CUSTOMER, PREDICTED, SUPPLIER, TREES
 from tonegauge.functions.ratings import finite_or_null, prediction_to_rating
-from tonegauge.jobs import report
+from tonegauge.jobs.report import Report
 from tonegauge.operators import distributions, gaps, metrics, summaries
 from tonegauge.operators.gaps import PREDICTION_PAIRS
 from tonegauge.sources.inputs import Inputs
@@ -36,7 +36,7 @@ def signed_gap_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses at each value of every gap, with their percentage of all responses."""
-    return report.gap_shares(Inputs(spark, data_dir))
+    return Report.of(Inputs(spark, data_dir)).gap_shares()
 
 
 def score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def discrepancy_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discrepancy_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten repeatable examples of each kind of contradiction between rating and text."""
-    return report.discrepancy_examples(Inputs(spark, data_dir))
+    return Report.of(Inputs(spark, data_dir)).discrepancy_examples()
 
 
 def predictions_to_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonegauge.jobs import report
+from tonegauge.jobs.report import Report
 from tonegauge.jobs.word_tables import WordTables
 from tonegauge.operators import gaps, phrases, terms
 from tonegauge.sources.inputs import Inputs
@@ -13,7 +13,7 @@ from tonegauge.sources.inputs import Inputs
 
 def top_terms_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent words of negative and of positive feedback."""
-    return report.top_terms_by_sentiment(Inputs(spark, data_dir))
+    return Report.of(Inputs(spark, data_dir)).top_terms_by_sentiment()
 
 
 def gap_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def gap_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_ngram_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 leading words, pairs and triples of each kind of contradiction, with weights."""
-    return report.gap_ngram_weights(Inputs(spark, data_dir))
+    return Report.of(Inputs(spark, data_dir)).gap_ngram_weights()
 
 
 def gap_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def gap_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_key_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 key words and phrases of each of the four large gaps, with their weights."""
-    return report.gap_key_phrases(Inputs(spark, data_dir))
+    return Report.of(Inputs(spark, data_dir)).gap_key_phrases()
 
 
 def entity_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:

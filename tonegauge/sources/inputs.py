@@ -9,6 +9,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonegauge.errors import LocationError
 from tonegauge.sources import files, tables
 from tonegauge.sources.schemas import INPUT_SCHEMAS
 
@@ -43,7 +44,7 @@ class Inputs:
         if name in self.locations:
             return self.locations[name]
         if self.folder is None:
-            raise ValueError(f"no location is given for the input table {name}")
+            raise LocationError(f"no location is given for the input table {name}")
         return f"{str(self.folder).rstrip('/')}/{name}.{self.fmt}"
 
     def read(self, name: str) -> DataFrame:
@@ -96,7 +97,7 @@ class Inputs:
         for location in (self.location(name) for name in names if not self._in_catalog(name)):
             source = files.qualified(self.spark, location) + "/"
             if source.startswith(target) or target.startswith(source):
-                raise ValueError(f"the output {output} overlaps the input {location}")
+                raise LocationError(f"the output {output} overlaps the input {location}")
 
     def _in_catalog(self, name: str) -> bool:
         return tables.is_table_name(self.location(name), self._format(name))

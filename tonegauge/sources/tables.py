@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tonegauge.errors import DataQualityError
+from tonegauge.errors import DataQualityError, LocationError
 from tonegauge.sources import files
 
 DEFAULT_FORMAT = "parquet"
@@ -96,7 +96,7 @@ def overwrite_table(
     A path that holds anything but a table is refused, so a mistyped one loses no files.
     """
     if not _holds_table_or_nothing(df.sparkSession, path):
-        raise ValueError(f"{path} holds something other than a table")
+        raise LocationError(f"{path} holds something other than a table")
     writer = df.write.format(fmt).mode("overwrite").partitionBy(*partition_by)
     writer.options(
         overwriteSchema="true", partitionOverwriteMode="static", **format_options(fmt)

@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonegauge.errors import DataQualityError
+from tonegauge.errors import LocationError
 from tonegauge.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -47,7 +47,7 @@ def claim_folder(spark: SparkSession, folder: str, identity: str) -> None:
     if files.exists(spark, marker):
         return
     if not files.is_empty(spark, folder):
-        raise DataQualityError(f"{folder} was written with other rows or settings than {identity}")
+        raise LocationError(f"{folder} was written with other rows or settings than {identity}")
     files.touch(spark, marker)
 
 

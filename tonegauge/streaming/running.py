@@ -10,7 +10,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tonegauge.errors import DataQualityError
+from tonegauge.errors import LocationError
 from tonegauge.sources import files
 from tonegauge.sources.keyed import KeyedTable
 from tonegauge.sources.tables import overwrite_table, read_path, small_table
@@ -91,7 +91,7 @@ def _require_own_tables(spark: SparkSession, paths: Iterable[str], options: Stre
         return
     for path in paths:
         if not files.is_empty(spark, path):
-            raise DataQualityError(f"{path} is not empty, but {options.checkpoint} is")
+            raise LocationError(f"{path} is not empty, but {options.checkpoint} is")
 
 
 def _start(
