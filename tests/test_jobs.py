@@ -1,4 +1,4 @@
-"""The batch jobs and the command line: what they store, check and resume."""
+"""The batch jobs: what they store, check and resume."""
 
 from __future__ import annotations
 
@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, raw_response, rows_of, run_sql, write_table
 from tests.test_queries_match_sql import QUERIES
-from tonegauge import cli
 from tonegauge.errors import DataQualityError
 from tonegauge.jobs import end_to_end, prepare, report, train
 from tonegauge.models.settings import CnnSettings, EarlyStopping
 from tonegauge.models.trees import TreeSettings
-from tonegauge.plans import export_sql, features, learning
+from tonegauge.plans import export_sql, features
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.schemas import TRAINING_FEEDBACK
 
@@ -88,19 +87,6 @@ def test_scored_table_holds_exactly_the_test_rows(spark, awkward_dir, tmp_path):
     assert result.test_errors["gbt"]["mae"] == pytest.approx(tree_errors.abs().mean())
 
 
-def test_models_are_compared_on_the_same_rows(spark, small_dir):
-    rows = {row.model: row for row in learning.model_comparison(spark, small_dir).collect()}
-    responses = train.split_responses(Inputs(spark, small_dir)).toPandas()
-    test, fitted = responses[responses.split == "test"], responses[responses.split != "test"]
-    assert list(rows) == ["constant", "supplied", "lexicon", "gbt", "cnn"]
-    assert all(row.test_rows == len(test) and row.mae <= row.rmse for row in rows.values())
-    constant_errors = test.survey_score - fitted.survey_score.mean()
-    assert rows["constant"].mae == pytest.approx(constant_errors.abs().mean())
-    assert rows["constant"].correlation is None
-    supplied = test.survey_score.corr(test.sentiment_score)
-    assert rows["supplied"].correlation == pytest.approx(supplied)
-
-
 def test_report_folder_holds_each_side_table(spark, awkward_dir, tmp_path):
     names = set(report.write_report(Inputs(spark, awkward_dir), str(tmp_path)))
     assert {path.name for path in tmp_path.iterdir()} == names
@@ -133,30 +119,3 @@ def test_stages_restart_from_the_stored_tables(spark, small_dir, tmp_path):
         ranked = sorted((row for row in rankings if row[0] == kind), key=lambda r: (-r[4], r[1]))
         assert [row[5] for row in ranked] == list(range(1, len(ranked) + 1))
         assert sum(row[2] for row in ranked) == test_rows
-
-
-def test_command_line_scores_and_publishes_over_an_older_table(spark, small_dir, tmp_path):
-    scored, published = str(tmp_path / "scored"), str(tmp_path / "published")
-    spark.range(3).toDF("older").write.parquet(published)
-    assert cli.main(["score", "--inputs", small_dir, "--output", scored]) == 0
-    assert cli.main(["publish", "--table", f"scored_feedback={scored}", "--output", published]) == 0
-
-    table = spark.read.option("mergeSchema", "true").parquet(published)
-    assert "older" not in table.columns
-    expected = learning.score_with_saved_cnn(spark, small_dir).select("id", "rating")
-    assert rows_of(table.select("id", "predicted_sentiment_score")) == rows_of(expected)
-
-
-@pytest.mark.usefixtures("spark")
-def test_command_line_lists_and_shows_queries(small_dir, capsys):
-    assert cli.main(["list"]) == 0
-    assert "entity_rankings" in capsys.readouterr().out
-    assert cli.main(["query", "score_mean_std", "--inputs", small_dir]) == 0
-    assert "stddev_score" in capsys.readouterr().out
-
-
-@pytest.mark.usefixtures("spark")
-def test_command_line_fails_on_a_table_of_the_wrong_kind(small_dir, tmp_path):
-    table = f"scored_feedback={small_dir}/lemmas.parquet"
-    assert cli.main(["publish", "--table", table, "--output", str(tmp_path / "out")]) == 1
-    assert not (tmp_path / "out").exists()

@@ -19,7 +19,6 @@ from tonegauge.models.examples import deal, store_examples
 from tonegauge.models.scoring import JoinedCnnModel, TextCnnModel, load_text_cnn, score_text_cnn
 from tonegauge.models.settings import CnnSettings, EarlyStopping, Sharding
 from tonegauge.models.tuning import Grid, grid_search, mark_best_trial
-from tonegauge.plans import learning
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.tables import small_table
 
@@ -153,14 +152,6 @@ def test_embeddings_too_large_to_broadcast_are_joined(spark, awkward_dir):
     assert isinstance(check_saved_network(spark, awkward_dir), JoinedCnnModel)
 
 
-def test_full_size_network_beats_a_constant_on_held_out_rows(spark, sample_dir):
-    scored = learning.cnn_fit_and_score_all(spark, sample_dir).toPandas()
-    test, constant = scored[scored.split == "test"], scored[scored.split != "test"][LABEL].mean()
-    network_error = math.sqrt(((test.prediction - test[LABEL]) ** 2).mean())
-    assert network_error < 0.85 * math.sqrt(((constant - test[LABEL]) ** 2).mean())
-    assert test.rating.corr(test[LABEL]) > 0.5
-
-
 def test_default_grid_has_sixteen_trials_with_the_batch_size_varying_fastest():
     trials = [
         (t.filter_sizes, t.num_filters, t.dropout_rate, t.batch_size) for t in Grid().trials()

@@ -63,12 +63,13 @@ def test_an_output_may_not_overlap_an_input(spark, tmp_path, output):
         Inputs(spark, str(tmp_path)).protect("lemmas", output=f"{tmp_path}/{output}")
 
 
-def test_only_a_table_of_few_small_files_is_spread(spark, small_dir, tmp_path):
-    single, many = Inputs(spark, small_dir), Inputs(spark, str(tmp_path))
-    spread = single.read_spread("lemmas")
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    overwrite_table(spread, many.location("lemmas"))
-    assert many.read_spread("lemmas").sameSemantics(many.read("lemmas"))
+def test_only_a_table_of_few_files_is_spread(spark, small_dir, sample_dir, tmp_path):
+    tiny, single, many = (Inputs(spark, str(path)) for path in (small_dir, sample_dir, tmp_path))
+    spread, cores = single.read_spread("raw_feedback"), spark.sparkContext.defaultParallelism
+    assert spread.rdd.getNumPartitions() == min(3, cores)
+    overwrite_table(spread.repartition(cores), many.location("raw_feedback"))
+    for inputs in (tiny, many):
+        assert inputs.read_spread("raw_feedback").sameSemantics(inputs.read("raw_feedback"))
 
 
 def test_working_folders_lie_in_the_folder_that_the_session_names(spark):

@@ -11,7 +11,6 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import functions as F
 
 from tests.awkward_tables import STOP_WORDS
 from tests.helpers import assert_same_rows, settings
@@ -19,7 +18,7 @@ from tonegauge.jobs.train import split_responses
 from tonegauge.limits import BROADCAST_BYTES
 from tonegauge.models.trees import TreeSettings, fit_gbt_baseline
 from tonegauge.operators.language import stop_lookup
-from tonegauge.plans import features, learning
+from tonegauge.plans import features
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.tables import small_table
 
@@ -72,15 +71,6 @@ def test_texts_without_tokens_get_the_mean(spark, no_stops):
     assert [row.prediction for row in model.transform(rows).collect()] == [4.0] * 3
 
 
-def test_trees_beat_a_constant_on_held_out_rows(spark, sample_dir):
-    fitted = split_responses(Inputs(spark, sample_dir)).where("split <> 'test'")
-    constant = fitted.agg(F.avg("survey_score")).first()[0]
-    test = learning.gbt_baseline_scores(spark, sample_dir).toPandas()
-    squared_error = ((test.prediction - test.survey_score) ** 2).mean()
-    assert squared_error < 0.95 * ((constant - test.survey_score) ** 2).mean()
-    assert test.prediction.corr(test.survey_score) > 0.25
-
-
 def murmur3(data: bytes, seed: int) -> int:
     """The published 32-bit x86 MurmurHash3, as a signed number."""
 

@@ -49,7 +49,8 @@ class Examples:
     def validation(self) -> DataFrame:
         """The validation examples. They are small for the work they take, so they are spread."""
         rows = self.table.where(F.col("split") == VALIDATION)
-        return rows.repartition(self.sharding.shards(self.validation_rows), "term_ids", "label")
+        tasks = min(self.sharding.shards(self.validation_rows), self.sharding.max_shards_per_wave)
+        return rows.repartition(tasks, "term_ids", "label")
 
 
 def store_examples(

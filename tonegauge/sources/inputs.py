@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +14,8 @@ from tonegauge.sources.schemas import INPUT_SCHEMAS
 
 # A file of up to this size may be a single row group, which one task must read.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
+# About two thousand responses.
+_WORTH_A_TASK_BYTES = 96 * 1024
 
 
 @dataclass(frozen=True)
@@ -61,9 +62,14 @@ class Inputs:
         if self._in_catalog(name):
             return rows
         cores = self.spark.sparkContext.defaultParallelism
-        sizes = files.data_file_sizes(self.spark, self.location(name))
-        readers = accumulate(math.ceil(size / _ROW_GROUP_BYTES) for size in sizes)
-        return rows if any(2 * count > cores for count in readers) else rows.repartition(cores)
+        readers = size = 0
+        for file_size in files.data_file_sizes(self.spark, self.location(name)):
+            readers += math.ceil(file_size / _ROW_GROUP_BYTES)
+            size += file_size
+            if 2 * readers > cores:
+                return rows
+        tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+        return rows.repartition(tasks) if tasks > readers else rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream of its files, oldest first."""
