@@ -33,8 +33,10 @@ def test_a_command_stores_its_table(spark, small_dir, tmp_path, command, table,
 def test_scores_are_published_over_an_older_table(spark, small_dir, tmp_path):
     scored, published = str(tmp_path / "scored"), str(tmp_path / "published")
     spark.range(3).toDF("older").write.parquet(published)
-    assert cli.main(["score", "--inputs", small_dir, "--output", scored]) == 0
-    assert cli.main(["publish", "--table", f"scored_feedback={scored}", "--output", published]) == 0
+    score = ["score", "--inputs", small_dir, "--output-format", "orc"]
+    publish = ["publish", "--table", f"scored_feedback={scored}", "--input-format", "orc"]
+    assert cli.main([*score, "--output", scored]) == 0
+    assert cli.main([*publish, "--output", published]) == 0
 
     table = spark.read.option("mergeSchema", "true").parquet(published)
     assert "older" not in table.columns

@@ -94,3 +94,15 @@ def test_sketches_hold_their_bounds_once_they_must_compress(spark):
     assert distinct[1:] == (rows, pytest.approx(rows, rel=0.05), 1, 0)
     frequent = sketches.approx_frequent(table, ["group"], "item", 0.002).drop("group").collect()
     assert dict(frequent) == pytest.approx({str(n): 600 for n in range(10)}, abs=0.0005 * rows)
+
+
+def test_sketches_of_many_groups_survive_spilling(spark):
+    groups, number = 400, F.col("id")
+    table = spark.range(5 * groups, numPartitions=2).select(
+        (number % groups).alias("group"), F.floor(number / groups).alias("x")
+    )
+    medians = sketches.approx_quantiles(table, ["group"], F.col("x"), [50]).collect()
+    assert [row[1:] for row in medians] == [(5, 50, 2.0)] * groups
+    distincts = sketches.approx_distincts(table, ["group"], {"values": "x"}).collect()
+    assert [row[1:] for row in distincts] == [(5, 5)] * groups
+    assert sketches.approx_frequent(table, ["group"], "x", 0.2).count() == 5 * groups

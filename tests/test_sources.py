@@ -43,9 +43,10 @@ def test_a_folder_that_is_no_table_is_not_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_a_catalog_table_is_read_by_name_in_any_column_case(spark, awkward_dir):
+def test_a_catalog_table_gets_the_declared_names_and_types(spark, awkward_dir):
     table = Inputs(spark, awkward_dir).read("scored_feedback")
-    table.toDF(*map(str.title, table.columns)).write.mode("overwrite").saveAsTable("scored_copy")
+    untidy = table.withColumn("id", table.id.cast("string")).toDF(*map(str.title, table.columns))
+    untidy.write.mode("overwrite").saveAsTable("scored_copy")
     by_name = Inputs(spark, locations={"scored_feedback": "default.scored_copy"})
     assert_same_rows(by_name.read("scored_feedback"), table)
 

@@ -106,3 +106,16 @@ def test_an_export_in_partition_folders_is_streamed(spark, awkward_dir, tmp_path
     assert "day" not in inputs.read("raw_feedback").columns
     days = export.daily_scores_stream(inputs, str(tmp_path / "days"), options).result()
     assert_same_rows(days, run_sql(streams_sql.STREAM_DAILY_DEPARTMENT_SCORES, awkward_dir))
+
+
+def test_a_catalog_table_is_streamed_at_intervals(spark, awkward_dir, tmp_path):
+    Inputs(spark, awkward_dir).read("scored_feedback").write.saveAsTable("arriving")
+    inputs = Inputs(spark, locations={"scored_feedback": "arriving"})
+    options = StreamOptions(str(tmp_path / "checkpoint"), interval="1 second")
+    stream = scored.alerts_stream(inputs, str(tmp_path / "alerts"), options)
+    try:
+        stream.query.processAllAvailable()
+        assert stream.query.isActive
+    finally:
+        stream.query.stop()
+    assert_same_rows(stream.read(), run_sql(streams_sql.STREAM_DISCREPANCY_ALERTS, awkward_dir))

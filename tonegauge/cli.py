@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from tonegauge.errors import DataQualityError, LocationError
 from tonegauge.jobs import end_to_end, prepare, report, train
@@ -49,83 +49,107 @@ def build_parser() -> ArgumentParser:
     """The parser of all subcommands; each sets ``run`` to the function that carries it out."""
     parser = ArgumentParser(prog="tonegauge", description="Customer-feedback analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
+    tables, fmt, training = _add_table_arguments, _add_format_argument, _add_training_arguments
+    for name, run, *argument_groups in (
+        ("prepare", _prepare, tables, fmt),
+        ("screen", _screen, tables, fmt),
+        ("merge-latest", _merge_latest, tables, _add_merge_arguments),
+        ("shards", _shards, tables, fmt, _add_shard_arguments),
+        ("train", _train, tables, fmt, training),
+        ("fit", _fit, tables, training),
+        ("score", _score, tables, fmt),
+        ("tune", _tune, tables, fmt, _add_grid_arguments),
+        ("publish", _publish, tables, fmt),
+        ("report", _report, tables, fmt),
+        ("run-all", _run_all, tables, training, _add_stage_arguments),
+        ("stream", _stream, tables, _add_stream_arguments),
+        ("list", _list_queries),
+        ("query", _query, fmt, _add_query_arguments),
+    ):
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for add_arguments in argument_groups:
+            add_arguments(command)
+    return parser
 
-    def job(name: str, purpose: str, run: Callable[[Inputs, Namespace], object]) -> ArgumentParser:
-        command = commands.add_parser(name, help=purpose, description=purpose)
-        _add_table_arguments(command)
-        command.set_defaults(run=lambda args: run(_inputs(args), args))
-        return command
 
-    job(
-        "prepare",
-        "turn the raw export into the prepared table",
-        lambda inputs, args: prepare.prepare(inputs, args.output),
-    )
-    job(
-        "screen",
-        "store the export's usable and rejected rows apart",
-        lambda inputs, args: prepare.set_rejects_aside(inputs, args.output),
-    )
-    job(
-        "merge-latest",
-        "merge a batch of the export into the table of current responses",
-        lambda inputs, args: prepare.merge_export(inputs, args.output, args.ids_per_range),
-    ).add_argument("--ids-per-range", type=int, default=prepare.IDS_PER_RANGE)
-    job(
-        "shards",
-        "store the prepared texts and labels as shards",
-        lambda inputs, args: train.write_shards(inputs, args.output, args.shards),
-    ).add_argument("--shards", type=int, default=SHARDS)
-    train_command = job(
-        "train",
-        "train the network and the trees, and score the test rows",
-        lambda inputs, args: train.train_and_score(inputs, args.output, _training(args)),
-    )
-    fit_command = job(
-        "fit",
-        "train the network and save it",
-        lambda inputs, args: train.fit_and_save(inputs, args.output, _training(args)),
-    )
-    job(
-        "score",
-        "rate every prepared response with a saved network",
-        lambda inputs, args: train.score_all(inputs, args.output),
-    )
-    tune_command = job(
-        "tune",
-        "try a grid of network settings",
-        lambda inputs, args: train.tune(inputs, args.output, _grid(args), args.evaluate_on),
-    )
-    job(
-        "publish",
-        "store the scored table with its derived columns",
-        lambda inputs, args: report.publish_scored(inputs, args.output),
-    )
-    job(
-        "report",
-        "write the scorecard and its side tables",
-        lambda inputs, args: report.write_report(inputs, args.output),
-    )
-    run_all_command = job(
-        "run-all",
-        "prepare, train, score and rank, continuing after the last finished stage",
-        lambda inputs, args: end_to_end.raw_to_rankings(
-            inputs, args.output, args.start_at, _training(args)
-        ),
-    )
-    run_all_command.add_argument("--start-at", choices=end_to_end.STAGES, help="redo from here")
-    for command in (train_command, fit_command, run_all_command):
-        _add_training_arguments(command)
-    _add_grid_arguments(tune_command)
-    _add_stream_arguments(job("stream", "keep a table current as files arrive", _stream))
-
-    commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list_queries)
-    query_command = commands.add_parser("query", help="run a ready-made query")
-    query_command.add_argument("name", choices=all_queries(), metavar="name")
-    query_command.add_argument("--inputs", required=True, metavar="FOLDER")
-    query_command.add_argument("--output", metavar="PATH", help="store the result, not show it")
-    query_command.set_defaults(run=_run_query)
-    return parser
+def _prepare(args: Namespace) -> None:
+    """Turn the raw export into the prepared table."""
+    prepare.prepare(_inputs(args), args.output, args.output_format)
+
+
+def _screen(args: Namespace) -> None:
+    """Store the export's usable and rejected rows apart."""
+    prepare.set_rejects_aside(_inputs(args), args.output, args.output_format)
+
+
+def _merge_latest(args: Namespace) -> None:
+    """Merge a batch of the export into the table of current responses."""
+    prepare.merge_export(_inputs(args), args.output, args.ids_per_range, args.buckets)
+
+
+def _shards(args: Namespace) -> None:
+    """Store the prepared texts and labels as shards."""
+    train.write_shards(_inputs(args), args.output, args.shards, args.output_format)
+
+
+def _train(args: Namespace) -> None:
+    """Train the network and the trees, and score the test rows."""
+    train.train_and_score(_inputs(args), args.output, _training(args), args.output_format)
+
+
+def _fit(args: Namespace) -> None:
+    """Train the network and save it."""
+    train.fit_and_save(_inputs(args), args.output, _training(args))
+
+
+def _score(args: Namespace) -> None:
+    """Rate every prepared response with a saved network."""
+    train.score_all(_inputs(args), args.output, fmt=args.output_format)
+
+
+def _tune(args: Namespace) -> None:
+    """Try a grid of network settings."""
+    axes = (args.filter_sizes, args.num_filters, args.dropout_rates, args.batch_sizes)
+    grid = Grid(*axes, args.epochs)
+    train.tune(_inputs(args), args.output, grid, args.evaluate_on, args.output_format)
+
+
+def _publish(args: Namespace) -> None:
+    """Store the scored table with its derived columns."""
+    report.publish_scored(_inputs(args), args.output, args.output_format)
+
+
+def _report(args: Namespace) -> None:
+    """Write the scorecard and its side tables."""
+    report.write_report(_inputs(args), args.output, args.output_format)
+
+
+def _run_all(args: Namespace) -> None:
+    """Prepare, train, score and rank, continuing after the last finished stage."""
+    end_to_end.raw_to_rankings(_inputs(args), args.output, args.start_at, _training(args))
+
+
+def _stream(args: Namespace) -> None:
+    """Keep a table current as files arrive."""
+    options = StreamOptions(args.checkpoint, args.interval, args.files_per_batch)
+    _STREAMS[args.kind](_inputs(args), args.output, options).query.awaitTermination()
+
+
+def _list_queries(_: Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in all_queries().items():
+        print(f"{name:32}{query.__doc__.splitlines()[0]}")
+
+
+def _query(args: Namespace) -> None:
+    """Show or store the result of a ready-made query."""
+    inputs, query = Inputs(build_session(), args.inputs), all_queries()[args.name]
+    if not args.output:
+        query(inputs.spark, args.inputs).show(truncate=60)
+        return
+    inputs.protect(*INPUT_SCHEMAS, output=args.output)
+    overwrite_table(query(inputs.spark, args.inputs), args.output, args.output_format)
 
 
 def _add_table_arguments(command: ArgumentParser) -> None:
@@ -142,6 +166,29 @@ def _add_table_arguments(command: ArgumentParser) -> None:
     command.add_argument("--output", required=True, metavar="PATH")
 
 
+def _add_format_argument(command: ArgumentParser) -> None:
+    command.add_argument("--output-format", default=DEFAULT_FORMAT, metavar="FORMAT")
+
+
+def _add_merge_arguments(command: ArgumentParser) -> None:
+    command.add_argument("--ids-per-range", type=int, default=prepare.IDS_PER_RANGE)
+    command.add_argument("--buckets", type=int, default=prepare.ID_BUCKETS)
+
+
+def _add_shard_arguments(command: ArgumentParser) -> None:
+    command.add_argument("--shards", type=int, default=SHARDS)
+
+
+def _add_stage_arguments(command: ArgumentParser) -> None:
+    command.add_argument("--start-at", choices=end_to_end.STAGES, help="redo from this stage on")
+
+
+def _add_query_arguments(command: ArgumentParser) -> None:
+    command.add_argument("name", choices=all_queries(), metavar="name")
+    command.add_argument("--inputs", required=True, metavar="FOLDER")
+    command.add_argument("--output", metavar="PATH", help="store the result instead of showing it")
+
+
 def _add_training_arguments(command: ArgumentParser) -> None:
     network, stopping = CnnSettings(), EarlyStopping()
     command.add_argument("--filter-sizes", type=_widths, default=network.filter_sizes)
@@ -194,29 +241,3 @@ def _training(args: Namespace) -> train.TrainingOptions:
     )
     stopping = EarlyStopping(args.patience, args.max_epochs)
     return train.TrainingOptions(network, stopping, state_folder=args.state)
-
-
-def _grid(args: Namespace) -> Grid:
-    axes = (args.filter_sizes, args.num_filters, args.dropout_rates, args.batch_sizes)
-    return Grid(*axes, args.epochs)
-
-
-def _stream(inputs: Inputs, args: Namespace) -> None:
-    options = StreamOptions(args.checkpoint, args.interval, args.files_per_batch)
-    _STREAMS[args.kind](inputs, args.output, options).query.awaitTermination()
-
-
-def _list_queries(_: Namespace) -> None:
-    for name, query in all_queries().items():
-        print(f"{name:32}{query.__doc__.splitlines()[0]}")
-
-
-def _run_query(args: Namespace) -> None:
-    inputs = Inputs(build_session(), args.inputs)
-    if args.output:
-        inputs.protect(*INPUT_SCHEMAS, output=args.output)
-    result = all_queries()[args.name](inputs.spark, args.inputs)
-    if args.output:
-        overwrite_table(result, args.output)
-    else:
-        result.show(truncate=60)

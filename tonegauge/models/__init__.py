@@ -4,5 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# The code that runs in tasks travels with them, so executors need only NumPy and PyArrow.
+# The code that runs in tasks travels with them, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

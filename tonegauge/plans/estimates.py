@@ -38,7 +38,10 @@ def approx_department_distincts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_frequent_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The word pairs and triples with at least 0.2% of all in negative or positive feedback."""
+    """The word pairs and triples with at least 0.2% of all in negative or positive feedback.
+
+    Some with a share down to 0.1% may be listed too.
+    """
     segmented = in_segments(Inputs(spark, data_dir).read_spread("scored_feedback"))
     rows = ngram_rows(segmented, "segment", sizes=(2, 3))
     return sketches.approx_frequent(rows, ["segment", "n"], "ngram", FREQUENT_SHARE)

@@ -17,12 +17,20 @@ from tonegauge.sources.workspace import new_folder
 
 
 def prepare_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared table: typed, screened, normalized, expanded, lemmatized and rated."""
+    """The prepared table: typed, screened, normalized, expanded, lemmatized and rated.
+
+    One row per usable export row, as read back from storage. ``comment`` is the cleaned text and
+    ``expanded_comment`` its lemmas, which may be empty. The three ``score_difference`` columns are
+    distances between the two given scores and the lexicon's rating.
+    """
     return prepare.prepare(Inputs(spark, data_dir), new_folder(spark, "prepared")).table
 
 
 def worst_agents_by_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten agents with the most negative comments, found without a trained model."""
+    """The ten agents with the most negative comments, found without a trained model.
+
+    Agents are ordered by the mean lexicon rating of their usable responses, however few they have.
+    """
     inputs = Inputs(spark, data_dir)
     kept = cleaning.screen(inputs.read_spread("raw_feedback")).where(has_status(KEPT))
     stats = entities.entity_stats(WordTables(inputs).prepare(kept), LEXICON, ["agent"])
@@ -32,12 +40,20 @@ def worst_agents_by_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export with its integers, booleans and timestamps read; malformed values are null."""
+    """The export with its integers, booleans and timestamps read; malformed values are null.
+
+    No row is dropped. ``appealed`` is true only where the export says exactly ``Dispute``.
+    """
     return cleaning.cast_columns(_raw(spark, data_dir))
 
 
 def screen_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row's screening status, after the usable rows are stored apart from the rest."""
+    """Every row's screening status, after the usable rows are stored apart from the rest.
+
+    A row is ``incomplete`` if a required value is absent or unreadable, else ``zero_score`` if the
+    supplier did not score it, else ``charset`` if its cleaned comment has a foreign character, and
+    otherwise ``kept``.
+    """
     stored = prepare.set_rejects_aside(Inputs(spark, data_dir), new_folder(spark, "screened"))
     return stored.select("id", "status", "missing_column")
 
@@ -54,7 +70,11 @@ def normalize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preparation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each preparation filter removes, and how many remain."""
+    """How many rows each preparation filter removes, and how many remain.
+
+    One row. ``expanded_rows`` are the kept rows in which expansion changed a word, even if only by
+    lower-casing it.
+    """
     inputs = Inputs(spark, data_dir)
     # Rejected rows lose their text, so the same pass expands only the kept ones.
     texts = cleaning.screen(inputs.read_spread("raw_feedback")).select(
@@ -78,19 +98,30 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's shape, and each column's missing and unreadable values."""
+    """The export's shape, and each column's missing and unreadable values.
+
+    One row per column. ``nulls_after_filter`` is what is still missing among the complete rows.
+    """
     return profiling.missing_value_profile(_raw(spark, data_dir))
 
 
 def zero_score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct comments that the supplier left unscored, and how common each one is."""
+    """The distinct comments that the supplier left unscored, and how common each one is.
+
+    Only complete rows count, and comments must match exactly. Comparing ``zero_score_rows`` with
+    ``all_rows`` shows whether the supplier skips a phrase always or only sometimes.
+    """
     unscored = F.col(SUPPLIER) == cleaning.UNSCORED
     comments = profiling.distinct_values(_complete(spark, data_dir), "comment", unscored)
     return comments.withColumnRenamed("matching_rows", "zero_score_rows")
 
 
 def charset_flagged_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the character-set filter removes, with the characters that caused it."""
+    """The rows that the character-set filter removes, with the characters that caused it.
+
+    ``comment`` is the cleaned text. Unlike ``foreign_run``, ``first_non_ascii`` may be a pound
+    sign.
+    """
     comment = F.col("comment")
     return _flagged(spark, data_dir).select(
         "id",
@@ -107,12 +138,19 @@ def charset_bias_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def foreign_char_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The characters left in rejected comments, which show what replacements are missing."""
+    """The characters left in rejected comments, which show what replacements are missing.
+
+    One row per code point, ranked by its count within each comment's first non-ASCII run.
+    """
     return profiling.char_frequencies(_flagged(spark, data_dir), "comment")
 
 
 def expand_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every comment in lower case, with its shorthand spelled out."""
+    """Every comment in lower case, with its shorthand spelled out.
+
+    Only whole tokens between white space are replaced, so ``pls,`` stays. A meaning is not expanded
+    again.
+    """
     inputs = Inputs(spark, data_dir)
     meanings, raw = WordTables(inputs).meanings, inputs.read_spread("raw_feedback")
     expanded = language.expand_terms(raw.select("id", "comment"), "comment", meanings, TEXT)
@@ -129,14 +167,21 @@ def expansion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def abbreviation_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The abbreviation sheet with one meaning per word, its conflicts, and each word's use."""
+    """The abbreviation sheet with one meaning per word, its conflicts, and each word's use.
+
+    ``distinct_meanings`` above 1 marks a conflict, and ``occurrences`` of 0 an entry that no
+    comment uses.
+    """
     inputs = Inputs(spark, data_dir)
     raw = inputs.read_spread("raw_feedback")
     return language.abbreviation_usage(raw, "comment", inputs.read("abbreviations"))
 
 
 def lemmatize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every comment reduced to the base forms of its content words."""
+    """Every comment reduced to the base forms of its content words.
+
+    Stop words and tokens with numbers go first. A word that the lemma table lacks stays as it is.
+    """
     inputs = Inputs(spark, data_dir)
     words, raw = WordTables(inputs), inputs.read_spread("raw_feedback")
     return language.lemmatize(

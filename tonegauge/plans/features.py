@@ -15,7 +15,10 @@ from tonegauge.sources.workspace import new_folder
 
 
 def assign_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every prepared response's place in the train, validation or test set (64/16/20)."""
+    """Every prepared response's place in the train, validation or test set (64/16/20).
+
+    The place follows from a hash of the id, so it is the same in every run and for every copy.
+    """
     responses = Inputs(spark, data_dir).read("training_feedback")
     return splits.assign_split(responses.select("id", CUSTOMER))
 
@@ -26,13 +29,20 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The network's vocabulary: the most frequent words of the non-test responses."""
+    """The network's vocabulary: the most frequent words of the non-test responses.
+
+    At most 19,999 words, numbered from 1 by frequency and then alphabetically.
+    """
     responses = train.split_responses(Inputs(spark, data_dir))
     return sequences.fit_vocabulary(splits.for_fitting(responses))
 
 
 def encode_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every prepared comment as a sequence of exactly 100 word ids."""
+    """Every prepared comment as a sequence of exactly 100 word ids.
+
+    Unknown words are skipped. A longer comment keeps its end, and a shorter one gets zeros in
+    front.
+    """
     padded = pad_ids(F.col("term_ids"), sequences.SEQUENCE_LENGTH).alias("term_ids")
     return _encoded(spark, data_dir).select("id", "split", CUSTOMER, "known_words", padded)
 
@@ -54,12 +64,19 @@ def baseline_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashed_idf_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inverse document frequency of each hashed feature among the non-test responses."""
+    """The inverse document frequency of each hashed feature among the non-test responses.
+
+    One row for each of the 20,000 features, with ``idf`` = ln((responses + 1) / (``document_count``
+    + 1)).
+    """
     return tfidf.idf_table(splits.for_fitting(_counted(spark, data_dir)))
 
 
 def tf_idf_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sparse hashed TF-IDF features of every prepared response."""
+    """The sparse hashed TF-IDF features of every prepared response.
+
+    One row per response and feature that occurs in it. Test rows are weighted but not fitted on.
+    """
     counted = _counted(spark, data_dir)
     return tfidf.tf_idf(counted, tfidf.idf_table(splits.for_fitting(counted)))
 

@@ -21,28 +21,45 @@ _EPOCHS_BEFORE_PAUSE = 2
 
 
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored table: the held-out fifth with the network's rating and the trees' prediction."""
+    """The scored table: the held-out fifth with the network's rating and the trees' prediction.
+
+    The held-out rows take no part in the vocabulary, the weights or the decision to stop.
+    """
     return train.train_and_score(Inputs(spark, data_dir), new_folder(spark, "scored")).table
 
 
 def tune_text_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sixteen trials of network settings, each with its agreement with the given scores."""
+    """Sixteen trials of network settings, each with its agreement with the given scores.
+
+    Every trial trains for ten epochs. The best one correlates most with the customers' ratings on
+    the test rows.
+    """
     return train.tune(Inputs(spark, data_dir), new_folder(spark, "trials"))
 
 
 def raw_to_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranked entities from the raw export, by way of preparation, training and scoring."""
+    """Ranked entities from the raw export, by way of preparation, training and scoring.
+
+    Only the held-out responses are ranked, as the network has not learned their ratings.
+    """
     return end_to_end.raw_to_rankings(Inputs(spark, data_dir), new_folder(spark, "stages"))
 
 
 def cnn_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The network's learning curve under early stopping, with its best epoch."""
+    """The network's learning curve under early stopping, with its best epoch.
+
+    ``loss`` and ``mae`` are measured during an epoch, under dropout, and the ``val`` figures after
+    it.
+    """
     fit = train.fit_network(Inputs(spark, data_dir))
     return training_history(spark, fit.records).drop("run_no")
 
 
 def cnn_resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The learning curve of a training that pauses after two epochs and resumes from storage."""
+    """The learning curve of a training that pauses after two epochs and resumes from storage.
+
+    The curve equals that of an uninterrupted training; ``run_no`` tells which run did each epoch.
+    """
     inputs, folder = Inputs(spark, data_dir), new_folder(spark, "training")
     pause = EarlyStopping(max_epochs=_EPOCHS_BEFORE_PAUSE)
     train.fit_network(inputs, train.TrainingOptions(stopping=pause, state_folder=folder))

@@ -18,17 +18,28 @@ _GAP_BINS = 5
 
 
 def lexicon_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each prepared comment's polarity by the word lexicon, and its rating from 1 to 5."""
+    """Each prepared comment's polarity by the word lexicon, and its rating from 1 to 5.
+
+    ``polarity`` is the mean over the comment's ``hits`` in the lexicon. A comment without any is
+    neutral, and is rated 3.
+    """
     return _rated(spark, data_dir).select("id", "hits", "polarity", F.col(LEXICON).alias("rating"))
 
 
 def lexicon_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the lexicon's rating, the supplier's score and the customer's rating agree."""
+    """How the lexicon's rating, the supplier's score and the customer's rating agree.
+
+    One row per pair of scores, with both means, their distance and their correlation.
+    """
     return summaries.compare_scores(_rated(spark, data_dir), LEXICON_PAIRS)
 
 
 def negation_rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How lexicon ratings move when the negations and intensifiers are left in the text."""
+    """How lexicon ratings move when the negations and intensifiers are left in the text.
+
+    Preparation drops words such as "not" and "very". Each comment is rated with and without them,
+    and there is one row per pair of ratings.
+    """
     inputs = Inputs(spark, data_dir)
     lexicon, responses = WordTables(inputs).lexicon, inputs.read_spread("training_feedback")
     reduced = lexicon_polarity(responses, TEXT, lexicon, "reduced_rating")

@@ -16,7 +16,11 @@ from tonegauge.sources.workspace import new_folder
 
 
 def feedback_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scorecard of all entities, after the whole report is written and checked."""
+    """The scorecard of all entities, after the whole report is written and checked.
+
+    One row per entity: its statistics, its place in its kind, its half around the median and,
+    except for call types, whether it lies in a tail.
+    """
     return write_report(Inputs(spark, data_dir), new_folder(spark, "report"))["scorecard"]
 
 
@@ -27,7 +31,11 @@ def entity_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_split_performers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The high and low performers around each kind's median, with agents who also manage."""
+    """The high and low performers around each kind's median, with agents who also manage.
+
+    The median is that of the entities' means, whatever their volume. An entity exactly at it is
+    left out. Figures have four decimal places.
+    """
     return entities.median_split(_stats(spark, data_dir))
 
 
@@ -44,7 +52,11 @@ def cumulative_score_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mass_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The means that cut off the lowest and highest five percent of each kind's summed means."""
+    """The means that cut off the lowest and highest five percent of each kind's summed means.
+
+    These are not percentiles. With few entities, even the lowest mean can exceed five percent of
+    the sum, and ``low_cut`` is then null.
+    """
     cuts = entities.mass_cut_points(entities.rank_entities(_stats(spark, data_dir, STAFF_KINDS)))
     return cuts.select(
         KIND, "entities", F.col("low_cut").cast("double"), F.col("high_cut").cast("double")
@@ -52,7 +64,10 @@ def mass_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tail_performers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff and departments at or beyond the five-percent cut points."""
+    """The staff and departments at or beyond the five-percent cut points.
+
+    Entities that tie with a cut point are included, so one can appear on both sides.
+    """
     tails = entities.tail_performers(_stats(spark, data_dir, STAFF_KINDS))
     return tails.select(KIND, "side", "entity", "mean_score", "place")
 
@@ -74,7 +89,10 @@ def responses_with_agent_volume(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def volume_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether busier agents score differently: agents and mean rating per band of volume."""
+    """Whether busier agents score differently: agents and mean rating per band of volume.
+
+    Bands are 5 and 10 responses wide. A band's mean is over its responses, not over its agents.
+    """
     return Report.of(Inputs(spark, data_dir)).volume_band_stats()
 
 

@@ -35,12 +35,19 @@ def signed_gap_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The responses at each value of every gap, with their percentage of all responses."""
+    """The responses at each value of every gap, with their percentage of all responses.
+
+    ``cs_ps`` and ``is_ps`` are a given score minus the predicted rating. Names that start with
+    ``abs`` are distances.
+    """
     return Report.of(Inputs(spark, data_dir)).gap_shares()
 
 
 def score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation matrix of the two given scores and both models' predictions."""
+    """The correlation matrix of the two given scores and both models' predictions.
+
+    One row per ordered pair. A missing or infinite value leaves its row out of its own pairs only.
+    """
     return summaries.correlation_matrix(_scored(spark, data_dir), [*_SCORES, TREES])
 
 
@@ -52,7 +59,10 @@ def gap_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A smooth density curve for each signed gap."""
+    """A smooth density curve for each signed gap.
+
+    200 evenly spaced points per gap, from its least to its greatest value.
+    """
     return distributions.density_curve(_scored(spark, data_dir), gaps.signed_gaps(), "gap_name")
 
 
@@ -74,7 +84,11 @@ def score_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discrepancy_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All responses whose rating contradicts their text."""
+    """All responses whose rating contradicts their text.
+
+    The customer's rating is three or four points below the predicted one (``rating_harsher``) or
+    above it (``rating_kinder``). A still larger gap means an off-scale rating, and is left out.
+    """
     return gaps.discrepancy_rows(_scored(spark, data_dir))
 
 
@@ -93,7 +107,11 @@ def predictions_to_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored predictions' errors against the customers' ratings, beside a constant's."""
+    """The stored predictions' errors against the customers' ratings, beside a constant's.
+
+    The constant is the mean rating. Most ratings are 5, so a small error alone says little about a
+    model.
+    """
     scored = _scored(spark, data_dir)
     predictions = {
         "gbt": F.col(TREES),
@@ -110,7 +128,10 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The confusion matrix of the customers' ratings against the predicted ratings."""
+    """The confusion matrix of the customers' ratings against the predicted ratings.
+
+    Off-scale ratings count as the nearest one on the scale. Cells without responses are included.
+    """
     return metrics.confusion_counts(_scored(spark, data_dir), CUSTOMER, PREDICTED)
 
 

@@ -36,7 +36,10 @@ def stream_score_with_saved_cnn(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_daily_department_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each department's daily mean scores, kept current as the export arrives, late rows too."""
+    """Each department's daily mean scores, kept current as the export arrives, late rows too.
+
+    A row needs a readable date, a department and both scores, but no comment.
+    """
     return export.daily_scores_stream(*_fresh_run(spark, data_dir)).result()
 
 
@@ -46,7 +49,10 @@ def stream_entity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_discrepancy_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert for each arriving response whose rating contradicts its text."""
+    """One alert for each arriving response whose rating contradicts its text.
+
+    A repeated delivery raises no second alert, and a corrected version withdraws none.
+    """
     return scored.alerts_stream(*_fresh_run(spark, data_dir)).result()
 
 

@@ -12,12 +12,18 @@ from tonegauge.sources.inputs import Inputs
 
 
 def top_terms_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty most frequent words of negative and of positive feedback."""
+    """The twenty most frequent words of negative and of positive feedback.
+
+    Feedback is negative at a predicted rating of 1 or 2, and positive at 4 or 5.
+    """
     return Report.of(Inputs(spark, data_dir)).top_terms_by_sentiment()
 
 
 def gap_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words, pairs and triples of comments whose rating contradicts their text."""
+    """The words, pairs and triples of comments whose rating contradicts their text.
+
+    Single characters are skipped, stop words are not, and no n-gram spans two comments.
+    """
     rows = gaps.contradictions(Inputs(spark, data_dir).read("scored_feedback"))
     return terms.ngram_counts(rows, "gap_group")
 
@@ -28,7 +34,11 @@ def gap_ngram_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The word pairs that belong together in each of the four large gaps."""
+    """The word pairs that belong together in each of the four large gaps.
+
+    A pair is listed if its log-likelihood ratio exceeds 30. Stop words and numbers take no part,
+    and a plural counts as its singular where both occur.
+    """
     inputs = Inputs(spark, data_dir)
     rows = gaps.contradictions(inputs.read("scored_feedback"))
     pairs = phrases.collocations(rows, "gap", WordTables(inputs).phrase_stops)
@@ -36,7 +46,10 @@ def gap_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_key_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 200 key words and phrases of each of the four large gaps, with their weights."""
+    """The 200 key words and phrases of each of the four large gaps, with their weights.
+
+    A pair that belongs together is one term, and its occurrences no longer count for its words.
+    """
     return Report.of(Inputs(spark, data_dir)).gap_key_phrases()
 
 

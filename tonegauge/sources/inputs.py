@@ -78,7 +78,7 @@ class Inputs:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._in_catalog(name):
-            return reader.table(location).to(schema)
+            return tables.conform(reader.table(location), schema, location)
         if files.is_file(self.spark, location):
             # The file source takes a folder or a pattern, so a pattern must stand for the file.
             parent, slash, leaf = location.rpartition("/")

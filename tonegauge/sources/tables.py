@@ -53,13 +53,16 @@ def require_columns(stored: Sequence[str], schema: StructType, location: str) ->
         raise DataQualityError(f"{location} lacks the columns {', '.join(missing)}")
 
 
+def conform(stored: DataFrame, schema: StructType, location: str) -> DataFrame:
+    """The columns of ``schema`` with its names and types, whatever the table's own are."""
+    require_columns(stored.columns, schema, location)
+    return stored.select([stored[f.name].cast(f.dataType).alias(f.name) for f in schema])
+
+
 def read_table(spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
-    """Scan a catalog table, narrowed to ``schema`` if one is given."""
+    """Scan a catalog table, with ``schema`` if one is given."""
     table = spark.table(name)
-    if schema is None:
-        return table
-    require_columns(table.columns, schema, name)
-    return table.to(schema)
+    return table if schema is None else conform(table, schema, name)
 
 
 def read_path(
@@ -74,9 +77,7 @@ def read_path(
         # Partition folders add their own columns.
         return stored if stored.columns == schema.names else stored.select(schema.names)
     # CSV would match a schema by position, and table formats accept none.
-    stored = reader.load(path)
-    require_columns(stored.columns, schema, path)
-    return stored.select([stored[f.name].cast(f.dataType).alias(f.name) for f in schema])
+    return conform(reader.load(path), schema, path)
 
 
 def read_source(

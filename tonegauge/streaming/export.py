@@ -23,6 +23,8 @@ def prepare_stream(
     inputs: Inputs, prepared: str, rejected: str, options: StreamOptions
 ) -> RunningStream:
     """Append each arriving row to the ``prepared`` table or, with its status, to ``rejected``."""
+    for output in (prepared, rejected):
+        inputs.protect("raw_feedback", output=output)
     words, is_kept = WordTables(inputs), cleaning.has_status(cleaning.KEPT)
     outputs = {
         prepared: lambda batch: words.prepare(batch.where(is_kept)),
@@ -33,6 +35,7 @@ def prepare_stream(
 
 def score_stream(inputs: Inputs, output: str, options: StreamOptions) -> RunningStream:
     """Append each usable arriving row to ``output`` with a saved network's rating."""
+    inputs.protect("raw_feedback", output=output)
     words, model = WordTables(inputs), load_text_cnn(inputs)
     gap = signed_gap(CUSTOMER, "rating")
 
@@ -61,6 +64,7 @@ def daily_department_scores(typed: DataFrame) -> DataFrame:
 
 def daily_scores_stream(inputs: Inputs, output: str, options: StreamOptions) -> RunningStream:
     """Keep ``daily_department_scores`` current. A row counts for its own day, however late."""
+    inputs.protect("raw_feedback", output=output)
     raw = inputs.stream("raw_feedback", options.files_per_batch)
     days = daily_department_scores(cleaning.cast_columns(raw))
     period = f"unix_date(created_date) div {_DAYS_PER_PERIOD}"

@@ -16,6 +16,7 @@ def entity_stats_stream(
     inputs: Inputs, output: str, options: StreamOptions, buckets: int = 8
 ) -> RunningStream:
     """Keep every entity's rating statistics current. The state is one small row per entity."""
+    inputs.protect("scored_feedback", output=output)
     scored = inputs.stream("scored_feedback", options.files_per_batch)
     stats = entity_stats(scored).select(*ENTITY_KEY, *STAT_COLUMNS)
     table = KeyedTable(inputs.spark, output, stats.schema, ENTITY_KEY, "xxhash64(entity)", buckets)
@@ -28,6 +29,7 @@ def alerts_stream(inputs: Inputs, output: str, options: StreamOptions) -> Runnin
     Only the alerts themselves are remembered, so that a repeat, however late, raises none. They
     are aggregated, because a stream's ``dropDuplicates`` would send all copies to one task.
     """
+    inputs.protect("scored_feedback", output=output)
     scored = inputs.stream("scored_feedback", options.files_per_batch)
     # All rows of a batch get the same time, and get it again if the batch is repeated.
     alerts = (
