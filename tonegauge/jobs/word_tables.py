@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tonegauge.operators import language
 from tonegauge.operators.lookup import TokenLookup
-from tonegauge.operators.preparation import rate_comments, reduce_comments
+from tonegauge.operators.preparation import CARRIED_COLUMNS, rate_comments, reduce_comments
 from tonegauge.sources.inputs import Inputs
 
 PREPARATION_TABLES = ("abbreviations", "stop_words", "lemmas", "polarity_lexicon")
@@ -61,7 +61,7 @@ class WordTables:
 
     def prepare(self, kept: DataFrame) -> DataFrame:
         """Turn screened rows into rows of the prepared table."""
-        return rate_comments(self.reduce(kept), self.lexicon)
+        return rate_comments(self.reduce(kept.select(*CARRIED_COLUMNS)), self.lexicon)
 
     def _stops(self, list_name: str) -> TokenLookup:
         return language.stop_lookup(self._inputs.read("stop_words"), list_name)

@@ -54,8 +54,9 @@ UNSCORED = 0
 
 
 def cast_columns(df: DataFrame, parsers: Parsers = EXPORT_PARSERS) -> DataFrame:
-    """Read text columns as their types. Unreadable values become null and never stop the job."""
-    return df.withColumns({name: parse(F.col(name)) for name, parse in parsers.items()})
+    """Read those of the text columns that ``df`` has as their types; unreadable values are null."""
+    present = [name for name in df.columns if name in parsers]
+    return df.withColumns({name: parsers[name](F.col(name)) for name in present})
 
 
 def fold_case(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -52,7 +52,7 @@ def reduce_comments(
     kept: DataFrame, meanings: TokenLookup, stops: TokenLookup, lemmas: TokenLookup
 ) -> DataFrame:
     """Type the rows, expand their comments and reduce those to lemmas: the models' input."""
-    expanded = expand_comments(cast_columns(kept).select(*CARRIED_COLUMNS), meanings)
+    expanded = expand_comments(cast_columns(kept), meanings)
     return lemmatize(expanded, TEXT, stops, lemmas, TEXT)
 
 

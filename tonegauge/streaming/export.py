@@ -45,7 +45,8 @@ def score_stream(inputs: Inputs, output: str, options: StreamOptions) -> Running
         )
 
     kept = _screened(inputs, options).where(cleaning.has_status(cleaning.KEPT))
-    return append_batches(kept, {output: score}, options)
+    # Spark cannot prune columns from inside a batch, so they are chosen before it.
+    return append_batches(kept.select("id", AGENT, CUSTOMER, "comment"), {output: score}, options)
 
 
 def daily_department_scores(typed: DataFrame) -> DataFrame:
