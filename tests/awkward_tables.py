@@ -46,10 +46,10 @@ LEXICON = (
     *(("fine", 0, None), ("very", None, 130), ("super", 40, 150), ("slow", None, None)),
 )
 STOP_WORDS = {
-    "prepare": ("the", "a", "not", "no"),
-    "baseline": ("the", "was", "don't"),
-    "terms": ("the", "is"),
-    "cloud": ("the", "a", "don't", "is"),
+    "prepare": ("the", "a", "not", "no", "the"),
+    "baseline": ("the", "was", "don't", "the"),
+    "terms": ("the", "is", "the"),
+    "cloud": ("the", "a", "don't", "is", "the"),
 }
 EMBEDDING_DIM = 3
 

@@ -29,7 +29,7 @@ _INLINE_BYTES = 8 * 1024 * 1024
 
 
 class TokenLookup:
-    """A table with one value per word; a word that is listed twice is an error.
+    """A table with one value per word. Rows may repeat, but a word with two values is an error.
 
     A table within the inline limits becomes a constant of the plan, and the lookup is then a
     plain projection: no shuffle, no Python, no skew. A larger table is joined to the exploded
@@ -61,9 +61,11 @@ class TokenLookup:
         """
         entries = self._fetch_if_small()
         if entries is None:
-            _require_unique(self._entries.groupBy("token").count().where("count > 1").isEmpty())
+            values_per_word = self._entries.distinct().groupBy("token").count()
+            _require_one_value(values_per_word.where("count > 1").isEmpty())
             return None
-        _require_unique(len(entries["token"].unique()) == len(entries))
+        entries = entries.group_by(entries.column_names, use_threads=False).aggregate([])
+        _require_one_value(len(entries["token"].unique()) == len(entries))
 
         members: list[list[str]] = [[] for _ in range(len(entries) // _ENTRIES_PER_MAP + 1)]
         for code, json in zip(entries["code"].to_pylist(), entries["json"].to_pylist()):
@@ -99,7 +101,7 @@ class TokenLookup:
             df.withColumns({"_row": F.monotonically_increasing_id(), "_tokens": tokens})
         )
         pieces = numbered.select("_row", F.posexplode("_tokens").alias("position", "token"))
-        used = pieces.groupBy("token").count().join(self._entries, "token", "left")
+        used = pieces.groupBy("token").count().join(self._entries.distinct(), "token", "left")
         in_order = F.sort_array(F.collect_list(F.struct("position", "value")))
         values = (
             attach_totals(pieces, measure(used), ["token"], weight="count")
@@ -114,6 +116,6 @@ class TokenLookup:
         )
 
 
-def _require_unique(is_unique: bool) -> None:
-    if not is_unique:
-        raise DataQualityError("a word table lists a word twice")
+def _require_one_value(holds: bool) -> None:
+    if not holds:
+        raise DataQualityError("a word table gives a word two different values")
