@@ -44,6 +44,14 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    system, location = _resolve(spark, path)
+    target = _resolve(spark, new_path)[1]
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"{path} cannot be renamed to {new_path}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in its absolute form, with its scheme."""
     system, location = _resolve(spark, path)
