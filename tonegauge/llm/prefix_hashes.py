@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Callable
 
 import numpy as np
 
@@ -10,6 +11,8 @@ import numpy as np
 MODULI = (2_147_483_647, 2_147_483_629, 2_147_483_587)
 BASES = (1_103_515_245, 1_664_525_123, 1_812_433_253)
 
+_MODULUS_COLUMN = np.array(MODULI, np.uint64)[:, None]
+
 
 class Powers:
     """The powers of the bases. A task keeps one table, which grows with its longest text."""
@@ -19,10 +22,9 @@ class Powers:
 
     def up_to(self, exponent: int) -> np.ndarray:
         """A row per modulus, with at least the powers from 0 to ``exponent``."""
-        moduli = np.array(MODULI, np.uint64)[:, None]
         while (known := self._table.shape[1]) <= exponent:
             leap = np.array([[pow(base, known, m)] for base, m in zip(BASES, MODULI)], np.uint64)
-            self._table = np.hstack([self._table, self._table * leap % moduli])
+            self._table = np.hstack([self._table, self._table * leap % _MODULUS_COLUMN])
         return self._table
 
 
@@ -35,11 +37,14 @@ class PrefixHashes:
     def __init__(self, text: str, powers: Powers) -> None:
         points = np.frombuffer(text.encode("utf-32-le"), np.uint32) + np.uint64(1)
         self.length = len(points)
-        self._lanes = []
-        for modulus, power in zip(MODULI, powers.up_to(self.length)):
-            sums = np.zeros(self.length + 1, np.uint64)
-            np.cumsum(points * power[: self.length] % modulus, out=sums[1:])
-            self._lanes.append((modulus, memoryview(sums), memoryview(power)))
+        table = powers.up_to(self.length)
+        terms = points * table[:, : self.length]
+        # Remainders are taken when a span is asked for, unless the sums could overflow before.
+        if points.sum() >= 2**33:
+            terms %= _MODULUS_COLUMN
+        sums = np.zeros((len(MODULI), self.length + 1), np.uint64)
+        np.add.accumulate(terms, axis=1, out=sums[:, 1:])
+        self._lanes = list(zip(MODULI, map(memoryview, sums), map(memoryview, table)))
 
     def fingerprint(self) -> str:
         """The length and the hashes of the whole text, as 32 hexadecimal digits."""
@@ -60,19 +65,23 @@ class PrefixHashes:
 
     def common_extension(self, start: int, other: PrefixHashes, other_start: int) -> int:
         """How many code points agree from these two positions on, found by binary search."""
-        lengths = range(1, min(self.length - start, other.length - other_start) + 1)
-        return bisect_left(lengths, True, key=lambda n: not self.same_span(start, other, other_start, n))
+        room = min(self.length - start, other.length - other_start)
+        return _longest(room, lambda n: self.same_span(start, other, other_start, n))
 
     def common_suffix(self, other: PrefixHashes) -> int:
         """How many code points agree at the ends of the two texts."""
-
-        def differs(n: int) -> bool:
-            return not self.same_span(self.length - n, other, other.length - n, n)
-
-        return bisect_left(range(1, min(self.length, other.length) + 1), True, key=differs)
+        room = min(self.length, other.length)
+        return _longest(room, lambda n: self.same_span(self.length - n, other, other.length - n, n))
 
     def likeness(self, other: PrefixHashes) -> float:
         """The share of the longer text in the common prefix and suffix; 1 only for equal texts."""
         shorter, longer = sorted((self.length, other.length))
         common = self.common_extension(0, other, 0) + self.common_suffix(other)
         return min(common, shorter) / longer if longer else 1.0
+
+
+def _longest(most: int, agrees: Callable[[int], bool]) -> int:
+    """The greatest length up to ``most`` that ``agrees``. Unrelated texts part within three."""
+    if not agrees(3):
+        most = min(most, 2)
+    return bisect_left(range(1, most + 1), True, key=lambda length: not agrees(length))
