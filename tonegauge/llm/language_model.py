@@ -50,7 +50,7 @@ class Training:
     """
 
     hash_bits: int = 17
-    learning_rate: float = 0.3
+    learning_rate: float = 0.18
     shard_tokens: int = 4_000_000
     wave_shards: int = 16
     max_waves: int = 8
