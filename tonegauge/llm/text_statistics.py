@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,7 @@ RATIOS = {
 
 FEATURES = (*RATIOS, "n_words")
 _WINDOW_WORDS = 3
+_POSITION_BITS = 30
 
 
 def with_text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -62,7 +65,9 @@ def with_text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
             "n_repeat_words": _words_in_repeated_windows(words),
             "n_lines": F.size(lines),
             "n_distinct_words": F.size(F.array_distinct(words)),
-            "n_doubled_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
+            "n_doubled_words": F.size(
+                F.filter(words, lambda word, at: word == F.get(words, at - 1))
+            ),
             "n_short_words": F.size(F.filter(words, lambda word: F.length(word) <= 3)),
             "n_capitals": characters(r"\p{Lu}"),
             "n_punctuation": characters(r"\p{P}"),
@@ -86,21 +91,21 @@ def with_text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sort the windows, take those that equal a neighbour, and count the words that they cover."""
-    windows = F.transform(
-        F.slice(words, _WINDOW_WORDS, F.size(words)),
-        lambda _, at: F.struct(
-            F.concat_ws(" ", *[F.get(words, at + step) for step in range(_WINDOW_WORDS)]).alias("words"),
-            at.alias("at"),
-        ),
-    )
+    """Sort the windows, take those that equal a neighbour, and count the words that they cover.
+
+    Sorting numbers is far cheaper than sorting text, so the windows are first narrowed down to
+    those whose hash occurs twice.
+    """
+
+    def window(at: Column) -> list[Column]:
+        return [F.get(words, at + step) for step in range(_WINDOW_WORDS)]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (window["words"] == before["words"]) | (window["words"] == after["words"])
+    def hashed(_: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(at)), _POSITION_BITS).bitwiseOR(at.cast("long"))
 
-        return F.sort_array(F.filter(ordered, has_twin)["at"])
+    def spelled(code: Column) -> Column:
+        at = code.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
 
     def covered(starts: Column) -> Column:
         gains = F.transform(
@@ -108,4 +113,20 @@ def _words_in_repeated_windows(words: Column) -> Column:
         )
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    return bind(bind(F.sort_array(windows), repeated_starts), covered)
+    codes = F.transform(F.slice(words, _WINDOW_WORDS, F.size(words)), hashed)
+    suspects = _with_twins(codes, lambda code: F.shiftright(code, _POSITION_BITS))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda entry: entry["words"])
+    return bind(F.sort_array(repeated["at"]), covered)
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another. Items must sort by their key first."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(items), twins)
