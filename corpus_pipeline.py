@@ -49,7 +49,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cut = remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS))
     changed = F.col("removed_words") > 0
     n_chars = F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    document = F.struct(*[n_chars.alias(name) if name == "n_chars" else name for name in DOCUMENT_COLUMNS])
+    document = F.struct(
+        *[n_chars.alias(name) if name == "n_chars" else name for name in DOCUMENT_COLUMNS]
+    )
     # A filter would be pushed beneath the cutting and repeat it; an empty array drops the row too.
     return cut.select(F.inline(F.when(~changed | (F.col("text") != ""), F.array(document))))
 

@@ -18,6 +18,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 # The field of a metadata record that holds the caller's id of the capture.
 CAPTURE_ID_FIELD = "capture-id"
 
+_HTTP = "application/http"
+
 
 def archive_captures(captures: DataFrame, folder: str, min_revisit_bytes: int = 100) -> None:
     """Write each row as one transaction to the archives of a new ``folder``.
@@ -31,9 +33,13 @@ def archive_captures(captures: DataFrame, folder: str, min_revisit_bytes: int =
     empty table gives a folder without records.
     """
     payload = F.coalesce(F.col("payload"), F.lit(b""))
-    fields = captures.select("capture_id", "url", "fetched_at", "content_type", payload.alias("payload"))
+    fields = captures.select(
+        "capture_id", "url", "fetched_at", "content_type", payload.alias("payload")
+    )
     identity = F.struct("capture_id", "url", F.unix_micros("fetched_at"), "content_type", "digest")
-    rows = fields.withColumn("digest", F.sha2("payload", 256)).withColumn("key", F.md5(F.to_json(identity)))
+    rows = fields.withColumn("digest", F.sha2("payload", 256)).withColumn(
+        "key", F.md5(F.to_json(identity))
+    )
 
     # Revisits are found from digests alone, so payloads move only if revisits are too many to send.
     large = rows.where(F.octet_length("payload") >= min_revisit_bytes)
@@ -59,6 +65,7 @@ def assemble_transactions(records: DataFrame) -> DataFrame:
     is left out, and a repeated one counts once; a repeated capture gives a row each time. Further
     columns, and a ``payload`` of any type, stay inside ``response``. No records give no rows.
     """
+
     def part(kind: str, **more: Column) -> Column:
         details = [value.alias(name) for name, value in more.items()]
         return F.when(F.col("record_type") == kind, F.struct("date", "record_id", *details))
@@ -73,7 +80,9 @@ def assemble_transactions(records: DataFrame) -> DataFrame:
             part("metadata", fields=F.col("fields")).alias("metadata"),
         )
     )
-    stated = outline.select(F.col("record_id").alias("one"), F.explode("concurrent_to").alias("other"))
+    stated = outline.select(
+        F.col("record_id").alias("one"), F.explode("concurrent_to").alias("other")
+    )
     links = stated.union(stated.select("other", "one"))
     capture_ids = outline.where("is_capture").select(F.col("record_id").alias("one"))
     direct = materialize(links.join(capture_ids, "one", "left_semi").toDF("capture", "companion"))
@@ -88,9 +97,14 @@ def assemble_transactions(records: DataFrame) -> DataFrame:
         direct.union(indirect)
         .join(companions, "companion")
         .groupBy(F.col("capture").alias("record_id"))
-        .agg(F.min("request").alias("request"), F.sort_array(F.collect_set("metadata")).alias("metadata"))
+        .agg(
+            F.min("request").alias("request"),
+            F.sort_array(F.collect_set("metadata")).alias("metadata"),
+        )
+    )
+    captures = records.where(is_capture).select(
+        "record_id", "target_uri", "date", F.struct("*").alias("response")
     )
-    captures = records.where(is_capture).select("record_id", "target_uri", "date", F.struct("*").alias("response"))
     nested = captures.join(gathered, "record_id", "left")
     return nested.withColumn("metadata", F.coalesce("metadata", F.array()))
 
@@ -141,22 +155,27 @@ def _transaction() -> Column:
         }
 
     def http_head(first_line: Column, headers: dict[str, Column]) -> Column:
-        return F.concat(first_line, F.lit(LINE_END), header_lines(headers), F.lit(LINE_END)).cast("binary")
+        return F.concat(
+            first_line, F.lit(LINE_END), header_lines(headers), F.lit(LINE_END)
+        ).cast("binary")
 
-    host, path = (F.regexp_extract("url", r"^[^:/]+://([^/?#]*)/?([^#\s]*)", part) for part in (1, 2))
+    host, path = (
+        F.regexp_extract("url", r"^[^:/]+://([^/?#]*)/?([^#\s]*)", part) for part in (1, 2)
+    )
     request = http_head(F.concat_ws("", F.lit("GET /"), path, F.lit(" HTTP/1.1")), {"Host": host})
     response = http_head(
         F.lit("HTTP/1.1 200 OK"),
         {"Content-Type": F.col("content_type"), "Content-Length": F.octet_length("payload")},
     )
+    capture_type = F.when(is_revisit, "revisit").otherwise("response")
     return F.array(
         record(
-            fields(F.lit("request"), _record_id("key", "request"), "application/http;msgtype=request")
+            fields(F.lit("request"), _record_id("key", "request"), f"{_HTTP};msgtype=request")
             | {"WARC-Concurrent-To": capture},
             request,
         ),
         record(
-            fields(F.when(is_revisit, "revisit").otherwise("response"), capture, "application/http;msgtype=response")
+            fields(capture_type, capture, f"{_HTTP};msgtype=response")
             | {
                 "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
                 "WARC-Profile": F.when(is_revisit, REVISIT_PROFILE),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonegauge.llm.frames import join_side
@@ -33,7 +33,9 @@ def connected_components(edges: DataFrame) -> Measured:
         return roots
     for targets in steps[1:]:
         roots = measure(relabel(roots.table, targets))
-    smallest = roots.table.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("n"))
+    smallest = roots.table.groupBy("label").agg(
+        F.min("node").alias("least"), F.count("*").alias("n")
+    )
     named = attach_totals(roots.table, measure(smallest), ["label"], "n")
     return measure(named.select("node", F.col("least").alias("label")))
 
@@ -43,7 +45,7 @@ def relabel(rows: DataFrame, components: Measured) -> DataFrame:
 
     The rows of a large component are not gathered in one task.
     """
-    changes = join_side(components).select(F.col("node").alias("label"), F.col("label").alias("new"))
+    changes = join_side(components).select("node", "label").toDF("label", "new")
     if components.fits_broadcast:
         joined = rows.join(changes, "label", "left")
     else:
@@ -53,9 +55,9 @@ def relabel(rows: DataFrame, components: Measured) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, step: int) -> Measured:
-    def rank(name: str):
-        return F.struct((F.xxhash64(name, F.lit(step)) if step else F.col(name)).alias("draw"),
-                        F.col(name).alias("node"))
+    def rank(name: str) -> Column:
+        draw = F.xxhash64(name, F.lit(step)) if step else F.col(name)
+        return F.struct(draw.alias("draw"), F.col(name).alias("node"))
 
     ends = edges.select(
         F.explode(F.array("left", "right")).alias("node"),

@@ -85,6 +85,10 @@ class Covering:
     min_precision: float = 0.8
     min_covered: int = 3
 
+    def accepts(self, rule: Rule) -> bool:
+        """Whether a rule is large and precise enough to join the list."""
+        return rule.covered >= self.min_covered and rule.precision >= self.min_precision
+
 
 def learn_decision_list(
     rows: DataFrame,
@@ -105,7 +109,7 @@ def learn_decision_list(
     remaining, rules = measure(examples).table, []
     while len(rules) < covering.max_rules:
         rule = _prune(_grow(remaining, features, covering.max_conditions))
-        if not rule or rule.covered < covering.min_covered or rule.precision < covering.min_precision:
+        if rule is None or not covering.accepts(rule):
             break
         rules.append(rule)
         remaining = remaining.where(~rule.column())
@@ -117,7 +121,9 @@ def _grow(rows: DataFrame, features: Sequence[str], most: int) -> list[tuple[Con
     steps: list[tuple[Condition, Counter]] = []
     while len(steps) < most and (not steps or steps[-1][1][_GROW_MISS]):
         splits = _splits(_histograms(rows, features))
-        gain, condition, covered = max(splits, key=lambda split: split[0], default=((0, 0), None, None))
+        gain, condition, covered = max(
+            splits, key=lambda split: split[0], default=((0, 0), None, None)
+        )
         if gain[0] <= 0:
             break
         steps.append((condition, covered))

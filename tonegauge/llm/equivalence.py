@@ -36,7 +36,9 @@ def build_template(tokens: list[Token]) -> dict:
     the siblings that share its vector. Tokens that merely coincide are thereby split. A text is
     fixed only in the class of its own element, so a line that many articles repeat is not.
     """
-    by_id = {token.token: token for token in sorted(tokens, key=lambda token: (token.depth, token.token))}
+    by_id = {
+        token.token: token for token in sorted(tokens, key=lambda token: (token.depth, token.token))
+    }
     class_of: dict[int | None, int | None] = {None: None}
     started: dict[tuple, int] = {}
     members: dict[int, list[Token]] = defaultdict(list)
@@ -46,10 +48,18 @@ def build_template(tokens: list[Token]) -> dict:
         else:
             class_of[token.token] = started.setdefault((token.parent, token.vector), token.token)
         members[class_of[token.token]].append(token)
-    valid = {top: found for top, found in members.items() if any(token.kind != "text" for token in found)}
+    valid = {
+        top: found for top, found in members.items() if any(token.kind != "text" for token in found)
+    }
 
-    fixed = [token for token in tokens if token.kind == "text" and class_of[token.token] == class_of[token.parent]]
-    main, fixed = _main_slot([token for token in by_id.values() if token.kind == "container"], fixed)
+    fixed = [
+        token
+        for token in tokens
+        if token.kind == "text" and class_of[token.token] == class_of[token.parent]
+    ]
+    main, fixed = _main_slot(
+        [token for token in by_id.values() if token.kind == "container"], fixed
+    )
     return {
         "classes": [
             {
@@ -84,7 +94,9 @@ def _main_slot(slots: list[Token], fixed: list[Token]) -> tuple[Token | None, li
     return max(slots, key=worth), fixed
 
 
-def _record_roles(classes: dict[int, list[Token]], by_id: dict[int, Token], main: Token) -> list[int]:
+def _record_roles(
+    classes: dict[int, list[Token]], by_id: dict[int, Token], main: Token
+) -> list[int]:
     """The containers of repeated records with several fields, such as comments or teasers.
 
     Records that outweigh the rest of the page are the article's own sections, and are left alone.

@@ -31,7 +31,7 @@ from tonegauge.sources.workspace import materialize
 SCORE_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 _END_WORD = 0
-_BATCH_BYTES = 16 * MEGABYTE
+_BATCH_BYTES = 8 * MEGABYTE
 _BLOCK_ROWS = 1024
 _BLOCK_SCHEMA = "block int, shard long, tokens long, weights binary"
 # The most shards whose weights one task averages.
@@ -89,10 +89,14 @@ def fit_language_model(
     are used whole. Equal counts are ranked by hash. The id, which may be null, only spreads copies
     of a text over the shards. An empty table gives a model in which every word is unknown.
     """
-    texts = docs.select(F.xxhash64(id_col, text_col).alias("draw"), text_or_empty(text_col).alias("text"))
+    texts = docs.select(
+        F.xxhash64(id_col, text_col).alias("draw"), text_or_empty(text_col).alias("text")
+    )
     counts = materialize(_count_words(texts.select("text")))
     ends = F.sum(F.when(F.col("word") == _END_WORD, F.col("count")))
-    total, distinct, ends = (figure or 0 for figure in counts.agg(F.sum("count"), F.count("*"), ends).first())
+    total, distinct, ends = (
+        figure or 0 for figure in counts.agg(F.sum("count"), F.count("*"), ends).first()
+    )
     frequent = _frequent_words(counts, ends, training.broadcast_words)
 
     ranked = frequent.counts[: maxent.RARE]
@@ -122,7 +126,9 @@ def score_documents(docs: DataFrame, model: LanguageModel, text_col: str = "text
     columns replace input columns of the same names; other columns pass through. An empty table
     gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((*model.frequent, model.priors, model.weights))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (*model.frequent, model.priors, model.weights)
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent_words, frequent_counts, priors, weights = shared.value
@@ -156,7 +162,9 @@ def score_documents(docs: DataFrame, model: LanguageModel, text_col: str = "text
         scored.select("row", F.explode("rare").alias("word"))
         .join(model.counts, "word")
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+        .agg(
+            F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
+        )
     )
     log_total = math.log10(model.train_tokens + model.distinct_tokens + 1)
     base = F.col("log_counts") + F.zeroifnull("rare_logs") - F.col("n_tokens") * log_total
@@ -212,7 +220,9 @@ def _encode(texts: DataFrame, frequent: FrequentWords) -> DataFrame:
     return texts.mapInArrow(run, "shard long, draw long, tokens binary")
 
 
-def _train_shards(encoded: DataFrame, start: np.ndarray, priors: np.ndarray, rate: float) -> DataFrame:
+def _train_shards(
+    encoded: DataFrame, start: np.ndarray, priors: np.ndarray, rate: float
+) -> DataFrame:
     """Each shard's weights after one pass from ``start``, in blocks."""
     shared = encoded.sparkSession.sparkContext.broadcast(start.astype(np.float16))
 
@@ -251,7 +261,9 @@ def _average(blocks: DataFrame, shards: int) -> np.ndarray:
         )
 
     while shards > 1:
-        groups = blocks.withColumn("parent", F.floor(F.col("shard") / _FAN_IN)).groupBy("block", "parent")
+        groups = blocks.withColumn(
+            "parent", F.floor(F.col("shard") / _FAN_IN)
+        ).groupBy("block", "parent")
         blocks, shards = groups.applyInArrow(merge, _BLOCK_SCHEMA), math.ceil(shards / _FAN_IN)
     merged = b"".join(blocks.toArrow().sort_by("block")["weights"].to_pylist())
     return np.frombuffer(merged, np.float16).astype(np.float32).reshape(-1, maxent.BRANCHES)

@@ -106,7 +106,7 @@ class Page(NamedTuple):
 
 
 def read_page(html: str) -> Page:
-    """Read any text as HTML, in linear time. Missing end tags are implied, and stray ones ignored."""
+    """Read any text as HTML, in linear time. Missing end tags are implied, stray ones ignored."""
     reader, at = _Reader(), 0
     while found := _TAG.search(html, at):
         if found.start() > at:
@@ -179,8 +179,8 @@ class _Reader:
     def start(self, tag: str, attributes: str) -> None:
         if tag in CONTAINERS or tag in FLOW or tag == "template":
             self._flush()
-            ended = _ENDED_BY.get(tag, ())
-            while (top := self._open[-1].tag) == "p" or top in ended or (top in _HEADINGS and tag in FLOW):
+            ended = _ENDED_BY.get(tag, _HEADINGS if tag in FLOW else ())
+            while (top := self._open[-1].tag) == "p" or top in ended:
                 self._close()
             self._push(tag, _traits(tag, attributes))
         elif tag in ("br", "hr"):
@@ -245,5 +245,7 @@ class _Reader:
             text = _UNTIDY_SPACE.sub(" ", text)
         if text and not text.isspace():
             text, element = text.strip(" "), self._open[-1]
-            self.page.blocks.append(Block(element, text, self._link_chars, token_of(text, element.role)))
+            self.page.blocks.append(
+                Block(element, text, self._link_chars, token_of(text, element.role))
+            )
         self._pieces, self._link_chars = [], 0

@@ -76,10 +76,14 @@ def mix_sources(
     tokens has no weight and gives no rows. Rows that share an id, null included, share a block
     and all count. A document is never cut, however long. An empty table gives no rows.
     """
-    size = F.greatest((F.size(words_of("text")) if tokens is None else tokens).cast("long"), F.lit(0))
+    size = F.greatest(
+        (F.size(words_of("text")) if tokens is None else tokens).cast("long"), F.lit(0)
+    )
     number = F.pmod(F.xxhash64(F.lit(target.seed), F.col(id_col)), F.lit(target.blocks_per_source))
     # Structs compare their null fields as equal, which lets the null source join.
-    block = F.struct(F.struct(F.col(source_col).alias("name")).alias("source"), number.alias("number"))
+    block = F.struct(
+        F.struct(F.col(source_col).alias("name")).alias("source"), number.alias("number")
+    )
     blocks = docs.select(block.alias("block"), size.alias("size")).groupBy("block")
     blocks = measure(blocks.agg(F.sum("size").alias("size"), F.count("*").alias("rows"))).table
     blocks = blocks.withColumn("source", F.col("block.source"))
@@ -117,7 +121,9 @@ def _solve_exponent(sources: DataFrame, target: MixTarget) -> tuple[float, float
     for _ in range(_PASSES):
         grid = sources.select("tokens", F.explode(F.sequence(F.lit(0), F.lit(points))).alias("at"))
         grid = grid.withColumn("exponent", low + F.col("at") * ((high - low) / points))
-        figures = {row[0]: row[1:] for row in grid.groupBy("exponent").agg(F.sum(raw), entropy).collect()}
+        figures = {
+            row[0]: row[1:] for row in grid.groupBy("exponent").agg(F.sum(raw), entropy).collect()
+        }
         if wanted is None:
             natural = figures[1.0][1]
             wanted = natural + target.evenness * (math.log2(count) - natural)

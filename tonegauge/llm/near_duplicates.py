@@ -81,7 +81,9 @@ def near_duplicate_groups(
     component. Texts of any length are used whole, other columns are ignored, and an empty table
     gives no rows.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
+    texts = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text")
+    )
     sketches = materialize(sketch(texts, similarity))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
 
@@ -127,7 +129,9 @@ def keep_one_per_group(
         return single
     repeated = matching(docs, F.col(id_col), special.reduced_to(repeated_ids), "semi")
     best = F.max_by(F.struct("*"), text_or_empty(text_col))
-    return single.union(repeated.groupBy(F.col(id_col).alias("id")).agg(best.alias("row")).select("row.*"))
+    return single.union(
+        repeated.groupBy(F.col(id_col).alias("id")).agg(best.alias("row")).select("row.*")
+    )
 
 
 def sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -187,7 +191,9 @@ def _assign_blocks(buckets: DataFrame, sketches: DataFrame, similarity: Similari
         F.col("n_shingles") * similarity.block_documents, F.lit(similarity.block_shingles)
     )
     anchors = measure(buckets.groupBy("doc_id").agg(F.min("first").alias("anchor")))
-    placed = sketches.join(join_side(anchors), "doc_id").select("doc_id", "anchor", load.alias("load"))
+    placed = sketches.join(join_side(anchors), "doc_id").select(
+        "doc_id", "anchor", load.alias("load")
+    )
     needed = F.ceil(F.sum("load") / (similarity.block_documents * similarity.block_shingles))
     sizes = measure(placed.groupBy("anchor").agg(needed.alias("parts"), F.count("*").alias("n")))
 
@@ -196,7 +202,9 @@ def _assign_blocks(buckets: DataFrame, sketches: DataFrame, similarity: Similari
         return F.xxhash64("anchor", F.when(F.col("parts") > 1, 2 * part + seed))
 
     dealt = attach_totals(placed, sizes, ["anchor"], "n")
-    return measure(dealt.select("doc_id", deal(0).alias("block"), deal(1).alias("overlap")).distinct())
+    return measure(
+        dealt.select("doc_id", deal(0).alias("block"), deal(1).alias("overlap")).distinct()
+    )
 
 
 def _link_within_blocks(candidates: DataFrame, similarity: Similarity) -> Measured:
@@ -234,7 +242,9 @@ def _link_across_blocks(
     entries = attach_totals(entries, measure(largest), ["key"], "n")
     entries = entries.withColumn("in_largest", F.col("label") == F.col("largest"))
     visitors = F.when(F.col("in_largest"), F.lit([False])).otherwise(F.lit([False, True]))
-    hosts = entries.select("key", F.col("block").alias("host"), F.explode(visitors).alias("in_largest"))
+    hosts = entries.select(
+        "key", F.col("block").alias("host"), F.explode(visitors).alias("in_largest")
+    )
     visits = (
         entries.join(hosts.distinct(), ["key", "in_largest"])
         .where(F.col("block") != F.col("host"))

@@ -64,7 +64,9 @@ def remove_repeated_passages(
         F.hash(text_col).alias("variant"),
     )
     usable = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
-    texts = usable.select(document.alias("of"), F.col(text_col).alias("text")).select("of.*", "text")
+    texts = usable.select(
+        document.alias("of"), F.col(text_col).alias("text")
+    ).select("of.*", "text")
 
     findings = _repeated_lines_and_anchors(texts, line_words, passage_words)
     doomed = findings.table.select(*_DOCUMENT, F.inline("lines"))
@@ -73,7 +75,9 @@ def remove_repeated_passages(
     cuts = measure(_merge_spans(doomed, passage_words or line_words))
 
     owner, spans, result = (free_name(docs, name) for name in ("owner", "spans", "result"))
-    per_document = join_side(cuts).select(F.struct(*_DOCUMENT).alias(owner), F.col("spans").alias(spans))
+    per_document = join_side(cuts).select(
+        F.struct(*_DOCUMENT).alias(owner), F.col("spans").alias(spans)
+    )
     affected_text = F.when(F.col(spans).isNotNull(), F.col(text_col))
     return (
         docs.join(per_document, document == F.col(owner), "left")
@@ -89,7 +93,9 @@ def remove_repeated_passages(
     )
 
 
-def _repeated_lines_and_anchors(texts: DataFrame, line_words: int, passage_words: int | None) -> Measured:
+def _repeated_lines_and_anchors(
+    texts: DataFrame, line_words: int, passage_words: int | None
+) -> Measured:
     """Per document: its ``lines`` that came before, and ``suspects`` for repeated passages."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,7 +55,9 @@ def packing_layout(docs: DataFrame) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a model that never saw the held-out seventh."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    docs = read_table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", held_out.alias("held_out"), "text"
+    )
     model = fit_language_model(docs.where(~F.col("held_out")))
     return score_documents(docs, model).select("doc_id", "held_out", *SCORE_COLUMNS)
 
@@ -63,7 +65,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, as plain text."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +108,6 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates: word pairs with a Jaccard similarity of 0.8."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(shingle_words=2))
+    return near_duplicate_groups(
+        read_table(spark, data_dir, "documents"), Similarity(shingle_words=2)
+    )

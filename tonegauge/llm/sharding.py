@@ -118,7 +118,9 @@ def rebalance(
         if sizes[slot]:
             insort(held[shard], (sizes[slot], slot))
 
-    for slot in sorted(range(len(sizes)), key=lambda slot: (shard_of[slot] >= shards, -sizes[slot])):
+    for slot in sorted(
+        range(len(sizes)), key=lambda slot: (shard_of[slot] >= shards, -sizes[slot])
+    ):
         stays = shard_of[slot] < shards or not sizes[slot]
         place(slot, shard_of[slot] % shards if stays else loads.index(min(loads)))
     while (gap := max(loads) - min(loads)) > tolerance * sum(loads) / shards:
@@ -143,7 +145,9 @@ def assign_shards(rows: DataFrame, slot_map: SlotMap, records: Records = Records
     return rows.withColumns({"virtual_slot": slot, "shard": shard})
 
 
-def number_within_shards(sharded: DataFrame, id_col: str = "doc_id", lanes: int = 1024) -> DataFrame:
+def number_within_shards(
+    sharded: DataFrame, id_col: str = "doc_id", lanes: int = 1024
+) -> DataFrame:
     """Add ``position``, which counts each shard's rows from 0 in a repeatable random order.
 
     A shard is hashed into ``lanes`` that are numbered side by side, each starting after the rows
@@ -163,7 +167,7 @@ def number_within_shards(sharded: DataFrame, id_col: str = "doc_id", lanes: int
 def write_shards(
     rows: DataFrame, slot_map: SlotMap, folder: str, records: Records = Records()
 ) -> None:
-    """Write the records to the new ``folder``, a sub-folder per shard, with many tasks per shard."""
+    """Write the records to a new ``folder``, each shard to a sub-folder and by many tasks."""
     sharded = assign_shards(rows, slot_map, records)
     sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
 

@@ -47,7 +47,8 @@ def page_tokens(html: str) -> Iterator[tuple]:
     counts = Counter(block.token for block in page.blocks)
     for token, element in {block.token: block.element for block in page.blocks}.items():
         if not element.is_furniture:
-            yield token, element.role, element.slot.role, element.depth + 1, "text", counts[token], weights[token]
+            place = (element.role, element.slot.role, element.depth + 1)
+            yield token, *place, "text", counts[token], weights[token]
 
 
 def main_text(html: str, template: PageTemplate = PageTemplate()) -> str:

@@ -17,6 +17,7 @@ from tonegauge.llm.slots import PageTemplate, main_text, page_tokens
 from tonegauge.operators.joins import attach_totals
 from tonegauge.operators.sizing import measure
 
+_HOST = r"^\s*(?:[^:/?#]+:)?//(?:[^/?#@]*@)?([^:/?#]*)"
 _TOKEN_FIELDS = (
     "host string, page long, token long, parent long, slot long, depth int, kind string, "
     "occurrences long, weight long"
@@ -29,7 +30,7 @@ _TEMPLATE_FIELDS = (
 
 def host_of(url: str) -> Column:
     """The lower-cased host of an address, without user and port; empty if it has none."""
-    return F.lower(F.regexp_extract(text_or_empty(url), r"^\s*(?:[^:/?#]+:)?//(?:[^/?#@]*@)?([^:/?#]*)", 1))
+    return F.lower(F.regexp_extract(text_or_empty(url), _HOST, 1))
 
 
 def deduce_templates(
@@ -47,16 +48,22 @@ def deduce_templates(
     host take no part.
     """
     token_schema, template_schema = map(StructType.fromDDL, (_TOKEN_FIELDS, _TEMPLATE_FIELDS))
-    token_type, template_type = pa.struct(to_arrow_schema(token_schema)), to_arrow_schema(template_schema)
+    token_type, template_type = pa.struct(to_arrow_schema(token_schema)), to_arrow_schema(
+        template_schema
+    )
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "html", 4 * MEGABYTE):
             rows = zip(*batch.to_pydict().values())
-            found = [(host, page, *token) for host, page, html in rows for token in page_tokens(html)]
+            found = [
+                (host, page, *token) for host, page, html in rows for token in page_tokens(html)
+            ]
             yield pa.RecordBatch.from_struct_array(pa.array(found, token_type))
 
     def nest(key: tuple[pa.Scalar, ...], frequent: pa.Table) -> pa.Table:
-        template = build_template([Token(**row) for row in frequent.select(Token._fields).to_pylist()])
+        template = build_template(
+            [Token(**row) for row in frequent.select(Token._fields).to_pylist()]
+        )
         return pa.Table.from_pylist([{"host": key[0].as_py(), **template}], template_type)
 
     hosted = pages.select(
@@ -84,7 +91,10 @@ def deduce_templates(
 
 
 def extract_main_text(
-    pages: DataFrame, templates: DataFrame | None = None, url_col: str = "url", html_col: str = "html"
+    pages: DataFrame,
+    templates: DataFrame | None = None,
+    url_col: str = "url",
+    html_col: str = "html",
 ) -> DataFrame:
     """Add each page's article as ``text``, using ``templates`` or those that the pages show.
 
@@ -101,7 +111,9 @@ def extract_main_text(
     if templates is None:
         templates = deduce_templates(pages, url_col=url_col, html_col=html_col)
     host, size, template = (free_name(pages, name) for name in ("host", "size", "template"))
-    known = templates.select(F.col("host").alias(host), F.struct(*PageTemplate._fields).alias(template))
+    known = templates.select(
+        F.col("host").alias(host), F.struct(*PageTemplate._fields).alias(template)
+    )
     hosted = pages.withColumn(host, host_of(url_col))
     per_host = hosted.groupBy(host).agg(F.count("*").alias(size)).join(known, host, "left")
 
@@ -114,4 +126,6 @@ def extract_main_text(
         return pa.array(list(map(one, htmls, found)), pa.string())
 
     joined = attach_totals(hosted, measure(per_host), [host], size)
-    return joined.withColumn("text", extract(text_or_empty(html_col), template)).drop(host, size, template)
+    return joined.withColumn(
+        "text", extract(text_or_empty(html_col), template)
+    ).drop(host, size, template)

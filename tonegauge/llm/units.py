@@ -38,7 +38,9 @@ def lines_and_anchors(texts: pa.Array, line_words: int, passage_words: int | Non
 
     long_enough = np.flatnonzero(np.diff(line_offsets) >= line_words)
     starts, ends = line_offsets[long_enough], line_offsets[long_enough + 1]
-    digests = [xxhash.xxh3_64_intdigest(hashes[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+    digests = [
+        xxhash.xxh3_64_intdigest(hashes[a:b]) for a, b in zip(starts.tolist(), ends.tolist())
+    ]
     line_units = _located(offsets, starts, ends, np.array(digests, np.uint64))
     if passage_words is None:
         return line_units, Units(*(part[:0] for part in line_units))
@@ -60,7 +62,9 @@ def passages(texts: pa.Array, suspects: pa.Array, gone: pa.Array, passage_words:
     """The passages that start in a span of ``suspects`` and lie in no span that is ``gone``."""
     words = split_words(texts)
     digests = window_hashes(words.hashes(), passage_words)
-    wanted = _covered(suspects, words.offsets, 0) & ~_covered(gone, words.offsets, passage_words - 1)
+    wanted = _covered(suspects, words.offsets, 0) & ~_covered(
+        gone, words.offsets, passage_words - 1
+    )
     starts = np.flatnonzero(wanted)
     return _located(words.offsets, starts, starts + passage_words, digests[starts])
 

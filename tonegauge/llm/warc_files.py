@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tonegauge.llm.batches import MEGABYTE
 from tonegauge.sources import files
@@ -18,7 +19,16 @@ from tonegauge.sources import files
 LINE_END = "\r\n"
 SUFFIX = ".warc.gz"
 
-_RAW_SCHEMA = "file string, ordinal long, head string, http_head string, payload binary, error string"
+_RAW_RECORD = pa.schema(
+    {
+        "file": pa.string(),
+        "ordinal": pa.int64(),
+        "head": pa.string(),
+        "http_head": pa.string(),
+        "payload": pa.binary(),
+        "error": pa.string(),
+    }
+)
 _LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})\s*$", re.I | re.M)
 _IS_HTTP = re.compile(rb"^content-type:[ \t]*application/http", re.I | re.M)
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
@@ -27,7 +37,7 @@ _BATCH_BYTES = 8 * MEGABYTE
 
 
 def header_lines(fields: Mapping[str, Column]) -> Column:
-    """A ``Name: value`` line for each field that is not null. Line breaks in a value are escaped."""
+    """A ``Name: value`` line for each field that is not null, with its line breaks escaped."""
 
     def line(name: str, value: Column) -> Column:
         for character, escape in (("\r", "%0D"), ("\n", "%0A")):
@@ -96,13 +106,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 yield from _record_batches(name, content.as_buffer())
 
     archives = spark.read.format("binaryFile").load(path).select("path", "content")
-    parsed = archives.mapInArrow(run, _RAW_SCHEMA).withColumns(
+    parsed = archives.mapInArrow(run, from_arrow_schema(_RAW_RECORD)).withColumns(
         {
             "record_id": header_value("head", "WARC-Record-ID"),
             "record_type": F.lower(header_value("head", "WARC-Type")),
             "target_uri": header_value("head", "WARC-Target-URI"),
             "date": F.try_to_timestamp(header_value("head", "WARC-Date")),
-            "concurrent_to": F.transform(header_values("head", "WARC-Concurrent-To"), lambda value: F.rtrim(value)),
+            "concurrent_to": F.transform(
+                header_values("head", "WARC-Concurrent-To"), lambda value: F.rtrim(value)
+            ),
             "refers_to": header_value("head", "WARC-Refers-To"),
         }
     )
@@ -112,10 +124,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _record_batches(name: str, content: pa.Buffer) -> Iterator[pa.RecordBatch]:
-    types = (pa.string(), pa.int64(), pa.string(), pa.string(), pa.binary(), pa.string())
-    names = ("file", "ordinal", "head", "http_head", "payload", "error")
-    row_type = pa.struct(dict(zip(names, types)))
-    rows, size = [], 0
+    row_type, rows, size = pa.struct(_RAW_RECORD), [], 0
     for ordinal, parts in enumerate(_records_or_error(content)):
         rows.append((name, ordinal, *parts))
         size += sum(map(len, filter(None, parts)))
