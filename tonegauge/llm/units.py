@@ -46,12 +46,14 @@ def lines_and_anchors(texts: pa.Array, line_words: int, passage_words: int | Non
         return line_units, Units(*(part[:0] for part in line_units))
 
     run = (passage_words + 1) // 2
-    least = _sliding_minimum(window_hashes(hashes, run), passage_words - run + 1)
+    runs = window_hashes(hashes, run)
+    least = _sliding_minimum(runs, passage_words - run + 1)
     counts = np.maximum(np.diff(offsets) - passage_words + 1, 0)
     firsts = ranges(offsets[:-1], counts)
     anchors = least[firsts]
     changes = np.ones(len(firsts) + 1, bool)
-    changes[1:-1] = anchors[1:] != anchors[:-1]
+    # In a periodic text an equal run takes over when the anchor leaves; that is a new occurrence.
+    changes[1:-1] = (anchors[1:] != anchors[:-1]) | (runs[firsts] == anchors)[:-1]
     changes[offsets_of(counts)] = True
     edges = np.flatnonzero(changes)
     begin, last = edges[:-1], edges[1:] - 1
