@@ -5,5 +5,9 @@ class DataQualityError(ValueError):
     """A table lacks something that a job needs, or a result fails one of its checks."""
 
 
+class FormatError(ValueError):
+    """A table cannot be stored in the format that was asked for."""
+
+
 class LocationError(ValueError):
     """An input has no location, or writing to an output would damage other data."""

@@ -7,26 +7,27 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a single file is there."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
 def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in a folder, listed only as far as asked; none if it is absent."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if system.exists(location):
         listing = system.listStatusIterator(location)
         while listing.hasNext():
@@ -40,27 +41,27 @@ def is_empty(spark: SparkSession, folder: str) -> bool:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.create(location).close()
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that nothing has yet."""
-    system, location = _resolve(spark, path)
-    target = _resolve(spark, new_path)[1]
+    system, location = resolve(spark, path)
+    target = resolve(spark, new_path)[1]
     if system.exists(target) or not system.rename(location, target):
         raise OSError(f"{path} cannot be renamed to {new_path}")
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in its absolute form, with its scheme."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
 def data_file_sizes(spark: SparkSession, pattern: str) -> Iterator[int]:
     """The bytes of each data file under a path or glob pattern, listed only as far as asked."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     for match in system.globStatus(location) or ():
         listing = system.listFiles(match.getPath(), True)
         while listing.hasNext():
@@ -71,7 +72,7 @@ def data_file_sizes(spark: SparkSession, pattern: str) -> Iterator[int]:
 
 def finished_at(spark: SparkSession, table_path: str) -> int | None:
     """When Spark finished writing a table, in epoch milliseconds; ``None`` if it never did."""
-    system, marker = _resolve(spark, f"{table_path}/_SUCCESS")
+    system, marker = resolve(spark, f"{table_path}/_SUCCESS")
     return system.getFileStatus(marker).getModificationTime() if system.exists(marker) else None
 
 

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
-from tonegauge.errors import DataQualityError, LocationError
+from tonegauge.errors import DataQualityError, FormatError, LocationError
 from tonegauge.sources import files
+from tonegauge.sources.workspace import scratch_folder
 
 DEFAULT_FORMAT = "parquet"
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
@@ -89,20 +91,47 @@ def read_source(
     return read_path(spark, location, fmt, schema)
 
 
+def require_storable(schema: StructType, fmt: str) -> None:
+    """Fail on columns that ``fmt`` cannot hold, so that a job can check before it works."""
+    nested = [field.name for field in schema if not isinstance(field.dataType, AtomicType)]
+    if fmt == "csv" and nested:
+        raise FormatError(f"csv cannot hold the columns {', '.join(nested)}")
+
+
 def overwrite_table(
-    df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: Sequence[str] = ()
+    df: DataFrame,
+    path: str,
+    fmt: str = DEFAULT_FORMAT,
+    partition_by: Sequence[str] = (),
+    verify: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Replace the rows and the schema of the table at ``path``, and return it as stored.
 
-    A path that holds anything but a table is refused, so a mistyped one loses no files.
+    An old table is not touched until the new rows are stored beside it and ``verify`` has accepted
+    them, so a failed computation or check leaves it as it was. A path that holds anything but a
+    table is refused, so a mistyped one loses no files.
     """
-    if not _holds_table_or_nothing(df.sparkSession, path):
+    spark = df.sparkSession
+    require_storable(df.schema, fmt)
+    if not _holds_table_or_nothing(spark, path):
         raise LocationError(f"{path} holds something other than a table")
-    writer = df.write.format(fmt).mode("overwrite").partitionBy(*partition_by)
-    writer.options(
-        overwriteSchema="true", partitionOverwriteMode="static", **format_options(fmt)
-    ).save(path)
-    return read_path(df.sparkSession, path, fmt, df.schema)
+    if verify is None and files.is_empty(spark, path):
+        return _write(df, path, fmt, partition_by)
+    with _beside(spark, path) as aside:
+        staged = _write(df, aside, fmt, partition_by)
+        if verify:
+            verify(staged)
+        if files.exists(spark, path):
+            return _write(staged, path, fmt, partition_by)
+        files.rename(spark, aside, path)
+    return read_path(spark, path, fmt, df.schema)
+
+
+def create_table(df: DataFrame, path: str) -> None:
+    """Write a new Parquet table that appears at ``path`` whole or not at all."""
+    with _beside(df.sparkSession, path) as aside:
+        df.write.parquet(aside)
+        files.rename(df.sparkSession, aside, path)
 
 
 def write_once(
@@ -127,6 +156,22 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def _write(df: DataFrame, path: str, fmt: str, partition_by: Sequence[str]) -> DataFrame:
+    writer = df.write.format(fmt).mode("overwrite").partitionBy(*partition_by)
+    writer.options(
+        overwriteSchema="true", partitionOverwriteMode="static", **format_options(fmt)
+    ).save(path)
+    return read_path(df.sparkSession, path, fmt, df.schema)
+
+
+@contextmanager
+def _beside(spark: SparkSession, path: str) -> Iterator[str]:
+    """A scratch path on the file system of ``path``, which readers of its parent folder skip."""
+    parent = files.qualified(spark, path).rpartition("/")[0]
+    with scratch_folder(spark, "_staged", parent) as folder:
+        yield f"{folder}/rows"
+
+
 def _holds_table_or_nothing(spark: SparkSession, path: str) -> bool:
     if path.rstrip("/").rpartition(".")[2] in FILE_FORMATS or files.is_finished(spark, path):
         return True

@@ -6,9 +6,11 @@ Everything that must outlive an executor goes under the folder named by ``spark.
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from tonegauge.errors import LocationError
@@ -20,14 +22,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
 
-    Only a single-machine session may go without the setting; it then gets a temporary folder.
+    Only a single-machine session may go without the setting. It then uses a folder that Spark
+    keeps for the session and clears when the session ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tonegauge-")
+        folder = f"{SparkFiles.getRootDirectory()}/tonegauge"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -38,6 +41,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
+    """A folder with a new name, by default in the shared one, that is removed after its use."""
+    folder = f"{parent or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    system, location = files.resolve(spark, folder)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def claim_folder(spark: SparkSession, folder: str, identity: str) -> None:
     """Tie a folder that several runs add to, to the work that ``identity`` describes.
 
