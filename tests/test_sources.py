@@ -12,7 +12,7 @@ from tests.helpers import assert_same_rows, rows_of, settings
 from tonegauge.errors import DataQualityError, LocationError
 from tonegauge.sources import workspace
 from tonegauge.sources.inputs import Inputs
-from tonegauge.sources.keyed import KeyedTable
+from tonegauge.sources.keyed import KeyedTable, read_keyed_table
 from tonegauge.sources.tables import FILE_FORMATS, overwrite_table, small_table
 
 VERSIONS = "id bigint, version int, note string"
@@ -36,6 +36,20 @@ def test_replacing_a_table_leaves_no_old_partition(spark, tmp_path):
         assert rows_of(write((3, "a"))) == [(3, "a")]
 
 
+def test_a_failed_computation_or_check_keeps_the_old_table(spark, tmp_path):
+    def refuse(_):
+        raise DataQualityError("refused")
+
+    path = str(tmp_path / "table")
+    overwrite_table(spark.range(2), path)
+    with pytest.raises(Exception, match="on purpose"):
+        overwrite_table(spark.range(5).where("assert_true(id < 4, 'on purpose') IS NULL"), path)
+    with pytest.raises(DataQualityError, match="refused"):
+        overwrite_table(spark.range(5), path, verify=refuse)
+    assert rows_of(spark.read.parquet(path)) == [(0,), (1,)]
+    assert [entry.name for entry in tmp_path.iterdir()] == ["table"]
+
+
 def test_a_folder_that_is_no_table_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(LocationError, match="other than a table"):
@@ -74,7 +88,7 @@ def test_only_a_table_of_few_files_is_spread(spark, small_dir, sample_dir, tmp_p
 
 
 def test_working_folders_lie_in_the_folder_that_the_session_names(spark):
-    shared = workspace.shared_folder(spark)
+    shared = spark.conf.get(workspace.SHARED_FOLDER_SETTING)
     first, second = (workspace.new_folder(spark, "step") for _ in range(2))
     assert first != second
     assert first.startswith(f"{shared}/step-")
@@ -89,7 +103,7 @@ def test_a_cluster_gets_no_machine_local_folder():
 @pytest.fixture
 def keyed(spark, tmp_path):
     schema = StructType.fromDDL(VERSIONS)
-    return KeyedTable(spark, str(tmp_path / "table"), schema, ["id"], "id", buckets=2)
+    return KeyedTable(spark, str(tmp_path / "table"), schema, ["id"])
 
 
 def merge(table, *rows):
@@ -104,26 +118,30 @@ def test_merging_keeps_the_greatest_version(spark, keyed):
     expected = [(1, 2, "b"), (2, 2, None), (3, 1, "new")]
     assert merge(keyed, *late_and_new) == expected
     assert merge(keyed, *late_and_new) == expected
-    assert rows_of(spark.read.parquet(keyed.path).drop("bucket")) == expected
+    assert rows_of(read_keyed_table(spark, keyed.path, ["id"])) == expected
 
 
-def test_a_merge_leaves_untouched_buckets_alone(keyed, tmp_path):
-    merge(keyed, (1, 1, "a"), (2, 1, "a"))
-    before = sorted((tmp_path / "table" / "bucket=0").iterdir())
-    assert merge(keyed, (1, 2, "b")) == [(1, 2, "b"), (2, 1, "a")]
-    assert sorted((tmp_path / "table" / "bucket=0").iterdir()) == before
+def test_compaction_bounds_the_stored_versions(keyed, tmp_path):
+    eager = replace(keyed, min_compaction_bytes=0)
+    for version in range(8):
+        assert merge(eager, (1, version, "a"), (2, 0, "b")) == [(1, version, "a"), (2, 0, "b")]
+    assert len(list(tmp_path.rglob("*.parquet"))) <= 5
 
 
-def test_the_next_merge_completes_an_interrupted_one(keyed, tmp_path):
+def test_an_interrupted_compaction_loses_nothing(keyed, tmp_path):
     merge(keyed, (1, 1, "a"), (3, 1, "a"))
     merge(keyed, (1, 2, "b"))
-    # As if that merge had stopped between dropping the old bucket and moving the new one in.
-    for path in [*tmp_path.glob("table/bucket=1/*.parquet"), *tmp_path.rglob("_PUBLISHED")]:
+    keyed.compact()
+    # As if the compaction had stopped before it wrote any rows.
+    for path in [*tmp_path.glob("table/odd/*.parquet"), *tmp_path.rglob("_GENERATION*")]:
         path.unlink()
-    assert merge(keyed, (2, 1, "c")) == [(1, 2, "b"), (2, 1, "c"), (3, 1, "a")]
+    expected = [(1, 2, "b"), (2, 1, "c"), (3, 1, "a")]
+    assert merge(keyed, (2, 1, "c")) == expected
+    keyed.compact()
+    assert rows_of(keyed.read()) == expected
 
 
-def test_a_table_with_another_layout_is_refused(keyed):
+def test_a_table_with_other_keys_is_refused(keyed):
     merge(keyed, (3, 1, "a"))
     with pytest.raises(LocationError, match="other rows or settings"):
-        merge(replace(keyed, buckets=3), (3, 2, "b"))
+        merge(replace(keyed, keys=["id", "note"]), (3, 2, "b"))

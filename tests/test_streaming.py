@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 
 import pytest
 
-from tests.helpers import assert_same_rows, read_rows, run_sql, write_table
+from tests.helpers import assert_same_rows, raw_response, read_rows, run_sql, write_table
 from tests.plain_network import nearest_rating, saved_network_predictions
 from tonegauge.errors import LocationError
 from tonegauge.plans import export_sql, streams_sql
@@ -15,9 +17,17 @@ from tonegauge.streaming import export, scored
 from tonegauge.streaming.running import StreamOptions
 
 
+def backdate(path, days=45):
+    moment = time.time() - days * 86_400
+    os.utime(path, (moment, moment))
+
+
 @pytest.fixture
 def run_with_a_stop(spark, awkward_dir, tmp_path):
-    """Runs a stream over a table that arrives shuffled in two files, with a stop between them."""
+    """Runs a stream over a table that arrives shuffled in two files, with a stop between them.
+
+    The second file is a backfill: it is dated 45 days before the first.
+    """
 
     def run(name, start):
         rows = read_rows(awkward_dir, name)
@@ -31,6 +41,7 @@ def run_with_a_stop(spark, awkward_dir, tmp_path):
         for commit in (tmp_path / "checkpoint" / "commits").iterdir():
             commit.unlink()
         write_table(tmp_path, name, rows[1::2], part="second")
+        backdate(tmp_path / f"{name}.parquet" / "second.parquet")
         start(inputs, str(tmp_path / "output"), options).result()
         return start(inputs, str(tmp_path / "output"), options).result()
 
@@ -74,7 +85,7 @@ def test_state_survives_a_stop(awkward_dir, run_with_a_stop, name, start, sql):
     assert_same_rows(run_with_a_stop(name, start), run_sql(sql, awkward_dir))
 
 
-def test_copies_of_an_alert_are_merged_before_the_state_store(spark, awkward_dir, tmp_path):
+def test_copies_of_an_alert_in_two_batches_raise_one(spark, awkward_dir, tmp_path):
     row = read_rows(awkward_dir, "scored_feedback")[0]
     contradiction = row | {"survey_score": 5, "predicted_sentiment_score": 1}
     for part in ("first", "second"):
@@ -83,11 +94,47 @@ def test_copies_of_an_alert_are_merged_before_the_state_store(spark, awkward_dir
     stream = scored.alerts_stream(Inputs(spark, str(tmp_path)), str(tmp_path / "alerts"), options)
     assert stream.result().count() == 1
     assert [progress.numInputRows for progress in stream.query.recentProgress] == [500, 500]
+
+
+def test_a_batch_writes_only_the_entities_that_it_changes(spark, awkward_dir, tmp_path):
+    row, output = read_rows(awkward_dir, "scored_feedback")[0], tmp_path / "stats"
+
+    def deliver(part, agents):
+        rows = [row | {"agent_username": f"agent{number}"} for number in range(agents)]
+        write_table(tmp_path, "scored_feedback", rows, part)
+        options = StreamOptions(str(tmp_path / "checkpoint"))
+        stream = scored.entity_stats_stream(Inputs(spark, str(tmp_path)), str(output), options)
+        return stream, stream.result(), set(output.rglob("*.parquet"))
+
+    _, _, before = deliver("first", 20_000)
+    stream, table, after = deliver("second", 100)
+    assert before < after
+    assert spark.read.parquet(*map(str, after - before)).count() == 103
+    assert table.where("responses = 2").count() == 100
     (state,) = stream.query.lastProgress.stateOperators
-    assert (state.numRowsTotal, state.numRowsUpdated) == (1, 1)
+    assert (state.numRowsTotal, state.numRowsUpdated) == (20_003, 103)
     assert any("rocksdb" in metric for metric in state.customMetrics)
 
 
+def test_each_batch_is_read_once_and_spread_by_its_own_size(spark, awkward_dir, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    inputs = Inputs(spark, awkward_dir).replacing(raw_feedback=f"{tmp_path}/raw_feedback.parquet")
+    write_table(tmp_path, "raw_feedback", [raw_response()] * 10, "small")
+    write_table(tmp_path, "raw_feedback", [raw_response()] * 2_500 * cores, "_arriving")
+    options = StreamOptions(str(tmp_path / "checkpoint"), interval="100 milliseconds")
+    stream = export.prepare_stream(inputs, f"{tmp_path}/kept", f"{tmp_path}/rejected", options)
+    try:
+        stream.query.processAllAvailable()
+        arriving = tmp_path / "raw_feedback.parquet" / "_arriving.parquet"
+        arriving.rename(arriving.with_stem("large"))
+        stream.query.processAllAvailable()
+    finally:
+        stream.query.stop()
+    read = [progress.numInputRows for progress in stream.query.recentProgress]
+    assert list(filter(None, read)) == [10, 2_500 * cores]
+    assert [len(list(tmp_path.glob(f"kept/batch={n}/*.parquet"))) for n in (0, 1)] == [1, cores]
+
+
 def test_a_new_stream_does_not_write_into_another_streams_table(spark, awkward_dir, tmp_path):
     def run(checkpoint):
         options = StreamOptions(str(tmp_path / checkpoint))
@@ -119,3 +166,16 @@ def test_a_catalog_table_is_streamed_at_intervals(spark, awkward_dir, tmp_path):
     finally:
         stream.query.stop()
     assert_same_rows(stream.read(), run_sql(streams_sql.STREAM_DISCREPANCY_ALERTS, awkward_dir))
+
+
+def test_a_backdated_file_of_a_catalog_table_is_read(spark, awkward_dir, tmp_path):
+    rows, folder = read_rows(awkward_dir, "scored_feedback"), tmp_path / "scored_feedback.parquet"
+    write_table(tmp_path, "scored_feedback", rows[::2], "first")
+    spark.catalog.createTable("backfilled", str(folder))
+    inputs = Inputs(spark, locations={"scored_feedback": "backfilled"})
+    options = StreamOptions(str(tmp_path / "checkpoint"))
+    scored.entity_stats_stream(inputs, str(tmp_path / "stats"), options).result()
+    write_table(tmp_path, "scored_feedback", rows[1::2], "second")
+    backdate(folder / "second.parquet")
+    stats = scored.entity_stats_stream(inputs, str(tmp_path / "stats"), options).result()
+    assert_same_rows(stats, run_sql(streams_sql.STREAM_ENTITY_STATS, awkward_dir))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tonegauge.errors import LocationError
 from tonegauge.sources import files, tables
@@ -16,6 +19,8 @@ from tonegauge.sources.schemas import INPUT_SCHEMAS
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 # About two thousand responses.
 _WORTH_A_TASK_BYTES = 96 * 1024
+# By default a stream skips files dated a week before the newest one, as a backfill's would be.
+_ANY_FILE_AGE = "365000d"
 
 
 @dataclass(frozen=True)
@@ -36,6 +41,11 @@ class Inputs:
         if unknown:
             raise ValueError(f"unknown input tables: {', '.join(unknown)}")
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: Tables) -> Inputs:
+        """The tables in a folder, or ``source`` itself if it already says where each one is."""
+        return source if isinstance(source, cls) else cls(spark, source)
+
     def replacing(self, **locations: str) -> Inputs:
         """The same inputs, with some tables taken from elsewhere."""
         return replace(self, locations={**self.locations, **locations})
@@ -53,6 +63,28 @@ class Inputs:
         location, schema = self.location(name), INPUT_SCHEMAS[name]
         return tables.read_source(self.spark, location, self._format(name), schema)
 
+    def read_columns(self, name: str, schema: StructType) -> DataFrame:
+        """Scan some columns of a table, whatever their stored types. It need have no others."""
+        location, fmt = self.location(name), self._format(name)
+        stored = tables.read_source(self.spark, location, fmt, schema if fmt == "json" else None)
+        return tables.conform(stored, schema, location)
+
+    def content_digest(self, *names: str) -> str:
+        """A text that changes with the rows of these tables, but not with their order or files."""
+        hashes = [self.read(name).select(F.xxhash64(F.lit(name), "*")) for name in names]
+        return _digest(hashes)
+
+    def version(self, *names: str) -> str:
+        """A text that changes when these tables do. Of files, it reads only the listing."""
+
+        def listed(name: str) -> DataFrame:
+            if self._in_catalog(name):
+                return self.read(name)
+            reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            return reader.load(self.location(name)).drop("content")
+
+        return _digest([listed(name).select(F.xxhash64(F.lit(name), "*")) for name in names])
+
     def read_spread(self, name: str) -> DataFrame:
         """Scan a table for heavy text work, so that every core gets some of its rows."""
         return self.spread(name, self.read(name))
@@ -72,9 +104,9 @@ class Inputs:
         return rows.repartition(tasks) if tasks > readers else rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Read a table as a stream of its files, oldest first."""
+        """Read a table as a stream of its files, oldest first. No file is too old to be read."""
         schema, location = INPUT_SCHEMAS[name], self.location(name).rstrip("/")
-        reader = self.spark.readStream
+        reader = self.spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._in_catalog(name):
@@ -111,3 +143,13 @@ class Inputs:
     def _format(self, name: str) -> str:
         suffix = self.location(name).rstrip("/").rpartition(".")[2]
         return suffix if suffix in tables.FILE_FORMATS else self.fmt
+
+
+# What a ready-made query reads: a folder of tables, or tables in places of their own.
+Tables = str | Inputs
+
+
+def _digest(hashes: Sequence[DataFrame]) -> str:
+    together = reduce(lambda first, second: first.union(second), hashes).toDF("hash")
+    count, total = together.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(38,0)"))).first()
+    return f"{count}:{total}"

@@ -14,10 +14,6 @@ from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.keyed import KeyedTable
 from tonegauge.streaming.running import RunningStream, StreamOptions, append_batches, merge_into
 
-# Late rows reach back some weeks, so a batch rewrites one or two periods of this length.
-_DAYS_PER_PERIOD = 64
-_PERIOD_BUCKETS = 256
-
 
 def prepare_stream(
     inputs: Inputs, prepared: str, rejected: str, options: StreamOptions
@@ -68,12 +64,9 @@ def daily_scores_stream(inputs: Inputs, output: str, options: StreamOptions) ->
     inputs.protect("raw_feedback", output=output)
     raw = inputs.stream("raw_feedback", options.files_per_batch)
     days = daily_department_scores(cleaning.cast_columns(raw))
-    period = f"unix_date(created_date) div {_DAYS_PER_PERIOD}"
-    keys = ["created_date", "department"]
-    table = KeyedTable(inputs.spark, output, days.schema, keys, period, _PERIOD_BUCKETS)
+    table = KeyedTable(inputs.spark, output, days.schema, ["created_date", "department"])
     return merge_into(days, table, options)
 
 
 def _screened(inputs: Inputs, options: StreamOptions) -> DataFrame:
-    raw = inputs.stream("raw_feedback", options.files_per_batch)
-    return cleaning.screen(inputs.spread("raw_feedback", raw))
+    return cleaning.screen(inputs.stream("raw_feedback", options.files_per_batch))

@@ -8,16 +8,19 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tonegauge.errors import LocationError
 from tonegauge.sources import files
 from tonegauge.sources.keyed import KeyedTable
 from tonegauge.sources.tables import overwrite_table, read_path, small_table
-from tonegauge.sources.workspace import materialize
 
 BatchStep = Callable[[DataFrame], DataFrame]
 
+_BATCH = "batch"
+_WORTH_A_TASK_ROWS = 2_000
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = Lock()
@@ -54,25 +57,54 @@ def append_batches(
 ) -> RunningStream:
     """Append ``step(batch)`` to the table at each path; the first table is the stream's result.
 
-    A batch has its own folder in every table and replaces it when repeated, so a stop between two
-    writes neither loses nor doubles a row.
+    A batch is read once. It has its own folder in every table and replaces it when repeated, so a
+    stop between two writes neither loses nor doubles a row.
     """
     spark = rows.sparkSession
     result_path, result_step = next(iter(outputs.items()))
     _require_own_tables(spark, outputs, options)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        for path, step in outputs.items():
-            overwrite_table(step(batch), f"{path}/batch={batch_id}")
+        with _kept(batch):
+            spread = _spread(batch)
+            for path, step in outputs.items():
+                overwrite_table(step(spread), f"{path}/{_BATCH}={batch_id}")
 
     def read() -> DataFrame:
         if files.is_empty(spark, result_path):
             return result_step(small_table(spark, [], rows.schema))
-        return read_path(spark, result_path).drop("batch")
+        return read_path(spark, result_path).drop(_BATCH)
 
     return RunningStream(_start(rows, write, options), read)
 
 
+def append_unseen(rows: DataFrame, path: str, key: str, options: StreamOptions) -> RunningStream:
+    """Append each distinct row, none with a null, to the table at ``path`` when it first arrives.
+
+    Earlier batches in the table itself say what was seen, so neither a clock nor a state store is
+    involved. Only stored rows within the batch's range of ``key`` are read, and copies in a batch
+    are merged in their tasks before the shuffle.
+    """
+    spark = rows.sparkSession
+    _require_own_tables(spark, [path], options)
+    schema = StructType(list(rows.schema)).add(_BATCH, "long").toNullable()
+
+    def stored(session: SparkSession) -> DataFrame:
+        if files.is_empty(session, path):
+            return small_table(session, [], schema)
+        return read_path(session, path, schema=schema)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with _kept(batch):
+            lowest, highest = map(F.lit, batch.agg(F.min(key), F.max(key)).first())
+            is_near = F.col(key).between(lowest, highest)
+            seen = stored(batch.sparkSession).where((F.col(_BATCH) < batch_id) & is_near)
+            unseen = batch.distinct().join(seen, batch.columns, "left_anti")
+            overwrite_table(unseen, f"{path}/{_BATCH}={batch_id}")
+
+    return RunningStream(_start(rows, write, options), lambda: stored(spark).drop(_BATCH))
+
+
 def merge_into(changes: DataFrame, table: KeyedTable, options: StreamOptions) -> RunningStream:
     """Merge the changed rows of a streaming aggregation into a keyed table.
 
@@ -80,9 +112,26 @@ def merge_into(changes: DataFrame, table: KeyedTable, options: StreamOptions) ->
     a repeated batch changes nothing.
     """
     _require_own_tables(table.spark, [table.path], options)
-    # A merge reads its batch twice, and the state must advance only once.
-    query = _start(changes, lambda batch, _: table.merge(materialize(batch)), options)
-    return RunningStream(query, table.read)
+    return RunningStream(_start(changes, lambda batch, _: table.merge(batch), options), table.read)
+
+
+@contextmanager
+def _kept(batch: DataFrame) -> Iterator[None]:
+    """Cache a batch while it is written. A lost executor's part is read again from its files."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
+def _spread(batch: DataFrame) -> DataFrame:
+    """Shuffle a batch whose files occupy too few of the cores; any other stays put."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    parts = batch.select(F.spark_partition_id().alias("part"))
+    rows, readers = parts.agg(F.count("*"), F.approx_count_distinct("part")).first()
+    tasks = min(cores, rows // _WORTH_A_TASK_ROWS)
+    return batch.repartition(tasks) if 2 * readers <= cores and tasks > readers else batch
 
 
 def _require_own_tables(spark: SparkSession, paths: Iterable[str], options: StreamOptions) -> None:

@@ -2,41 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from tonegauge.columns import AGENT
 from tonegauge.operators.entities import ENTITY_KEY, STAT_COLUMNS, entity_stats
 from tonegauge.operators.gaps import contradictions
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.keyed import KeyedTable
-from tonegauge.streaming.running import RunningStream, StreamOptions, append_batches, merge_into
+from tonegauge.streaming.running import RunningStream, StreamOptions, append_unseen, merge_into
 
 
-def entity_stats_stream(
-    inputs: Inputs, output: str, options: StreamOptions, buckets: int = 8
-) -> RunningStream:
+def entity_stats_stream(inputs: Inputs, output: str, options: StreamOptions) -> RunningStream:
     """Keep every entity's rating statistics current. The state is one small row per entity."""
     inputs.protect("scored_feedback", output=output)
     scored = inputs.stream("scored_feedback", options.files_per_batch)
     stats = entity_stats(scored).select(*ENTITY_KEY, *STAT_COLUMNS)
-    table = KeyedTable(inputs.spark, output, stats.schema, ENTITY_KEY, "xxhash64(entity)", buckets)
+    table = KeyedTable(inputs.spark, output, stats.schema, ENTITY_KEY)
     return merge_into(stats, table, options)
 
 
 def alerts_stream(inputs: Inputs, output: str, options: StreamOptions) -> RunningStream:
     """Append one alert per response whose rating contradicts its text.
 
-    Only the alerts themselves are remembered, so that a repeat, however late, raises none. They
-    are aggregated, because a stream's ``dropDuplicates`` would send all copies to one task.
+    A repeat raises no second alert, however late it arrives.
     """
     inputs.protect("scored_feedback", output=output)
     scored = inputs.stream("scored_feedback", options.files_per_batch)
-    # All rows of a batch get the same time, and get it again if the batch is repeated.
-    alerts = (
-        contradictions(scored)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("id", "gap_group", AGENT, "team_manager")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    outputs = {output: lambda changed: changed.where("is_new").drop("is_new")}
-    return append_batches(alerts, outputs, options)
+    alerts = contradictions(scored).select("id", "gap_group", AGENT, "team_manager")
+    return append_unseen(alerts, output, "id", options)
