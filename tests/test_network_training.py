@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, settings
 from tests.plain_network import nearest_rating, saved_network_predictions
 from tonegauge.errors import DataQualityError, LocationError
 from tonegauge.jobs import train
+from tonegauge.limits import FILTER_WEIGHTS
 from tonegauge.models.cnn import fit_text_cnn
 from tonegauge.models.epochs import Network, train_epoch
 from tonegauge.models.examples import deal, store_examples
@@ -21,11 +24,13 @@ from tonegauge.models.settings import CnnSettings, EarlyStopping, Sharding
 from tonegauge.models.tuning import Grid, grid_search, mark_best_trial
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.tables import small_table
+from tonegauge.sources.workspace import shared_folder
 
 TEXT, LABEL = "expanded_comment", "survey_score"
 SMALL = CnnSettings(embedding_dim=8, filter_sizes=(1, 3), num_filters=6, learning_rate=0.02)
 THREE_EPOCHS = EarlyStopping(max_epochs=3)
 THREE_SHARDS = Sharding(min_shard_rows=10, min_tasks=3)
+TWO_WAVES = Sharding(max_shards_per_wave=3, min_tasks=3, min_shard_rows=10, max_shard_rows=40)
 
 
 @pytest.fixture(scope="module")
@@ -103,13 +108,18 @@ def test_an_epoch_in_waves_meets_every_train_row_once(responses, tmp_path):
     assert np.array_equal(result.network.weights, network.weights)
 
 
-def test_stored_examples_keep_their_waves_on_a_larger_cluster(responses, tmp_path):
-    narrow = Sharding(max_shards_per_wave=2, min_tasks=1, max_shard_rows=40)
-    first, second = (
-        store_examples(responses, TEXT, LABEL, SMALL, sharding, str(tmp_path))
-        for sharding in (narrow, replace(narrow, max_shards_per_wave=64))
-    )
-    assert (first.waves, first.shards(1)) == (second.waves, second.shards(1)) == (3, 2)
+def test_waves_widen_with_the_rows_and_shards_stay_bounded():
+    sharding, widths = Sharding(), []
+    for rows in (20_000, 10**6, 10**8, 10**10):
+        waves = sharding.waves(rows)
+        widths.append(sharding.shards(math.ceil(rows / waves)))
+        assert rows / waves / widths[-1] <= sharding.max_shard_rows
+    assert widths == [8, 16, 153, 1558]
+
+
+def test_a_fit_leaves_no_examples_behind(spark, fit):
+    assert fit.records
+    assert not list(Path(shared_folder(spark)).glob("examples-*"))
 
 
 def test_a_very_common_example_is_spread_over_all_shards(spark):
@@ -161,10 +171,64 @@ def test_default_grid_has_sixteen_trials_with_the_batch_size_varying_fastest():
     assert trials[-1] == ((2, 3, 4), 128, 0.6, 8)
 
 
-def test_trials_do_not_affect_each_other(spark, sample_dir, tmp_path):
+def with_cores(monkeypatch, cores):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", property(lambda _: cores))
+
+
+def test_neither_cores_nor_other_networks_change_a_bit_of_the_weights(
+    responses, tmp_path, monkeypatch
+):
+    examples = store_examples(responses, TEXT, LABEL, SMALL, TWO_WAVES, str(tmp_path))
+    assert (examples.waves, examples.shards) == (2, 3)
+    networks = [Network.untrained(replace(SMALL, num_filters=n), examples) for n in range(1, 17)]
+
+    def trained(at_once, cores):
+        with_cores(monkeypatch, cores)
+        return [r.network.weights.tobytes() for r in train_epoch(examples, networks[:at_once], 1)]
+
+    together = trained(16, 2)
+    for at_once, cores in ((1, 2), (2, 2), (2, 64), (16, 64)):
+        assert trained(at_once, cores) == together[:at_once]
+
+
+def test_a_trial_equals_a_fit_of_as_many_epochs(responses, monkeypatch):
+    grid = Grid([(1, 3)], [6, 4], [0.5], [8], 2, SMALL)
+    with_cores(monkeypatch, 2)
+    together = grid_search(responses, grid, TWO_WAVES)
+    with_cores(monkeypatch, 32)
+    assert_same_rows(together, grid_search(responses, grid, TWO_WAVES, trials_at_once=1))
+
+    alone = fit_text_cnn(responses, SMALL, EarlyStopping(max_epochs=2), TWO_WAVES)
+    trial = grid_search(responses, replace(grid, epochs=alone.best.epoch), TWO_WAVES)
+    rated = score_text_cnn(responses.where("split = 'test'"), alone.model).toPandas()
+    correlation = trial.where("trial_id = 0").first().correlation_with_survey_score
+    assert correlation == pytest.approx(rated.rating.corr(rated[LABEL]))
+
+
+def test_the_examples_are_dealt_once_for_all_networks(responses, tmp_path, monkeypatch):
+    examples = store_examples(responses, TEXT, LABEL, SMALL, THREE_SHARDS, str(tmp_path))
+    seen = responses.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    watched = replace(examples, table=examples.table.mapInArrow(count, examples.table.schema))
+    with_cores(monkeypatch, 12)
+    train_epoch(watched, [Network.untrained(SMALL, examples)] * 8, 1)
+    assert seen.value == examples.table.count()
+
+
+def test_filters_beyond_the_limit_name_the_setting_that_admits_them(spark, small_dir):
+    with settings(spark, {FILTER_WEIGHTS.key: 10}):
+        with pytest.raises(DataQualityError, match=FILTER_WEIGHTS.key):
+            load_text_cnn(Inputs(spark, small_dir))
+
+
+def test_the_best_trial_is_marked(spark, sample_dir, tmp_path):
     inputs, grid = Inputs(spark, sample_dir), Grid([(1, 2)], [4, 8], [0.5], [16], 2, SMALL)
     together = train.tune(inputs, str(tmp_path), grid)
-    assert_same_rows(together, grid_search(train.split_responses(inputs), grid, trials_at_once=1))
     best, other = together.orderBy(F.desc("is_best")).collect()
     assert (best.is_best, other.is_best) == (True, False)
     assert best.correlation_with_survey_score >= other.correlation_with_survey_score > 0.3

@@ -13,9 +13,8 @@ from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.ml.regression import GBTRegressor
 
 from tests.awkward_tables import STOP_WORDS
-from tests.helpers import assert_same_rows, settings
+from tests.helpers import assert_same_rows
 from tonegauge.jobs.train import split_responses
-from tonegauge.limits import BROADCAST_BYTES
 from tonegauge.models.trees import TreeSettings, fit_gbt_baseline
 from tonegauge.operators.language import stop_lookup
 from tonegauge.plans import features
@@ -54,12 +53,9 @@ def spark_ml_predictions(labelled):
     return dict(scored.select("expanded_comment", "prediction").collect())
 
 
-@pytest.mark.parametrize("collectable_bytes", [BROADCAST_BYTES.default, 0])
-def test_trees_equal_those_of_spark_ml(
-    spark, labelled, no_stops, spark_ml_predictions, collectable_bytes
-):
-    with settings(spark, {BROADCAST_BYTES.key: collectable_bytes}):
-        model = fit_gbt_baseline(labelled, no_stops, SMALL)
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_trees_equal_those_of_spark_ml(labelled, no_stops, spark_ml_predictions, partitions):
+    model = fit_gbt_baseline(labelled.repartition(partitions), no_stops, SMALL)
     predictions = dict(model.transform(labelled).select("expanded_comment", "prediction").collect())
     assert predictions == pytest.approx(spark_ml_predictions, abs=1e-6)
     assert ">= 2" in model.forest.sql("counts", tree=0)

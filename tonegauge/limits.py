@@ -1,4 +1,4 @@
-"""Size limits at which an operator changes from its small-table plan to its large-table plan.
+"""Size limits, most of which switch an operator from its small-table plan to its large one.
 
 They never change a result. Each is a Spark setting, so a cluster can tune it with ``--conf``.
 """
@@ -23,10 +23,13 @@ class Limit:
 
 
 # Most entries of a word table that may be sent to the tasks as part of the plan.
-INLINE_ENTRIES = Limit("spark.tonegauge.inlineEntries", 250_000)
+INLINE_ENTRIES = Limit("spark.tonegauge.inlineEntries", 50_000)
 
 # Most bytes of a measured table that may be broadcast.
 BROADCAST_BYTES = Limit("spark.tonegauge.broadcastBytes", 64 * 1024 * 1024)
 
 # Most rows of an aggregated table that one task may hold, as when it ranks them.
 ROWS_PER_TASK = Limit("spark.tonegauge.rowsPerTask", 200_000)
+
+# Most weights in a saved network's filters. Every task needs them all, so more are refused.
+FILTER_WEIGHTS = Limit("spark.tonegauge.filterWeights", 2**26)

@@ -6,8 +6,8 @@ words that it saw, and a word is averaged over the shards that saw it, so rare w
 as on one machine. The weights travel in blocks that are averaged in parallel, and only the one
 averaged network is collected.
 
-Every task is a function of its rows' content alone. Row order, partitioning and retried tasks
-therefore change no bit of the result.
+Every task is a function of its rows' content alone. Row order, partitioning, retried tasks, the
+number of cores and other networks in the same job therefore change no bit of the result.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -30,6 +30,7 @@ from tonegauge.models.convolution import make_windows
 from tonegauge.models.descent import initial_weights, layer_rows, run_batches
 from tonegauge.models.examples import Examples
 from tonegauge.models.settings import CnnSettings
+from tonegauge.sources.workspace import materialize
 
 _BLOCK_ROWS = 256
 
@@ -90,22 +91,26 @@ def _train_wave(
     examples: Examples, networks: Sequence[Network], epoch: int, wave: int
 ) -> list[dict]:
     context = examples.table.sparkSession.sparkContext
-    shards = examples.shards(len(networks))
-    tasks = shards * len(networks)
+    shards, dealt = examples.shards, examples.shards_of(wave, epoch)
+    # The networks share one shuffle of the examples. A task trains several of them on its shard;
+    # only where that would leave cores idle do more teams of tasks read the stored shards.
+    teams = min(len(networks), math.ceil(context.defaultParallelism / shards))
+    if teams > 1:
+        dealt = materialize(dealt)
     blocks = max(math.ceil(len(network.weights) / _BLOCK_ROWS) for network in networks)
-    averagers = min(shards, blocks) * len(networks)
+    averagers = min(shards * teams, blocks * len(networks))
     piece_schema = from_arrow_schema(_PIECE)
     with ExitStack() as cleanup:
-        starts = [(network.settings, context.broadcast(network.weights)) for network in networks]
-        for _, weights in starts:
+        starts = []
+        for number, network in enumerate(networks):
+            weights = context.broadcast(network.weights)
             cleanup.callback(weights.destroy)
-        pieces = (
-            examples.shards_of(wave, shards, epoch)
-            .withColumn("network", F.explode(F.sequence(F.lit(0), F.lit(len(networks) - 1))))
-            .repartitionById(tasks, F.col("network") * shards + F.col("shard"))
-            .sortWithinPartitions("term_ids", "label")
-            .mapInArrow(partial(_train_shard, starts, (epoch, wave)), piece_schema)
+            starts.append((number, network.settings, weights))
+        trained = (
+            dealt.mapInArrow(partial(_train_team, starts[team::teams], (epoch, wave)), piece_schema)
+            for team in range(teams)
         )
+        pieces = reduce(lambda first, second: first.union(second), trained)
         if shards > 1:
             pieces = (
                 pieces.repartitionById(averagers, F.col("network") * blocks + F.col("block"))
@@ -115,17 +120,20 @@ def _train_wave(
         return pieces.toArrow().to_pylist()
 
 
-def _train_shard(
-    starts: Sequence[tuple[CnnSettings, Broadcast]],
+def _train_team(
+    starts: Sequence[tuple[int, CnnSettings, Broadcast]],
     moment: tuple[int, int],
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    table = pa.Table.from_batches(batches)
-    network, shard = table["network"][0].as_py(), table["shard"][0].as_py()
-    settings, shared = starts[network]
+    if batches := list(batches):
+        for start in starts:
+            yield from _train_shard(*start, moment, pa.Table.from_batches(batches))
+
+
+def _train_shard(
+    network: int, settings: CnnSettings, shared: Broadcast, moment: tuple[int, int], table: pa.Table
+) -> Iterator[pa.RecordBatch]:
+    shard = table["shard"][0].as_py()
     random = np.random.default_rng([settings.seed, *moment, shard])
     every_copy = np.repeat(np.arange(len(table)), table["copies"].to_numpy())
     table = table.take(random.permutation(every_copy))

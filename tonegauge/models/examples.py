@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tonegauge.operators.lookup import TokenLookup
 from tonegauge.operators.sequences import encode_tokens, fit_vocabulary, id_lookup
 from tonegauge.operators.splits import TRAIN, VALIDATION, for_fitting
 from tonegauge.sources.tables import write_once
+from tonegauge.sources.workspace import materialize
 
 _VOCABULARY = "term string, term_id int, occurrences bigint"
 _EXAMPLES = "term_ids array<int>, label double, copies bigint, split string, wave int"
@@ -37,20 +39,23 @@ class Examples:
     sharding: Sharding
     waves: int
 
-    def shards(self, networks: int) -> int:
-        """The number of shards in a wave, when ``networks`` train at once."""
-        return self.sharding.shards(math.ceil(self.train_rows / self.waves), networks)
+    @property
+    def shards(self) -> int:
+        """The number of shards in a wave."""
+        return self.sharding.shards(math.ceil(self.train_rows / self.waves))
 
-    def shards_of(self, wave: int, shards: int, epoch: int) -> DataFrame:
-        """One wave's train examples with their ``shard``, dealt anew in every epoch."""
+    def shards_of(self, wave: int, epoch: int) -> DataFrame:
+        """One wave's train examples, a sorted partition per ``shard``, dealt anew each epoch."""
         rows = self.table.where((F.col("split") == TRAIN) & (F.col("wave") == wave))
-        return deal(rows.drop("split", "wave"), shards, "shard", salt=epoch)
+        dealt = deal(rows.drop("split", "wave"), self.shards, "shard", salt=epoch)
+        return dealt.repartitionById(self.shards, "shard").sortWithinPartitions("term_ids", "label")
 
+    @cached_property
     def validation(self) -> DataFrame:
-        """The validation examples. They are small for the work they take, so they are spread."""
+        """The validation examples. They are small for their work, so they are stored spread."""
         rows = self.table.where(F.col("split") == VALIDATION)
-        tasks = min(self.sharding.shards(self.validation_rows), self.sharding.max_shards_per_wave)
-        return rows.repartition(tasks, "term_ids", "label")
+        tasks = self.sharding.shards(self.validation_rows)
+        return materialize(rows.repartition(tasks, "term_ids", "label"))
 
 
 def store_examples(
@@ -63,17 +68,19 @@ def store_examples(
 ) -> Examples:
     """Fit the vocabulary on the non-test ``responses`` and encode them.
 
-    Tables that an earlier run finished in ``folder`` are used as they are. That includes their
-    waves, so a training continues unchanged on a cluster of another size.
+    Tables that an earlier run finished in ``folder`` are used as they are, with their waves.
     """
     spark = responses.sparkSession
     rows = for_fitting(responses).select("split", text, F.col(label).cast("double").alias("label"))
-    vocabulary = write_once(
+    stored_vocabulary = write_once(
         spark,
         f"{folder}/vocabulary",
         _VOCABULARY,
         lambda: fit_vocabulary(rows, text, settings.vocabulary_size),
     )
+    # The settings bound the vocabulary, and a fitted model must not depend on the folder.
+    words = stored_vocabulary.toArrow()
+    vocabulary = spark.createDataFrame(words)
     ids = id_lookup(vocabulary)
     is_train, copies = F.col("split") == TRAIN, F.col("copies")
 
@@ -103,7 +110,7 @@ def store_examples(
         table,
         vocabulary,
         ids,
-        word_ids=vocabulary.count() + 1,
+        word_ids=len(words) + 1,
         train_rows=totals.train_rows,
         validation_rows=totals.validation_rows or 0,
         mean_label=totals.label_sum / totals.train_rows,

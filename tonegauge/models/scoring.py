@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tonegauge.errors import DataQualityError
 from tonegauge.functions.arrays import last_elements
 from tonegauge.functions.ratings import prediction_to_rating
 from tonegauge.functions.tokens import sequence_tokens
-from tonegauge.limits import BROADCAST_BYTES
+from tonegauge.limits import BROADCAST_BYTES, FILTER_WEIGHTS
 from tonegauge.models.convolution import FilterBank, make_windows, predict
 from tonegauge.models.descent import layer_rows, layer_views
 from tonegauge.models.epochs import Network
@@ -27,11 +28,9 @@ from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.schemas import CNN_EMBEDDINGS, CNN_FILTERS
 from tonegauge.sources.tables import overwrite_table, small_table
 
+NETWORK_TABLES = ("cnn_embeddings", "cnn_filters")
 PADDING_TERM = ""
 
-# Every task needs all the filters, so they must fit in its memory.
-_MOST_FILTER_VALUES = 2**26
-
 
 class TextCnnModel(Model):
     """Adds the network's unclipped ``prediction`` for a text.
@@ -52,7 +51,9 @@ class TextCnnModel(Model):
         self._vocabulary, self._ids = vocabulary, ids or id_lookup(vocabulary)
         self._embedding, self._banks = embedding, list(banks)
         self._length, self._text = length, text
-        self._score = _id_scorer(vocabulary.sparkSession, embedding, banks, length)
+        context = vocabulary.sparkSession.sparkContext
+        self._shared = context.broadcast((embedding, [tuple(bank) for bank in banks]))
+        self._score = _id_scorer(self._shared, length)
 
     @classmethod
     def of(cls, network: Network, examples: Examples, text: str = TEXT) -> TextCnnModel:
@@ -69,6 +70,10 @@ class TextCnnModel(Model):
         """The prediction for an unpadded sequence of word ids."""
         return self._score(term_ids)
 
+    def close(self) -> None:
+        """Release the executors' copies of the weights. The model cannot predict afterwards."""
+        self._shared.destroy()
+
     def save(self, folder: str) -> None:
         """Replace the tables ``cnn_embeddings`` and ``cnn_filters`` in ``folder``."""
         spark = self._vocabulary.sparkSession
@@ -144,8 +149,8 @@ def _load_banks(filters: DataFrame, dim: int, length: int) -> list[FilterBank]:
     ).first()
     if misfits:
         raise DataQualityError(f"{misfits} filters do not fit the embeddings or the sequence")
-    if (size or 0) > _MOST_FILTER_VALUES:
-        raise DataQualityError(f"the filters hold {size} weights, too many for one task")
+    if (size or 0) > FILTER_WEIGHTS.value(filters.sparkSession):
+        raise DataQualityError(f"the filters hold {size} weights; raise {FILTER_WEIGHTS.key}")
 
     table = filters.toArrow().sort_by("filter_name")
     banks = []
@@ -157,11 +162,7 @@ def _load_banks(filters: DataFrame, dim: int, length: int) -> list[FilterBank]:
     return banks
 
 
-def _id_scorer(
-    spark: SparkSession, embedding: np.ndarray, banks: Sequence[FilterBank], length: int
-) -> Callable[[Column], Column]:
-    shared = spark.sparkContext.broadcast((embedding, [tuple(bank) for bank in banks]))
-
+def _id_scorer(shared: Broadcast, length: int) -> Callable[[Column], Column]:
     @F.arrow_udf("double")
     def score_ids(sequences: pa.Array) -> pa.Array:
         return _score(sequences, sequences.flatten().to_numpy(), *shared.value, length)

@@ -6,13 +6,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
-
 from tonegauge.operators.sequences import SEQUENCE_LENGTH, VOCABULARY_SIZE
 
-# Bounds the copies of a block of weights that one task averages.
-_WIDEST_WAVE = 8_192
-
 
 @dataclass(frozen=True)
 class CnnSettings:
@@ -60,32 +55,33 @@ def best_epoch(losses: Sequence[float]) -> int:
 
 @dataclass(frozen=True)
 class Sharding:
-    """How an epoch's rows are cut into tasks.
+    """How an epoch's rows are cut into shards. This is part of what defines the trained network.
 
     An epoch is a series of waves. The shards of a wave train side by side from the same weights,
-    which are then averaged. Each wave builds on the last, so none is wider than the cluster.
+    which are then averaged. The layout follows from these settings and the number of rows alone;
+    cores decide only how many shards run at once. Beyond one wave of ``min_tasks`` full shards,
+    the width and the number of the waves both grow with the square root of the rows.
     """
 
-    max_shards_per_wave: int = 8
+    # Bounds the copies of a block of weights that one task averages.
+    max_shards_per_wave: int = 8_192
     min_tasks: int = 8
     # Fewer rows make too few steps between two averagings.
     min_shard_rows: int = 1_024
     # Bounds a task's memory, and the work that is repeated when it fails.
     max_shard_rows: int = 32_768
 
-    @classmethod
-    def for_cluster(cls, spark: SparkSession) -> Sharding:
-        """Waves as wide as the cluster. If that can still grow, its shuffle width stands for it."""
-        cores = spark.sparkContext.defaultParallelism
-        if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
-            cores = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        return cls(min(max(cores, cls.min_tasks), _WIDEST_WAVE))
+    def __post_init__(self) -> None:
+        if min(vars(self).values()) < 1:
+            raise ValueError("sharding settings must be positive")
 
     def waves(self, rows: int) -> int:
         """The number of waves in an epoch over ``rows``."""
-        return max(1, math.ceil(rows / (self.max_shard_rows * self.max_shards_per_wave)))
+        shards = max(1, math.ceil(rows / self.max_shard_rows))
+        width = min(math.ceil(math.sqrt(shards * self.min_tasks)), self.max_shards_per_wave)
+        return math.ceil(shards / width)
 
-    def shards(self, wave_rows: int, networks: int = 1) -> int:
-        """The number of shards for the rows of one wave, when ``networks`` train at once."""
-        wanted = min(math.ceil(self.min_tasks / networks), wave_rows // self.min_shard_rows)
+    def shards(self, wave_rows: int) -> int:
+        """The number of shards for the rows of one wave."""
+        wanted = min(self.min_tasks, wave_rows // self.min_shard_rows)
         return max(1, wanted, math.ceil(wave_rows / self.max_shard_rows))
