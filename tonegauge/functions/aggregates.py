@@ -11,12 +11,17 @@ from tonegauge.functions.ratings import clip
 NOISE = 1e-12
 
 
-def exact_ratio(numerator: Column, denominator: Column) -> Column:
-    """A quotient to 24 decimal places, for comparing fractions; null for a zero denominator.
+def exact_ratio(numerator: Column, denominator: Column, places: int = 24) -> Column:
+    """A quotient of integers to ``places`` decimals, for comparing fractions; null for a zero.
 
-    Two different fractions with denominators below a trillion always get different values.
+    At 24 places, two different fractions with denominators below a trillion always get different
+    values. The numerator may be of any size, as long as the quotient has at most ``37 - places``
+    digits before the point.
     """
-    return F.try_divide(numerator.cast("decimal(38,24)"), denominator.cast("decimal(19,0)"))
+    kind, divisor = f"decimal(37,{places})", F.nullifzero(denominator).cast("decimal(19,0)")
+    whole = F.call_function("div", numerator, divisor)
+    fraction = (numerator % divisor).cast(f"decimal(38,{places})") / divisor
+    return whole.cast(kind) + fraction.cast(kind)
 
 
 def half_even(value: Column, places: int) -> Column:

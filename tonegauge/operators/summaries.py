@@ -41,10 +41,12 @@ def mean_std_table(df: DataFrame, scores: Sequence[str], places: int = 4) -> Dat
     """The mean and sample deviation of each score column, to ``places``, halves to even."""
 
     def row(name: str) -> dict[str, Column]:
+        # Eighteen places leave room for the mean of any 64-bit scores.
+        mean = exact_ratio(F.sum(F.col(name).cast("decimal(19,0)")), F.count(name), places=18)
         return {
             "score_name": F.lit(name),
             "responses": F.count(name),
-            "mean_score": half_even(exact_ratio(F.sum(name), F.count(name)), places),
+            "mean_score": half_even(mean, places),
             "stddev_score": half_even(without_noise(sample_stddev(F.col(name))), places),
         }
 
