@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, raw_response, rows_of, run_sql, write_table
+from tests.helpers import assert_same_rows, raw_response, read_rows, rows_of, run_sql, write_table
 from tests.test_queries_match_sql import QUERIES
-from tonegauge.errors import DataQualityError
+from tonegauge.errors import DataQualityError, FormatError
 from tonegauge.jobs import end_to_end, prepare, report, train
 from tonegauge.models.settings import CnnSettings, EarlyStopping
 from tonegauge.models.trees import TreeSettings
@@ -86,6 +87,24 @@ def test_scored_table_holds_exactly_the_test_rows(spark, awkward_dir, tmp_path):
     tree_errors = scored.gbt_predicted_sentiment_score - scored.survey_score
     assert result.test_errors["gbt"]["mae"] == pytest.approx(tree_errors.abs().mean())
 
+    cnn, gbt = sorted(train.read_run_record(spark, str(tmp_path)).collect())
+    sizes = dict(train.split_responses(inputs).groupBy("split").count().collect())
+    assert cnn[:3] == ("cnn", sizes["train"], sizes["test"])
+    assert gbt[:3] == ("gbt", sizes["train"] + sizes["validation"], sizes["test"])
+    assert (gbt.test_mse, gbt[6:]) == (pytest.approx((tree_errors**2).mean()), (None,) * 5)
+    assert cnn.best_epoch == result.fit.best.epoch
+    assert cnn.val_mae == [record.val_mae for record in result.fit.records]
+
+
+@pytest.mark.parametrize("job", [prepare.prepare, train.tune])
+def test_an_unsuitable_format_is_refused_before_any_work(
+    spark, awkward_dir, tmp_path, job, monkeypatch
+):
+    monkeypatch.setattr(train, "grid_search", pytest.fail)
+    with pytest.raises(FormatError, match="csv cannot hold"):
+        job(Inputs(spark, awkward_dir), str(tmp_path / "out"), fmt="csv")
+    assert not list(tmp_path.iterdir())
+
 
 def test_report_folder_holds_each_side_table(spark, awkward_dir, tmp_path):
     names = set(report.write_report(Inputs(spark, awkward_dir), str(tmp_path)))
@@ -98,10 +117,13 @@ def test_report_folder_holds_each_side_table(spark, awkward_dir, tmp_path):
 
 def test_stages_restart_from_the_stored_tables(spark, small_dir, tmp_path):
     markers = [Path(end_to_end.stage_table(tmp_path, s), "_SUCCESS") for s in end_to_end.STAGES]
+    export = tmp_path / "export"
+    write_table(export, "raw_feedback", read_rows(small_dir, "raw_feedback"), "first")
+    inputs = Inputs(spark, small_dir).replacing(raw_feedback=f"{export}/raw_feedback.parquet")
 
-    def run(start_at=None):
+    def run(start_at=None, options=QUICK):
         before = [marker.exists() and marker.stat().st_mtime_ns for marker in markers]
-        table = end_to_end.raw_to_rankings(Inputs(spark, small_dir), str(tmp_path), start_at, QUICK)
+        table = end_to_end.raw_to_rankings(inputs, str(tmp_path), start_at, options)
         return rows_of(table), [m.stat().st_mtime_ns != old for m, old in zip(markers, before)]
 
     with pytest.raises(DataQualityError, match="prepared has not finished"):
@@ -119,3 +141,8 @@ def test_stages_restart_from_the_stored_tables(spark, small_dir, tmp_path):
         ranked = sorted((row for row in rankings if row[0] == kind), key=lambda r: (-r[4], r[1]))
         assert [row[5] for row in ranked] == list(range(1, len(ranked) + 1))
         assert sum(row[2] for row in ranked) == test_rows
+
+    shorter = replace(QUICK, stopping=EarlyStopping(max_epochs=1))
+    assert run(options=shorter)[1] == [False, True, True]
+    write_table(export, "raw_feedback", [raw_response()], "second")
+    assert run(options=shorter)[1] == [True, True, True]

@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.ml import Model
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tonegauge.columns import CUSTOMER, PREDICTED, SUPPLIER, TEXT, TREES
+from tonegauge.errors import LocationError
 from tonegauge.functions.ratings import prediction_to_rating
 from tonegauge.jobs.together import run_together
 from tonegauge.jobs.word_tables import WordTables
 from tonegauge.models.cnn import CnnFit, fit_text_cnn
 from tonegauge.models.progress import training_history
-from tonegauge.models.scoring import load_text_cnn, score_text_cnn
-from tonegauge.models.settings import CnnSettings, EarlyStopping
+from tonegauge.models.scoring import NETWORK_TABLES, load_text_cnn, score_text_cnn
+from tonegauge.models.settings import CnnSettings, EarlyStopping, Sharding
 from tonegauge.models.trees import TreeSettings, fit_gbt_baseline
-from tonegauge.models.tuning import Grid, grid_search
+from tonegauge.models.tuning import TRIAL_SETTINGS, Grid, grid_search
 from tonegauge.operators.gaps import signed_gaps
 from tonegauge.operators.metrics import regression_metrics
 from tonegauge.operators.profiling import require_values
@@ -26,18 +29,35 @@ from tonegauge.operators.sequences import SEQUENCE_LENGTH
 from tonegauge.operators.splits import (
     SHARDS,
     TEST,
+    TRAIN,
     assign_shard,
     assign_split,
     for_fitting,
     held_out,
 )
+from tonegauge.sources import files
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.schemas import TRAINING_FEEDBACK
-from tonegauge.sources.tables import DEFAULT_FORMAT, overwrite_table
+from tonegauge.sources.tables import (
+    DEFAULT_FORMAT,
+    overwrite_table,
+    read_path,
+    require_storable,
+    small_table,
+)
 from tonegauge.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# Side tables lie in the scored table's folder: its readers skip them, and a new run replaces them.
+HISTORY_TABLE = "_run/history"
+ERRORS_TABLE = "_run/test_errors"
+
+_ERRORS = (
+    "model string, fitted_rows bigint, test_rows bigint, test_mse double, test_rmse double,"
+    " test_mae double"
+)
+
 
 @dataclass(frozen=True)
 class TrainingOptions:
@@ -47,6 +67,7 @@ class TrainingOptions:
     stopping: EarlyStopping = EarlyStopping()
     trees: TreeSettings = TreeSettings()
     state_folder: str | None = None
+    sharding: Sharding = Sharding()
 
 
 @dataclass(frozen=True)
@@ -65,8 +86,8 @@ def split_responses(inputs: Inputs) -> DataFrame:
 
 def fit_network(inputs: Inputs, options: TrainingOptions = TrainingOptions()) -> CnnFit:
     """Train the network with early stopping."""
-    responses, folder = split_responses(inputs), options.state_folder
-    fit = fit_text_cnn(responses, options.network, options.stopping, state_folder=folder)
+    settings = (options.network, options.stopping, options.sharding)
+    fit = fit_text_cnn(split_responses(inputs), *settings, state_folder=options.state_folder)
     log.info("best epoch: %d, with validation loss %.4f", fit.best.epoch, fit.best.val_loss)
     return fit
 
@@ -98,14 +119,18 @@ def train_and_score(
     options: TrainingOptions = TrainingOptions(),
     fmt: str = DEFAULT_FORMAT,
 ) -> Scored:
-    """Train both models, and replace the scored table with their scores for the test rows."""
+    """Train both models, and replace the scored table with their scores for the test rows.
+
+    The learning curve and both models' test errors are stored with it; see ``read_run_record``.
+    """
     inputs.check("training_feedback", "stop_words", output=output)
     fit, trees = fit_both(inputs, options)
     predicted = materialize(
         attach_predictions(held_out(split_responses(inputs)), cnn=fit.model, gbt=trees)
     )
-    errors = regression_metrics(predicted, CUSTOMER, {"cnn": F.col("cnn"), "gbt": F.col("gbt")})
-    test_errors = {row.model: {"mae": row.mae, "rmse": row.rmse} for row in errors.collect()}
+    predictions = {model: F.col(model) for model in ("cnn", "gbt")}
+    errors = regression_metrics(predicted, CUSTOMER, predictions).collect()
+    test_errors = {row.model: {"mae": row.mae, "rmse": row.rmse} for row in errors}
     log.info("test errors: %s", test_errors)
 
     scored = predicted.select(
@@ -114,7 +139,31 @@ def train_and_score(
         F.col("gbt").alias(TREES),
     ).withColumns(signed_gaps(prefix="score_difference_"))
     require_values(scored, [CUSTOMER, SUPPLIER, PREDICTED, TREES])
-    return Scored(overwrite_table(scored, output, fmt), fit, test_errors)
+    sizes = Counter(dict(split_responses(inputs).groupBy("split").count().collect()))
+    fitted_rows = {"cnn": sizes[TRAIN], "gbt": sizes.total() - sizes[TEST]}
+    figures = [(e.model, fitted_rows[e.model], sizes[TEST], e.mse, e.rmse, e.mae) for e in errors]
+
+    table = overwrite_table(scored, output, fmt)
+    overwrite_table(training_history(inputs.spark, fit.records), f"{output}/{HISTORY_TABLE}")
+    overwrite_table(small_table(inputs.spark, figures, _ERRORS), f"{output}/{ERRORS_TABLE}")
+    return Scored(table, fit, test_errors)
+
+
+def read_run_record(spark: SparkSession, output: str) -> DataFrame:
+    """What ``train_and_score`` stored about its run at ``output``: a row per model.
+
+    Each has its test errors. That of the network also lists the learning curve in epoch order.
+    """
+    if not files.is_finished(spark, f"{output}/{ERRORS_TABLE}"):
+        raise LocationError(f"{output} holds no record of a finished training run")
+    curves = ("loss", "mae", "val_loss", "val_mae")
+    epochs = F.sort_array(F.collect_list(F.struct("epoch", *curves)))
+    history = read_path(spark, f"{output}/{HISTORY_TABLE}").agg(
+        F.lit("cnn").alias("model"),
+        F.min(F.when(F.col("is_best"), F.col("epoch"))).alias("best_epoch"),
+        *[epochs[name].alias(name) for name in curves],
+    )
+    return read_path(spark, f"{output}/{ERRORS_TABLE}").join(history, "model", "left")
 
 
 def fit_and_save(
@@ -136,7 +185,7 @@ def score_all(
     The reports then cover all responses and not only the test rows. No trees take part, so their
     column is null.
     """
-    inputs.check("training_feedback", "cnn_embeddings", "cnn_filters", output=output)
+    inputs.check("training_feedback", *NETWORK_TABLES, output=output)
     scored = (
         score_text_cnn(split_responses(inputs), load_text_cnn(inputs, length))
         .withColumnRenamed("rating", PREDICTED)
@@ -151,10 +200,12 @@ def tune(
     grid: Grid = Grid(),
     evaluate_on: str = TEST,
     fmt: str = DEFAULT_FORMAT,
+    sharding: Sharding = Sharding(),
 ) -> DataFrame:
     """Try every combination of the grid, and replace the trial table with the results."""
     inputs.check("training_feedback", output=output)
-    trials = grid_search(split_responses(inputs), grid, evaluate_on=evaluate_on)
+    require_storable(StructType.fromDDL(TRIAL_SETTINGS), fmt)
+    trials = grid_search(split_responses(inputs), grid, sharding, evaluate_on)
     return overwrite_table(trials, output, fmt)
 
 

@@ -11,7 +11,8 @@ from tonegauge.operators.lookup import TokenLookup
 from tonegauge.operators.preparation import CARRIED_COLUMNS, rate_comments, reduce_comments
 from tonegauge.sources.inputs import Inputs
 
-PREPARATION_TABLES = ("abbreviations", "stop_words", "lemmas", "polarity_lexicon")
+REDUCTION_TABLES = ("abbreviations", "stop_words", "lemmas")
+PREPARATION_TABLES = (*REDUCTION_TABLES, "polarity_lexicon")
 
 
 class WordTables:
