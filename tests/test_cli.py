@@ -14,7 +14,10 @@ from tonegauge.plans import learning
     [
         ("prepare", "", "new_sentiment_score"),
         ("screen", "outcome=rejected", "missing_column"),
-        ("merge-latest --ids-per-range 500", "", "updated"),
+        ("merge-latest", "even", "updated"),
+        ("refresh", "rankings", "place"),
+        ("aspects --aspect speed=quick,slow", "", "aspect_text"),
+        ("evaluate", "scorecard", "weighted_f1"),
         ("shards --shards 2", "shard=1", "expanded_comment"),
         ("fit --max-epochs 1 --filter-sizes 1,2 --num-filters 2", "cnn_filters.parquet", "kernel"),
         ("tune --epochs 1 --filter-sizes 2 --num-filters 2 --batch-sizes 8", "", "is_best"),
@@ -44,6 +47,20 @@ def test_scores_are_published_over_an_older_table(spark, small_dir, tmp_path):
     assert rows_of(table.select("id", "predicted_sentiment_score")) == rows_of(expected)
 
 
+def test_a_training_run_can_be_judged_from_its_output(spark, small_dir, tmp_path, capsys):
+    scored, matrix = str(tmp_path / "scored"), str(tmp_path / "matrix")
+    quick = ["--max-epochs", "2", "--filter-sizes", "1", "--num-filters", "2"]
+    assert cli.main(["train", *quick, "--inputs", small_dir, "--output", scored]) == 0
+    assert rows_of(spark.read.parquet(f"{scored}/_run/history").select("epoch")) == [(1,), (2,)]
+    assert cli.main(["record", scored]) == 0
+    assert capsys.readouterr().out.count("test_rmse") == 2
+
+    table = f"scored_feedback={scored}"
+    assert cli.main(["query", "confusion_counts", "--table", table, "--output", matrix]) == 0
+    counted = sum(row.responses for row in spark.read.parquet(matrix).collect())
+    assert counted == spark.read.parquet(scored).count()
+
+
 @pytest.mark.usefixtures("spark")
 def test_queries_are_listed_and_shown(small_dir, capsys):
     assert cli.main(["list"]) == 0

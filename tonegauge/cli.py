@@ -6,10 +6,11 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 
-from tonegauge.errors import DataQualityError, LocationError
-from tonegauge.jobs import end_to_end, prepare, report, train
-from tonegauge.models.settings import CnnSettings, EarlyStopping
+from tonegauge.errors import DataQualityError, FormatError, LocationError
+from tonegauge.jobs import aspects, end_to_end, evaluate, prepare, refresh, report, train
+from tonegauge.models.settings import CnnSettings, EarlyStopping, Sharding
 from tonegauge.models.tuning import Grid
+from tonegauge.operators.aspects import DEFAULT_CUES
 from tonegauge.operators.splits import SHARDS, TEST, VALIDATION
 from tonegauge.plans.catalog import all_queries
 from tonegauge.session import build_session
@@ -39,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(args)
-    except (DataQualityError, LocationError) as error:
+    except (DataQualityError, FormatError, LocationError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -53,18 +54,22 @@ def build_parser() -> ArgumentParser:
     for name, run, *argument_groups in (
         ("prepare", _prepare, tables, fmt),
         ("screen", _screen, tables, fmt),
-        ("merge-latest", _merge_latest, tables, _add_merge_arguments),
+        ("merge-latest", _merge_latest, tables),
+        ("refresh", _refresh, tables),
         ("shards", _shards, tables, fmt, _add_shard_arguments),
         ("train", _train, tables, fmt, training),
+        ("record", _record, _add_record_arguments),
         ("fit", _fit, tables, training),
         ("score", _score, tables, fmt),
+        ("aspects", _aspects, tables, fmt, _add_cue_arguments),
         ("tune", _tune, tables, fmt, _add_grid_arguments),
         ("publish", _publish, tables, fmt),
+        ("evaluate", _evaluate, tables, fmt),
         ("report", _report, tables, fmt),
         ("run-all", _run_all, tables, training, _add_stage_arguments),
         ("stream", _stream, tables, _add_stream_arguments),
         ("list", _list_queries),
-        ("query", _query, fmt, _add_query_arguments),
+        ("query", _query, _add_input_arguments, fmt, _add_query_arguments),
     ):
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
@@ -85,7 +90,12 @@ def _screen(args: Namespace) -> None:
 
 def _merge_latest(args: Namespace) -> None:
     """Merge a batch of the export into the table of current responses."""
-    prepare.merge_export(_inputs(args), args.output, args.ids_per_range, args.buckets)
+    prepare.merge_export(_inputs(args), args.output)
+
+
+def _refresh(args: Namespace) -> None:
+    """Rate the new and revised responses of an export batch, and update the rankings."""
+    refresh.refresh_rankings(_inputs(args), args.output)
 
 
 def _shards(args: Namespace) -> None:
@@ -98,6 +108,11 @@ def _train(args: Namespace) -> None:
     train.train_and_score(_inputs(args), args.output, _training(args), args.output_format)
 
 
+def _record(args: Namespace) -> None:
+    """Show the test errors and the learning curve that a training run stored."""
+    train.read_run_record(build_session(), args.scored).show(truncate=False, vertical=True)
+
+
 def _fit(args: Namespace) -> None:
     """Train the network and save it."""
     train.fit_and_save(_inputs(args), args.output, _training(args))
@@ -108,11 +123,17 @@ def _score(args: Namespace) -> None:
     train.score_all(_inputs(args), args.output, fmt=args.output_format)
 
 
+def _aspects(args: Namespace) -> None:
+    """Rate what each comment says about each aspect, with a saved network."""
+    cues = dict(args.aspect) or DEFAULT_CUES
+    aspects.rate_aspects(_inputs(args), args.output, cues, args.output_format)
+
+
 def _tune(args: Namespace) -> None:
     """Try a grid of network settings."""
     axes = (args.filter_sizes, args.num_filters, args.dropout_rates, args.batch_sizes)
-    grid = Grid(*axes, args.epochs)
-    train.tune(_inputs(args), args.output, grid, args.evaluate_on, args.output_format)
+    grid, sharding = Grid(*axes, args.epochs), Sharding(min_tasks=args.wave_shards)
+    train.tune(_inputs(args), args.output, grid, args.evaluate_on, args.output_format, sharding)
 
 
 def _publish(args: Namespace) -> None:
@@ -120,6 +141,11 @@ def _publish(args: Namespace) -> None:
     report.publish_scored(_inputs(args), args.output, args.output_format)
 
 
+def _evaluate(args: Namespace) -> None:
+    """Write both models' scorecard and its side tables for a scored table."""
+    evaluate.write_evaluation(_inputs(args), args.output, args.output_format)
+
+
 def _report(args: Namespace) -> None:
     """Write the scorecard and its side tables."""
     report.write_report(_inputs(args), args.output, args.output_format)
@@ -144,15 +170,20 @@ def _list_queries(_: Namespace) -> None:
 
 def _query(args: Namespace) -> None:
     """Show or store the result of a ready-made query."""
-    inputs, query = Inputs(build_session(), args.inputs), all_queries()[args.name]
+    inputs, query = _inputs(args), all_queries()[args.name]
     if not args.output:
-        query(inputs.spark, args.inputs).show(truncate=60)
+        query(inputs.spark, inputs).show(truncate=60)
         return
-    inputs.protect(*INPUT_SCHEMAS, output=args.output)
-    overwrite_table(query(inputs.spark, args.inputs), args.output, args.output_format)
+    inputs.protect(*(INPUT_SCHEMAS if inputs.folder else inputs.locations), output=args.output)
+    overwrite_table(query(inputs.spark, inputs), args.output, args.output_format)
 
 
 def _add_table_arguments(command: ArgumentParser) -> None:
+    _add_input_arguments(command)
+    command.add_argument("--output", required=True, metavar="PATH")
+
+
+def _add_input_arguments(command: ArgumentParser) -> None:
     command.add_argument("--inputs", metavar="FOLDER", help="holds each table as <name>.<format>")
     command.add_argument(
         "--table",
@@ -163,16 +194,34 @@ def _add_table_arguments(command: ArgumentParser) -> None:
         help="the path or catalog name of one input table",
     )
     command.add_argument("--input-format", default=DEFAULT_FORMAT, metavar="FORMAT")
-    command.add_argument("--output", required=True, metavar="PATH")
 
 
 def _add_format_argument(command: ArgumentParser) -> None:
     command.add_argument("--output-format", default=DEFAULT_FORMAT, metavar="FORMAT")
 
 
-def _add_merge_arguments(command: ArgumentParser) -> None:
-    command.add_argument("--ids-per-range", type=int, default=prepare.IDS_PER_RANGE)
-    command.add_argument("--buckets", type=int, default=prepare.ID_BUCKETS)
+def _add_record_arguments(command: ArgumentParser) -> None:
+    command.add_argument("scored", metavar="PATH", help="the output of the train command")
+
+
+def _add_cue_arguments(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--aspect",
+        action="append",
+        default=[],
+        type=_aspect_cues,
+        metavar="NAME=CUE,CUE",
+        help="an aspect and the base forms that mention it",
+    )
+
+
+def _add_wave_argument(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--wave-shards",
+        type=int,
+        default=Sharding.min_tasks,
+        help="shards that train side by side; waves widen from there as the data grows",
+    )
 
 
 def _add_shard_arguments(command: ArgumentParser) -> None:
@@ -185,7 +234,6 @@ def _add_stage_arguments(command: ArgumentParser) -> None:
 
 def _add_query_arguments(command: ArgumentParser) -> None:
     command.add_argument("name", choices=all_queries(), metavar="name")
-    command.add_argument("--inputs", required=True, metavar="FOLDER")
     command.add_argument("--output", metavar="PATH", help="store the result instead of showing it")
 
 
@@ -198,6 +246,7 @@ def _add_training_arguments(command: ArgumentParser) -> None:
     command.add_argument("--patience", type=int, default=stopping.patience)
     command.add_argument("--max-epochs", type=int, default=stopping.max_epochs)
     command.add_argument("--state", metavar="FOLDER", help="store each epoch, and resume from it")
+    _add_wave_argument(command)
 
 
 def _add_grid_arguments(command: ArgumentParser) -> None:
@@ -208,6 +257,7 @@ def _add_grid_arguments(command: ArgumentParser) -> None:
     command.add_argument("--batch-sizes", type=int, nargs="+", default=grid.batch_sizes)
     command.add_argument("--epochs", type=int, default=grid.epochs)
     command.add_argument("--evaluate-on", choices=(TEST, VALIDATION), default=TEST)
+    _add_wave_argument(command)
 
 
 def _add_stream_arguments(command: ArgumentParser) -> None:
@@ -224,6 +274,13 @@ def _table_location(text: str) -> tuple[str, str]:
     return name, location
 
 
+def _aspect_cues(text: str) -> tuple[str, list[str]]:
+    name, _, cues = text.partition("=")
+    if not name or not cues:
+        raise ArgumentTypeError("expected NAME=CUE,CUE")
+    return name, cues.split(",")
+
+
 def _widths(text: str) -> tuple[int, ...]:
     return tuple(int(width) for width in text.split(","))
 
@@ -240,4 +297,5 @@ def _training(args: Namespace) -> train.TrainingOptions:
         batch_size=args.batch_size,
     )
     stopping = EarlyStopping(args.patience, args.max_epochs)
-    return train.TrainingOptions(network, stopping, state_folder=args.state)
+    sharding = Sharding(min_tasks=args.wave_shards)
+    return train.TrainingOptions(network, stopping, state_folder=args.state, sharding=sharding)

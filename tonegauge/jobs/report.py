@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonegauge.errors import DataQualityError
+from tonegauge.jobs.evaluate import Evaluation
 from tonegauge.jobs.together import run_together
 from tonegauge.jobs.word_tables import WordTables
-from tonegauge.operators import distributions, entities, gaps, phrases, terms, volume
+from tonegauge.operators import entities, gaps, phrases, terms, volume
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.tables import DEFAULT_FORMAT, overwrite_table
 from tonegauge.sources.workspace import materialize
@@ -38,9 +39,7 @@ class Report:
 
     def gap_shares(self) -> DataFrame:
         """The responses at each value of every signed and absolute gap."""
-        values = gaps.signed_gaps() | gaps.absolute_gaps(gaps.PREDICTION_PAIRS)
-        shares = distributions.value_shares(self.scored, values, "gap_name")
-        return shares.withColumnRenamed("value", "gap")
+        return Evaluation(self.scored).gap_shares()
 
     def top_terms_by_sentiment(self) -> DataFrame:
         """The most frequent words of negative and of positive feedback."""

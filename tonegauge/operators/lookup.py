@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from tonegauge.errors import DataQualityError
+from tonegauge.functions.arrays import bind
 from tonegauge.limits import INLINE_ENTRIES
 from tonegauge.operators.joins import attach_totals
 from tonegauge.operators.sizing import measure
@@ -25,7 +26,7 @@ _ENTRIES_PER_MAP = 4
 _USUAL_ENTRY_BYTES = 128
 # Spark's JSON reader refuses keys that are much longer.
 _LONGEST_ENTRY_BYTES = 32 * 1024
-_INLINE_BYTES = 8 * 1024 * 1024
+_INLINE_BYTES = 2 * 1024 * 1024
 
 
 class TokenLookup:
@@ -52,6 +53,31 @@ class TokenLookup:
             return self._map_by_join(df, tokens, output, combine)
         return df.withColumn(output, F.transform(tokens, lambda token: combine(token, find(token))))
 
+    def map_token_groups(
+        self, df: DataFrame, groups: Column, output: str, combine: Combine
+    ) -> DataFrame:
+        """Like ``map_tokens``, for an array of token arrays such as the sentences of a text."""
+        find = self._inline_finder
+        if find is not None:
+
+            def mapped(tokens: Column) -> Column:
+                return F.transform(tokens, lambda token: combine(token, find(token)))
+
+            return df.withColumn(output, F.transform(groups, mapped))
+
+        def regrouped(starts: Column) -> Column:
+            return F.transform(
+                "_groups", lambda tokens, at: F.slice(output, starts[at], F.array_size(tokens))
+            )
+
+        def extended(starts: Column, tokens: Column) -> Column:
+            return F.array_append(starts, F.element_at(starts, -1) + F.array_size(tokens))
+
+        starts = F.aggregate("_groups", F.array(F.lit(1)), extended)
+        grouped = df.withColumn("_groups", groups)
+        flat = self._map_by_join(grouped, F.flatten("_groups"), output, combine)
+        return flat.withColumn(output, bind(starts, regrouped)).drop("_groups")
+
     @cached_property
     def _inline_finder(self) -> Callable[[Column], Column] | None:
         """A function from token to value, or ``None`` if the table is too large to inline.

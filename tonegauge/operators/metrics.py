@@ -88,6 +88,34 @@ def classification_metrics(df: DataFrame, label: str, prediction: str) -> DataFr
     )
 
 
+def model_scorecard(
+    df: DataFrame, model: str, prediction: str, label: str, other_label: str
+) -> DataFrame:
+    """One row with a model's errors, correlations and class metrics where its prediction is finite.
+
+    The figures are null if it never is.
+    """
+    value = finite_or_null(F.col(prediction))
+    error = value - F.col(label)
+    classes = classification_metrics(df, label, prediction).where("responses > 0").drop("responses")
+    return (
+        df.agg(
+            F.lit(model).alias("model"),
+            F.count(value).alias("responses"),
+            F.count_if(value.isNull()).alias("missing_predictions"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+            *[
+                correlation(value, F.col(name)).alias(f"correlation_with_{name}")
+                for name in (label, other_label)
+            ],
+        )
+        .withColumn("classes", classes.select(F.struct("*")).scalar())
+        .select("*", "classes.*")
+        .drop("classes")
+    )
+
+
 def prediction_agreement(
     df: DataFrame, prediction: str, targets: Sequence[str], by: Sequence[str]
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Ready-made queries over a folder of input tables, each a function of ``(spark, data_dir)``.
 
+In place of the folder, a query also takes an ``Inputs`` that gives each table its own location.
 A query that has to store something writes it to a new folder under ``spark.checkpoint.dir``. To
 choose the place, call the job behind it in ``tonegauge.jobs`` or ``tonegauge.streaming``. The
 ``*_sql`` modules state the same results independently in DuckDB SQL, for the tests.

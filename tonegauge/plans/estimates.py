@@ -10,24 +10,24 @@ from tonegauge.functions.ratings import finite_or_null
 from tonegauge.operators import sketches
 from tonegauge.operators.gaps import in_segments
 from tonegauge.operators.terms import ngram_rows
-from tonegauge.sources.inputs import Inputs
+from tonegauge.sources.inputs import Inputs, Tables
 
 ERROR_PERCENTS = (25, 50, 75, 95, 99)
 FREQUENT_SHARE = 0.002
 
 
-def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_error_quantiles(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Quartiles and tail of the trees' absolute error per department, within 0.1% in rank."""
-    scored = Inputs(spark, data_dir).read("scored_feedback")
+    scored = Inputs.of(spark, data_dir).read("scored_feedback")
     error = F.abs(finite_or_null(F.col(TREES)) - F.col(CUSTOMER))
     return sketches.approx_quantiles(scored, ["department"], error, ERROR_PERCENTS).select(
         "department", "pct", F.col("rows").alias("responses"), F.col("value").alias("abs_error")
     )
 
 
-def approx_department_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_department_distincts(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each department's distinct responses, agents and comments in the export, within 5%."""
-    raw = Inputs(spark, data_dir).read("raw_feedback").where(F.col("department").isNotNull())
+    raw = Inputs.of(spark, data_dir).read("raw_feedback").where(F.col("department").isNotNull())
     columns = {
         "distinct_ids": "id",
         "distinct_agents": "agent_username",
@@ -37,11 +37,11 @@ def approx_department_distincts(spark: SparkSession, data_dir: str) -> DataFrame
     return estimates.withColumnRenamed("rows", "delivered_rows")
 
 
-def approx_frequent_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_ngrams(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The word pairs and triples with at least 0.2% of all in negative or positive feedback.
 
     Some with a share down to 0.1% may be listed too.
     """
-    segmented = in_segments(Inputs(spark, data_dir).read_spread("scored_feedback"))
+    segmented = in_segments(Inputs.of(spark, data_dir).read_spread("scored_feedback"))
     rows = ngram_rows(segmented, "segment", sizes=(2, 3))
     return sketches.approx_frequent(rows, ["segment", "n"], "ngram", FREQUENT_SHARE)

@@ -12,26 +12,26 @@ from tonegauge.jobs.word_tables import WordTables
 from tonegauge.operators import cleaning, entities, language, profiling
 from tonegauge.operators.cleaning import KEPT, has_status
 from tonegauge.operators.preparation import expand_comments
-from tonegauge.sources.inputs import Inputs
+from tonegauge.sources.inputs import Inputs, Tables
 from tonegauge.sources.workspace import new_folder
 
 
-def prepare_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_feedback(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The prepared table: typed, screened, normalized, expanded, lemmatized and rated.
 
     One row per usable export row, as read back from storage. ``comment`` is the cleaned text and
     ``expanded_comment`` its lemmas, which may be empty. The three ``score_difference`` columns are
     distances between the two given scores and the lexicon's rating.
     """
-    return prepare.prepare(Inputs(spark, data_dir), new_folder(spark, "prepared")).table
+    return prepare.prepare(Inputs.of(spark, data_dir), new_folder(spark, "prepared")).table
 
 
-def worst_agents_by_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_agents_by_lexicon(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The ten agents with the most negative comments, found without a trained model.
 
     Agents are ordered by the mean lexicon rating of their usable responses, however few they have.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     kept = cleaning.screen(inputs.read_spread("raw_feedback")).where(has_status(KEPT))
     stats = entities.entity_stats(WordTables(inputs).prepare(kept), LEXICON, ["agent"])
     return entities.top_entities(stats, 10, ascending=True).select(
@@ -39,7 +39,7 @@ def worst_agents_by_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def typed_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_feedback(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The export with its integers, booleans and timestamps read; malformed values are null.
 
     No row is dropped. ``appealed`` is true only where the export says exactly ``Dispute``.
@@ -47,18 +47,18 @@ def typed_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cast_columns(_raw(spark, data_dir))
 
 
-def screen_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+def screen_feedback(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Every row's screening status, after the usable rows are stored apart from the rest.
 
     A row is ``incomplete`` if a required value is absent or unreadable, else ``zero_score`` if the
     supplier did not score it, else ``charset`` if its cleaned comment has a foreign character, and
     otherwise ``kept``.
     """
-    stored = prepare.set_rejects_aside(Inputs(spark, data_dir), new_folder(spark, "screened"))
+    stored = prepare.set_rejects_aside(Inputs.of(spark, data_dir), new_folder(spark, "screened"))
     return stored.select("id", "status", "missing_column")
 
 
-def normalize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_comments(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Every comment with its typographic marks, listed accents and symbols cleaned up."""
     normalized = normalize_text("comment").alias("normalized_comment")
     return (
@@ -69,13 +69,13 @@ def normalize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def preparation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def preparation_funnel(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """How many rows each preparation filter removes, and how many remain.
 
     One row. ``expanded_rows`` are the kept rows in which expansion changed a word, even if only by
     lower-casing it.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     # Rejected rows lose their text, so the same pass expands only the kept ones.
     texts = cleaning.screen(inputs.read_spread("raw_feedback")).select(
         "status", F.when(has_status(KEPT), F.col("comment")).alias("comment")
@@ -87,9 +87,9 @@ def preparation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_shapes(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The rows and columns of the export, beside those of the training and scored tables."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     raw, training, scored = (
         profiling.table_shape(inputs.read(name)).select(F.lit(name).alias("table_name"), "*")
         for name in ("raw_feedback", "training_feedback", "scored_feedback")
@@ -97,7 +97,7 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.union(training).union(scored)
 
 
-def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_value_profile(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The export's shape, and each column's missing and unreadable values.
 
     One row per column. ``nulls_after_filter`` is what is still missing among the complete rows.
@@ -105,7 +105,7 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.missing_value_profile(_raw(spark, data_dir))
 
 
-def zero_score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_score_comments(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The distinct comments that the supplier left unscored, and how common each one is.
 
     Only complete rows count, and comments must match exactly. Comparing ``zero_score_rows`` with
@@ -116,7 +116,7 @@ def zero_score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return comments.withColumnRenamed("matching_rows", "zero_score_rows")
 
 
-def charset_flagged_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def charset_flagged_comments(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The rows that the character-set filter removes, with the characters that caused it.
 
     ``comment`` is the cleaned text. Unlike ``foreign_run``, ``first_non_ascii`` may be a pound
@@ -131,13 +131,13 @@ def charset_flagged_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def charset_bias_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def charset_bias_check(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Whether dropping comments with foreign characters shifts the mean supplied score."""
     scored = cleaning.drop_sentinel(_complete(spark, data_dir))
     return profiling.cohort_means(scored, SUPPLIER, stays_foreign("comment"))
 
 
-def foreign_char_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def foreign_char_counts(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The characters left in rejected comments, which show what replacements are missing.
 
     One row per code point, ranked by its count within each comment's first non-ASCII run.
@@ -145,58 +145,58 @@ def foreign_char_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.char_frequencies(_flagged(spark, data_dir), "comment")
 
 
-def expand_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
+def expand_abbreviations(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Every comment in lower case, with its shorthand spelled out.
 
     Only whole tokens between white space are replaced, so ``pls,`` stays. A meaning is not expanded
     again.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     meanings, raw = WordTables(inputs).meanings, inputs.read_spread("raw_feedback")
     expanded = language.expand_terms(raw.select("id", "comment"), "comment", meanings, TEXT)
     counted = language.count_shorthand(expanded, "comment", meanings, "replaced_tokens")
     return counted.drop("comment")
 
 
-def expansion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def expansion_audit(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The comments that expansion changed, with the words that it brought in."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     meanings, raw = WordTables(inputs).meanings, inputs.read_spread("raw_feedback")
     expanded = language.expand_terms(raw.select("id", "comment"), "comment", meanings, TEXT)
     return language.expansion_audit(expanded, "comment", TEXT)
 
 
-def abbreviation_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def abbreviation_usage(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The abbreviation sheet with one meaning per word, its conflicts, and each word's use.
 
     ``distinct_meanings`` above 1 marks a conflict, and ``occurrences`` of 0 an entry that no
     comment uses.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     raw = inputs.read_spread("raw_feedback")
     return language.abbreviation_usage(raw, "comment", inputs.read("abbreviations"))
 
 
-def lemmatize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def lemmatize_comments(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Every comment reduced to the base forms of its content words.
 
     Stop words and tokens with numbers go first. A word that the lemma table lacks stays as it is.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     words, raw = WordTables(inputs), inputs.read_spread("raw_feedback")
     return language.lemmatize(
         raw, "comment", words.preparation_stops, words.lemmas, "lemmatized_comment"
     ).select("id", "lemmatized_comment", "kept_tokens")
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).read("raw_feedback")
+def _raw(spark: SparkSession, data_dir: Tables) -> DataFrame:
+    return Inputs.of(spark, data_dir).read("raw_feedback")
 
 
-def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
+def _complete(spark: SparkSession, data_dir: Tables) -> DataFrame:
     return cleaning.drop_incomplete(typed_feedback(spark, data_dir))
 
 
-def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
+def _flagged(spark: SparkSession, data_dir: Tables) -> DataFrame:
     _, flagged = cleaning.split_by_charset(cleaning.drop_sentinel(_complete(spark, data_dir)))
     return flagged.withColumn("comment", normalize_text("comment"))

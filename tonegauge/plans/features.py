@@ -10,34 +10,34 @@ from tonegauge.functions.arrays import pad_ids
 from tonegauge.jobs import train
 from tonegauge.jobs.word_tables import WordTables
 from tonegauge.operators import sequences, splits, tfidf
-from tonegauge.sources.inputs import Inputs
+from tonegauge.sources.inputs import Inputs, Tables
 from tonegauge.sources.workspace import new_folder
 
 
-def assign_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_split(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Every prepared response's place in the train, validation or test set (64/16/20).
 
     The place follows from a hash of the id, so it is the same in every run and for every copy.
     """
-    responses = Inputs(spark, data_dir).read("training_feedback")
+    responses = Inputs.of(spark, data_dir).read("training_feedback")
     return splits.assign_split(responses.select("id", CUSTOMER))
 
 
-def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_shards(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The prepared texts and labels, stored as eight balanced, repeatable shards."""
-    return train.write_shards(Inputs(spark, data_dir), new_folder(spark, "shards"))
+    return train.write_shards(Inputs.of(spark, data_dir), new_folder(spark, "shards"))
 
 
-def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_vocabulary(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The network's vocabulary: the most frequent words of the non-test responses.
 
     At most 19,999 words, numbered from 1 by frequency and then alphabetically.
     """
-    responses = train.split_responses(Inputs(spark, data_dir))
+    responses = train.split_responses(Inputs.of(spark, data_dir))
     return sequences.fit_vocabulary(splits.for_fitting(responses))
 
 
-def encode_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_sequences(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Every prepared comment as a sequence of exactly 100 word ids.
 
     Unknown words are skipped. A longer comment keeps its end, and a shorter one gets zeros in
@@ -47,14 +47,14 @@ def encode_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return _encoded(spark, data_dir).select("id", "split", CUSTOMER, "known_words", padded)
 
 
-def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def vocabulary_coverage(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """How much text of each split the vocabulary limit and the sequence length discard."""
     return sequences.vocabulary_coverage(_encoded(spark, data_dir), "split")
 
 
-def baseline_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_tokens(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Every prepared comment's tokens as the trees see them."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     responses = inputs.read_spread("training_feedback")
     return tfidf.baseline_tokens(responses, WordTables(inputs).baseline_stops).select(
         "id",
@@ -63,7 +63,7 @@ def baseline_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hashed_idf_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def hashed_idf_table(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The inverse document frequency of each hashed feature among the non-test responses.
 
     One row for each of the 20,000 features, with ``idf`` = ln((responses + 1) / (``document_count``
@@ -72,7 +72,7 @@ def hashed_idf_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.idf_table(splits.for_fitting(_counted(spark, data_dir)))
 
 
-def tf_idf_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def tf_idf_features(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The sparse hashed TF-IDF features of every prepared response.
 
     One row per response and feature that occurs in it. Test rows are weighted but not fitted on.
@@ -81,11 +81,11 @@ def tf_idf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.tf_idf(counted, tfidf.idf_table(splits.for_fitting(counted)))
 
 
-def _encoded(spark: SparkSession, data_dir: str) -> DataFrame:
+def _encoded(spark: SparkSession, data_dir: Tables) -> DataFrame:
     ids = sequences.id_lookup(fit_vocabulary(spark, data_dir))
-    return sequences.encode_tokens(train.split_responses(Inputs(spark, data_dir)), ids)
+    return sequences.encode_tokens(train.split_responses(Inputs.of(spark, data_dir)), ids)
 
 
-def _counted(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
+def _counted(spark: SparkSession, data_dir: Tables) -> DataFrame:
+    inputs = Inputs.of(spark, data_dir)
     return tfidf.hashed_tf(train.split_responses(inputs), WordTables(inputs).baseline_stops)

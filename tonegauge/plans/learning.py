@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonegauge.columns import CUSTOMER, SUPPLIER, TEXT
-from tonegauge.jobs import end_to_end, train
+from tonegauge.jobs import aspects, end_to_end, train
 from tonegauge.jobs.word_tables import WordTables
 from tonegauge.models.progress import training_history
 from tonegauge.models.scoring import load_text_cnn, score_text_cnn
@@ -14,84 +14,103 @@ from tonegauge.models.settings import EarlyStopping
 from tonegauge.operators import metrics
 from tonegauge.operators.language import lexicon_polarity
 from tonegauge.operators.splits import for_fitting, held_out
-from tonegauge.sources.inputs import Inputs
+from tonegauge.sources.inputs import Inputs, Tables
 from tonegauge.sources.workspace import new_folder
 
 _EPOCHS_BEFORE_PAUSE = 2
 
 
-def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_score(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The scored table: the held-out fifth with the network's rating and the trees' prediction.
 
     The held-out rows take no part in the vocabulary, the weights or the decision to stop.
     """
-    return train.train_and_score(Inputs(spark, data_dir), new_folder(spark, "scored")).table
+    return train.train_and_score(Inputs.of(spark, data_dir), new_folder(spark, "scored")).table
 
 
-def tune_text_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_run_record(spark: SparkSession, data_dir: Tables) -> DataFrame:
+    """Both models' test errors and the network's learning curve, read back from a stored run.
+
+    The errors are those of the unclipped predictions, for the network at its best epoch.
+    """
+    output = new_folder(spark, "scored")
+    train.train_and_score(Inputs.of(spark, data_dir), output)
+    return train.read_run_record(spark, output)
+
+
+def tune_text_cnn(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Sixteen trials of network settings, each with its agreement with the given scores.
 
     Every trial trains for ten epochs. The best one correlates most with the customers' ratings on
     the test rows.
     """
-    return train.tune(Inputs(spark, data_dir), new_folder(spark, "trials"))
+    return train.tune(Inputs.of(spark, data_dir), new_folder(spark, "trials"))
 
 
-def raw_to_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_to_rankings(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Ranked entities from the raw export, by way of preparation, training and scoring.
 
     Only the held-out responses are ranked, as the network has not learned their ratings.
     """
-    return end_to_end.raw_to_rankings(Inputs(spark, data_dir), new_folder(spark, "stages"))
+    return end_to_end.raw_to_rankings(Inputs.of(spark, data_dir), new_folder(spark, "stages"))
 
 
-def cnn_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def cnn_training_history(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The network's learning curve under early stopping, with its best epoch.
 
     ``loss`` and ``mae`` are measured during an epoch, under dropout, and the ``val`` figures after
     it.
     """
-    fit = train.fit_network(Inputs(spark, data_dir))
+    fit = train.fit_network(Inputs.of(spark, data_dir))
     return training_history(spark, fit.records).drop("run_no")
 
 
-def cnn_resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def cnn_resume_training(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The learning curve of a training that pauses after two epochs and resumes from storage.
 
     The curve equals that of an uninterrupted training; ``run_no`` tells which run did each epoch.
     """
-    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "training")
+    inputs, folder = Inputs.of(spark, data_dir), new_folder(spark, "training")
     pause = EarlyStopping(max_epochs=_EPOCHS_BEFORE_PAUSE)
     train.fit_network(inputs, train.TrainingOptions(stopping=pause, state_folder=folder))
     fit = train.fit_network(inputs, train.TrainingOptions(state_folder=folder))
     return training_history(spark, fit.records).select("epoch", "run_no", "val_loss", "is_best")
 
 
-def cnn_fit_and_score_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def cnn_fit_and_score_all(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Every prepared response scored by a network that is trained, saved and loaded again."""
-    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "network")
+    inputs, folder = Inputs.of(spark, data_dir), new_folder(spark, "network")
     train.fit_and_save(inputs, folder)
     scored = score_text_cnn(train.split_responses(inputs), load_text_cnn(Inputs(spark, folder)))
     return scored.select("id", "split", CUSTOMER, "prediction", "rating")
 
 
-def score_with_saved_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_saved_cnn(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Every prepared comment rated by the saved network, without training."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     texts = inputs.read_spread("training_feedback").select("id", TEXT)
     return score_text_cnn(texts, load_text_cnn(inputs)).drop(TEXT)
 
 
-def gbt_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def aspect_sentiment(spark: SparkSession, data_dir: Tables) -> DataFrame:
+    """The saved network's rating of what each comment says on quality, delivery and service.
+
+    One row per response and aspect that it mentions. Only the sentences with a cue word of the
+    aspect are rated, so praise for the adviser does not hide a complaint about the parcel.
+    """
+    return aspects.rate_aspects(Inputs.of(spark, data_dir), new_folder(spark, "aspects"))
+
+
+def gbt_baseline_scores(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The boosted trees' predictions for the held-out responses."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     scored = train.fit_trees(inputs).transform(held_out(train.split_responses(inputs)))
     return scored.select("id", CUSTOMER, "prediction")
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_comparison(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The network and the trees against the lexicon, the supplier and a constant, on test rows."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     responses = train.split_responses(inputs)
     fit, trees = train.fit_both(inputs)
     rated = lexicon_polarity(held_out(responses), TEXT, WordTables(inputs).lexicon)

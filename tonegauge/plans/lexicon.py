@@ -10,14 +10,14 @@ from tonegauge.jobs.word_tables import WordTables
 from tonegauge.operators import distributions, summaries
 from tonegauge.operators.gaps import LEXICON_PAIRS, absolute_gaps
 from tonegauge.operators.language import lexicon_polarity
-from tonegauge.sources.inputs import Inputs
+from tonegauge.sources.inputs import Inputs, Tables
 from tonegauge.sources.workspace import materialize
 
 _SCORES = (CUSTOMER, SUPPLIER, LEXICON)
 _GAP_BINS = 5
 
 
-def lexicon_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def lexicon_ratings(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each prepared comment's polarity by the word lexicon, and its rating from 1 to 5.
 
     ``polarity`` is the mean over the comment's ``hits`` in the lexicon. A comment without any is
@@ -26,7 +26,7 @@ def lexicon_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rated(spark, data_dir).select("id", "hits", "polarity", F.col(LEXICON).alias("rating"))
 
 
-def lexicon_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def lexicon_baseline_comparison(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """How the lexicon's rating, the supplier's score and the customer's rating agree.
 
     One row per pair of scores, with both means, their distance and their correlation.
@@ -34,13 +34,13 @@ def lexicon_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     return summaries.compare_scores(_rated(spark, data_dir), LEXICON_PAIRS)
 
 
-def negation_rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def negation_rating_shifts(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """How lexicon ratings move when the negations and intensifiers are left in the text.
 
     Preparation drops words such as "not" and "very". Each comment is rated with and without them,
     and there is one row per pair of ratings.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     lexicon, responses = WordTables(inputs).lexicon, inputs.read_spread("training_feedback")
     reduced = lexicon_polarity(responses, TEXT, lexicon, "reduced_rating")
     return (
@@ -50,39 +50,39 @@ def negation_rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lexicon_score_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def lexicon_score_means(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The mean lexicon rating beside the means of the two given scores."""
     return summaries.column_means(_rated(spark, data_dir), _SCORES)
 
 
-def lexicon_gap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def lexicon_gap_counts(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The responses at each distance between the lexicon's rating and the two given scores."""
     values = absolute_gaps(LEXICON_PAIRS)
     counts = distributions.value_counts(_rated(spark, data_dir), values, "gap_name")
     return counts.withColumnRenamed("value", "gap")
 
 
-def lexicon_gap_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def lexicon_gap_histograms(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The distances between the lexicon's rating and the given scores, in five equal bins."""
     values = absolute_gaps(LEXICON_PAIRS)
     bins = dict.fromkeys(values, _GAP_BINS)
     return distributions.histogram(_rated(spark, data_dir), values, bins, "gap_name")
 
 
-def lexicon_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def lexicon_box_stats(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Box-plot figures of the lexicon's rating and the two given scores."""
     values = {name: F.col(name) for name in _SCORES}
     return distributions.box_stats(_rated(spark, data_dir), values, "score_name")
 
 
-def lexicon_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def lexicon_pair_counts(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Every response with how many share each pair of its lexicon rating and given scores."""
     # The rows are read twice, to count and to join, but the text is rated once.
     scores = materialize(_rated(spark, data_dir).select("id", *_SCORES))
     return distributions.pair_counts(scores, LEXICON_PAIRS)
 
 
-def _rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
+def _rated(spark: SparkSession, data_dir: Tables) -> DataFrame:
+    inputs = Inputs.of(spark, data_dir)
     responses = inputs.read_spread("training_feedback")
     return lexicon_polarity(responses, TEXT, WordTables(inputs).lexicon, LEXICON)

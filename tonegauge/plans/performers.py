@@ -11,26 +11,26 @@ from tonegauge.columns import AGENT, CUSTOMER, PREDICTED, SUPPLIER
 from tonegauge.jobs.report import Report, write_report
 from tonegauge.operators import entities, metrics, volume
 from tonegauge.operators.entities import ALL_KINDS, ENTITY_KEY, KIND, STAFF_KINDS, STAT_COLUMNS
-from tonegauge.sources.inputs import Inputs
+from tonegauge.sources.inputs import Inputs, Tables
 from tonegauge.sources.workspace import new_folder
 
 
-def feedback_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feedback_report(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The scorecard of all entities, after the whole report is written and checked.
 
     One row per entity: its statistics, its place in its kind, its half around the median and,
     except for call types, whether it lies in a tail.
     """
-    return write_report(Inputs(spark, data_dir), new_folder(spark, "report"))["scorecard"]
+    return write_report(Inputs.of(spark, data_dir), new_folder(spark, "report"))["scorecard"]
 
 
-def entity_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_rankings(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """All entities, ranked within their kind by mean predicted rating."""
     ranked = entities.rank_entities(_stats(spark, data_dir))
     return ranked.select(*ENTITY_KEY, *STAT_COLUMNS, "place")
 
 
-def median_split_performers(spark: SparkSession, data_dir: str) -> DataFrame:
+def median_split_performers(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The high and low performers around each kind's median, with agents who also manage.
 
     The median is that of the entities' means, whatever their volume. An entity exactly at it is
@@ -39,19 +39,19 @@ def median_split_performers(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.median_split(_stats(spark, data_dir))
 
 
-def top_bottom_performers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_bottom_performers(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The ten best high performers and the ten worst low performers of each kind."""
     extremes = entities.extreme_performers(_stats(spark, data_dir))
     return extremes.select(KIND, "half", "place", "entity", "responses", "mean_score")
 
 
-def cumulative_score_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_score_share(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Staff and departments by ascending mean, with their running share of the summed means."""
     shares = entities.cumulative_share(_stats(spark, data_dir, STAFF_KINDS))
     return shares.select(*ENTITY_KEY, "place", "mean_score", "cumulative_share")
 
 
-def mass_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def mass_cut_points(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The means that cut off the lowest and highest five percent of each kind's summed means.
 
     These are not percentiles. With few entities, even the lowest mean can exceed five percent of
@@ -63,7 +63,7 @@ def mass_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tail_performers(spark: SparkSession, data_dir: str) -> DataFrame:
+def tail_performers(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The staff and departments at or beyond the five-percent cut points.
 
     Entities that tie with a cut point are included, so one can appear on both sides.
@@ -72,38 +72,38 @@ def tail_performers(spark: SparkSession, data_dir: str) -> DataFrame:
     return tails.select(KIND, "side", "entity", "mean_score", "place")
 
 
-def entity_discrepancy_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_discrepancy_rates(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """How often each entity's customers give a rating that contradicts their comment."""
     return entities.discrepancy_rates(_scored(spark, data_dir))
 
 
-def prediction_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_agreement(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """How well each entity's predicted ratings agree with the two given scores."""
     rows = entities.per_entity(_scored(spark, data_dir), [PREDICTED, CUSTOMER, SUPPLIER])
     return metrics.prediction_agreement(rows, PREDICTED, [CUSTOMER, SUPPLIER], ENTITY_KEY)
 
 
-def responses_with_agent_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def responses_with_agent_volume(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Every response with its agent's number of responses and the bands of that number."""
     return volume.attach_volume(_scored(spark, data_dir).select("id", AGENT, PREDICTED))
 
 
-def volume_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_band_stats(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Whether busier agents score differently: agents and mean rating per band of volume.
 
     Bands are 5 and 10 responses wide. A band's mean is over its responses, not over its agents.
     """
-    return Report.of(Inputs(spark, data_dir)).volume_band_stats()
+    return Report.of(Inputs.of(spark, data_dir)).volume_band_stats()
 
 
-def band_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def band_reconciliation(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Whether the volume bands account for every agent and every response."""
     return volume.reconcile_entities(_scored(spark, data_dir), volume_band_stats(spark, data_dir))
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).read("scored_feedback")
+def _scored(spark: SparkSession, data_dir: Tables) -> DataFrame:
+    return Inputs.of(spark, data_dir).read("scored_feedback")
 
 
-def _stats(spark: SparkSession, data_dir: str, kinds: Sequence[str] = ALL_KINDS) -> DataFrame:
+def _stats(spark: SparkSession, data_dir: Tables, kinds: Sequence[str] = ALL_KINDS) -> DataFrame:
     return entities.entity_stats(_scored(spark, data_dir), kinds=kinds)

@@ -5,85 +5,90 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonegauge.columns import CUSTOMER, PREDICTED, SUPPLIER, TREES
+from tonegauge.columns import CUSTOMER, PREDICTED, TREES
 from tonegauge.functions.ratings import finite_or_null, prediction_to_rating
+from tonegauge.jobs.evaluate import RATINGS, Evaluation, write_evaluation
 from tonegauge.jobs.report import Report
 from tonegauge.operators import distributions, gaps, metrics, summaries
 from tonegauge.operators.gaps import PREDICTION_PAIRS
-from tonegauge.sources.inputs import Inputs
+from tonegauge.sources.inputs import Inputs, Tables
+from tonegauge.sources.workspace import new_folder
 
-_SCORES = (CUSTOMER, SUPPLIER, PREDICTED)
-_SIGNED_GAP_BINS = 10
-_ABSOLUTE_GAP_BINS = 5
 
+def evaluate_scored_table(spark: SparkSession, data_dir: Tables) -> DataFrame:
+    """The scorecard of the network and the trees, stored with the evaluation's side tables.
 
-def score_mean_std(spark: SparkSession, data_dir: str) -> DataFrame:
+    A row whose prediction is null, NaN or infinite is left out for that model only. Errors and
+    correlations use the prediction as it is, and the class metrics its nearest rating.
+    """
+    return write_evaluation(
+        Inputs.of(spark, data_dir), new_folder(spark, "evaluation")
+    )["scorecard"]
+
+
+def score_mean_std(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The level and spread of the customer's rating, the supplier's score and the prediction."""
-    return summaries.mean_std_table(_scored(spark, data_dir), _SCORES)
+    return _evaluation(spark, data_dir).score_mean_std()
 
 
-def absolute_gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def absolute_gap_summary(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """How far apart each pair of the three scores lies."""
     return summaries.describe_gaps(_scored(spark, data_dir), gaps.absolute_gaps(PREDICTION_PAIRS))
 
 
-def signed_gap_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def signed_gap_quartiles(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """How much kinder or harsher the two given scores are than the prediction, with quartiles."""
-    scored = _scored(spark, data_dir)
-    summary = distributions.quartile_summary(scored, gaps.signed_gaps(), "gap_name")
-    return summary.withColumnsRenamed({n: f"{n}_gap" for n in ("mean", "stddev", "min", "max")})
+    return _evaluation(spark, data_dir).signed_gap_quartiles()
 
 
-def gap_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_shares(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The responses at each value of every gap, with their percentage of all responses.
 
     ``cs_ps`` and ``is_ps`` are a given score minus the predicted rating. Names that start with
     ``abs`` are distances.
     """
-    return Report.of(Inputs(spark, data_dir)).gap_shares()
+    return _evaluation(spark, data_dir).gap_shares()
 
 
-def score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_correlations(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The correlation matrix of the two given scores and both models' predictions.
 
     One row per ordered pair. A missing or infinite value leaves its row out of its own pairs only.
     """
-    return summaries.correlation_matrix(_scored(spark, data_dir), [*_SCORES, TREES])
+    return _evaluation(spark, data_dir).score_correlations()
 
 
-def gap_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_histograms(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Every gap in bins of equal width: ten for the signed gaps, five for the absolute ones."""
-    signed, absolute = gaps.signed_gaps(), gaps.absolute_gaps(PREDICTION_PAIRS)
-    bins = dict.fromkeys(signed, _SIGNED_GAP_BINS) | dict.fromkeys(absolute, _ABSOLUTE_GAP_BINS)
-    return distributions.histogram(_scored(spark, data_dir), signed | absolute, bins, "gap_name")
+    return _evaluation(spark, data_dir).gap_histograms()
 
 
-def gap_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_density(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """A smooth density curve for each signed gap.
 
     200 evenly spaced points per gap, from its least to its greatest value.
     """
-    return distributions.density_curve(_scored(spark, data_dir), gaps.signed_gaps(), "gap_name")
+    return _evaluation(spark, data_dir).gap_density()
 
 
-def score_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_box_stats(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Box-plot figures of the three scores: quartiles, whiskers and outliers."""
-    values = {name: F.col(name) for name in _SCORES}
+    values = {name: F.col(name) for name in RATINGS}
     return distributions.box_stats(_scored(spark, data_dir), values, "score_name")
 
 
-def scores_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def scores_long(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The three scores as one long table of name and value."""
-    return summaries.scores_long(_scored(spark, data_dir), _SCORES)
+    return summaries.scores_long(_scored(spark, data_dir), RATINGS)
 
 
-def score_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_pair_counts(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Every response with the number of responses that share each of its three score pairs."""
-    scores = _scored(spark, data_dir).select("id", *_SCORES)
+    scores = _scored(spark, data_dir).select("id", *RATINGS)
     return distributions.pair_counts(scores, PREDICTION_PAIRS)
 
 
-def discrepancy_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def discrepancy_responses(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """All responses whose rating contradicts their text.
 
     The customer's rating is three or four points below the predicted one (``rating_harsher``) or
@@ -92,12 +97,12 @@ def discrepancy_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.discrepancy_rows(_scored(spark, data_dir))
 
 
-def discrepancy_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def discrepancy_examples(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Ten repeatable examples of each kind of contradiction between rating and text."""
-    return Report.of(Inputs(spark, data_dir)).discrepancy_examples()
+    return Report.of(Inputs.of(spark, data_dir)).discrepancy_examples()
 
 
-def predictions_to_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def predictions_to_ratings(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The trees' continuous predictions as whole ratings from 1 to 5."""
     return _scored(spark, data_dir).select(
         "id",
@@ -106,7 +111,7 @@ def predictions_to_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_metrics(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The stored predictions' errors against the customers' ratings, beside a constant's.
 
     The constant is the mean rating. Most ratings are 5, so a small error alone says little about a
@@ -122,18 +127,22 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.select("model", "responses", "mse", "rmse", "mae")
 
 
-def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_metrics(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Accuracy and support-weighted precision, recall and F1 of the predicted ratings."""
     return metrics.classification_metrics(_scored(spark, data_dir), CUSTOMER, PREDICTED)
 
 
-def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_counts(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The confusion matrix of the customers' ratings against the predicted ratings.
 
     Off-scale ratings count as the nearest one on the scale. Cells without responses are included.
     """
-    return metrics.confusion_counts(_scored(spark, data_dir), CUSTOMER, PREDICTED)
+    return _evaluation(spark, data_dir).confusion_counts()
+
+
+def _evaluation(spark: SparkSession, data_dir: Tables) -> Evaluation:
+    return Evaluation(_scored(spark, data_dir))
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).read("scored_feedback")
+def _scored(spark: SparkSession, data_dir: Tables) -> DataFrame:
+    return Inputs.of(spark, data_dir).read("scored_feedback")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonegauge.sources.inputs import Inputs
+from tonegauge.sources.inputs import Inputs, Tables
 from tonegauge.sources.workspace import new_folder
 from tonegauge.streaming import export, scored
 from tonegauge.streaming.running import StreamOptions
 
 
-def stream_prepare_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_prepare_feedback(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The prepared responses, appended as the export arrives while rejected rows are set aside."""
     inputs, output, options = _fresh_run(spark, data_dir)
     stream = export.prepare_stream(inputs, f"{output}/prepared", f"{output}/rejected", options)
@@ -30,12 +30,12 @@ def stream_prepare_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_score_with_saved_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_with_saved_cnn(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The export's usable responses, rated by the saved network as they arrive."""
     return export.score_stream(*_fresh_run(spark, data_dir)).result()
 
 
-def stream_daily_department_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_department_scores(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each department's daily mean scores, kept current as the export arrives, late rows too.
 
     A row needs a readable date, a department and both scores, but no comment.
@@ -43,12 +43,12 @@ def stream_daily_department_scores(spark: SparkSession, data_dir: str) -> DataFr
     return export.daily_scores_stream(*_fresh_run(spark, data_dir)).result()
 
 
-def stream_entity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_entity_stats(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each entity's rating statistics, kept current as scored responses arrive."""
     return scored.entity_stats_stream(*_fresh_run(spark, data_dir)).result()
 
 
-def stream_discrepancy_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_discrepancy_alerts(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """One alert for each arriving response whose rating contradicts its text.
 
     A repeated delivery raises no second alert, and a corrected version withdraws none.
@@ -56,6 +56,6 @@ def stream_discrepancy_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.alerts_stream(*_fresh_run(spark, data_dir)).result()
 
 
-def _fresh_run(spark: SparkSession, data_dir: str) -> tuple[Inputs, str, StreamOptions]:
+def _fresh_run(spark: SparkSession, data_dir: Tables) -> tuple[Inputs, str, StreamOptions]:
     folder = new_folder(spark, "stream")
-    return Inputs(spark, data_dir), f"{folder}/output", StreamOptions(f"{folder}/checkpoint")
+    return Inputs.of(spark, data_dir), f"{folder}/output", StreamOptions(f"{folder}/checkpoint")

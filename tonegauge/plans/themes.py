@@ -8,54 +8,54 @@ from pyspark.sql import functions as F
 from tonegauge.jobs.report import Report
 from tonegauge.jobs.word_tables import WordTables
 from tonegauge.operators import gaps, phrases, terms
-from tonegauge.sources.inputs import Inputs
+from tonegauge.sources.inputs import Inputs, Tables
 
 
-def top_terms_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_terms_by_sentiment(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The twenty most frequent words of negative and of positive feedback.
 
     Feedback is negative at a predicted rating of 1 or 2, and positive at 4 or 5.
     """
-    return Report.of(Inputs(spark, data_dir)).top_terms_by_sentiment()
+    return Report.of(Inputs.of(spark, data_dir)).top_terms_by_sentiment()
 
 
-def gap_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_ngram_counts(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The words, pairs and triples of comments whose rating contradicts their text.
 
     Single characters are skipped, stop words are not, and no n-gram spans two comments.
     """
-    rows = gaps.contradictions(Inputs(spark, data_dir).read("scored_feedback"))
+    rows = gaps.contradictions(Inputs.of(spark, data_dir).read("scored_feedback"))
     return terms.ngram_counts(rows, "gap_group")
 
 
-def gap_ngram_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_ngram_weights(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The 200 leading words, pairs and triples of each kind of contradiction, with weights."""
-    return Report.of(Inputs(spark, data_dir)).gap_ngram_weights()
+    return Report.of(Inputs.of(spark, data_dir)).gap_ngram_weights()
 
 
-def gap_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_collocations(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The word pairs that belong together in each of the four large gaps.
 
     A pair is listed if its log-likelihood ratio exceeds 30. Stop words and numbers take no part,
     and a plural counts as its singular where both occur.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     rows = gaps.contradictions(inputs.read("scored_feedback"))
     pairs = phrases.collocations(rows, "gap", WordTables(inputs).phrase_stops)
     return pairs.withColumn("gap", F.col("gap").cast("int"))
 
 
-def gap_key_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_key_phrases(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The 200 key words and phrases of each of the four large gaps, with their weights.
 
     A pair that belongs together is one term, and its occurrences no longer count for its words.
     """
-    return Report.of(Inputs(spark, data_dir)).gap_key_phrases()
+    return Report.of(Inputs.of(spark, data_dir)).gap_key_phrases()
 
 
-def entity_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_complaint_terms(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The twenty most frequent words in each entity's negative feedback."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     segmented = gaps.in_segments(inputs.read("scored_feedback"))
     negative = segmented.where(F.col("segment") == "negative")
     return terms.entity_terms(negative, WordTables(inputs).term_stops)
