@@ -45,7 +45,7 @@ class Training:
     Each feature has ``2 ** hash_bits`` rows of weights. Texts are hashed into shards of about
     ``shard_tokens``. The shards of a wave descend side by side from the same weights, and their
     average starts the next wave; a wave has ``wave_shards`` shards until there are ``max_waves``,
-    and grows from then on. The counts of the ``broadcast_words`` most frequent words go to every
+    and grows from then on. The counts of up to ``broadcast_words`` frequent words go to every
     task, and those of all others are joined.
     """
 
@@ -93,11 +93,7 @@ def fit_language_model(
         F.xxhash64(id_col, text_col).alias("draw"), text_or_empty(text_col).alias("text")
     )
     counts = materialize(_count_words(texts.select("text")))
-    ends = F.sum(F.when(F.col("word") == _END_WORD, F.col("count")))
-    total, distinct, ends = (
-        figure or 0 for figure in counts.agg(F.sum("count"), F.count("*"), ends).first()
-    )
-    frequent = _frequent_words(counts, ends, training.broadcast_words)
+    total, distinct, frequent = _summarize(counts, training.broadcast_words)
 
     ranked = frequent.counts[: maxent.RARE]
     class_mass = np.bincount(maxent.class_of(np.arange(len(ranked))), ranked + 1, maxent.CLASSES)
@@ -111,7 +107,8 @@ def fit_language_model(
         sharded = texts.withColumn("shard", F.pmod("draw", F.lit(shards)))
         encoded = _encode(sharded.where(F.col("shard") % waves == wave), frequent)
         trained = _train_shards(encoded, weights, priors, training.learning_rate)
-        weights = _average(trained, shards)
+        averaged = _average(trained, shards)
+        weights = averaged if len(averaged) else weights
     return LanguageModel(counts, total, distinct, frequent, priors, weights)
 
 
@@ -199,10 +196,22 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _frequent_words(counts: DataFrame, ends: int, most: int) -> FrequentWords:
-    ranked = counts.where(F.col("word") != _END_WORD).orderBy(F.desc("count"), "word")
-    top = ranked.limit(most).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    return FrequentWords(np.append(_END_WORD, top["word"]), np.append(ends, top["count"]))
+def _summarize(counts: DataFrame, most: int) -> tuple[int, int, FrequentWords]:
+    """All tokens, the distinct ones, and at most ``most`` frequent words, none seen only once.
+
+    A histogram of the counts gives the cut, so the vocabulary is never sorted.
+    """
+    level, is_end = F.floor(8 * F.log2("count")), F.col("word") == _END_WORD
+    figures = (F.count("*"), F.sum("count"), F.sum(F.when(is_end, F.col("count")).otherwise(0)))
+    distinct, total, ends, cut = 0, 0, 0, math.inf
+    for at, words, tokens, texts in sorted(counts.groupBy(level).agg(*figures).collect())[::-1]:
+        distinct, total, ends = distinct + words, total + tokens, ends + texts
+        if at > 0 and distinct <= most:
+            cut = at
+    top = counts.where(~is_end & (level >= cut)).toArrow()
+    top = top.sort_by([("count", "descending"), ("word", "ascending")])
+    words, times = np.append(_END_WORD, top["word"]), np.append(ends, top["count"])
+    return total, distinct, FrequentWords(words, times)
 
 
 def _encode(texts: DataFrame, frequent: FrequentWords) -> DataFrame:
