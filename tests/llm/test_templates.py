@@ -30,7 +30,8 @@ LAYOUTS = {
     "</div><div class=q4><h1>{title}</h1>{body}<p class=q5>Tell a friend</p>{comments}</div>",
     "apart": "<div><h1>{title}</h1></div><div>{advert}</div><div>{body}</div>"
     "<div>{comments}</div><div>{notice}</div>",
-    "table": "<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}</table></form>",
+    "table": "<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<p>Print this page"
+    "<td>{advert}</table></form>",
 }
 
 

@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 # A slot that occurs several times on a page, as reader comments do, weighs this much less.
 _REPEAT_DISCOUNT = 4
+# A line among the paragraphs must be on this many pages, and missing from none, to be fixed.
+_PAGES_FOR_A_LINE = 8
 
 
 class Token(NamedTuple):
@@ -34,7 +36,8 @@ def build_template(tokens: list[Token]) -> dict:
     A class is valid where its tokens hang together in the tree: each is in the class of its parent
     if the two share a vector, and otherwise starts a class nested in its parent's, together with
     the siblings that share its vector. Tokens that merely coincide are thereby split. A text is
-    fixed only in the class of its own element, so a line that many articles repeat is not.
+    fixed only if it shares the vector of its own element or slot, so a line that many articles
+    repeat is not.
     """
     by_id = {
         token.token: token for token in sorted(tokens, key=lambda token: (token.depth, token.token))
@@ -52,11 +55,11 @@ def build_template(tokens: list[Token]) -> dict:
         top: found for top, found in members.items() if any(token.kind != "text" for token in found)
     }
 
-    fixed = [
-        token
-        for token in tokens
-        if token.kind == "text" and class_of[token.token] == class_of[token.parent]
-    ]
+    def is_fixed(text: Token) -> bool:
+        with_slot = text.vector == by_id[text.slot].vector and text.pages >= _PAGES_FOR_A_LINE
+        return with_slot or class_of[text.token] == class_of[text.parent]
+
+    fixed = [token for token in tokens if token.kind == "text" and is_fixed(token)]
     main, fixed = _main_slot(
         [token for token in by_id.values() if token.kind == "container"], fixed
     )
