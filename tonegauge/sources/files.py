@@ -70,6 +70,13 @@ def data_file_sizes(spark: SparkSession, pattern: str) -> Iterator[int]:
                 yield status.getLen()
 
 
+def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files under a folder and their bytes, in a single request."""
+    system, location = resolve(spark, folder)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def finished_at(spark: SparkSession, table_path: str) -> int | None:
     """When Spark finished writing a table, in epoch milliseconds; ``None`` if it never did."""
     system, marker = resolve(spark, f"{table_path}/_SUCCESS")
