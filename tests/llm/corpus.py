@@ -22,8 +22,8 @@ ODD_TEXTS = (
     "ONE",
     "two words",
     "  two\t\twords\n",
-    "Ünïcode ÜNÏCODE 😀 漢字 é",
-    "no break wide space \x1c\x00 line end\u0085",
+    "Ünïcode ÜNÏCODE 😀 漢字 e\u0301",
+    "no\u00a0break wide\u2003space \x1c\x00 line\u2028end\u0085",
     "a a a a a a a a",
     "x\n\nx\n \nx\r\nx",
     "# * $ % & | < > it's <|endoftext|>",

@@ -14,9 +14,8 @@ LABELS = "doc_id long, quality int"
 
 
 def write_tables(spark, folder, docs, labels):
-    with_clashing_columns(small_table(spark, docs, SCHEMA)).write.parquet(
-        f"{folder}/documents.parquet"
-    )
+    table = with_clashing_columns(small_table(spark, docs, SCHEMA))
+    table.write.parquet(f"{folder}/documents.parquet")
     small_table(spark, labels, LABELS).write.parquet(f"{folder}/labels.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 

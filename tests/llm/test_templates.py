@@ -102,14 +102,14 @@ def test_the_sample_gives_exactly_its_articles(spark, sample_dir):
     ("page", "text"),
     [
         ("just text", "just text"),
-        ("<p> a \n\t b&nbsp;&amp;&#x1F600;&lt;p&gt; 1 < 2 </P>", "a b &😀<p> 1 < 2"),
+        ("<p> a \n\t b&nbsp;&amp;&#x1F600;&lt;p&gt; 1 < 2 </P>", "a b\u00a0&😀<p> 1 < 2"),
         ("<p>un<b>bro</b>ken<br>next<p><a title='a > b'>link</a> on", "unbroken\nnext\nlink on"),
         ("<title>t</title><script>'</p><p>x'</script><style>p{}</style><!-- <p>c --><p>y", "y"),
         ("<p>a<span hidden>b<span>c</span>d</span>e<button>f</button>", "ae"),
         ("<div>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table>f</div>", "a\nb\nc\nd\ne\nf"),
         ("<nav><a>only a menu</a></nav>", ""),
         ("<p>cut <a href='", "cut"),
-        ("<p>&#" + "9" * 5000 + ";", "�"),
+        ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
     ids=range(10),

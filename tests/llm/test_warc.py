@@ -72,9 +72,8 @@ def test_nulls_line_breaks_and_repeated_rows(spark, tmp_path):
     twice = (1, "http://a.example/\r\nWARC-Type: x", NOON, "a\nb", EVERY_BYTE)
     rows = round_trip(spark, tmp_path / "crawl", [twice, twice, (None,) * 5]).collect()
     found = sorted(((r.capture_id, r.target_uri, r.response.payload) for r in rows), key=repr)
-    assert found == [
-        (1, "http://a.example/%0D%0AWARC-Type: x", EVERY_BYTE)
-    ] * 2 + [(None, None, b"")]
+    escaped = (1, "http://a.example/%0D%0AWARC-Type: x", EVERY_BYTE)
+    assert found == [escaped, escaped, (None, None, b"")]
 
 
 def test_an_empty_table_gives_no_rows(spark, tmp_path):

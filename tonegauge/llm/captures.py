@@ -37,9 +37,8 @@ def archive_captures(captures: DataFrame, folder: str, min_revisit_bytes: int =
         "capture_id", "url", "fetched_at", "content_type", payload.alias("payload")
     )
     identity = F.struct("capture_id", "url", F.unix_micros("fetched_at"), "content_type", "digest")
-    rows = fields.withColumn("digest", F.sha2("payload", 256)).withColumn(
-        "key", F.md5(F.to_json(identity))
-    )
+    digested = fields.withColumn("digest", F.sha2("payload", 256))
+    rows = digested.withColumn("key", F.md5(F.to_json(identity)))
 
     # Revisits are found from digests alone, so payloads move only if revisits are too many to send.
     large = rows.where(F.octet_length("payload") >= min_revisit_bytes)

@@ -39,9 +39,8 @@ def build_template(tokens: list[Token]) -> dict:
     fixed only if it shares the vector of its own element or slot, so a line that many articles
     repeat is not.
     """
-    by_id = {
-        token.token: token for token in sorted(tokens, key=lambda token: (token.depth, token.token))
-    }
+    tokens = sorted(tokens, key=lambda token: (token.depth, token.token))
+    by_id = {token.token: token for token in tokens}
     class_of: dict[int | None, int | None] = {None: None}
     started: dict[tuple, int] = {}
     members: dict[int, list[Token]] = defaultdict(list)
@@ -60,9 +59,7 @@ def build_template(tokens: list[Token]) -> dict:
         return with_slot or class_of[text.token] == class_of[text.parent]
 
     fixed = [token for token in tokens if token.kind == "text" and is_fixed(token)]
-    main, fixed = _main_slot(
-        [token for token in by_id.values() if token.kind == "container"], fixed
-    )
+    main, fixed = _main_slot([token for token in tokens if token.kind == "container"], fixed)
     return {
         "classes": [
             {

@@ -118,9 +118,9 @@ def rebalance(
         if sizes[slot]:
             insort(held[shard], (sizes[slot], slot))
 
-    for slot in sorted(
-        range(len(sizes)), key=lambda slot: (shard_of[slot] >= shards, -sizes[slot])
-    ):
+    # The slots of shards that are gone come last, largest first.
+    order = sorted(range(len(sizes)), key=lambda slot: (shard_of[slot] >= shards, -sizes[slot]))
+    for slot in order:
         stays = shard_of[slot] < shards or not sizes[slot]
         place(slot, shard_of[slot] % shards if stays else loads.index(min(loads)))
     while (gap := max(loads) - min(loads)) > tolerance * sum(loads) / shards:

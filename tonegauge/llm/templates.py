@@ -48,9 +48,8 @@ def deduce_templates(
     host take no part.
     """
     token_schema, template_schema = map(StructType.fromDDL, (_TOKEN_FIELDS, _TEMPLATE_FIELDS))
-    token_type, template_type = pa.struct(to_arrow_schema(token_schema)), to_arrow_schema(
-        template_schema
-    )
+    token_type = pa.struct(to_arrow_schema(token_schema))
+    template_type = to_arrow_schema(template_schema)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "html", 4 * MEGABYTE):
@@ -61,9 +60,8 @@ def deduce_templates(
             yield pa.RecordBatch.from_struct_array(pa.array(found, token_type))
 
     def nest(key: tuple[pa.Scalar, ...], frequent: pa.Table) -> pa.Table:
-        template = build_template(
-            [Token(**row) for row in frequent.select(Token._fields).to_pylist()]
-        )
+        rows = frequent.select(Token._fields).to_pylist()
+        template = build_template([Token(**row) for row in rows])
         return pa.Table.from_pylist([{"host": key[0].as_py(), **template}], template_type)
 
     hosted = pages.select(
