@@ -67,9 +67,8 @@ def plain_mentions(folder):
         sentences = list(map(reduced, re.split(r"[\n!?]|\.(?![0-9])", row["comment"])))
         for aspect, cues in DEFAULT_CUES.items():
             if found := [text for text in sentences if set(text.split(" ")) & set(cues)]:
-                yield row["id"], row["department"], row[
-                    "survey_score"
-                ], aspect, len(found), " ".join(found)
+                carried = (row["id"], row["department"], row["survey_score"])
+                yield *carried, aspect, len(found), " ".join(found)
 
 
 @pytest.mark.parametrize("plans", [None, "large_table_plans"])

@@ -57,9 +57,8 @@ def test_top_terms(spark, sample_dir, scored):
 def test_ngram_weights(spark, sample_dir, scored):
     counts = defaultdict(Counter)
     for row, n in product(scored, (1, 2, 3)):
-        gap, terms = row[GIVEN] - row[PREDICTED], re.findall(
-            r"\w\w+", row["expanded_comment"].lower()
-        )
+        gap = row[GIVEN] - row[PREDICTED]
+        terms = re.findall(r"\w\w+", row["expanded_comment"].lower())
         if abs(gap) in (3, 4):
             grams = (" ".join(terms[at : at + n]) for at in range(len(terms) - n + 1))
             counts["rating_kinder" if gap > 0 else "rating_harsher", n].update(grams)
@@ -184,9 +183,8 @@ def test_absolute_gaps(spark, sample_dir, scored):
 def test_density(spark, sample_dir, scored, name):
     gaps = np.array([row[PAIRS[name][0]] - row[PREDICTED] for row in scored])
     width, grid = gaps.std(ddof=1) * len(gaps) ** -0.2, np.linspace(gaps.min(), gaps.max(), 200)
-    kernels = np.exp(-(((grid[:, None] - gaps) / width) ** 2) / 2) / (
-        width * math.sqrt(2 * math.pi)
-    )
+    distances = (grid[:, None] - gaps) / width
+    kernels = np.exp(-(distances**2) / 2) / (width * math.sqrt(2 * math.pi))
     curve = scores.gap_density(spark, sample_dir).where(f"gap_name = '{name}'")
     assert [row.density for row in sorted(curve.collect())] == pytest.approx(kernels.mean(axis=1))
 
