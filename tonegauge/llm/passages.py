@@ -3,8 +3,8 @@
 Units are normalised and hashed, their digests are grouped over the whole corpus, the earliest
 ranked occurrence of each stays and the others are cut out. Whole lines are the first kind of unit.
 They cannot show a passage that was pasted into the middle of a line, so runs of words are the
-second kind. Only runs whose anchor occurs twice are hashed, which spares most of the corpus and
-misses none.
+second kind. These are first compared a stretch at a time. Single runs are hashed only where two
+stretches share their anchor but differ, which spares most of the corpus and misses none.
 """
 
 from __future__ import annotations
@@ -16,17 +16,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonegauge.functions.arrays import bind
 from tonegauge.llm import units
 from tonegauge.llm.batches import MEGABYTE, bounded
 from tonegauge.llm.frames import free_name, join_side
-from tonegauge.operators.sizing import Measured, measure
+from tonegauge.operators.sizing import measure
+from tonegauge.sources.workspace import materialize
 
 # Documents in the order in which they may keep a unit. A hash of the text tells apart different
 # rows with one id.
 _DOCUMENT = ("rank", "doc_id", "variant")
 _UNIT_SCHEMA = (
     "rank long, doc_id long, variant int, start int, end int, digest long, "
-    "is_anchor boolean, later boolean, shared boolean"
+    "detail long, later boolean, mixed boolean, leads boolean"
 )
 _SPANS = "array<struct<start:long,end:long>>"
 _BATCH_BYTES = 4 * MEGABYTE
@@ -68,11 +70,12 @@ def remove_repeated_passages(
         document.alias("of"), F.col(text_col).alias("text")
     ).select("of.*", "text")
 
-    findings = _repeated_lines_and_anchors(texts, line_words, passage_words)
-    doomed = findings.table.select(*_DOCUMENT, F.inline("lines"))
+    findings = materialize(_repeated_units(texts, line_words, passage_words))
+    doomed = findings.select(*_DOCUMENT, F.inline("repeats"))
     if passage_words is not None:
         doomed = doomed.unionByName(_repeated_passages(texts, findings, passage_words))
-    cuts = measure(_merge_spans(doomed, passage_words or line_words))
+    merged = _merged(F.struct("start", "end")).alias("spans")
+    cuts = measure(doomed.groupBy(*_DOCUMENT).agg(merged))
 
     owner, spans, result = (free_name(docs, name) for name in ("owner", "spans", "result"))
     per_document = join_side(cuts).select(
@@ -93,82 +96,82 @@ def remove_repeated_passages(
     )
 
 
-def _repeated_lines_and_anchors(
-    texts: DataFrame, line_words: int, passage_words: int | None
-) -> Measured:
-    """Per document: its ``lines`` that came before, and ``suspects`` for repeated passages."""
+def _repeated_units(texts: DataFrame, line_words: int, passage_words: int | None) -> DataFrame:
+    """Per document: its ``repeats``, and as ``suspects`` where other repeated runs could start."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", _BATCH_BYTES):
-            lines, anchors = units.lines_and_anchors(batch["text"], line_words, passage_words)
-            yield _unit_rows(batch, lines, is_anchor=False)
-            yield _unit_rows(batch, anchors, is_anchor=True)
-
-    is_anchor, span = F.col("is_anchor"), F.struct("start", "end")
-    grouped = _group_digests(texts.mapInArrow(run, _UNIT_SCHEMA))
-    found = grouped.where(F.col("later") | (is_anchor & F.col("shared")))
-    return measure(
-        found.groupBy(*_DOCUMENT).agg(
-            F.collect_set(F.when(~is_anchor, span)).alias("lines"),
-            F.collect_set(F.when(is_anchor, span)).alias("suspects"),
+            for found in units.lines_and_stretches(batch["text"], line_words, passage_words):
+                yield _unit_rows(batch, found)
+
+    group = Window.partitionBy("digest", "apart")
+    lowest, highest = F.min("detail").over(group), F.max("detail").over(group)
+    differs = F.bool_or("mixed").over(group) | (lowest < highest)
+    rows = _mark_later(texts.mapInArrow(run, _UNIT_SCHEMA)).withColumn("mixed", differs)
+    starts = F.struct("start", (F.col("end") - (passage_words or 1) + 1).alias("end"))
+    return (
+        rows.where("later OR mixed")
+        .groupBy(*_DOCUMENT)
+        .agg(
+            _merged(F.when(F.col("later"), F.struct("start", "end"))).alias("repeats"),
+            _merged(F.when(~F.col("later"), starts)).alias("suspects"),
         )
     )
 
 
-def _repeated_passages(texts: DataFrame, findings: Measured, passage_words: int) -> DataFrame:
+def _repeated_passages(texts: DataFrame, findings: DataFrame, passage_words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", _BATCH_BYTES):
-            found = units.passages(batch["text"], batch["suspects"], batch["lines"], passage_words)
-            yield _unit_rows(batch, found, is_anchor=False)
+            yield _unit_rows(batch, units.passages(batch["text"], batch["suspects"], passage_words))
 
-    suspects = texts.join(join_side(findings), list(_DOCUMENT))
-    grouped = _group_digests(suspects.mapInArrow(run, _UNIT_SCHEMA))
-    return grouped.where("later").select(*_DOCUMENT, "start", "end")
+    suspects = measure(findings.where("size(suspects) > 0").drop("repeats"))
+    rows = texts.join(join_side(suspects), list(_DOCUMENT)).mapInArrow(run, _UNIT_SCHEMA)
+    return _mark_later(rows).where("later").select(*_DOCUMENT, "start", "end")
 
 
-def _unit_rows(batch: pa.RecordBatch, found: units.Units, is_anchor: bool) -> pa.RecordBatch:
+def _unit_rows(batch: pa.RecordBatch, found: units.Units) -> pa.RecordBatch:
     documents = np.column_stack([batch[name].to_numpy() for name in _DOCUMENT])
     row_order = np.unique(documents, axis=0, return_inverse=True)[1].ravel()
-    later, shared = units.repeats_in_batch(found, row_order)
     return pa.record_batch(
         {
             **{name: batch[name].take(found.row) for name in _DOCUMENT},
             "start": found.start.astype(np.int32),
             "end": found.end.astype(np.int32),
             "digest": found.digest.view(np.int64),
-            "is_anchor": np.full(len(later), is_anchor),
-            "later": later,
-            "shared": shared,
+            "detail": found.detail.view(np.int64),
+            **units.compare_in_batch(found, row_order),
         }
     )
 
 
-def _group_digests(rows: DataFrame) -> DataFrame:
-    """Extend ``later`` and ``shared`` from each batch to the whole corpus.
+def _mark_later(rows: DataFrame) -> DataFrame:
+    """Group the digests of the whole corpus, and mark every unit but the earliest as ``later``.
 
-    A unit that its own batch already showed to be a repeat stays out of its digest's group. So
-    even the commonest unit puts only one row per batch into one task.
+    Only the unit that leads a digest in its batch joins that digest's group. The others are
+    already marked and stay ``apart``, so the commonest line puts one row per batch into a task.
     """
-    apart = F.when(F.col("later"), F.col("doc_id"))
-    group = Window.partitionBy("digest", "is_anchor", apart).orderBy(*_DOCUMENT, "start")
-    return rows.withColumns(
-        {
-            "later": F.col("later") | (F.rank().over(group) > 1),
-            "shared": F.col("shared") | F.lead("start").over(group).isNotNull(),
-        }
+    order = [*_DOCUMENT, "start"]
+    equal = Window.partitionBy("digest", "apart", "detail").orderBy(*order)
+    return (
+        rows.withColumn("apart", F.when(~F.col("leads"), F.col("doc_id")))
+        .repartition("digest", "apart")
+        .withColumn("later", F.col("later") | (F.rank().over(equal) > 1))
     )
 
 
-def _merge_spans(spans: DataFrame, overlap: int) -> DataFrame:
-    """Each document's spans. Long ones that start close together overlap, and travel as one."""
-    is_long = F.col("end") - F.col("start") >= overlap
-    cell = F.when(is_long, -1 - F.floor(F.col("start") / overlap)).otherwise(F.col("start"))
-    return (
-        spans.groupBy(*_DOCUMENT, cell)
-        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-        .groupBy(*_DOCUMENT)
-        .agg(F.collect_list("span").alias("spans"))
-    )
+def _merged(span: Column) -> Column:
+    """An aggregate: the union of one document's spans, as few spans as possible."""
+
+    def union(starts: Column, ends: Column) -> Column:
+        def is_gap(end: Column, start: Column) -> Column:
+            return F.coalesce(end < start, F.lit(True))
+
+        opening = F.filter(starts, lambda start, at: is_gap(F.get(ends, at - 1), start))
+        closing = F.filter(ends, lambda end, at: is_gap(end, F.get(starts, at + 1)))
+        return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+
+    starts, ends = (F.sort_array(F.collect_list(span[side])) for side in ("start", "end"))
+    return bind(starts, lambda first: bind(ends, lambda last: union(first, last)))
 
 
 def _cut(text: Column, spans: Column) -> Column:

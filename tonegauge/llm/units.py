@@ -16,20 +16,24 @@ from tonegauge.llm.batches import mix, offsets_of, ranges, split_words, window_h
 
 
 class Units(NamedTuple):
-    """Spans ``[start, end)`` of the words of the batch's rows, each with a digest of its words."""
+    """Spans ``[start, end)`` of the words of the batch's rows.
+
+    Units with the same ``digest`` are compared. They are equal if their ``detail`` is too.
+    """
 
     row: np.ndarray
     start: np.ndarray
     end: np.ndarray
     digest: np.ndarray
+    detail: np.ndarray
 
 
-def lines_and_anchors(texts: pa.Array, line_words: int, passage_words: int | None):
-    """The lines with at least ``line_words`` words, and the anchors of all passages.
+def lines_and_stretches(texts: pa.Array, line_words: int, passage_words: int | None) -> list[Units]:
+    """The lines with at least ``line_words`` words, and the stretches that cover all passages.
 
     A passage's anchor is the least hash of a run of half its length inside it, so equal passages
-    have equal anchors wherever they start. Successive passages mostly share their anchor: its
-    span gives the first words of those that do.
+    have equal anchors wherever they start. Successive passages with one anchor form a stretch. Its
+    digest is the anchor, and its detail covers all its passages.
     """
     lines = pc.split_pattern(texts, "\n")
     words = split_words(lines.flatten())
@@ -38,47 +42,55 @@ def lines_and_anchors(texts: pa.Array, line_words: int, passage_words: int | Non
 
     long_enough = np.flatnonzero(np.diff(line_offsets) >= line_words)
     starts, ends = line_offsets[long_enough], line_offsets[long_enough + 1]
-    digests = [
-        xxhash.xxh3_64_intdigest(hashes[a:b]) for a, b in zip(starts.tolist(), ends.tolist())
-    ]
+    digests = [xxhash.xxh3_64_intdigest(hashes[start:end]) for start, end in zip(starts, ends)]
     line_units = _located(offsets, starts, ends, np.array(digests, np.uint64))
     if passage_words is None:
-        return line_units, Units(*(part[:0] for part in line_units))
+        return [line_units]
 
     run = (passage_words + 1) // 2
     runs = window_hashes(hashes, run)
-    least = _sliding_minimum(runs, passage_words - run + 1)
     counts = np.maximum(np.diff(offsets) - passage_words + 1, 0)
     firsts = ranges(offsets[:-1], counts)
-    anchors = least[firsts]
+    anchors, opening = _sliding_minimum(runs, passage_words - run + 1)[firsts], runs[firsts]
     changes = np.ones(len(firsts) + 1, bool)
-    # In a periodic text an equal run takes over when the anchor leaves; that is a new occurrence.
-    changes[1:-1] = (anchors[1:] != anchors[:-1]) | (runs[firsts] == anchors)[:-1]
+    # In a periodic text an equal run takes over when the anchor leaves; that is a new stretch.
+    changes[1:-1] = (anchors[1:] != anchors[:-1]) | (opening == anchors)[:-1]
     changes[offsets_of(counts)] = True
     edges = np.flatnonzero(changes)
     begin, last = edges[:-1], edges[1:] - 1
-    return line_units, _located(offsets, firsts[begin], firsts[last] + 1, mix(anchors[begin]))
+    stretches = _located(offsets, firsts[begin], firsts[last] + passage_words, mix(anchors[begin]))
+    whole = mix(mix(opening) + runs[firsts + passage_words - run])
+    return [line_units, stretches._replace(detail=np.add.reduceat(whole, begin))]
 
 
-def passages(texts: pa.Array, suspects: pa.Array, gone: pa.Array, passage_words: int) -> Units:
-    """The passages that start in a span of ``suspects`` and lie in no span that is ``gone``."""
+def passages(texts: pa.Array, suspects: pa.Array, passage_words: int) -> Units:
+    """The passages that start in one of their row's ``suspects`` spans."""
     words = split_words(texts)
-    digests = window_hashes(words.hashes(), passage_words)
-    wanted = _covered(suspects, words.offsets, 0) & ~_covered(
-        gone, words.offsets, passage_words - 1
-    )
-    starts = np.flatnonzero(wanted)
-    return _located(words.offsets, starts, starts + passage_words, digests[starts])
+    first, after = (part.to_numpy() for part in suspects.flatten().flatten())
+    base = np.repeat(words.offsets[:-1], suspects.value_lengths().to_numpy())
+    starts = ranges(base + first, after - first)
+    digests = window_hashes(words.hashes(), passage_words)[starts]
+    return _located(words.offsets, starts, starts + passage_words, digests)
 
 
-def repeats_in_batch(units: Units, row_order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which units have an earlier equal in the batch, and which have an earlier or a later one."""
-    distinct, group = np.unique(units.digest, return_inverse=True)
+def compare_in_batch(units: Units, row_order: np.ndarray) -> dict[str, np.ndarray]:
+    """What the batch alone shows about each unit.
+
+    It is ``later`` than an equal one, its digest is ``mixed`` among unequal ones, or it ``leads``
+    the batch's units with that digest.
+    """
     position = row_order[units.row] << 32 | units.start
-    earliest = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, group, position)
-    later = position > earliest[group]
-    return later, np.bincount(group[later], minlength=len(distinct))[group] > 0
+
+    def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distinct, group = np.unique(keys, return_inverse=True)
+        earliest = np.full(len(distinct), np.iinfo(np.int64).max)
+        np.minimum.at(earliest, group, position)
+        return group, position == earliest[group]
+
+    group, leads = grouped(units.digest)
+    is_first = grouped(units.digest + units.detail)[1] if units.detail.any() else leads
+    mixed = np.bincount(group[is_first & ~leads], minlength=len(group))[group] > 0
+    return {"later": ~is_first, "mixed": mixed, "leads": leads}
 
 
 def cut_text(text: str, starts: np.ndarray, ends: np.ndarray) -> dict:
@@ -104,9 +116,9 @@ def cut_text(text: str, starts: np.ndarray, ends: np.ndarray) -> dict:
     return {"text": "".join(pieces) + text[kept_from:], "spans": spans, "words": int(gone.sum())}
 
 
-def _located(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray, digests) -> Units:
+def _located(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> Units:
     row = np.searchsorted(offsets, starts, "right") - 1
-    return Units(row, starts - offsets[row], ends - offsets[row], digests)
+    return Units(row, starts - offsets[row], ends - offsets[row], keys, np.zeros_like(keys))
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -118,15 +130,6 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _covered(spans: pa.Array, offsets: np.ndarray, shortened_by: int) -> np.ndarray:
-    """For each word of the batch, whether one of its row's spans holds it."""
-    flat = spans.flatten()
-    base = np.repeat(offsets[:-1], spans.value_lengths().to_numpy())
-    starts = base + flat.field("start").to_numpy()
-    ends = np.maximum(starts, base + flat.field("end").to_numpy() - shortened_by)
-    return _depth(starts, ends, offsets[-1]) > 0
-
-
 def _depth(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
     return np.cumsum(steps[:-1])
