@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 
 from tonegauge.llm.batches import MEGABYTE, bounded, offsets_of, ranges
 from tonegauge.llm.best_fit import best_fit
-from tonegauge.llm.frames import free_name, text_or_empty
-from tonegauge.llm.tokenizing import BatchEncoder
+from tonegauge.llm.frames import text_or_empty
+from tonegauge.llm.tokenizing import BatchEncoder, merge_ranks
 from tonegauge.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -55,16 +55,16 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    path = Path(tokenizer_path or default_tokenizer())
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    definition = Path(tokenizer_path or default_tokenizer()).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast((definition, merge_ranks(definition)))
     keys = list(keys)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = None
-        for batch in bounded(batches, text_col, 48 * MEGABYTE):
-            encoder = encoder or BatchEncoder(definition.value)
+        for batch in bounded(batches, text_col, 16 * MEGABYTE):
+            encoder = encoder or BatchEncoder(*shared.value)
             ids, offsets = encoder.encode(batch[text_col])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-sizes // capacity)
@@ -72,14 +72,16 @@ def cut_pieces(
             piece = ranges(np.zeros_like(counts), counts)
             ends = sizes[row] - (counts[row] - 1 - piece) * capacity
             lengths = np.minimum(ends, capacity)
-            buffers = [None, *map(pa.py_buffer, (offsets_of(lengths * _ID_BYTES), ids.astype("<u4", copy=False)))]
+            parts = (offsets_of(lengths * _ID_BYTES), ids.astype("<u4", copy=False))
+            buffers = [None, *map(pa.py_buffer, parts)]
+            packed = pa.Array.from_buffers(pa.large_binary(), len(row), buffers)
             yield pa.record_batch(
                 {
                     **{name: batch[name].take(row) for name in keys},
                     "piece": piece.astype(np.int32),
                     "start": ends - lengths,
                     "length": lengths,
-                    "ids": pa.Array.from_buffers(pa.large_binary(), len(row), buffers).cast(pa.binary()),
+                    "ids": packed.cast(pa.binary()),
                 }
             )
 
@@ -105,18 +107,18 @@ def pack_pieces(
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     groups = max(1, math.ceil(pieces.count() / group_pieces))
-    group, keys = free_name(pieces, "group"), list(keys)
     order = [("length", "descending"), *((name, "ascending") for name in keys)]
 
-    def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.drop_columns(group).sort_by(order)
+    def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        rows = pa.Table.from_struct_array(group["row"]).sort_by(order)
         bins, offsets = np.array(list(best_fit(rows["length"].to_pylist(), capacity))).T
         rows = rows.append_column("sequence_id", pa.array(bins * groups + key[0].as_py()))
         return rows.append_column("offset", pa.array(offsets))
 
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
-    grouped = pieces.withColumn(group, F.pmod(F.xxhash64(*keys, "length"), F.lit(groups)))
-    return grouped.groupBy(group).applyInArrow(pack, schema)
+    number = F.pmod(F.xxhash64(*keys, "length"), F.lit(groups))
+    grouped = pieces.select(number.alias("group"), F.struct("*").alias("row")).groupBy("group")
+    return grouped.applyInArrow(pack, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -128,7 +130,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .select(
             "sequence_id",
             "length",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate(
+                "parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
+            ).alias("ids"),
             F.col("parts.offset").alias("boundaries"),
         )
     )

@@ -3,54 +3,86 @@
 from __future__ import annotations
 
 import json
+import re
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from tonegauge.llm.batches import offsets_of
 
+# How a byte-level tokenizer splits text before it merges.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _WORDS_PER_STRING = 64
-_STRINGS_PER_CALL = 256
+_LONGEST_RANKED_STRING = 4096
+
+
+def merge_ranks(definition: str) -> tuple[dict[bytes, int], dict[str, int]] | None:
+    """The ids of a plain byte-level BPE by their bytes, and its added tokens; else ``None``."""
+    spec = json.loads(definition)
+    if not _is_plain_byte_bpe(spec):
+        return None
+    # Byte-level vocabularies spell visible bytes as themselves, and the others from U+0100 on.
+    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 32]
+    as_bytes = {256 + number: byte for number, byte in enumerate(hidden)}
+    added = {token["content"]: token["id"] for token in spec["added_tokens"]}
+    ranks = {
+        token.translate(as_bytes).encode("latin-1"): number
+        for token, number in spec["model"]["vocab"].items()
+        if token not in added
+    }
+    return ranks, added
 
 
 class BatchEncoder:
-    """Gives the ids of a ``tokenizers`` definition, without added special tokens.
+    """Gives the ids of a ``tokenizers`` definition, without adding special tokens.
 
-    A byte-level tokenizer never merges across the blank that starts a word. For such a one, texts
-    are cut there and each distinct piece of a batch is encoded only once.
+    Given its ``merge_ranks``, two things make that several times faster. Such a tokenizer never
+    merges across the blank that starts a word, so texts are cut there and each distinct piece of a
+    batch is encoded once. And ``tiktoken`` applies the same merges to the pieces, except where the
+    two libraries could disagree: at added tokens, very long words and code points from U+0800 on.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        spec = json.loads(definition)
-        added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self._by_word = _splits_at_blanks(spec)
-        if not self._by_word:
+    def __init__(self, definition: str, ranked: tuple[dict, dict] | None) -> None:
+        self._definition, self._merger = definition, None
+        if ranked is None:
             return
-        vocabulary = spec["model"]["vocab"]
-        self._token_bytes = np.zeros(max((vocabulary | added).values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._token_bytes[list(added.values())] = [len(content.encode()) for content in added]
+        ranks, added = ranked
+        self._merger = tiktoken.Encoding(
+            "ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+        self._unusual = re.compile("|".join(["[^\0-\u07ff]", *map(re.escape, added)]))
+        spelled = ranks | {content.encode(): number for content, number in added.items()}
+        self._token_bytes = np.zeros(max(spelled.values()) + 1, np.int32)
+        self._token_bytes[list(spelled.values())] = list(map(len, spelled))
         self._starts_word = np.arange(256) > 32
         self._starts_word[[*_WIDE_SPACE_LEADS, *(content.encode()[0] for content in added)]] = False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids laid end to end, and where each text's ids start. No text may be null."""
-        if not self._by_word:
+        if not self._merger:
             return self._encode_each(texts)
         data, text_offsets = _bytes_of(texts)
         is_cut = self._word_starts(data)
+        # A blank that ends a text does not belong to the first word of the next.
+        is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = _strings(data, cuts).dictionary_encode()
         ids = self._encode_words(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words per call, and tell their ids apart by the bytes that these cover."""
         data, offsets = _bytes_of(words)
@@ -62,36 +94,43 @@ class BatchEncoder:
         return pa.LargeListArray.from_arrays(np.searchsorted(covered, offsets), ids)
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        parts = []
-        for first in range(0, len(texts), _STRINGS_PER_CALL):
-            strings = texts.slice(first, _STRINGS_PER_CALL).to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts += [np.array(encoding.ids, np.uint32) for encoding in encoded]
+        parts = [self._encode_one(text.as_py()) for text in texts]
         offsets = offsets_of(np.fromiter(map(len, parts), np.int64))
         return np.concatenate([np.empty(0, np.uint32), *parts]), offsets
 
+    def _encode_one(self, text: str) -> np.ndarray:
+        if self._merger and len(text) <= _LONGEST_RANKED_STRING and not self._unusual.search(text):
+            return self._merger.encode_to_numpy(text, disallowed_special=())
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         """For each byte position and the end: whether a blank followed by a word is there."""
         starts = np.zeros(len(data) + 1, bool)
-        starts[:-2] = ((data[:-1] == 32) | (data[:-1] == 10)) & self._starts_word[data[1:]]
+        blanks = np.flatnonzero((data[:-1] == 32) | (data[:-1] == 10))
+        starts[blanks] = self._starts_word[data[1:][blanks]]
         return starts
 
 
-def _splits_at_blanks(spec: dict) -> bool:
+def _is_plain_byte_bpe(spec: dict) -> bool:
     splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
-    return (
+    if not (
         spec["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and "merges" in model
-        and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(
             token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
             for token in spec["added_tokens"]
         )
-    )
+    ):
+        return False
+    # Ids can stand for ranks only if the tokens after the 256 bytes are the merges, in order.
+    added = {token["content"] for token in spec["added_tokens"]}
+    tokens = sorted(model["vocab"].keys() - added, key=model["vocab"].get)
+    return tokens[256:] == ["".join(merge).replace(" ", "") for merge in model["merges"]]
 
 
 def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
