@@ -149,7 +149,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, text_col: str = "text
 
     others = docs.drop(text_col, *SCORE_COLUMNS).columns
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    carried = F.struct(*[docs[docs.columns.index(name)] for name in others], train_tokens)
+    carried = F.struct(*[f"`{name.replace('`', '``')}`" for name in others], train_tokens)
     rows = docs.select(carried.alias("carried"), text_or_empty(text_col).alias("text"))
     fields = "n_tokens long, known long, log_counts double, lift double, rare array<long>"
     scored = rows.mapInArrow(run, StructType([rows.schema["carried"], *StructType.fromDDL(fields)]))
