@@ -41,6 +41,8 @@ def bounded(
             last = max(first + 1, np.searchsorted(ends, ends[first] + most_bytes, "right") - 1)
             yield batch.slice(first, last - first)
             first = last
+    # The worker lives on for other tasks, which should not find its memory taken.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

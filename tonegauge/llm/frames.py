@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonegauge.operators.sizing import Measured
@@ -10,6 +10,19 @@ from tonegauge.operators.sizing import Measured
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 1024 * 1024
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    Its default of 64 MB is held several times over, on both sides, by every running task. The
+    setting stays for the session and changes no result.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def text_or_empty(name: str) -> Column:
     """The text column, with null read as the empty text."""

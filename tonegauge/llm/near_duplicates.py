@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tonegauge.llm import shingles
 from tonegauge.llm.batches import MEGABYTE, bounded, split_words
 from tonegauge.llm.components import connected_components, relabel
-from tonegauge.llm.frames import join_side, matching, text_or_empty
+from tonegauge.llm.frames import join_side, limit_batch_bytes, matching, text_or_empty
 from tonegauge.llm.shingles import CHUNK_SYMBOLS, SYMBOL_BITS
 from tonegauge.operators.joins import attach_totals
 from tonegauge.operators.sizing import Measured, measure
@@ -136,6 +136,7 @@ def keep_one_per_group(
 
 def sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each ``(doc_id, text)``: the size and digest of its set, and its signature's chunks."""
+    limit_batch_bytes(texts.sparkSession)
     width, chunks = similarity.shingle_words, similarity.chunks
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

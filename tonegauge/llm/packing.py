@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tonegauge.llm.batches import MEGABYTE, bounded, offsets_of, ranges
 from tonegauge.llm.best_fit import best_fit
-from tonegauge.llm.frames import text_or_empty
+from tonegauge.llm.frames import limit_batch_bytes, text_or_empty
 from tonegauge.llm.tokenizing import BatchEncoder, merge_ranks
 from tonegauge.sources.workspace import materialize
 
@@ -55,6 +55,7 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
+    limit_batch_bytes(docs.sparkSession)
     definition = Path(tokenizer_path or default_tokenizer()).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast((definition, merge_ranks(definition)))
     keys = list(keys)
@@ -63,7 +64,7 @@ def cut_pieces(
         # Spark already runs a task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = None
-        for batch in bounded(batches, text_col, 16 * MEGABYTE):
+        for batch in bounded(batches, text_col, 4 * MEGABYTE):
             encoder = encoder or BatchEncoder(*shared.value)
             ids, offsets = encoder.encode(batch[text_col])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tonegauge.functions.arrays import bind
 from tonegauge.llm import units
 from tonegauge.llm.batches import MEGABYTE, bounded
-from tonegauge.llm.frames import free_name, join_side
+from tonegauge.llm.frames import free_name, join_side, limit_batch_bytes
 from tonegauge.operators.sizing import measure
 from tonegauge.sources.workspace import materialize
 
@@ -31,7 +31,7 @@ _UNIT_SCHEMA = (
     "detail long, later boolean, mixed boolean, leads boolean"
 )
 _SPANS = "array<struct<start:long,end:long>>"
-_BATCH_BYTES = 4 * MEGABYTE
+_BATCH_BYTES = 2 * MEGABYTE
 
 
 def remove_repeated_passages(
@@ -59,6 +59,7 @@ def remove_repeated_passages(
     """
     if line_words < 1 or (passage_words is not None and passage_words < 1):
         raise ValueError("line_words and passage_words must be positive")
+    limit_batch_bytes(docs.sparkSession)
     rank = F.col(rank_col).cast("long") if rank_col else F.lit(0).cast("long")
     document = F.struct(
         F.coalesce(rank, F.lit(np.iinfo(np.int64).max)).alias("rank"),
