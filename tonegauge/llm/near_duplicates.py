@@ -77,9 +77,9 @@ def near_duplicate_groups(
     the one ``kept``.
 
     A null or wordless text has no shingles and is linked with nothing. A row without an id is
-    linked with nothing either: it is kept, with a null component. Rows that share an id share a
-    component. Texts of any length are used whole, other columns are ignored, and an empty table
-    gives no rows.
+    linked with nothing either: it is kept, with a null component. Rows that share an id are each
+    returned, and their links all count for that id. Texts of any length are used whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text")
@@ -220,9 +220,14 @@ def _link_across_blocks(
     within: Measured,
     similarity: Similarity,
 ) -> Measured | None:
-    """Compare two blocks wherever a bucket spans both and still holds different groups."""
-    labelled = blocks.table.select("doc_id", "block", F.col("doc_id").alias("label"))
-    entries = buckets.join(join_side(measure(relabel(labelled, within))), "doc_id")
+    """Compare two blocks wherever a bucket spans both and still holds different groups.
+
+    The members of one group in one block form a cell and travel together, so blocks are paired up
+    by their cells and not by their documents.
+    """
+    unlinked = blocks.table.select("doc_id", "block", F.col("doc_id").alias("label"))
+    labelled = measure(relabel(unlinked, within))
+    entries = buckets.join(join_side(labelled), "doc_id").select("key", "block", "label")
     spans = entries.groupBy("key").agg(
         (F.min("label") < F.max("label")).alias("mixed"),
         (F.min("block") < F.max("block")).alias("split"),
@@ -231,28 +236,28 @@ def _link_across_blocks(
     unsettled = measure(spans.where("mixed AND split").select("key", "n"))
     if not unsettled.rows:
         return None
-    entries = measure(attach_totals(entries, unsettled, ["key"], "n").drop("n", "first")).table
+    entries = attach_totals(entries, unsettled, ["key"], "n")
+    cells = measure(entries.groupBy("key", "block", "label").count()).table
 
     # A bucket's largest group need not meet itself, so it visits only the blocks of the others.
     largest = (
-        entries.groupBy("key", "label")
-        .count()
+        cells.groupBy("key", "label")
+        .agg(F.sum("count").alias("members"))
         .groupBy("key")
-        .agg(F.max_by("label", "count").alias("largest"), F.sum("count").alias("n"))
-    )
-    entries = attach_totals(entries, measure(largest), ["key"], "n")
-    entries = entries.withColumn("in_largest", F.col("label") == F.col("largest"))
-    visitors = F.when(F.col("in_largest"), F.lit([False])).otherwise(F.lit([False, True]))
-    hosts = entries.select(
-        "key", F.col("block").alias("host"), F.explode(visitors).alias("in_largest")
+        .agg(F.max_by("label", "members").alias("largest"), F.sum("members").alias("n"))
     )
+    cells = attach_totals(cells, measure(largest), ["key"], "n")
+    cells = cells.withColumn("in_largest", F.col("label") == F.col("largest"))
+    welcome = F.when(F.col("in_largest"), F.lit([False])).otherwise(F.lit([False, True]))
+    hosts = cells.select("key", "block", F.explode(welcome)).toDF("key", "host", "in_largest")
     visits = (
-        entries.join(hosts.distinct(), ["key", "in_largest"])
+        cells.join(hosts.distinct(), ["key", "in_largest"])
         .where(F.col("block") != F.col("host"))
-        .select("doc_id", "label", F.sort_array(F.array("block", "host")).alias("task"))
+        .select("block", "label", F.sort_array(F.array("block", "host")).alias("task"))
         .distinct()
     )
-    return _confirm(candidates.join(join_side(measure(visits)), "doc_id"), similarity)
+    texts = candidates.join(join_side(labelled), ["doc_id", "block"])
+    return _confirm(texts.join(join_side(measure(visits)), ["block", "label"]), similarity)
 
 
 def _confirm(rows: DataFrame, similarity: Similarity) -> Measured:
