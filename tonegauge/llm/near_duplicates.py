@@ -227,26 +227,24 @@ def _link_across_blocks(
     """
     unlinked = blocks.table.select("doc_id", "block", F.col("doc_id").alias("label"))
     labelled = measure(relabel(unlinked, within))
-    entries = buckets.join(join_side(labelled), "doc_id").select("key", "block", "label")
-    spans = entries.groupBy("key").agg(
-        (F.min("label") < F.max("label")).alias("mixed"),
-        (F.min("block") < F.max("block")).alias("split"),
-        F.count("*").alias("n"),
+    entries = buckets.join(join_side(labelled), "doc_id")
+    cells = measure(entries.groupBy("key", "block", "label").count()).table
+    spans = (
+        cells.groupBy("key", "label")
+        .agg(F.sum("count").alias("n"), F.min("block").alias("low"), F.max("block").alias("high"))
+        .groupBy("key")
+        .agg(
+            ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("is_unsettled"),
+            F.max_by("label", "n").alias("largest"),
+            F.sum("n").alias("n"),
+        )
     )
-    unsettled = measure(spans.where("mixed AND split").select("key", "n"))
+    unsettled = measure(spans.where("is_unsettled"))
     if not unsettled.rows:
         return None
-    entries = attach_totals(entries, unsettled, ["key"], "n")
-    cells = measure(entries.groupBy("key", "block", "label").count()).table
 
     # A bucket's largest group need not meet itself, so it visits only the blocks of the others.
-    largest = (
-        cells.groupBy("key", "label")
-        .agg(F.sum("count").alias("members"))
-        .groupBy("key")
-        .agg(F.max_by("label", "members").alias("largest"), F.sum("members").alias("n"))
-    )
-    cells = attach_totals(cells, measure(largest), ["key"], "n")
+    cells = attach_totals(cells, unsettled, ["key"], "n")
     cells = cells.withColumn("in_largest", F.col("label") == F.col("largest"))
     welcome = F.when(F.col("in_largest"), F.lit([False])).otherwise(F.lit([False, True]))
     hosts = cells.select("key", "block", F.explode(welcome)).toDF("key", "host", "in_largest")
