@@ -6,6 +6,7 @@ from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql.types import StructType
 
 from tests.helpers import assert_same_rows, rows_of, settings
@@ -100,6 +101,17 @@ def test_a_cluster_gets_no_machine_local_folder():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_single_machine_falls_back_to_the_sessions_own_folder():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    folder = workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert chosen == [folder]
+    assert folder.startswith(SparkFiles.getRootDirectory())
+
+
 @pytest.fixture
 def keyed(spark, tmp_path):
     schema = StructType.fromDDL(VERSIONS)
