@@ -17,7 +17,7 @@ from tonegauge.errors import DataQualityError, LocationError
 from tonegauge.jobs import train
 from tonegauge.limits import FILTER_WEIGHTS
 from tonegauge.models.cnn import fit_text_cnn
-from tonegauge.models.epochs import Network, train_epoch
+from tonegauge.models.epochs import Network, train_epoch, train_next_wave
 from tonegauge.models.examples import deal, store_examples
 from tonegauge.models.scoring import JoinedCnnModel, TextCnnModel, load_text_cnn, score_text_cnn
 from tonegauge.models.settings import CnnSettings, EarlyStopping, Sharding
@@ -87,6 +87,28 @@ def test_a_resumed_training_equals_an_uninterrupted_one(fit, responses, tmp_path
         run(3, responses.withColumn(LABEL, F.col(LABEL) + 1))
 
 
+def test_a_training_stopped_within_an_epoch_repeats_no_wave(responses, tmp_path, monkeypatch):
+    def run(**state):
+        return fit_text_cnn(responses, SMALL, EarlyStopping(max_epochs=1), TWO_WAVES, **state)
+
+    begun = []
+
+    def stop_once(examples, so_far, epoch):
+        begun.append(so_far[0].waves)
+        if begun == [0, 1]:
+            raise InterruptedError
+        return train_next_wave(examples, so_far, epoch)
+
+    whole = run()
+    monkeypatch.setattr("tonegauge.models.cnn.train_next_wave", stop_once)
+    with pytest.raises(InterruptedError):
+        run(state_folder=str(tmp_path), waves_per_state=1)
+    resumed = run(state_folder=str(tmp_path), waves_per_state=1)
+    assert begun == [0, 1, 1]
+    assert (resumed.best.loss, resumed.best.mae) == (whole.best.loss, whole.best.mae)
+    assert_same_rows(predictions(resumed.model, responses), predictions(whole.model, responses))
+
+
 def test_saving_and_loading_changes_no_prediction(spark, fit, responses, tmp_path):
     fit.model.save(str(tmp_path))
     loaded = load_text_cnn(Inputs(spark, str(tmp_path)))

@@ -65,26 +65,38 @@ class Network:
 
 @dataclass(frozen=True)
 class EpochResult:
-    """A network after an epoch, with its mean squared and absolute errors during that epoch."""
+    """A network after the first ``waves`` of an epoch, and their part of its mean errors."""
 
     network: Network
-    loss: float
-    mae: float
+    loss: float = 0.0
+    mae: float = 0.0
+    waves: int = 0
 
 
 def train_epoch(examples: Examples, networks: Sequence[Network], epoch: int) -> list[EpochResult]:
     """Train each network once on all train rows. The networks share the Spark jobs."""
-    networks = [Network(network.settings, network.weights.copy()) for network in networks]
-    errors = np.zeros((len(networks), 2))
-    for wave in range(examples.waves):
-        for piece in _train_wave(examples, networks, epoch, wave):
-            rows, values = _unpack(piece)
-            networks[piece["network"]].weights[rows] = values
-            # Block 0 holds the padding, which every shard sees.
-            if piece["block"] == 0:
-                errors[piece["network"]] += piece["squared_error"], piece["absolute_error"]
-    means = (errors / examples.train_rows).tolist()
-    return [EpochResult(network, *mean) for network, mean in zip(networks, means)]
+    results = [EpochResult(network) for network in networks]
+    for _ in range(examples.waves):
+        results = train_next_wave(examples, results, epoch)
+    return results
+
+
+def train_next_wave(
+    examples: Examples, so_far: Sequence[EpochResult], epoch: int
+) -> list[EpochResult]:
+    """Take networks that have come equally far in an epoch through one more wave."""
+    wave = so_far[0].waves
+    networks = [Network(done.network.settings, done.network.weights.copy()) for done in so_far]
+    errors = np.array([(done.loss, done.mae) for done in so_far])
+    for piece in _train_wave(examples, networks, epoch, wave):
+        rows, values = _unpack(piece)
+        networks[piece["network"]].weights[rows] = values
+        # Block 0 holds the padding, which every shard sees.
+        if piece["block"] == 0:
+            totals = np.array([piece["squared_error"], piece["absolute_error"]])
+            errors[piece["network"]] += totals / examples.train_rows
+    means = errors.tolist()
+    return [EpochResult(network, *mean, wave + 1) for network, mean in zip(networks, means)]
 
 
 def _train_wave(
