@@ -119,8 +119,18 @@ def lemmatize(
     df: DataFrame, text: str, stops: TokenLookup, lemmas: TokenLookup, output: str
 ) -> DataFrame:
     """Reduce ``text`` to the base forms of its content words; count them in ``kept_tokens``."""
-    content = content_tokens(df, text, stops, "_words")
-    reduced = lemmas.map_tokens(content, F.col("_words"), "_words", _value_or_token)
+
+    def lemma_unless_stop(token: Column, found: Column) -> Column:
+        return F.when(found["first"].isNull(), _value_or_token(token, found["second"]))
+
+    if stops.needs_join and lemmas.needs_join:
+        # Joining the two word tables first spares the rows a second explode and shuffle.
+        both, tokens = stops.paired_with(lemmas), alphabetic_tokens(F.col(text))
+        masked = both.map_tokens(df, tokens, "_words", lemma_unless_stop)
+        reduced = masked.withColumn("_words", F.array_compact("_words"))
+    else:
+        content = content_tokens(df, text, stops, "_words")
+        reduced = lemmas.map_tokens(content, F.col("_words"), "_words", _value_or_token)
     return reduced.withColumns(
         {output: F.array_join("_words", " "), "kept_tokens": F.array_size("_words")}
     ).drop("_words")

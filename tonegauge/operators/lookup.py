@@ -41,6 +41,18 @@ class TokenLookup:
         entries = table.select(F.col(word).alias("token"), value.alias("value"))
         self._entries = entries.where("token IS NOT NULL")
 
+    @property
+    def needs_join(self) -> bool:
+        """Whether the table is beyond the inline limits."""
+        return self._inline_finder is None
+
+    def paired_with(self, other: TokenLookup) -> TokenLookup:
+        """One lookup for two tables. A word's value has its ``first`` and its ``second`` value."""
+        first = self._entries.distinct().toDF("token", "first")
+        second = other._entries.distinct().toDF("token", "second")
+        both = first.join(second, "token", "full")
+        return TokenLookup(both, "token", F.struct("first", "second"))
+
     def map_tokens(
         self, df: DataFrame, tokens: Column, output: str, combine: Combine = lambda _, value: value
     ) -> DataFrame:
