@@ -1,0 +1,27 @@
+"""What remains when the last step of replacing a table fails."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from tests.helpers import rows_of
+from tonegauge.errors import LocationError
+from tonegauge.sources.tables import overwrite_table
+
+
+def test_the_new_rows_outlive_a_failed_copy(spark, tmp_path, monkeypatch):
+    path, save = str(tmp_path / "table"), DataFrameWriter.save
+    overwrite_table(spark.range(1), path)
+
+    def save_elsewhere(writer, target):
+        if target == path:
+            raise OSError("no space left")
+        save(writer, target)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_elsewhere)
+    with pytest.raises(LocationError) as failure:
+        overwrite_table(spark.range(5, 7), path)
+    (rescued,) = tmp_path.glob("table-rescued-*")
+    assert rescued.name in str(failure.value)
+    assert rows_of(spark.read.parquet(str(rescued))) == [(5,), (6,)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -108,8 +109,9 @@ def overwrite_table(
     """Replace the rows and the schema of the table at ``path``, and return it as stored.
 
     An old table is not touched until the new rows are stored beside it and ``verify`` has accepted
-    them, so a failed computation or check leaves it as it was. A path that holds anything but a
-    table is refused, so a mistyped one loses no files.
+    them, so a failed computation or check leaves it as it was. If copying them over it fails, they
+    stay beside it, and the error says where. A path that holds anything but a table is refused, so
+    a mistyped one loses no files.
     """
     spark = df.sparkSession
     require_storable(df.schema, fmt)
@@ -122,7 +124,8 @@ def overwrite_table(
         if verify:
             verify(staged)
         if files.exists(spark, path):
-            return _write(staged, path, fmt, partition_by)
+            with _rescuing(spark, aside, path):
+                return _write(staged, path, fmt, partition_by)
         files.rename(spark, aside, path)
     return read_path(spark, path, fmt, df.schema)
 
@@ -172,6 +175,17 @@ def _beside(spark: SparkSession, path: str) -> Iterator[str]:
         yield f"{folder}/rows"
 
 
+@contextmanager
+def _rescuing(spark: SparkSession, staged: str, path: str) -> Iterator[None]:
+    """Keep the ``staged`` rows if replacing ``path`` fails, since its old rows may be gone."""
+    try:
+        yield
+    except Exception as error:
+        rescued = f"{files.qualified(spark, path)}-rescued-{uuid.uuid4().hex}"
+        files.rename(spark, staged, rescued)
+        raise LocationError(f"replacing {path} failed; its new rows are in {rescued}") from error
+
+
 def _holds_table_or_nothing(spark: SparkSession, path: str) -> bool:
     if path.rstrip("/").rpartition(".")[2] in FILE_FORMATS or files.is_finished(spark, path):
         return True
