@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonegauge.operators.sizing import Measured
+from tonegauge.operators.sizing import Measured, measure
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 1024 * 1024
+# A group with more than this many times its share is crowded.
+_CROWDED = 2
 
 
 def limit_batch_bytes(spark: SparkSession) -> None:
@@ -54,3 +58,25 @@ def matching(rows: DataFrame, key: Column, keys: Measured, how: str) -> DataFram
     """
     listed = free_name(rows, "listed")
     return rows.join(join_side(keys).toDF(listed), key == F.col(listed), how)
+
+
+def deal_into_groups(
+    stored: DataFrame, draw: Column, load: Column, group_load: int
+) -> tuple[DataFrame, int]:
+    """The rows as ``(group, row)`` in groups of about ``group_load``, and the number of groups.
+
+    The hash ``draw`` picks a row's group, whatever the partitioning. Where equal draws crowd a
+    group, its rows are dealt over all groups by their place in the table instead. The table must
+    therefore be a stored one, so that a repeated task deals alike.
+    """
+    rows = stored.select(draw.alias("draw"), load.alias("load"), F.struct("*").alias("row"))
+    groups = max(1, math.ceil((rows.agg(F.sum("load")).first()[0] or 0) / group_load))
+    rows, group = rows.withColumn("group", F.pmod("draw", F.lit(groups))), F.col("group")
+    if groups > _CROWDED:
+        loads = rows.groupBy("group").agg(F.sum("load").alias("crowd"))
+        crowded = measure(loads.where(F.col("crowd") > _CROWDED * group_load))
+        if crowded.rows:
+            by_place = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))
+            rows = rows.withColumn("by_place", by_place).join(join_side(crowded), "group", "left")
+            group = F.when(F.col("crowd").isNull(), group).otherwise(F.col("by_place"))
+    return rows.select(group.alias("group"), "row"), groups

@@ -7,7 +7,6 @@ is shuffled.
 
 from __future__ import annotations
 
-import math
 import os
 from collections.abc import Iterator, Sequence
 from pathlib import Path
@@ -20,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tonegauge.llm.batches import MEGABYTE, bounded, offsets_of, ranges
 from tonegauge.llm.best_fit import best_fit
-from tonegauge.llm.frames import limit_batch_bytes, text_or_empty
+from tonegauge.llm.frames import deal_into_groups, limit_batch_bytes, text_or_empty
 from tonegauge.llm.tokenizing import BatchEncoder, merge_ranks
 from tonegauge.sources.workspace import materialize
 
@@ -100,14 +99,15 @@ def pack_pieces(
 
     Pieces are hashed by their ``keys`` into groups of about ``group_pieces``. Each group is a fair
     sample of the lengths and is packed by one task, at the cost of about one sequence per group.
-    Equal lengths go in the order of their keys, so the layout does not depend on partitioning.
+    Equal lengths go in the order of their keys, so the layout does not depend on partitioning,
+    unless pieces with one key and length crowd a group. They are then spread over all groups.
 
     ``length`` must lie between 1 and ``capacity``. Repeated rows and null keys are packed like any
     others. The two new columns replace input columns of the same names; other columns pass
     through. An empty table gives no rows.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
-    groups = max(1, math.ceil(pieces.count() / group_pieces))
+    dealt, groups = deal_into_groups(pieces, F.xxhash64(*keys, "length"), F.lit(1), group_pieces)
     order = [("length", "descending"), *((name, "ascending") for name in keys)]
 
     def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
@@ -117,23 +117,20 @@ def pack_pieces(
         return rows.append_column("offset", pa.array(offsets))
 
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
-    number = F.pmod(F.xxhash64(*keys, "length"), F.lit(groups))
-    grouped = pieces.select(number.alias("group"), F.struct("*").alias("row")).groupBy("group")
-    return grouped.applyInArrow(pack, schema)
+    return dealt.groupBy("group").applyInArrow(pack, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """A row per sequence: its ``length``, its ``ids`` and the ``boundaries`` where pieces start."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(F.sum("length").alias("length"), parts)
         .select(
             "sequence_id",
             "length",
-            F.aggregate(
-                "parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
-            ).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.offset").alias("boundaries"),
         )
     )
