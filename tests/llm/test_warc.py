@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import random
 import zlib
 from datetime import UTC, datetime
 
@@ -20,9 +21,9 @@ NOON = datetime(2024, 5, 1, 12, tzinfo=UTC)
 EVERY_BYTE = bytes(range(256))
 
 
-def round_trip(spark, folder, rows):
+def round_trip(spark, folder, rows, **options):
     captures = with_clashing_columns(small_table(spark, rows, SCHEMA)).repartition(2)
-    archive_captures(captures, str(folder))
+    archive_captures(captures, str(folder), **options)
     transactions = assemble_transactions(with_clashing_columns(read_records(spark, str(folder))))
     capture_id = header_value(F.get("metadata", 0)["fields"], "capture-id").cast("long")
     numbered = materialize(transactions.withColumn("capture_id", capture_id))
@@ -53,9 +54,8 @@ def test_every_payload_comes_back_and_copies_are_stored_once(spark, tmp_path, re
 
 def test_files_have_a_gzip_member_per_record_even_for_a_huge_payload(spark, tmp_path):
     payload = EVERY_BYTE * 70_000
-    (row,) = round_trip(
-        spark, tmp_path / "crawl", [(1, "http://a.example", NOON, None, payload)]
-    ).collect()
+    rows = [(1, "http://a.example", NOON, None, payload)]
+    (row,) = round_trip(spark, tmp_path / "crawl", rows).collect()
     assert row.response.payload == payload
     data, records = b"".join(path.read_bytes() for path in tmp_path.glob("crawl/*.warc.gz")), []
     while data:
@@ -68,6 +68,16 @@ def test_files_have_a_gzip_member_per_record_even_for_a_huge_payload(spark, tmp_
     assert all(one.startswith(b"WARC/1.1\r\n") and one.endswith(b"\r\n\r\n") for one in records)
 
 
+def test_a_task_starts_a_new_file_when_one_is_full(spark, tmp_path):
+    sizes = [30_000 if n % 5 == 0 else 900 for n in range(100)]
+    payloads = {n: random.Random(n).randbytes(size) for n, size in enumerate(sizes)}
+    rows = [(n, "http://a.example", NOON, None, payload) for n, payload in payloads.items()]
+    found = round_trip(spark, tmp_path / "crawl", rows, file_bytes=64_000)
+    assert dict(found.select("capture_id", "response.payload").collect()) == payloads
+    written = [path.stat().st_size for path in tmp_path.glob("crawl/*.warc.gz")]
+    assert 32_000 < max(written) < 64_000 + 31_000
+
+
 def test_nulls_line_breaks_and_repeated_rows(spark, tmp_path):
     twice = (1, "http://a.example/\r\nWARC-Type: x", NOON, "a\nb", EVERY_BYTE)
     rows = round_trip(spark, tmp_path / "crawl", [twice, twice, (None,) * 5]).collect()
@@ -88,14 +98,12 @@ def record(kind, name, block, *concurrent):
 
 
 def test_records_are_joined_in_either_direction_and_across_files(spark, tmp_path):
-    first = record("request", "q1", "GET /1\r\n\r\n") + record(
-        "metadata", "m1", "by: request", "q1"
-    )
+    first = record("request", "q1", "GET /1\r\n\r\n")
+    first += record("metadata", "m1", "by: request", "q1")
     first += record("warcinfo", "i", "") + record("metadata", "m9", "orphan", "absent")
     first += record("response", "r2", "200\r\n\r\ntwo") + record("response", "r3", "200\n\nthree")
-    second = record("response", "r1", "200\r\n\r\none", "q1") + record(
-        "request", "q2", "GET /2", "r2"
-    )
+    second = record("response", "r1", "200\r\n\r\none", "q1")
+    second += record("request", "q2", "GET /2", "r2")
     second += record("metadata", "m2", "by: both", "r2", "q2") * 2
     (tmp_path / "first.warc").write_bytes(first)
     (tmp_path / "second.warc.gz").write_bytes(gzip.compress(second))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonegauge.llm.frames import free_name, join_side
-from tonegauge.llm.warc_files import LINE_END, header_lines, record, write_records
+from tonegauge.llm.warc_files import FILE_BYTES, LINE_END, header_lines, record, write_records
 from tonegauge.operators.joins import attach_totals
 from tonegauge.operators.sizing import measure
 from tonegauge.sources.workspace import materialize
@@ -21,12 +21,15 @@ CAPTURE_ID_FIELD = "capture-id"
 _HTTP = "application/http"
 
 
-def archive_captures(captures: DataFrame, folder: str, min_revisit_bytes: int = 100) -> None:
+def archive_captures(
+    captures: DataFrame, folder: str, min_revisit_bytes: int = 100, file_bytes: int = FILE_BYTES
+) -> None:
     """Write each row as one transaction to the archives of a new ``folder``.
 
     The columns are ``capture_id``, ``url``, ``fetched_at`` (a timestamp), ``content_type`` and the
     binary ``payload``; others are ignored. Of equal payloads with at least ``min_revisit_bytes``,
-    the one with the smallest id is stored as a response, and the others as revisits of it.
+    the one with the smallest id is stored as a response, and the others as revisits of it. An
+    archive is closed at about ``file_bytes``.
 
     A null payload is empty, and any other null leaves its header out. A null id sorts first.
     Identical rows are each written, with the same record ids. Payloads are never truncated, and an
@@ -49,7 +52,8 @@ def archive_captures(captures: DataFrame, folder: str, min_revisit_bytes: int =
     revisits = measure(revisits.select("key", "original").distinct())
 
     transactions = rows.join(join_side(revisits), "key", "left")
-    write_records(transactions.select(F.explode(_transaction()).alias("record")), folder)
+    records = transactions.select(F.explode(_transaction()).alias("record"))
+    write_records(records, folder, file_bytes)
 
 
 def assemble_transactions(records: DataFrame) -> DataFrame:
@@ -154,9 +158,8 @@ def _transaction() -> Column:
         }
 
     def http_head(first_line: Column, headers: dict[str, Column]) -> Column:
-        return F.concat(
-            first_line, F.lit(LINE_END), header_lines(headers), F.lit(LINE_END)
-        ).cast("binary")
+        line_end = F.lit(LINE_END)
+        return F.concat(first_line, line_end, header_lines(headers), line_end).cast("binary")
 
     host, path = (
         F.regexp_extract("url", r"^[^:/]+://([^/?#]*)/?([^#\s]*)", part) for part in (1, 2)

@@ -6,7 +6,7 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,7 @@ from tonegauge.sources import files
 
 LINE_END = "\r\n"
 SUFFIX = ".warc.gz"
+FILE_BYTES = 128 * MEGABYTE
 
 _RAW_RECORD = pa.schema(
     {
@@ -33,7 +34,9 @@ _LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})\s*$", re.I | re.M)
 _IS_HTTP = re.compile(rb"^content-type:[ \t]*application/http", re.I | re.M)
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _GZIP_MAGIC = b"\x1f\x8b"
+_EMPTY_MEMBER = zlib.compress(b"", wbits=31)
 _BATCH_BYTES = 8 * MEGABYTE
+_BUNDLES_PER_FILE = 32
 
 
 def header_lines(fields: Mapping[str, Column]) -> Column:
@@ -64,24 +67,32 @@ def record(fields: Mapping[str, Column], block: Column) -> Column:
     return F.concat(opening.cast("binary"), block, F.lit((2 * LINE_END).encode()))
 
 
-def write_records(records: DataFrame, folder: str, level: int = 1) -> None:
+def write_records(
+    records: DataFrame, folder: str, file_bytes: int = FILE_BYTES, level: int = 1
+) -> None:
     """Write the binary column ``record`` to a new folder, a gzip member per record.
 
-    Spark's text writer does the writing, so lost and repeated tasks leave no trace. It ends each
-    value with a separator. That is a zero byte here, which is also the last byte of a member: the
-    top byte of its length. An empty member follows a record too long for that.
+    However much a task has to write, a file ends with the record that brings it to about
+    ``file_bytes``, or earlier. That bounds what a task of ``read_records`` must hold.
+
+    Spark's text writer does the writing, so lost and repeated tasks leave no trace. Its values are
+    bundles of members, and it ends each with a separator. That is a zero byte here, which is also
+    the last byte of a member: the top byte of its length. An empty member follows a record too
+    long for that.
     """
 
     def member(data: pa.Scalar) -> bytes:
         packed = zlib.compress(data.as_buffer(), level, wbits=31)
-        return (packed + zlib.compress(b"", wbits=31) if packed[-1] else packed)[:-1]
+        return packed + _EMPTY_MEMBER if packed[-1] else packed
 
-    @F.arrow_udf("binary")
-    def compress(values: pa.Array) -> pa.Array:
-        return pa.array(list(map(member, values)), pa.binary())
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = (member(data) for batch in batches for data in batch["record"])
+        for bundle in _bundles(members, max(1, file_bytes // _BUNDLES_PER_FILE)):
+            yield pa.record_batch({"bundle": pa.array([bundle[:-1]], pa.binary())})
 
-    members = records.select(compress("record").cast("string"))
-    members.write.text(folder, compression="none", lineSep="\0")
+    bundles = records.select("record").mapInArrow(run, "bundle binary")
+    writer = bundles.select(F.col("bundle").cast("string")).write
+    writer.options(maxRecordsPerFile=_BUNDLES_PER_FILE).text(folder, "none", lineSep="\0")
     spark = records.sparkSession
     for name in [name for name in files.entry_names(spark, folder) if name.startswith("part-")]:
         files.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{SUFFIX}")
@@ -123,6 +134,19 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return parsed.withColumn("fields", F.when(is_metadata, as_text))
 
 
+def _bundles(members: Iterable[bytes], most_bytes: int) -> Iterator[bytes]:
+    """Runs of members within ``most_bytes``. Empty ones follow a longer member, to count for it."""
+    bundle = bytearray()
+    for member in members:
+        if bundle and len(bundle) + len(member) > most_bytes:
+            yield bytes(bundle)
+            yield from [_EMPTY_MEMBER] * ((len(bundle) - 1) // most_bytes)
+            bundle.clear()
+        bundle += member
+    if bundle:
+        yield bytes(bundle)
+
+
 def _record_batches(name: str, content: pa.Buffer) -> Iterator[pa.RecordBatch]:
     row_type, rows, size = pa.struct(_RAW_RECORD), [], 0
     for ordinal, parts in enumerate(_records_or_error(content)):
