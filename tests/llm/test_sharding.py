@@ -56,15 +56,22 @@ def test_a_group_with_a_third_of_the_rows_is_scattered(rows):
     assert imbalance(grouped, slot_map, records) < 0.001
 
 
+def test_of_nine_large_groups_only_the_one_without_room_is_scattered(rows):
+    tenth = F.col("doc_id") % 10
+    grouped = rows.withColumn("site", F.when(tenth > 0, tenth).otherwise(F.col("doc_id")))
+    records = Records(group_col="site")
+    slot_map = plan_shards(grouped, 8, records)
+    assert len(slot_map.scattered) == 1
+    assert imbalance(grouped, slot_map, records) < 0.001
+
+
 @pytest.mark.parametrize(("shards", "most_moved"), [(8, 0), (9, 0.12), (7, 0.13)])
 def test_rebalancing_moves_only_what_it_must(rows, shards, most_moved):
     first = plan_shards(rows, 8)
     second = rebalance(rows, first, shards)
     both = assign_shards(assign_shards(rows, first).withColumnRenamed("shard", "old"), second)
-    moved = F.sum(
-        F.when(F.col("old") != F.col("shard"), F.col("size")).otherwise(0)
-    ) / F.sum("size")
-    assert both.agg(moved).first()[0] <= most_moved
+    moved = F.sum(F.when(F.col("old") != F.col("shard"), F.col("size")).otherwise(0))
+    assert both.agg(moved / F.sum("size")).first()[0] <= most_moved
     assert imbalance(rows, second) < 0.011
 
 

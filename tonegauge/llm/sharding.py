@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import heapq
 from bisect import bisect_left, insort
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +20,8 @@ from tonegauge.sources import files
 
 _MAP_SCHEMA = "version int, shards int, shard_of array<int>, scattered array<int>"
 _VERSION_PREFIX = "v"
+# How far above the mean a shard may be filled to keep a group together.
+_SLACK = 0.01
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class Records:
 
 @dataclass(frozen=True)
 class SlotMap:
-    """One version of the map. ``scattered`` lists the slots that no single shard could hold."""
+    """One version of the map. ``scattered`` lists the slots that no shard had room for."""
 
     version: int
     shards: int
@@ -77,7 +79,7 @@ def plan_shards(
 ) -> SlotMap:
     """The first map: slots go, largest first, to the shard with the fewest bytes so far.
 
-    The records of a group share a shard, unless their slot outweighs a whole shard. Only the
+    The records of a group share a shard, unless no shard has room left for their slot. Only the
     bytes per slot are collected. A null size counts as 0, repeated rows all count, ties go to the
     lower slot and shard, and the slots of an empty table are dealt out evenly.
     """
@@ -85,7 +87,7 @@ def plan_shards(
         raise ValueError("there must be at least one shard, and no more shards than slots")
     sizes, scattered = _slot_bytes(rows, records, slots, shards, ())
     loads, shard_of = [(0, shard) for shard in range(shards)], [0] * slots
-    for slot in sorted(range(slots), key=lambda slot: -sizes[slot]):
+    for slot in _largest_first(sizes):
         load, lightest = loads[0]
         shard_of[slot] = lightest if sizes[slot] else slot % shards
         heapq.heapreplace(loads, (load + sizes[slot], lightest))
@@ -175,7 +177,7 @@ def write_shards(
 def _slot_bytes(
     rows: DataFrame, records: Records, slots: int, shards: int, scattered: tuple[int, ...]
 ) -> tuple[list[int], tuple[int, ...]]:
-    """The bytes of each slot once those that outweigh a shard are scattered, and these slots."""
+    """The bytes of each slot once those that fit in no shard are scattered, and these slots."""
 
     def tally(apart: Sequence[int]) -> list[int]:
         size = F.greatest(F.col(records.size_col).cast("long"), F.lit(0))
@@ -183,14 +185,31 @@ def _slot_bytes(
         return [totals.get(slot, 0) for slot in range(slots)]
 
     sizes = tally(scattered)
-    total = sum(sizes)
-    heavy = {slot for slot, size in enumerate(sizes) if size * shards > total} - set(scattered)
+    heavy = set(_oversized(sizes, shards)) - set(scattered)
     if not heavy:
         return sizes, scattered
     scattered = tuple(sorted(heavy.union(scattered)))
     return tally(scattered), scattered
 
 
+def _oversized(sizes: Sequence[int], shards: int) -> Iterator[int]:
+    """The slots that would overfill even the emptiest shard, when the largest are placed first.
+
+    Scattering a slot of ordinary size gains nothing, so only those of twice the mean count.
+    """
+    total, loads = sum(sizes), [0] * shards
+    for slot in _largest_first(sizes):
+        load = loads[0] + sizes[slot]
+        if load * shards > (1 + _SLACK) * total and sizes[slot] * len(sizes) > 2 * total:
+            yield slot
+        else:
+            heapq.heapreplace(loads, load)
+
+
+def _largest_first(sizes: Sequence[int]) -> list[int]:
+    return sorted(range(len(sizes)), key=lambda slot: -sizes[slot])
+
+
 def _integers(values: Sequence[int]) -> Column:
     """An array constant that is a single node of the plan, however long it is."""
     listed = F.split(F.lit(",".join(map(str, values))), ",") if values else F.array()
