@@ -11,7 +11,7 @@ import pytest
 
 from tests.helpers import read_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, altered, documents, prose, with_clashing_columns, words
-from tonegauge.llm import queries
+from tonegauge.llm import near_duplicates, queries
 from tonegauge.llm.components import connected_components
 from tonegauge.llm.near_duplicates import (
     Similarity,
@@ -127,6 +127,21 @@ def test_null_and_repeated_ids(spark):
     assert rows_of(kept.select("doc_id", "kept")) == [(3, "extra"), (7, "extra"), (None, "extra")]
 
 
+def test_a_row_that_repeats_often_is_compared_once(spark, monkeypatch):
+    confirm, compared = near_duplicates._confirm, []
+
+    def counting(rows, similarity):
+        compared.append(rows.count())
+        return confirm(rows, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    text = prose(0, 100)
+    docs = documents(spark, [text] * 300 + [altered(text, 0, 1)], [2] * 300 + [1])
+    found = near_duplicate_groups(docs).select("doc_id", "component_id")
+    assert rows_of(found) == [(1, 1)] + [(2, 1)] * 300
+    assert compared == [2]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert check(spark, [], PAIRS) == []
 

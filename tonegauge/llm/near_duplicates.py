@@ -91,10 +91,15 @@ def near_duplicate_groups(
     copies = measure(copies.agg(F.min("doc_id").alias("label"), F.count("*").alias("copies")))
     members = materialize(attach_totals(sketches.where(linkable), copies, ["digest"], "copies"))
     representatives = members.where(F.col("doc_id") == F.col("label"))
+    # Repeats of one row share its id and so its block, which they must not crowd.
+    rows_repeat = representatives.count() > copies.rows
+    if rows_repeat:
+        representatives = materialize(representatives.distinct())
 
     buckets = shared_buckets(representatives, similarity)
     blocks = _assign_blocks(buckets, representatives, similarity)
-    candidates = materialize(texts.join(join_side(blocks), "doc_id"))
+    candidates = texts.join(join_side(blocks), "doc_id")
+    candidates = materialize(candidates.distinct() if rows_repeat else candidates)
     within = _link_within_blocks(candidates, similarity)
     across = _link_across_blocks(candidates, buckets, blocks, within, similarity)
 
