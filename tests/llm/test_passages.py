@@ -110,5 +110,12 @@ def test_repeated_rows_shared_ids_and_null_ids(spark):
     assert rows_of(found) == [(1, 0), (1, 0), (2, 0), (2, 50), (None, 0)]
 
 
+def test_a_row_that_repeats_often_is_one_document(spark):
+    passage, rest = prose(0, 50), prose(1, 10)
+    docs = documents(spark, [f"{rest} {passage}"] * 300 + [passage], [2] * 300 + [1])
+    found = remove_repeated_passages(docs).select("doc_id", "text", "removed_words")
+    assert rows_of(found) == [(1, passage, 0)] + [(2, rest, 50)] * 300
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []

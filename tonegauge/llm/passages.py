@@ -67,9 +67,8 @@ def remove_repeated_passages(
         F.hash(text_col).alias("variant"),
     )
     usable = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
-    texts = usable.select(
-        document.alias("of"), F.col(text_col).alias("text")
-    ).select("of.*", "text")
+    named = usable.select(document.alias("of"), F.col(text_col).alias("text"))
+    texts = named.select("of.*", "text")
 
     findings = materialize(_repeated_units(texts, line_words, passage_words))
     doomed = findings.select(*_DOCUMENT, F.inline("repeats"))
@@ -101,7 +100,7 @@ def _repeated_units(texts: DataFrame, line_words: int, passage_words: int | None
     """Per document: its ``repeats``, and as ``suspects`` where other repeated runs could start."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", _BATCH_BYTES):
+        for batch in _ranked_documents(batches):
             for found in units.lines_and_stretches(batch["text"], line_words, passage_words):
                 yield _unit_rows(batch, found)
 
@@ -122,7 +121,7 @@ def _repeated_units(texts: DataFrame, line_words: int, passage_words: int | None
 
 def _repeated_passages(texts: DataFrame, findings: DataFrame, passage_words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", _BATCH_BYTES):
+        for batch in _ranked_documents(batches):
             yield _unit_rows(batch, units.passages(batch["text"], batch["suspects"], passage_words))
 
     suspects = measure(findings.where("size(suspects) > 0").drop("repeats"))
@@ -130,9 +129,14 @@ def _repeated_passages(texts: DataFrame, findings: DataFrame, passage_words: int
     return _mark_later(rows).where("later").select(*_DOCUMENT, "start", "end")
 
 
+def _ranked_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small batches with their documents in order, each once however often its row repeats."""
+    for batch in bounded(batches, "text", _BATCH_BYTES):
+        documents = np.column_stack([batch[name].to_numpy() for name in _DOCUMENT])
+        yield batch.take(np.unique(documents, axis=0, return_index=True)[1])
+
+
 def _unit_rows(batch: pa.RecordBatch, found: units.Units) -> pa.RecordBatch:
-    documents = np.column_stack([batch[name].to_numpy() for name in _DOCUMENT])
-    row_order = np.unique(documents, axis=0, return_inverse=True)[1].ravel()
     return pa.record_batch(
         {
             **{name: batch[name].take(found.row) for name in _DOCUMENT},
@@ -140,7 +144,7 @@ def _unit_rows(batch: pa.RecordBatch, found: units.Units) -> pa.RecordBatch:
             "end": found.end.astype(np.int32),
             "digest": found.digest.view(np.int64),
             "detail": found.detail.view(np.int64),
-            **units.compare_in_batch(found, row_order),
+            **units.compare_in_batch(found),
         }
     )
 
@@ -171,7 +175,7 @@ def _merged(span: Column) -> Column:
         closing = F.filter(ends, lambda end, at: is_gap(end, F.get(starts, at + 1)))
         return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
 
-    starts, ends = (F.sort_array(F.collect_list(span[side])) for side in ("start", "end"))
+    starts, ends = (F.sort_array(F.collect_set(span)[side]) for side in ("start", "end"))
     return bind(starts, lambda first: bind(ends, lambda last: union(first, last)))
 
 

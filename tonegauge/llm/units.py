@@ -73,13 +73,13 @@ def passages(texts: pa.Array, suspects: pa.Array, passage_words: int) -> Units:
     return _located(words.offsets, starts, starts + passage_words, digests)
 
 
-def compare_in_batch(units: Units, row_order: np.ndarray) -> dict[str, np.ndarray]:
-    """What the batch alone shows about each unit.
+def compare_in_batch(units: Units) -> dict[str, np.ndarray]:
+    """What a batch alone, with its rows in order of rank, shows about each unit.
 
     It is ``later`` than an equal one, its digest is ``mixed`` among unequal ones, or it ``leads``
     the batch's units with that digest.
     """
-    position = row_order[units.row] << 32 | units.start
+    position = units.row << 32 | units.start
 
     def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         distinct, group = np.unique(keys, return_inverse=True)
