@@ -45,12 +45,11 @@ def site(layout: str, pages: int = 12):
             f"<div class=z3>{prose((k, n, 0), 40)}</div></div>"
             for k in range(n % 5)
         )
+        links = "".join(f"<li><a href=/{k}>{prose((n, k), 3)}</a>" for k in range(5))
         page = LAYOUTS[layout].format(
             title=title,
             body="".join(f"<p>{line}</p>" for line in lines),
-            menu="<ul>" + "".join(
-                f"<li><a href=/{k}>{prose((n, k), 3)}</a>" for k in range(5)
-            ) + "</ul>",
+            menu=f"<ul>{links}</ul>",
             advert=prose(("advert", n), 12),
             notice=NOTICE,
             comments=comments,
@@ -59,9 +58,8 @@ def site(layout: str, pages: int = 12):
 
 
 def pages_of(spark, pages):
-    return small_table(
-        spark, [(n, *page[:2]) for n, page in enumerate(pages)], SCHEMA
-    ).repartition(3)
+    rows = [(n, *page[:2]) for n, page in enumerate(pages)]
+    return small_table(spark, rows, SCHEMA).repartition(3)
 
 
 @pytest.mark.parametrize("plans", [None, "large_table_plans"])
@@ -81,9 +79,8 @@ def test_only_the_template_can_tell_opaque_furniture(spark):
     (comment,) = [found for found in template.classes if found.class_id in template.record_roles]
     assert root.pages == root.occurrences == len(pages)
     assert {template.main_role, *template.fixed_texts} <= set(root.tokens)
-    assert (
-        comment.nested_in, len(comment.tokens), len(template.fixed_texts)
-    ) == (root.class_id, 3, 2)
+    assert (comment.nested_in, len(comment.tokens)) == (root.class_id, 3)
+    assert len(template.fixed_texts) == 2
 
 
 def test_the_sample_gives_exactly_its_articles(spark, sample_dir):

@@ -124,6 +124,5 @@ def extract_main_text(
         return pa.array(list(map(one, htmls, found)), pa.string())
 
     joined = attach_totals(hosted, measure(per_host), [host], size)
-    return joined.withColumn(
-        "text", extract(text_or_empty(html_col), template)
-    ).drop(host, size, template)
+    extracted = joined.withColumn("text", extract(text_or_empty(html_col), template))
+    return extracted.drop(host, size, template)
