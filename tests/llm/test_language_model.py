@@ -69,6 +69,19 @@ def test_a_skipped_dependency_is_learned_alike_under_any_partitioning(spark):
     assert rows[1].score < rows[1].base_score
 
 
+def test_the_texts_are_read_twice_however_many_waves_there_are(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, [skipping_text(seed) for seed in range(1200)])
+    fit_language_model(docs.mapInArrow(counting, docs.schema), SMALL)
+    assert read.value == 2 * 1200
+
+
 def test_odd_rows_and_words_beyond_the_broadcast(spark):
     seen = [*ODD_TEXTS, *ODD_TEXTS, prose(0, 3_000, 500)]
     model = fit_language_model(documents(spark, seen, [None] * len(seen)), SMALL)

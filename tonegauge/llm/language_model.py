@@ -25,14 +25,15 @@ from pyspark.sql.types import StructType
 
 from tonegauge.llm import maxent
 from tonegauge.llm.batches import MEGABYTE, bounded, offsets_of, split_words
-from tonegauge.llm.frames import text_or_empty
-from tonegauge.sources.workspace import materialize
+from tonegauge.llm.frames import deal_into_groups, text_or_empty
+from tonegauge.sources.workspace import materialize, scratch_folder
 
 SCORE_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 _END_WORD = 0
 _BATCH_BYTES = 8 * MEGABYTE
 _BLOCK_ROWS = 1024
+_ENCODED_SCHEMA = "draw long, n_tokens long, tokens binary"
 _BLOCK_SCHEMA = "block int, shard long, tokens long, weights binary"
 # The most shards whose weights one task averages.
 _FAN_IN = 512
@@ -100,15 +101,7 @@ def fit_language_model(
     class_mass[-1] += max(1, total + distinct + 1 - class_mass.sum())
     priors = maxent.branch_priors(class_mass)
 
-    weights = maxent.new_weights(training.hash_bits)
-    shards = math.ceil(total / training.shard_tokens)
-    waves = min(training.max_waves, math.ceil(shards / training.wave_shards))
-    for wave in range(waves):
-        sharded = texts.withColumn("shard", F.pmod("draw", F.lit(shards)))
-        encoded = _encode(sharded.where(F.col("shard") % waves == wave), frequent)
-        trained = _train_shards(encoded, weights, priors, training.learning_rate)
-        averaged = _average(trained, shards)
-        weights = averaged if len(averaged) else weights
+    weights = _train(_encode(texts, frequent), total, priors, training)
     return LanguageModel(counts, total, distinct, frequent, priors, weights)
 
 
@@ -224,9 +217,32 @@ def _encode(texts: DataFrame, frequent: FrequentWords) -> DataFrame:
             words, codes, offsets = _tokens(batch["text"])
             tokens = _model_tokens(index.get_indexer(words))[codes]
             packed = [part.tobytes() for part in np.split(tokens, offsets[1:-1])]
-            yield batch.select(["shard", "draw"]).append_column("tokens", pa.array(packed))
+            yield pa.record_batch(
+                {"draw": batch["draw"], "n_tokens": np.diff(offsets), "tokens": packed}
+            )
 
-    return texts.mapInArrow(run, "shard long, draw long, tokens binary")
+    return texts.mapInArrow(run, _ENCODED_SCHEMA)
+
+
+def _train(encoded: DataFrame, total: int, priors: np.ndarray, training: Training) -> np.ndarray:
+    """The weights after all waves. The tokens are stored by wave, so the texts are read once."""
+    spark, weights = encoded.sparkSession, maxent.new_weights(training.hash_bits)
+    wave_tokens = training.shard_tokens * training.wave_shards
+    waves = min(training.max_waves, math.ceil(total / wave_tokens))
+    if not waves:
+        return weights
+    with scratch_folder(spark, "tokens") as folder:
+        by_wave = encoded.withColumn("wave", F.pmod(F.xxhash64("draw"), F.lit(waves)))
+        by_wave.write.parquet(folder, partitionBy="wave")
+        stored = spark.read.schema(by_wave.schema).parquet(folder)
+        for wave in range(waves):
+            rows = stored.where(F.col("wave") == wave)
+            dealt, shards = deal_into_groups(rows, rows.draw, rows.n_tokens, training.shard_tokens)
+            sharded = dealt.select(F.col("group").alias("shard"), "row.draw", "row.tokens")
+            trained = _train_shards(sharded, weights, priors, training.learning_rate)
+            averaged = _average(trained, shards)
+            weights = averaged if len(averaged) else weights
+    return weights
 
 
 def _train_shards(
@@ -269,10 +285,9 @@ def _average(blocks: DataFrame, shards: int) -> np.ndarray:
             }
         )
 
+    parent = F.floor(F.col("shard") / _FAN_IN)
     while shards > 1:
-        groups = blocks.withColumn(
-            "parent", F.floor(F.col("shard") / _FAN_IN)
-        ).groupBy("block", "parent")
+        groups = blocks.withColumn("parent", parent).groupBy("block", "parent")
         blocks, shards = groups.applyInArrow(merge, _BLOCK_SCHEMA), math.ceil(shards / _FAN_IN)
     merged = b"".join(blocks.toArrow().sort_by("block")["weights"].to_pylist())
     return np.frombuffer(merged, np.float16).astype(np.float32).reshape(-1, maxent.BRANCHES)
