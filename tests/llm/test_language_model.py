@@ -48,7 +48,8 @@ def test_class_probabilities_add_up_to_one(history):
     weights = draw.normal(size=maxent.new_weights(8).shape).astype(np.float32)
     _, members = np.unique(maxent.class_of(np.arange(maxent.RARE + 1)), return_index=True)
     texts = np.array([(maxent.END, *history, member) for member in members], np.uint16)
-    lift = maxent.log10_lift(weights, maxent.branch_priors(mass), texts.ravel())
+    tokens = texts.ravel()
+    lift = maxent.log10_lift(weights, maxent.branch_priors(mass), tokens, tokens.astype(np.int64))
     assert 10 ** lift.reshape(texts.shape)[:, -1] @ mass / mass.sum() == pytest.approx(1, rel=1e-5)
 
 
@@ -69,6 +70,18 @@ def test_a_skipped_dependency_is_learned_alike_under_any_partitioning(spark):
     assert rows[1].score < rows[1].base_score
 
 
+def test_the_rarest_words_of_a_large_vocabulary_are_contexts_of_their_own(spark):
+    common = [" ".join(f"w{n}" for n in range(k, 140_000, 20)) for k in range(20)]
+    seen = [*common * 7, *["salt left", "pepper right"] * 6, *["left", "right"] * 2]
+    model = fit_language_model(documents(spark, seen))
+    texts = ["salt left", "pepper left", "pepper right", "salt right"]
+    rows = by_id(score_documents(documents(spark, texts), model))
+    assert rows[0].base_score == pytest.approx(rows[1].base_score)
+    assert rows[0].score > rows[1].score + 0.2
+    assert rows[2].score > rows[3].score + 0.2
+    assert len(model.weights) >= len(maxent.FEATURES) * model.distinct_tokens
+
+
 def test_the_texts_are_read_twice_however_many_waves_there_are(spark):
     read = spark.sparkContext.accumulator(0)
 

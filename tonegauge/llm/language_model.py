@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -33,24 +33,28 @@ SCORE_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 _END_WORD = 0
 _BATCH_BYTES = 8 * MEGABYTE
 _BLOCK_ROWS = 1024
-_ENCODED_SCHEMA = "draw long, n_tokens long, tokens binary"
+_ENCODED_SCHEMA = "draw long, n_tokens long, tokens binary, rare_words binary"
 _BLOCK_SCHEMA = "block int, shard long, tokens long, weights binary"
 # The most shards whose weights one task averages.
 _FAN_IN = 512
+_LEAST_HASH_BITS = 17
+# Every training task holds all weights, which at this size take 805 MB.
+_MOST_HASH_BITS = 22
 
 
 @dataclass(frozen=True)
 class Training:
     """The size of the model and the layout of its training. The cluster's size plays no part.
 
-    Each feature has ``2 ** hash_bits`` rows of weights. Texts are hashed into shards of about
+    Each feature has ``2 ** hash_bits`` rows of weights: by default the fewest, from 17 to 22 bits,
+    that give it a row for every distinct training word. Texts are hashed into shards of about
     ``shard_tokens``. The shards of a wave descend side by side from the same weights, and their
     average starts the next wave; a wave has ``wave_shards`` shards until there are ``max_waves``,
     and grows from then on. The counts of up to ``broadcast_words`` frequent words go to every
     task, and those of all others are joined.
     """
 
-    hash_bits: int = 17
+    hash_bits: int | None = None
     learning_rate: float = 0.18
     shard_tokens: int = 4_000_000
     wave_shards: int = 16
@@ -58,9 +62,15 @@ class Training:
     broadcast_words: int = 500_000
 
     def __post_init__(self) -> None:
-        if not 1 <= self.hash_bits <= 22 or min(vars(self).values()) <= 0:
+        given = [value for value in vars(self).values() if value is not None]
+        if (self.hash_bits or 0) > _MOST_HASH_BITS or min(given) <= 0:
             raise ValueError("hash_bits must lie in 1 to 22, and the other settings be positive")
 
+    def sized_for(self, distinct_words: int) -> Training:
+        """These settings, with ``hash_bits`` taken from the vocabulary unless it is given."""
+        bits = min(max((distinct_words - 1).bit_length(), _LEAST_HASH_BITS), _MOST_HASH_BITS)
+        return replace(self, hash_bits=self.hash_bits or bits)
+
 
 class FrequentWords(NamedTuple):
     """The end token and the most frequent words in order of rank, with their counts."""
@@ -101,7 +111,9 @@ def fit_language_model(
     class_mass[-1] += max(1, total + distinct + 1 - class_mass.sum())
     priors = maxent.branch_priors(class_mass)
 
-    weights = _train(_encode(texts, frequent), total, priors, training)
+    vocabulary = frequent.words[: maxent.RARE]
+    encoded = _encode(texts, vocabulary)
+    weights = _train(encoded, vocabulary, total, priors, training.sized_for(distinct))
     return LanguageModel(counts, total, distinct, frequent, priors, weights)
 
 
@@ -127,7 +139,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, text_col: str = "text
             words, codes, offsets = _tokens(batch["text"])
             ranks = index.get_indexer(words)
             counts, is_rare = np.where(ranks < 0, 0, frequent_counts[ranks]), (ranks < 0)[codes]
-            lift = maxent.log10_lift(weights, priors, _model_tokens(ranks)[codes])
+            lift = maxent.log10_lift(weights, priors, _model_tokens(ranks)[codes], words[codes])
             rare_offsets = offsets_of(is_rare)[offsets].astype(np.int32)
             yield pa.record_batch(
                 {
@@ -207,26 +219,44 @@ def _summarize(counts: DataFrame, most: int) -> tuple[int, int, FrequentWords]:
     return total, distinct, FrequentWords(words, times)
 
 
-def _encode(texts: DataFrame, frequent: FrequentWords) -> DataFrame:
-    """Two bytes per token, which is all that training has to shuffle."""
-    vocabulary = frequent.words[: maxent.RARE]
+def _encode(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """Two bytes for each token's rank, and the whole hash of each word outside ``vocabulary``."""
+
+    def packed(values: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+        return [part.tobytes() for part in np.split(values, offsets[1:-1])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = pd.Index(vocabulary)
         for batch in bounded(batches, "text", _BATCH_BYTES):
             words, codes, offsets = _tokens(batch["text"])
             tokens = _model_tokens(index.get_indexer(words))[codes]
-            packed = [part.tobytes() for part in np.split(tokens, offsets[1:-1])]
+            is_rare = tokens == maxent.RARE
             yield pa.record_batch(
-                {"draw": batch["draw"], "n_tokens": np.diff(offsets), "tokens": packed}
+                {
+                    "draw": batch["draw"],
+                    "n_tokens": np.diff(offsets),
+                    "tokens": packed(tokens, offsets),
+                    "rare_words": packed(words[codes[is_rare]], offsets_of(is_rare)[offsets]),
+                }
             )
 
     return texts.mapInArrow(run, _ENCODED_SCHEMA)
 
 
-def _train(encoded: DataFrame, total: int, priors: np.ndarray, training: Training) -> np.ndarray:
+def _decode(encoded: pa.Table, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of encoded texts laid end to end, and the word of each."""
+    tokens = np.frombuffer(b"".join(encoded["tokens"].to_pylist()), np.uint16)
+    rare_words = np.frombuffer(b"".join(encoded["rare_words"].to_pylist()), np.int64)
+    words = vocabulary.take(tokens, mode="clip")
+    words[tokens == maxent.RARE] = rare_words
+    return tokens, words
+
+
+def _train(
+    encoded: DataFrame, vocabulary: np.ndarray, total: int, priors: np.ndarray, training: Training
+) -> np.ndarray:
     """The weights after all waves. The tokens are stored by wave, so the texts are read once."""
-    spark, weights = encoded.sparkSession, maxent.new_weights(training.hash_bits)
+    spark, weights = encoded.sparkSession, maxent.new_weights(training.hash_bits).astype(np.float16)
     wave_tokens = training.shard_tokens * training.wave_shards
     waves = min(training.max_waves, math.ceil(total / wave_tokens))
     if not waves:
@@ -238,32 +268,35 @@ def _train(encoded: DataFrame, total: int, priors: np.ndarray, training: Trainin
         for wave in range(waves):
             rows = stored.where(F.col("wave") == wave)
             dealt, shards = deal_into_groups(rows, rows.draw, rows.n_tokens, training.shard_tokens)
-            sharded = dealt.select(F.col("group").alias("shard"), "row.draw", "row.tokens")
-            trained = _train_shards(sharded, weights, priors, training.learning_rate)
+            sharded = dealt.select(
+                F.col("group").alias("shard"), "row.draw", "row.tokens", "row.rare_words"
+            )
+            trained = _train_shards(sharded, vocabulary, weights, priors, training.learning_rate)
             averaged = _average(trained, shards)
             weights = averaged if len(averaged) else weights
     return weights
 
 
 def _train_shards(
-    encoded: DataFrame, start: np.ndarray, priors: np.ndarray, rate: float
+    encoded: DataFrame, vocabulary: np.ndarray, start: np.ndarray, priors: np.ndarray, rate: float
 ) -> DataFrame:
     """Each shard's weights after one pass from ``start``, in blocks."""
-    shared = encoded.sparkSession.sparkContext.broadcast(start.astype(np.float16))
+    shared = encoded.sparkSession.sparkContext.broadcast(start)
 
-    def train(shard: pa.Table) -> pa.Table:
-        tokens = np.frombuffer(b"".join(shard.sort_by("draw")["tokens"].to_pylist()), np.uint16)
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = pa.Table.from_batches(batches)
+        tokens, words = _decode(shard.sort_by("draw"), vocabulary)
         weights = shared.value.astype(np.float32)
-        maxent.descend(weights, priors, tokens, rate)
-        blocks = np.split(weights.astype(np.float16), range(_BLOCK_ROWS, len(weights), _BLOCK_ROWS))
-        return pa.table(
-            {
-                "block": np.arange(len(blocks), dtype=np.int32),
-                "shard": np.full(len(blocks), shard["shard"][0].as_py()),
-                "tokens": np.full(len(blocks), len(tokens)),
-                "weights": [block.tobytes() for block in blocks],
-            }
-        )
+        maxent.descend(weights, priors, tokens, words, rate)
+        for block, first in enumerate(range(0, len(weights), _BLOCK_ROWS)):
+            yield pa.record_batch(
+                {
+                    "block": pa.array([block], pa.int32()),
+                    "shard": [shard["shard"][0].as_py()],
+                    "tokens": [len(tokens)],
+                    "weights": [weights[first : first + _BLOCK_ROWS].astype(np.float16).tobytes()],
+                }
+            )
 
     return encoded.groupBy("shard").applyInArrow(train, _BLOCK_SCHEMA)
 
@@ -290,4 +323,4 @@ def _average(blocks: DataFrame, shards: int) -> np.ndarray:
         groups = blocks.withColumn("parent", parent).groupBy("block", "parent")
         blocks, shards = groups.applyInArrow(merge, _BLOCK_SCHEMA), math.ceil(shards / _FAN_IN)
     merged = b"".join(blocks.toArrow().sort_by("block")["weights"].to_pylist())
-    return np.frombuffer(merged, np.float16).astype(np.float32).reshape(-1, maxent.BRANCHES)
+    return np.frombuffer(merged, np.float16).reshape(-1, maxent.BRANCHES)

@@ -2,7 +2,8 @@
 
 A token is the frequency rank of a word; rank 0 is the end of a text. Ranks map to classes, and a
 class is predicted digit by digit, each digit with a softmax over ``BRANCHES`` choices. A feature
-of the history, hashed together with the digits so far, selects one row of weights for it.
+of the history, hashed together with the digits so far, selects one row of weights for it. The
+history is read from ``words``, each token's own 64-bit hash, so it tells all words apart.
 """
 
 from __future__ import annotations
@@ -11,11 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from tonegauge.llm.batches import mix
+
 BRANCH_BITS = 4
 BRANCHES = 1 << BRANCH_BITS
 LEVELS = 3
 CLASSES = BRANCHES**LEVELS
 
+# The end of a text, as a token and as a word.
 END = 0
 # The token of every word beyond the most frequent ones, and of unknown words.
 RARE = np.iinfo(np.uint16).max
@@ -50,17 +54,21 @@ def new_weights(hash_bits: int) -> np.ndarray:
     return np.zeros((len(FEATURES) << hash_bits, BRANCHES), np.float32)
 
 
-def log10_lift(weights: np.ndarray, priors: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+def log10_lift(
+    weights: np.ndarray, priors: np.ndarray, tokens: np.ndarray, words: np.ndarray
+) -> np.ndarray:
     """For each token, log10 of its class's probability in its context over the class's prior."""
     lifts = [np.empty(0)]
-    for rows, nodes, branches in _batches(tokens, len(weights) // len(FEATURES)):
+    for rows, nodes, branches in _batches(tokens, words, len(weights) // len(FEATURES)):
         logits, _, totals = _forward(weights, priors, rows, nodes)
         chosen = logits[np.arange(len(branches)), branches] - np.log(totals)
         lifts.append(chosen.reshape(LEVELS, -1).sum(axis=0, dtype=np.float64))
     return np.concatenate(lifts) / np.log(10)
 
 
-def descend(weights: np.ndarray, priors: np.ndarray, tokens: np.ndarray, rate: float) -> None:
+def descend(
+    weights: np.ndarray, priors: np.ndarray, tokens: np.ndarray, words: np.ndarray, rate: float
+) -> None:
     """One pass of mini-batch gradient steps on the log-likelihood, in place.
 
     A row's step shrinks with the square root of the number of tokens that it has seen.
@@ -68,7 +76,7 @@ def descend(weights: np.ndarray, priors: np.ndarray, tokens: np.ndarray, rate: f
     seen = np.zeros(len(weights), np.float32)
     # Adding two weights at a time, as one complex number, halves the scattered writes.
     pairs, lanes = weights.reshape(-1).view(np.complex64), np.arange(BRANCHES // 2)
-    for rows, nodes, branches in _batches(tokens, len(weights) // len(FEATURES)):
+    for rows, nodes, branches in _batches(tokens, words, len(weights) // len(FEATURES)):
         _, gradient, totals = _forward(weights, priors, rows, nodes)
         gradient /= -totals[:, None]
         gradient[np.arange(len(branches)), branches] += 1
@@ -82,7 +90,7 @@ def descend(weights: np.ndarray, priors: np.ndarray, tokens: np.ndarray, rate: f
 
 
 def _forward(weights: np.ndarray, priors: np.ndarray, rows: list[np.ndarray], nodes: np.ndarray):
-    logits = weights.take(rows[0], axis=0)
+    logits = weights.take(rows[0], axis=0).astype(np.float32, copy=False)
     for feature_rows in rows[1:]:
         logits += weights.take(feature_rows, axis=0)
     mass = np.exp(logits)
@@ -90,9 +98,9 @@ def _forward(weights: np.ndarray, priors: np.ndarray, rows: list[np.ndarray], no
     return logits, mass, np.einsum("ij->i", mass)
 
 
-def _batches(tokens: np.ndarray, table_rows: int) -> Iterator[tuple]:
+def _batches(tokens: np.ndarray, words: np.ndarray, table_rows: int) -> Iterator[tuple]:
     """For every token and level: the weight row of each feature, the node and the true branch."""
-    history = [tokens]
+    history = [words.view(np.uint64)]
     for distance in range(1, max(map(max, FEATURES)) + 1):
         earlier = np.insert(history[-1], 0, END)[:-1]
         history.append(earlier if distance == 1 else np.where(history[-1] == END, END, earlier))
@@ -104,10 +112,10 @@ def _batches(tokens: np.ndarray, table_rows: int) -> Iterator[tuple]:
         nodes = _FIRST_NODES + (digits >> BRANCH_BITS)
         rows = []
         for number, distances in enumerate(FEATURES):
-            key = nodes.astype(np.uint64)
+            context = np.uint64(0)
             for distance in distances:
-                key = key << 16 | history[distance][part]
-            key *= _GOLDEN
+                context = mix(context + history[distance][part])
+            key = (context + nodes.astype(np.uint64)) * _GOLDEN
             hashed = ((key ^ key >> 32) * _GOLDEN >> shift).view(np.int64)
             rows.append(hashed.reshape(-1) + number * table_rows)
         yield rows, nodes.reshape(-1), (digits & (BRANCHES - 1)).reshape(-1)
