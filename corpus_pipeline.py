@@ -21,7 +21,7 @@ from tonegauge.sources.workspace import new_folder
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 # Repeating a document would undo the deduplication, so sources are evened out by thinning alone.
-MIX_TARGET = MixTarget(budget_share=0.8, max_epochs=1.0)
+MIX_TARGET = MixTarget(budget_share=None, max_epochs=1.0)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def even_out_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep four fifths of the words, taken so that the sources are as even as that allows.
+    """Even the sources out, leaving out no more words than their weights require.
 
     Null is a source like any other, and no row is repeated.
     """

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -20,6 +23,11 @@ def write_tables(spark, folder, docs, labels):
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def source_entropy(table):
+    sources = Counter(row.source for row in table.values() for _ in words(row.text))
+    return -sum(n / sources.total() * math.log2(n / sources.total()) for n in sources.values())
+
+
 def test_planted_cases_are_caught_stage_by_stage(spark, tmp_path):
     passage = prose("passage", 60)
     texts = {n: prose(n, 200) for n in range(100)}
@@ -43,12 +51,29 @@ def test_planted_cases_are_caught_stage_by_stage(spark, tmp_path):
     }
     assert all(row.n_chars == len(row.text) for row in cut.values())
     assert {cut[n].source for n in set(cut) - set(mixed)} == {"big"}
-    before, after = (sum(len(words(row.text)) for row in table.values()) for table in (cut, mixed))
-    assert after / before == pytest.approx(0.8, abs=0.02)
+    before, after = source_entropy(cut), source_entropy(mixed)
+    assert after == pytest.approx(before + 0.9 * (1 - before), abs=0.005)
     assert set(packed) == set(mixed)
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == rows_of(docs)
 
 
+@pytest.mark.parametrize("sources", [1, 4])
+def test_even_sources_lose_nothing(spark, sources):
+    rows = [(n, prose(n, 10), "en", f"s{n % sources}", 1) for n in range(100)]
+    mixed = corpus_pipeline.even_out_sources(spark, small_table(spark, rows, SCHEMA), "")
+    assert set(by_id(mixed)) == set(range(100))
+
+
+def test_a_stray_source_neither_shields_a_large_one_nor_shrinks_the_rest(spark):
+    sources = ["large"] * 500 + [f"s{n}" for n in range(20)] * 50
+    rows = [(n, prose(n, 100), "en", source, 1) for n, source in enumerate(sources)]
+    docs = small_table(spark, [*rows, (-1, "word", "en", "stray", 4)], SCHEMA)
+    mixed = corpus_pipeline.even_out_sources(spark, docs, "")
+    kept = Counter(row.source for row in mixed.collect())
+    assert 50 < kept.pop("large") < 100
+    assert kept == {"stray": 1} | {f"s{n}": 50 for n in range(20)}
+
+
 def test_every_stage_takes_odd_rows(spark, tmp_path):
     rows = [(n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)]
     rows += [(50, prose(0, 60), "en", "a", 1)] * 2 + [(None, prose(1, 30_000), "en", "a", 1)]

@@ -29,20 +29,29 @@ class MixTarget:
     equal weights. ``entropy_bits`` states it outright instead. The mixture has ``budget_share``
     times the tokens of the corpus. No source is used more than ``max_epochs`` times, and where
     that conflicts with the target entropy, this limit wins.
+
+    With ``budget_share=None`` the weights meet the target entropy, and the mixture is the largest
+    that ``max_epochs`` allows at those weights. So that a stray source cannot shrink it to almost
+    nothing, the smallest sources, up to ``minor_share`` of the tokens together, do not limit it:
+    they are used ``max_epochs`` times and fall short of their weights.
     """
 
     evenness: float = 0.9
     entropy_bits: float | None = None
-    budget_share: float = 1.0
+    budget_share: float | None = 1.0
     max_epochs: float = 4.0
     blocks_per_source: int = 4096
     seed: int = 0
+    minor_share: float = 0.01
 
     def __post_init__(self) -> None:
-        if not 0 < self.budget_share <= self.max_epochs < math.inf:
+        share = self.max_epochs if self.budget_share is None else self.budget_share
+        if not 0 < share <= self.max_epochs < math.inf:
             raise ValueError("budget_share must be positive and at most the finite max_epochs")
         if not 0 <= self.evenness <= 1 or self.blocks_per_source < 1:
             raise ValueError("evenness must lie in [0, 1] and blocks_per_source be positive")
+        if not 0 <= self.minor_share < 1:
+            raise ValueError("minor_share must lie in [0, 1)")
 
 
 @dataclass(frozen=True)
@@ -92,7 +101,11 @@ def mix_sources(
     sources = measure(sources.where(F.col("tokens") > 0)).table
     exponent, normaliser, total = _solve_exponent(sources, target)
     weight = F.pow(F.col("tokens") / total, exponent) / normaliser
-    budget = F.least(weight * total * target.budget_share, F.col("tokens") * target.max_epochs)
+    share = target.budget_share
+    if share is None:
+        limiting = sources.agg(F.percentile("tokens", target.minor_share, F.col("tokens"))).first()
+        share = target.max_epochs * normaliser * ((limiting[0] or total) / total) ** (1 - exponent)
+    budget = F.least(weight * total * share, F.col("tokens") * target.max_epochs)
     weights = sources.withColumns({"weight": weight, "budget": budget})
 
     key, rows, uses, use = (free_name(docs, name) for name in ("block", "rows", "uses", "use"))
@@ -107,7 +120,7 @@ def _solve_exponent(sources: DataFrame, target: MixTarget) -> tuple[float, float
     """The least exponent that breaks neither bound, its sum of raw weights, and all tokens.
 
     Entropy and repetition both fall as the exponent grows, so bisection finds it. The sources
-    stay in Spark, however many there are.
+    stay in Spark, however many there are. Without a set budget, only the entropy binds.
     """
     count, total, smallest = sources.agg(F.count("*"), F.sum("tokens"), F.min("tokens")).first()
     if count < 2:
@@ -130,7 +143,7 @@ def _solve_exponent(sources: DataFrame, target: MixTarget) -> tuple[float, float
         for _ in range(_HALVINGS_PER_PASS):
             middle = (low + high) / 2
             weight_sum, bits = figures[middle]
-            epochs = target.budget_share * (smallest / total) ** (middle - 1) / weight_sum
+            epochs = (target.budget_share or 0) * (smallest / total) ** (middle - 1) / weight_sum
             if bits > wanted or epochs > target.max_epochs:
                 low = middle
             else:
