@@ -26,8 +26,9 @@ def compare_texts(text: Column | str, *others: Column | str) -> Column:
     """A struct of the text's ``fingerprint`` and ``others``, with an entry for each other text.
 
     An entry has that text's ``fingerprint`` and its ``likeness`` to the first: the share of the
-    longer one that their common prefix and suffix cover. It is 1 for equal texts, empty ones too,
-    and 1 minus the edited share when one stretch was replaced, inserted or deleted.
+    longer one that their common prefix, their common suffix and the matches of 16 code points or
+    more between these cover, in order. It is 1 for equal texts, empty ones too, and about 1 minus
+    the edited share when stretches were replaced, inserted, deleted or moved.
     """
     match = pa.struct({"fingerprint": pa.string(), "likeness": pa.float64()})
     result = pa.struct({"fingerprint": pa.string(), "others": pa.list_(match)})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -11,6 +11,9 @@ import numpy as np
 MODULI = (2_147_483_647, 2_147_483_629, 2_147_483_587)
 BASES = (1_103_515_245, 1_664_525_123, 1_812_433_253)
 
+# After a difference, texts match again where this many code points agree. Fewer do so by chance.
+ANCHOR = 16
+
 _MODULUS_COLUMN = np.array(MODULI, np.uint64)[:, None]
 
 
@@ -37,6 +40,7 @@ class PrefixHashes:
     def __init__(self, text: str, powers: Powers) -> None:
         points = np.frombuffer(text.encode("utf-32-le"), np.uint32) + np.uint64(1)
         self.length = len(points)
+        self._powers = powers
         table = powers.up_to(self.length)
         terms = points * table[:, : self.length]
         # Remainders are taken when a span is asked for, unless the sums could overflow before.
@@ -74,10 +78,58 @@ class PrefixHashes:
         return _longest(room, lambda n: self.same_span(self.length - n, other, other.length - n, n))
 
     def likeness(self, other: PrefixHashes) -> float:
-        """The share of the longer text in the common prefix and suffix; 1 only for equal texts."""
+        """The share of the longer text that both have, in order; 1 only for equal texts.
+
+        That is the common prefix, the common suffix and the matches between them.
+        """
         shorter, longer = sorted((self.length, other.length))
-        common = self.common_extension(0, other, 0) + self.common_suffix(other)
-        return min(common, shorter) / longer if longer else 1.0
+        prefix, suffix = self.common_extension(0, other, 0), self.common_suffix(other)
+        common = min(prefix + suffix, shorter)
+        if shorter - common >= ANCHOR:
+            common += sum(self._inner_matches(other, prefix, suffix))
+        return common / longer if longer else 1.0
+
+    def _inner_matches(self, other: PrefixHashes, prefix: int, suffix: int) -> Iterator[int]:
+        """The length of each match, resumed at the anchor that skips least of the two texts.
+
+        A search looks no further than it then skips, so all of them together make one pass.
+        """
+        scale = max(self.length, other.length)
+        own, theirs = (text._anchors(prefix, text.length - suffix, scale) for text in (self, other))
+        nearest = theirs.take(theirs.searchsorted(own >> 32 << 32), mode="clip")
+        shared = own[own >> 32 == nearest >> 32]
+        by_place, by_hash = memoryview(np.sort(shared << 32 | shared >> 32)), memoryview(theirs)
+        here = there = prefix
+        while True:
+            best = None
+            for entry in by_place[bisect_left(by_place, here << 32) :]:
+                start, value = divmod(entry, 1 << 32)
+                if best and start + there >= sum(best):
+                    break
+                for candidate in by_hash[bisect_left(by_hash, value << 32 | there) :]:
+                    other_value, other_start = divmod(candidate, 1 << 32)
+                    if other_value != value or (best and start + other_start >= sum(best)):
+                        break
+                    if self.same_span(start, other, other_start, ANCHOR):
+                        best = start, other_start
+            if best is None:
+                return
+            here, there = best
+            room = min(self.length - here, other.length - there) - suffix
+            length = min(self.common_extension(here, other, there), room)
+            yield length
+            here, there = here + length, there + length
+
+    def _anchors(self, start: int, end: int, scale: int) -> np.ndarray:
+        """``hash << 32 | position`` for every span of ``ANCHOR`` code points in a stretch, sorted.
+
+        The hash is the first modulus's, as if the span began at position ``scale``.
+        """
+        modulus, sums, _ = self._lanes[0]
+        sums = np.asarray(sums)[start : end + 1]
+        spans = (sums[ANCHOR:] - sums[:-ANCHOR]) % modulus
+        hashes = spans * self._powers.up_to(scale)[0, scale - start :: -1][: len(spans)] % modulus
+        return np.sort(hashes << 32 | np.arange(start, start + len(spans), dtype=np.uint64))
 
 
 def _longest(most: int, agrees: Callable[[int], bool]) -> int:
