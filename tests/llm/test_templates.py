@@ -71,6 +71,23 @@ def test_articles_are_recovered_from_every_layout(spark, request, plans):
     assert found == {url: article for url, _, article in pages}
 
 
+@pytest.mark.parametrize("plans", [None, "large_table_plans"])
+def test_small_layouts_of_a_large_host_get_their_own_templates(spark, request, plans):
+    if plans:
+        request.getfixturevalue(plans)
+    sizes = {"semantic": 150, "opaque": 5, "apart": 12, "table": 12, "named": 2}
+    pages = [page for layout, size in sizes.items() for page in site(layout, size)]
+    pages = [(f"https://one.example/{n}", *page[1:]) for n, page in enumerate(pages)]
+    found = extract_main_text(pages_of(spark, pages)).select("url", "text")
+    assert rows_of(found) == sorted((url, article) for url, _, article in pages)
+
+
+def test_a_page_with_a_frame_of_its_own_keeps_the_template_of_its_host(spark):
+    (url, page, article), *others = site("opaque")
+    found = extract_main_text(pages_of(spark, [(url, page + "<div class=q9>Extra</div>"), *others]))
+    assert found.where(found.url == url).first().text == article
+
+
 def test_only_the_template_can_tell_opaque_furniture(spark):
     pages = list(site("opaque"))
     assert all(main_text(page) != article for _, page, article in pages)

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Set
 from itertools import accumulate
 from typing import NamedTuple
 
-from tonegauge.llm.markup import Block, Element, Page, read_page
+from tonegauge.llm.markup import Block, Element, Page, read_page, token_of
 
 # How much more prose weighs inside a declared article, and again beside the headline.
 _BOOST = 4
@@ -29,11 +29,12 @@ class PageTemplate(NamedTuple):
 
 
 def page_tokens(html: str) -> Iterator[tuple]:
-    """Each distinct token: itself, its parent, slot, depth, kind, occurrences and weight.
+    """Each distinct token: its layout, itself, its parent, slot, depth, kind, count and weight.
 
     A token is an element in a role or a text in a role. A container's weight is that of its slot.
     """
     page = _marked_page(html)
+    layout = _layout(page)
     weights: Counter[int] = Counter()
     for block, weight in zip(page.blocks, _block_weights(page.blocks)):
         weights[block.token] += weight
@@ -43,12 +44,18 @@ def page_tokens(html: str) -> Iterator[tuple]:
     for role, element in {element.role: element for element in page.elements}.items():
         parent = element.parent.role if element.parent else None
         kind = "container" if element.slot is element else "flow"
-        yield role, parent, element.slot.role, element.depth, kind, counts[role], weights[role]
+        place = (parent, element.slot.role, element.depth)
+        yield layout, role, *place, kind, counts[role], weights[role]
     counts = Counter(block.token for block in page.blocks)
     for token, element in {block.token: block.element for block in page.blocks}.items():
         if not element.is_furniture:
             place = (element.role, element.slot.role, element.depth + 1)
-            yield token, *place, "text", counts[token], weights[token]
+            yield layout, token, *place, "text", counts[token], weights[token]
+
+
+def page_layout(html: str) -> int:
+    """A hash that the pages of one layout share, whatever their articles and comments."""
+    return _layout(_marked_page(html))
 
 
 def main_text(html: str, template: PageTemplate = PageTemplate()) -> str:
@@ -77,6 +84,29 @@ def main_text(html: str, template: PageTemplate = PageTemplate()) -> str:
     return "\n".join(block.text for block in chosen)
 
 
+def _layout(page: Page) -> int:
+    """A hash of the page's frame: the containers on the way to its headline, and those beside them.
+
+    Without a headline the way leads to the first prose. Furniture and whatever is nested in the
+    article's slot are left out, because they come and go between the pages of one layout.
+    """
+    blocks = [block for block in page.blocks if not block.element.is_furniture]
+    lead = next(filter(_is_headline, blocks), None) or next(filter(_prose, blocks), None)
+    if lead is None:
+        return 0
+    slot = lead.element.slot
+    has_body = any(block.element.slot is slot and not _is_headline(block) for block in blocks)
+    way, element = set() if has_body else {slot}, slot
+    while element := element.parent:
+        way.add(element)
+    frame = {
+        element.role
+        for element in page.elements[1:]
+        if element.slot is element and element.parent.slot in way and not element.is_furniture
+    }
+    return token_of(str(sorted(frame)), slot.role)
+
+
 def _marked_page(html: str, record_roles: Set[int] = frozenset()) -> Page:
     """Read a page and pass the furniture marks down to everything inside a marked element.
 

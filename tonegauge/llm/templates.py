@@ -5,25 +5,26 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tonegauge.llm.batches import MEGABYTE, bounded
 from tonegauge.llm.equivalence import Token, build_template
-from tonegauge.llm.frames import free_name, text_or_empty
-from tonegauge.llm.slots import PageTemplate, main_text, page_tokens
+from tonegauge.llm.frames import free_name, join_side, text_or_empty
+from tonegauge.llm.slots import PageTemplate, main_text, page_layout, page_tokens
 from tonegauge.operators.joins import attach_totals
 from tonegauge.operators.sizing import measure
 
 _HOST = r"^\s*(?:[^:/?#]+:)?//(?:[^/?#@]*@)?([^:/?#]*)"
 _TOKEN_FIELDS = (
-    "host string, page long, token long, parent long, slot long, depth int, kind string, "
-    "occurrences long, weight long"
+    "host string, page long, layout long, token long, parent long, slot long, depth int, "
+    "kind string, occurrences long, weight long"
 )
 _TEMPLATE_FIELDS = (
-    "host string, classes array<struct<class_id:long,nested_in:long,pages:long,occurrences:long,"
+    "host string, layout long, "
+    "classes array<struct<class_id:long,nested_in:long,pages:long,occurrences:long,"
     "tokens:array<long>>>, main_role long, fixed_texts array<long>, record_roles array<long>"
 )
 
@@ -40,9 +41,12 @@ def deduce_templates(
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
-    """A row per host that shows a template, from all of its pages. See ``build_template``.
+    """A row per host and ``layout`` that shows a template. See ``build_template``.
 
-    A token takes part if it is on ``min_pages`` pages and on ``min_share`` of its host's pages.
+    The row with a null layout is deduced from all pages of the host. Where a host has several
+    layouts, each that has ``min_pages`` pages also gets a row, however small its share of the host.
+
+    A token takes part if it is on ``min_pages`` pages and on ``min_share`` of the row's pages.
     Its occurrence vector is hashed into a sum with a term per page, which tasks add up before the
     shuffle. So the pages of a host never meet in one task, however many they are. Pages without a
     host take no part.
@@ -62,7 +66,8 @@ def deduce_templates(
     def nest(key: tuple[pa.Scalar, ...], frequent: pa.Table) -> pa.Table:
         rows = frequent.select(Token._fields).to_pylist()
         template = build_template([Token(**row) for row in rows])
-        return pa.Table.from_pylist([{"host": key[0].as_py(), **template}], template_type)
+        host, layout = (part.as_py() for part in key)
+        return pa.Table.from_pylist([{"host": host, "layout": layout, **template}], template_type)
 
     hosted = pages.select(
         host_of(url_col).alias("host"),
@@ -71,7 +76,8 @@ def deduce_templates(
     ).where(F.col("host") != "")
     tokens = (
         hosted.mapInArrow(tokenize, token_schema)
-        .groupBy("host", "token", "parent", "slot", "depth", "kind")
+        .withColumn("layout", F.explode(F.array("layout", F.lit(None))))
+        .groupBy("host", "layout", "token", "parent", "slot", "depth", "kind")
         .agg(
             F.sum(F.hash("page", "occurrences")).alias("vector"),
             F.count("*").alias("pages"),
@@ -80,12 +86,14 @@ def deduce_templates(
         )
         .where(F.col("pages") >= min_pages)
     )
-    # The root element is on every page, so its count is the size of the host.
-    tokens = measure(tokens).table
-    sizes = tokens.groupBy("host").agg(F.max("pages").alias("host_pages"), F.count("*").alias("n"))
-    sized = attach_totals(tokens, measure(sizes), ["host"], "n")
-    frequent = sized.where(F.col("pages") >= min_share * F.col("host_pages"))
-    return frequent.groupBy("host").applyInArrow(nest, template_schema)
+    # The root element is on every page, so its count is the size of the host or layout.
+    tokens = measure(tokens).table.withColumn("group", F.struct("host", "layout"))
+    sizes = tokens.groupBy("group").agg(F.max("pages").alias("size"), F.count("*").alias("n"))
+    sizes = sizes.withColumn("host_size", F.max("size").over(Window.partitionBy("group.host")))
+    sizes = sizes.where(F.col("group.layout").isNull() | (F.col("size") < F.col("host_size")))
+    sized = attach_totals(tokens, measure(sizes), ["group"], "n")
+    frequent = sized.where(F.col("pages") >= min_share * F.col("size"))
+    return frequent.groupBy("host", "layout").applyInArrow(nest, template_schema)
 
 
 def extract_main_text(
@@ -102,27 +110,48 @@ def extract_main_text(
     Character references are decoded, ASCII white space within a block becomes one space, and
     blocks are trimmed and joined in page order by line feeds. Equal weights go to the first slot.
 
+    A page has the fixed texts and records of both its layout and its host, and its layout's main
+    slot before its host's.
+
     Null or empty HTML gives the empty text, and a null address has no host. Pages of any length or
     depth are read whole, and repeated rows are each extracted. ``text`` replaces an input column
     of that name; other columns pass through. An empty table gives no rows.
     """
     if templates is None:
         templates = deduce_templates(pages, url_col=url_col, html_col=html_col)
-    host, size, template = (free_name(pages, name) for name in ("host", "size", "template"))
-    known = templates.select(
-        F.col("host").alias(host), F.struct(*PageTemplate._fields).alias(template)
+    names = ("host", "size", "template", "layouts", "layout", "own")
+    host, size, template, layouts, layout, own = (free_name(pages, name) for name in names)
+    stored = measure(
+        templates.select("host", "layout", F.struct(*PageTemplate._fields)).toDF(host, layout, own)
+    )
+    known = stored.table.groupBy(host).agg(
+        F.first(F.when(F.col(layout).isNull(), F.col(own)), ignorenulls=True).alias(template),
+        F.count(layout).alias(layouts),
     )
     hosted = pages.withColumn(host, host_of(url_col))
     per_host = hosted.groupBy(host).agg(F.count("*").alias(size)).join(known, host, "left")
 
-    def one(html: pa.Scalar, found: pa.Scalar) -> str:
-        main_role, fixed, records = (found.as_py() or PageTemplate()._asdict()).values()
-        return main_text(html.as_py(), PageTemplate(main_role, set(fixed), set(records)))
+    def one(html: pa.Scalar, *found: pa.Scalar) -> str:
+        of_host, of_layout = (PageTemplate(**(value.as_py() or {})) for value in found)
+        merged = PageTemplate(
+            of_host.main_role if of_layout.main_role is None else of_layout.main_role,
+            {*of_host.fixed_texts, *of_layout.fixed_texts},
+            {*of_host.record_roles, *of_layout.record_roles},
+        )
+        return main_text(html.as_py(), merged)
 
     @F.arrow_udf("string")
-    def extract(htmls: pa.Array, found: pa.Array) -> pa.Array:
-        return pa.array(list(map(one, htmls, found)), pa.string())
+    def extract(htmls: pa.Array, of_hosts: pa.Array, of_layouts: pa.Array) -> pa.Array:
+        return pa.array(list(map(one, htmls, of_hosts, of_layouts)), pa.string())
+
+    @F.arrow_udf("long")
+    def layout_of(htmls: pa.Array) -> pa.Array:
+        found = [page_layout(html.as_py()) if html.is_valid else None for html in htmls]
+        return pa.array(found, pa.int64())
 
     joined = attach_totals(hosted, measure(per_host), [host], size)
-    extracted = joined.withColumn("text", extract(text_or_empty(html_col), template))
-    return extracted.drop(host, size, template)
+    # Only the pages of a host with several layouts are read once more, to find their own.
+    joined = joined.withColumn(layout, layout_of(F.when(F.col(layouts) > 0, F.col(html_col))))
+    joined = joined.join(join_side(stored), [host, layout], "left")
+    extracted = joined.withColumn("text", extract(text_or_empty(html_col), template, own))
+    return extracted.drop(host, size, template, layouts, layout, own)
