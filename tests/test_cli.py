@@ -7,6 +7,8 @@ import pytest
 from tests.helpers import rows_of
 from tonegauge import cli
 from tonegauge.plans import learning
+from tonegauge.sources.tables import overwrite_table, read_path, read_version, stored_version
+from tonegauge.sources.versions import current_folder
 
 
 @pytest.mark.parametrize(
@@ -28,7 +30,7 @@ from tonegauge.plans import learning
 def test_a_command_stores_its_table(spark, small_dir, tmp_path, command, table, column):
     arguments = [word.format(folder=tmp_path) for word in command.split()]
     assert cli.main([*arguments, "--inputs", small_dir, "--output", str(tmp_path / "out")]) == 0
-    stored = spark.read.parquet(str(tmp_path / "out" / table))
+    stored = read_path(spark, f"{current_folder(spark, str(tmp_path / 'out'))}/{table}")
     assert column in stored.columns
     assert not stored.isEmpty()
 
@@ -41,7 +43,7 @@ def test_scores_are_published_over_an_older_table(spark, small_dir, tmp_path):
     assert cli.main([*score, "--output", scored]) == 0
     assert cli.main([*publish, "--output", published]) == 0
 
-    table = spark.read.option("mergeSchema", "true").parquet(published)
+    table = spark.read.option("mergeSchema", "true").parquet(current_folder(spark, published))
     assert "older" not in table.columns
     expected = learning.score_with_saved_cnn(spark, small_dir).select("id", "rating")
     assert rows_of(table.select("id", "predicted_sentiment_score")) == rows_of(expected)
@@ -51,14 +53,29 @@ def test_a_training_run_can_be_judged_from_its_output(spark, small_dir, tmp_path
     scored, matrix = str(tmp_path / "scored"), str(tmp_path / "matrix")
     quick = ["--max-epochs", "2", "--filter-sizes", "1", "--num-filters", "2"]
     assert cli.main(["train", *quick, "--inputs", small_dir, "--output", scored]) == 0
-    assert rows_of(spark.read.parquet(f"{scored}/_run/history").select("epoch")) == [(1,), (2,)]
+    history = read_version(spark, stored_version(spark, scored), "history")
+    assert rows_of(history.select("epoch")) == [(1,), (2,)]
     assert cli.main(["record", scored]) == 0
     assert capsys.readouterr().out.count("test_rmse") == 2
 
     table = f"scored_feedback={scored}"
     assert cli.main(["query", "confusion_counts", "--table", table, "--output", matrix]) == 0
-    counted = sum(row.responses for row in spark.read.parquet(matrix).collect())
-    assert counted == spark.read.parquet(scored).count()
+    counted = sum(row.responses for row in read_path(spark, matrix).collect())
+    assert counted == read_path(spark, scored).count()
+
+
+def test_versions_are_listed_located_and_restored(spark, tmp_path, capsys):
+    def lines(command, *options):
+        assert cli.main([command, str(tmp_path), *options]) == 0
+        return capsys.readouterr().out.splitlines()
+
+    for size in (1, 2):
+        overwrite_table(spark.range(size), str(tmp_path))
+    first, second = (line.split("\t")[-1] for line in lines("versions"))
+    assert lines("locate") == [second]
+    assert lines("restore", "1") == []
+    assert (lines("locate"), lines("versions", "--unused-beyond", "1")) == ([first], [second])
+    assert rows_of(spark.read.parquet(first)) == [(0,)]
 
 
 @pytest.mark.usefixtures("spark")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +16,8 @@ from tonegauge.models.trees import TreeSettings
 from tonegauge.plans import export_sql, features
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.schemas import TRAINING_FEEDBACK
+from tonegauge.sources.tables import read_path
+from tonegauge.sources.versions import current_folder, restore_version
 
 QUICK = train.TrainingOptions(
     CnnSettings(embedding_dim=8, filter_sizes=(1, 2), num_filters=4, learning_rate=0.02),
@@ -28,7 +29,7 @@ QUICK = train.TrainingOptions(
 def test_preparing_twice_leaves_the_same_rows_and_reports_the_funnel(spark, awkward_dir, tmp_path):
     for _ in range(2):
         result = prepare.prepare(Inputs(spark, awkward_dir), str(tmp_path))
-    stored = spark.read.parquet(str(tmp_path))
+    stored = read_path(spark, str(tmp_path))
     assert_same_rows(stored, run_sql(export_sql.PREPARE_FEEDBACK, awkward_dir))
     funnel = run_sql(export_sql.PREPARATION_FUNNEL, awkward_dir).drop_columns("expanded_rows")
     assert [result.funnel] == funnel.to_pylist()
@@ -46,7 +47,8 @@ def test_an_export_without_usable_rows_gives_an_empty_table(spark, awkward_dir,
 def test_kept_and_rejected_rows_are_stored_apart(spark, awkward_dir, tmp_path):
     inputs = Inputs(spark, awkward_dir)
     prepare.set_rejects_aside(inputs, str(tmp_path))
-    kept, rejected = (spark.read.parquet(f"{tmp_path}/outcome={o}") for o in ("kept", "rejected"))
+    folder = current_folder(spark, str(tmp_path))
+    kept, rejected = (spark.read.parquet(f"{folder}/outcome={o}") for o in ("kept", "rejected"))
     assert {row.status for row in kept.collect()} == {"kept"}
     assert {row.status for row in rejected.collect()} == {"incomplete", "zero_score", "charset"}
     assert kept.count() + rejected.count() == inputs.read("raw_feedback").count()
@@ -112,19 +114,19 @@ def test_report_folder_holds_each_side_table(spark, awkward_dir, tmp_path):
     assert len(names) == 7
     for name in names - {"scorecard"}:
         _, sql = QUERIES[name]
-        assert_same_rows(spark.read.parquet(str(tmp_path / name)), run_sql(sql, awkward_dir))
+        assert_same_rows(read_path(spark, str(tmp_path / name)), run_sql(sql, awkward_dir))
 
 
 def test_stages_restart_from_the_stored_tables(spark, small_dir, tmp_path):
-    markers = [Path(end_to_end.stage_table(tmp_path, s), "_SUCCESS") for s in end_to_end.STAGES]
+    tables = [end_to_end.stage_table(tmp_path, stage) for stage in end_to_end.STAGES]
     export = tmp_path / "export"
     write_table(export, "raw_feedback", read_rows(small_dir, "raw_feedback"), "first")
     inputs = Inputs(spark, small_dir).replacing(raw_feedback=f"{export}/raw_feedback.parquet")
 
     def run(start_at=None, options=QUICK):
-        before = [marker.exists() and marker.stat().st_mtime_ns for marker in markers]
+        before = [current_folder(spark, path) for path in tables]
         table = end_to_end.raw_to_rankings(inputs, str(tmp_path), start_at, options)
-        return rows_of(table), [m.stat().st_mtime_ns != old for m, old in zip(markers, before)]
+        return rows_of(table), [current_folder(spark, path) not in before for path in tables]
 
     with pytest.raises(DataQualityError, match="prepared has not finished"):
         run("rankings")
@@ -132,11 +134,12 @@ def test_stages_restart_from_the_stored_tables(spark, small_dir, tmp_path):
     assert rewritten == [True, True, True]
     assert run() == (rankings, [False, False, False])
     assert run("rankings") == (rankings, [False, False, True])
-    # A prepared table that is newer than the scored one makes the later stages stale.
-    markers[0].touch()
+    assert run("prepared") == (rankings, [True, True, True])
+    # Another version of the prepared table than the scored one came from makes later stages stale.
+    restore_version(spark, tables[0], 1)
     assert run() == (rankings, [False, True, True])
 
-    test_rows = spark.read.parquet(str(markers[1].parent)).count()
+    test_rows = read_path(spark, tables[1]).count()
     for kind in ("agent", "manager", "department", "call_type"):
         ranked = sorted((row for row in rankings if row[0] == kind), key=lambda r: (-r[4], r[1]))
         assert [row[5] for row in ranked] == list(range(1, len(ranked) + 1))

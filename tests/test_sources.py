@@ -14,7 +14,7 @@ from tonegauge.errors import DataQualityError, LocationError
 from tonegauge.sources import workspace
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.keyed import KeyedTable, read_keyed_table
-from tonegauge.sources.tables import FILE_FORMATS, overwrite_table, small_table
+from tonegauge.sources.tables import FILE_FORMATS, overwrite_table, read_path, small_table
 
 VERSIONS = "id bigint, version int, note string"
 
@@ -47,7 +47,7 @@ def test_a_failed_computation_or_check_keeps_the_old_table(spark, tmp_path):
         overwrite_table(spark.range(5).where("assert_true(id < 4, 'on purpose') IS NULL"), path)
     with pytest.raises(DataQualityError, match="refused"):
         overwrite_table(spark.range(5), path, verify=refuse)
-    assert rows_of(spark.read.parquet(path)) == [(0,), (1,)]
+    assert rows_of(read_path(spark, path)) == [(0,), (1,)]
     assert [entry.name for entry in tmp_path.iterdir()] == ["table"]
 
 

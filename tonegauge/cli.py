@@ -14,9 +14,10 @@ from tonegauge.operators.aspects import DEFAULT_CUES
 from tonegauge.operators.splits import SHARDS, TEST, VALIDATION
 from tonegauge.plans.catalog import all_queries
 from tonegauge.session import build_session
+from tonegauge.sources import versions
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.schemas import INPUT_SCHEMAS
-from tonegauge.sources.tables import DEFAULT_FORMAT, overwrite_table
+from tonegauge.sources.tables import DEFAULT_FORMAT, overwrite_table, restore_table, stored_version
 from tonegauge.streaming import export, scored
 from tonegauge.streaming.running import StreamOptions
 
@@ -68,6 +69,9 @@ def build_parser() -> ArgumentParser:
         ("report", _report, tables, fmt),
         ("run-all", _run_all, tables, training, _add_stage_arguments),
         ("stream", _stream, tables, _add_stream_arguments),
+        ("locate", _locate, _add_location_argument),
+        ("versions", _versions, _add_location_argument, _add_retention_arguments),
+        ("restore", _restore, _add_location_argument, _add_version_argument),
         ("list", _list_queries),
         ("query", _query, _add_input_arguments, fmt, _add_query_arguments),
     ):
@@ -162,6 +166,28 @@ def _stream(args: Namespace) -> None:
     _STREAMS[args.kind](_inputs(args), args.output, options).query.awaitTermination()
 
 
+def _locate(args: Namespace) -> None:
+    """Print the folder with a stored table's current files, for other tools to read."""
+    print(stored_version(build_session(), args.location).folder)
+
+
+def _versions(args: Namespace) -> None:
+    """List the versions of a stored table, or the folders that the latest ones do not use."""
+    spark = build_session()
+    path = stored_version(spark, args.location).location
+    if args.unused_beyond:
+        lines = versions.unused_folders(spark, path, args.unused_beyond)
+    else:
+        lines = [f"{v.number}\t{v.committed_at}\t{v.folder}" for v in versions.history(spark, path)]
+    for line in lines:
+        print(line)
+
+
+def _restore(args: Namespace) -> None:
+    """Make an earlier version of a stored table the current one again."""
+    restore_table(build_session(), args.location, args.version)
+
+
 def _list_queries(_: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in all_queries().items():
@@ -180,7 +206,9 @@ def _query(args: Namespace) -> None:
 
 def _add_table_arguments(command: ArgumentParser) -> None:
     _add_input_arguments(command)
-    command.add_argument("--output", required=True, metavar="PATH")
+    command.add_argument(
+        "--output", required=True, metavar="LOCATION", help="a path; for one table, also a name"
+    )
 
 
 def _add_input_arguments(command: ArgumentParser) -> None:
@@ -200,6 +228,20 @@ def _add_format_argument(command: ArgumentParser) -> None:
     command.add_argument("--output-format", default=DEFAULT_FORMAT, metavar="FORMAT")
 
 
+def _add_location_argument(command: ArgumentParser) -> None:
+    command.add_argument("location", help="the path or catalog name of a table that a job stored")
+
+
+def _add_retention_arguments(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--unused-beyond", type=int, metavar="N", help="list what the last N versions do not use"
+    )
+
+
+def _add_version_argument(command: ArgumentParser) -> None:
+    command.add_argument("version", type=int, help="its number, as the versions command lists it")
+
+
 def _add_record_arguments(command: ArgumentParser) -> None:
     command.add_argument("scored", metavar="PATH", help="the output of the train command")
 

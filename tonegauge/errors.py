@@ -11,3 +11,7 @@ class FormatError(ValueError):
 
 class LocationError(ValueError):
     """An input has no location, or writing to an output would damage other data."""
+
+
+class ConflictError(LocationError):
+    """Another writer changed a table after this one had read it."""

@@ -12,11 +12,11 @@ from pyspark.sql.types import StructType
 
 from tonegauge.columns import CUSTOMER, PREDICTED, SUPPLIER, TREES
 from tonegauge.functions.ratings import finite_or_null
-from tonegauge.jobs.together import run_together
 from tonegauge.operators import distributions, gaps, metrics, summaries
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.schemas import SCORED_FEEDBACK
 from tonegauge.sources.tables import DEFAULT_FORMAT, overwrite_table
+from tonegauge.together import run_together
 
 RATINGS = (CUSTOMER, SUPPLIER, PREDICTED)
 SCORES = StructType([SCORED_FEEDBACK[name] for name in (*RATINGS, TREES)])

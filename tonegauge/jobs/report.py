@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tonegauge.errors import DataQualityError
 from tonegauge.jobs.evaluate import Evaluation
-from tonegauge.jobs.together import run_together
 from tonegauge.jobs.word_tables import WordTables
 from tonegauge.operators import entities, gaps, phrases, terms, volume
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.tables import DEFAULT_FORMAT, overwrite_table
 from tonegauge.sources.workspace import materialize
+from tonegauge.together import run_together
 
 
 @dataclass(frozen=True)

@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonegauge.columns import CUSTOMER, PREDICTED, SUPPLIER, TEXT, TREES
-from tonegauge.errors import LocationError
 from tonegauge.functions.ratings import prediction_to_rating
-from tonegauge.jobs.together import run_together
 from tonegauge.jobs.word_tables import WordTables
 from tonegauge.models.cnn import CnnFit, fit_text_cnn
 from tonegauge.models.progress import training_history
@@ -35,23 +33,24 @@ from tonegauge.operators.splits import (
     for_fitting,
     held_out,
 )
-from tonegauge.sources import files
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.schemas import TRAINING_FEEDBACK
 from tonegauge.sources.tables import (
     DEFAULT_FORMAT,
     overwrite_table,
-    read_path,
+    read_version,
     require_storable,
     small_table,
+    stored_version,
 )
 from tonegauge.sources.workspace import materialize
+from tonegauge.together import run_together
 
 log = logging.getLogger(__name__)
 
-# Side tables lie in the scored table's folder: its readers skip them, and a new run replaces them.
-HISTORY_TABLE = "_run/history"
-ERRORS_TABLE = "_run/test_errors"
+# The side tables of the scored table.
+HISTORY_TABLE = "history"
+ERRORS_TABLE = "test_errors"
 
 _ERRORS = (
     "model string, fitted_rows bigint, test_rows bigint, test_mse double, test_rmse double,"
@@ -143,10 +142,11 @@ def train_and_score(
     fitted_rows = {"cnn": sizes[TRAIN], "gbt": sizes.total() - sizes[TEST]}
     figures = [(e.model, fitted_rows[e.model], sizes[TEST], e.mse, e.rmse, e.mae) for e in errors]
 
-    table = overwrite_table(scored, output, fmt)
-    overwrite_table(training_history(inputs.spark, fit.records), f"{output}/{HISTORY_TABLE}")
-    overwrite_table(small_table(inputs.spark, figures, _ERRORS), f"{output}/{ERRORS_TABLE}")
-    return Scored(table, fit, test_errors)
+    record = {
+        HISTORY_TABLE: training_history(inputs.spark, fit.records),
+        ERRORS_TABLE: small_table(inputs.spark, figures, _ERRORS),
+    }
+    return Scored(overwrite_table(scored, output, fmt, side_tables=record), fit, test_errors)
 
 
 def read_run_record(spark: SparkSession, output: str) -> DataFrame:
@@ -154,16 +154,15 @@ def read_run_record(spark: SparkSession, output: str) -> DataFrame:
 
     Each has its test errors. That of the network also lists the learning curve in epoch order.
     """
-    if not files.is_finished(spark, f"{output}/{ERRORS_TABLE}"):
-        raise LocationError(f"{output} holds no record of a finished training run")
+    run = stored_version(spark, output)
     curves = ("loss", "mae", "val_loss", "val_mae")
     epochs = F.sort_array(F.collect_list(F.struct("epoch", *curves)))
-    history = read_path(spark, f"{output}/{HISTORY_TABLE}").agg(
+    history = read_version(spark, run, HISTORY_TABLE).agg(
         F.lit("cnn").alias("model"),
         F.min(F.when(F.col("is_best"), F.col("epoch"))).alias("best_epoch"),
         *[epochs[name].alias(name) for name in curves],
     )
-    return read_path(spark, f"{output}/{ERRORS_TABLE}").join(history, "model", "left")
+    return read_version(spark, run, ERRORS_TABLE).join(history, "model", "left")
 
 
 def fit_and_save(

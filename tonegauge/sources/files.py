@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +47,30 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_whole(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file that nobody can see half-written. False if the name is taken.
+
+    Of two simultaneous calls only one succeeds where a rename refuses a taken name, as on HDFS.
+    """
+    system, target = resolve(spark, path)
+    draft = target.suffix(f".{uuid.uuid4().hex}.tmp")
+    with closing(system.create(draft)) as stream:
+        stream.write(bytearray(text.encode()))
+    if not system.exists(target) and system.rename(draft, target):
+        return True
+    system.delete(draft, False)
+    if not system.exists(target):
+        raise OSError(f"{path} cannot be created")
+    return False
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that nothing has yet."""
     system, location = resolve(spark, path)
@@ -77,12 +103,6 @@ def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def finished_at(spark: SparkSession, table_path: str) -> int | None:
-    """When Spark finished writing a table, in epoch milliseconds; ``None`` if it never did."""
-    system, marker = resolve(spark, f"{table_path}/_SUCCESS")
-    return system.getFileStatus(marker).getModificationTime() if system.exists(marker) else None
-
-
 def is_finished(spark: SparkSession, table_path: str) -> bool:
-    """Whether a table was written to its end."""
-    return finished_at(spark, table_path) is not None
+    """Whether Spark wrote the files in a folder to their end."""
+    return exists(spark, f"{table_path}/_SUCCESS")

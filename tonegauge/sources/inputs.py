@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 
 from tonegauge.errors import LocationError
 from tonegauge.sources import files, tables
+from tonegauge.sources.names import full_name
 from tonegauge.sources.schemas import INPUT_SCHEMAS
+from tonegauge.sources.versions import current_folder
 
 # A file of up to this size may be a single row group, which one task must read.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -81,7 +83,7 @@ class Inputs:
             if self._in_catalog(name):
                 return self.read(name)
             reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-            return reader.load(self.location(name)).drop("content")
+            return reader.load(self._files(name)).drop("content")
 
         return _digest([listed(name).select(F.xxhash64(F.lit(name), "*")) for name in names])
 
@@ -95,7 +97,7 @@ class Inputs:
             return rows
         cores = self.spark.sparkContext.defaultParallelism
         readers = size = 0
-        for file_size in files.data_file_sizes(self.spark, self.location(name)):
+        for file_size in files.data_file_sizes(self.spark, self._files(name)):
             readers += math.ceil(file_size / _ROW_GROUP_BYTES)
             size += file_size
             if 2 * readers > cores:
@@ -111,6 +113,7 @@ class Inputs:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._in_catalog(name):
             return tables.conform(reader.table(location), schema, location)
+        location = current_folder(self.spark, location)
         if files.is_file(self.spark, location):
             # The file source takes a folder or a pattern, so a pattern must stand for the file.
             parent, slash, leaf = location.rpartition("/")
@@ -130,12 +133,22 @@ class Inputs:
                 tables.require_columns(stored.columns, INPUT_SCHEMAS[name], location)
 
     def protect(self, *names: str, output: str) -> None:
-        """Refuse an ``output`` that is, holds or lies in the path of one of these tables."""
-        target = files.qualified(self.spark, output).rstrip("/") + "/"
-        for location in (self.location(name) for name in names if not self._in_catalog(name)):
-            source = files.qualified(self.spark, location) + "/"
-            if source.startswith(target) or target.startswith(source):
-                raise LocationError(f"the output {output} overlaps the input {location}")
+        """Refuse an ``output`` that is one of these tables, or holds or lies in its path."""
+
+        def spelled_out(location: str, fmt: str) -> str:
+            spell = full_name if tables.is_table_name(location, fmt) else files.qualified
+            return spell(self.spark, location).rstrip("/") + "/"
+
+        # A bare word is a catalog name to a job that stores a table, and a folder to any other.
+        as_folder = files.qualified(self.spark, output).rstrip("/") + "/"
+        for target in {spelled_out(output, self.fmt), as_folder}:
+            for name in names:
+                source = spelled_out(self.location(name), self._format(name))
+                if source.startswith(target) or target.startswith(source):
+                    raise LocationError(f"the output {output} overlaps the input table {name}")
+
+    def _files(self, name: str) -> str:
+        return current_folder(self.spark, self.location(name))
 
     def _in_catalog(self, name: str) -> bool:
         return tables.is_table_name(self.location(name), self._format(name))

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import re
-import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +12,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import AtomicType, StructType
 
 from tonegauge.errors import DataQualityError, FormatError, LocationError
-from tonegauge.sources import files
+from tonegauge.sources import files, names
+from tonegauge.sources.versions import (
+    VERSIONS_FOLDER,
+    Version,
+    current_version,
+    new_version,
+    restore_version,
+    version_path,
+)
 from tonegauge.sources.workspace import scratch_folder
+from tonegauge.together import run_together
 
 DEFAULT_FORMAT = "parquet"
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
@@ -37,6 +45,9 @@ _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}")
 # What Spark puts in a table's folder: data files, partition folders, markers and staging folders.
 _TABLE_ENTRY = re.compile(r"part-|\w+=|_|\.spark-staging")
 
+# Readers of a table skip this folder inside it.
+_SIDE_TABLES = "_side"
+
 
 def format_options(fmt: str) -> dict[str, str]:
     """Reader and writer options under which ``fmt`` keeps text intact."""
@@ -45,7 +56,8 @@ def format_options(fmt: str) -> dict[str, str]:
 
 def is_table_name(location: str, fmt: str = DEFAULT_FORMAT) -> bool:
     """Whether a location names a catalog table. Write a bare relative path as ``./name``."""
-    return bool(_TABLE_NAME.fullmatch(location)) and not location.endswith(f".{fmt}")
+    suffixes = tuple(f".{suffix}" for suffix in (fmt, *FILE_FORMATS))
+    return bool(_TABLE_NAME.fullmatch(location)) and not location.endswith(suffixes)
 
 
 def require_columns(stored: Sequence[str], schema: StructType, location: str) -> None:
@@ -71,16 +83,42 @@ def read_table(spark: SparkSession, name: str, schema: StructType | None = None)
 def read_path(
     spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, schema: StructType | None = None
 ) -> DataFrame:
-    """Scan the files of a table, with ``schema`` if one is given."""
-    reader = spark.read.format(fmt).options(**format_options(fmt))
+    """Scan the table at a path, with ``schema`` if one is given.
+
+    Of a table that ``overwrite_table`` stored, this is the version that is current now, in the
+    format that it was written in. The scan stays on it when the table is replaced later.
+    """
+    if not (version := current_version(spark, path)):
+        plain = _read_files(spark, path, fmt, schema)
+        # A first replacement may have moved these files while they were listed.
+        if not (version := current_version(spark, path)):
+            return plain
+    stored = read_version(spark, version)
+    return stored if schema is None else conform(stored, schema, path)
+
+
+def read_version(spark: SparkSession, version: Version, side_table: str | None = None) -> DataFrame:
+    """Scan one version of a table, or one of the side tables that were stored with it."""
+    folder, schema = version.folder, version.notes.get("schema")
+    if side_table:
+        folder = f"{folder}/{_SIDE_TABLES}/{side_table}"
+        schema = version.notes.get("side_tables", {}).get(side_table)
     if schema is None:
-        return reader.load(path)
-    if fmt in ("parquet", "orc", "json"):
-        stored = reader.schema(schema).load(path)
-        # Partition folders add their own columns.
-        return stored if stored.columns == schema.names else stored.select(schema.names)
-    # CSV would match a schema by position, and table formats accept none.
-    return conform(reader.load(path), schema, path)
+        raise LocationError(f"{version.location} holds no table {side_table or 'of rows'}")
+    return _read_files(spark, folder, version.notes["format"], StructType.fromJson(schema))
+
+
+def stored_version(spark: SparkSession, location: str) -> Version:
+    """The current version of a table that was stored under a catalog name or at a path."""
+    version = current_version(spark, versions_location(spark, location))
+    if version is None:
+        raise LocationError(f"no job has stored a table at {location}")
+    return version
+
+
+def versions_location(spark: SparkSession, location: str, fmt: str = DEFAULT_FORMAT) -> str:
+    """The path that holds the versions of a table, given by its catalog name or by that path."""
+    return names.versions_location(spark, location) if is_table_name(location, fmt) else location
 
 
 def read_source(
@@ -101,40 +139,78 @@ def require_storable(schema: StructType, fmt: str) -> None:
 
 def overwrite_table(
     df: DataFrame,
-    path: str,
+    location: str,
     fmt: str = DEFAULT_FORMAT,
     partition_by: Sequence[str] = (),
     verify: Callable[[DataFrame], None] | None = None,
+    side_tables: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Replace the rows and the schema of the table at ``path``, and return it as stored.
+    """Replace the rows and the schema of a table all at once, and return it as stored.
 
-    An old table is not touched until the new rows are stored beside it and ``verify`` has accepted
-    them, so a failed computation or check leaves it as it was. If copying them over it fails, they
-    stay beside it, and the error says where. A path that holds anything but a table is refused, so
-    a mistyped one loses no files.
+    ``location`` is a path or a catalog name. The rows are written once, as a new version, which
+    takes effect together with its ``side_tables`` after ``verify`` has accepted it. Until then, and
+    after a failure at any step, readers get the whole old table; ``df`` may even read from it. A
+    path that holds anything but a table is refused.
     """
-    spark = df.sparkSession
-    require_storable(df.schema, fmt)
-    if not _holds_table_or_nothing(spark, path):
-        raise LocationError(f"{path} holds something other than a table")
-    if verify is None and files.is_empty(spark, path):
-        return _write(df, path, fmt, partition_by)
-    with _beside(spark, path) as aside:
-        staged = _write(df, aside, fmt, partition_by)
+    spark, sides = df.sparkSession, dict(side_tables or {})
+    for table in (df, *sides.values()):
+        require_storable(table.schema, fmt)
+    path = versions_location(spark, location, fmt)
+    plain_entries = _plain_table_entries(spark, path)
+
+    with new_version(spark, path) as draft:
+        write_files(df, draft.folder, fmt, partition_by)
+        stored = _read_files(spark, draft.folder, fmt, df.schema)
         if verify:
-            verify(staged)
-        if files.exists(spark, path):
-            with _rescuing(spark, aside, path):
-                return _write(staged, path, fmt, partition_by)
-        files.rename(spark, aside, path)
-    return read_path(spark, path, fmt, df.schema)
+            verify(stored)
+        writes = [
+            partial(write_files, table, f"{draft.folder}/{_SIDE_TABLES}/{name}", fmt)
+            for name, table in sides.items()
+        ]
+        run_together(spark, *writes)
+        draft.notes = {
+            "format": fmt,
+            "schema": df.schema.jsonValue(),
+            "side_tables": {name: table.schema.jsonValue() for name, table in sides.items()},
+        }
+
+    _set_aside(spark, path, plain_entries, f"before-{draft.name}")
+    if is_table_name(location, fmt):
+        name_version(spark, location, draft.committed)
+    return stored
+
+
+def restore_table(spark: SparkSession, location: str, number: int) -> Version:
+    """Undo replacements: make version ``number`` of a table current again, copying no row."""
+    version = restore_version(spark, versions_location(spark, location), number)
+    if is_table_name(location):
+        name_version(spark, location, version)
+    return version
+
+
+def name_version(spark: SparkSession, name: str, version: Version) -> None:
+    """Let a catalog name stand for one version of a table."""
+    fmt, schema = version.notes["format"], StructType.fromJson(version.notes["schema"])
+    folder = files.qualified(spark, version.folder)
+    names.point_name(spark, name, folder, fmt, schema.toNullable(), format_options(fmt))
+
+
+def write_files(
+    df: DataFrame, folder: str, fmt: str = DEFAULT_FORMAT, partition_by: Sequence[str] = ()
+) -> None:
+    """Write plain files to one of a job's own folders, over what a stopped attempt left there."""
+    writer = df.write.format(fmt).mode("overwrite").partitionBy(*partition_by)
+    writer.options(partitionOverwriteMode="static", **format_options(fmt)).save(folder)
 
 
 def create_table(df: DataFrame, path: str) -> None:
-    """Write a new Parquet table that appears at ``path`` whole or not at all."""
-    with _beside(df.sparkSession, path) as aside:
-        df.write.parquet(aside)
-        files.rename(df.sparkSession, aside, path)
+    """Write a new table of plain Parquet files that appears at ``path`` whole or not at all."""
+    spark = df.sparkSession
+    parent = files.qualified(spark, path).rpartition("/")[0]
+    # Readers of the parent folder skip this name.
+    with scratch_folder(spark, "_staged", parent) as aside:
+        df.write.parquet(f"{aside}/rows")
+        files.rename(spark, f"{aside}/rows", path)
 
 
 def write_once(
@@ -146,7 +222,7 @@ def write_once(
 ) -> DataFrame:
     """The Parquet table at ``path``, written from ``build()`` unless an earlier run finished it."""
     if not files.is_finished(spark, path):
-        overwrite_table(build(), path, partition_by=partition_by)
+        write_files(build(), path, partition_by=partition_by)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -159,34 +235,32 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _write(df: DataFrame, path: str, fmt: str, partition_by: Sequence[str]) -> DataFrame:
-    writer = df.write.format(fmt).mode("overwrite").partitionBy(*partition_by)
-    writer.options(
-        overwriteSchema="true", partitionOverwriteMode="static", **format_options(fmt)
-    ).save(path)
-    return read_path(df.sparkSession, path, fmt, df.schema)
-
-
-@contextmanager
-def _beside(spark: SparkSession, path: str) -> Iterator[str]:
-    """A scratch path on the file system of ``path``, which readers of its parent folder skip."""
-    parent = files.qualified(spark, path).rpartition("/")[0]
-    with scratch_folder(spark, "_staged", parent) as folder:
-        yield f"{folder}/rows"
+def _read_files(spark: SparkSession, path: str, fmt: str, schema: StructType | None) -> DataFrame:
+    reader = spark.read.format(fmt).options(**format_options(fmt))
+    if schema is None:
+        return reader.load(path)
+    if fmt in ("parquet", "orc", "json"):
+        stored = reader.schema(schema).load(path)
+        # Partition folders add their own columns.
+        return stored if stored.columns == schema.names else stored.select(schema.names)
+    # CSV would match a schema by position, and table formats accept none.
+    return conform(reader.load(path), schema, path)
 
 
-@contextmanager
-def _rescuing(spark: SparkSession, staged: str, path: str) -> Iterator[None]:
-    """Keep the ``staged`` rows if replacing ``path`` fails, since its old rows may be gone."""
-    try:
-        yield
-    except Exception as error:
-        rescued = f"{files.qualified(spark, path)}-rescued-{uuid.uuid4().hex}"
-        files.rename(spark, staged, rescued)
-        raise LocationError(f"replacing {path} failed; its new rows are in {rescued}") from error
+def _plain_table_entries(spark: SparkSession, path: str) -> list[str]:
+    """What another writer's table has at ``path``. Anything that is no such table is refused."""
+    if files.is_file(spark, path):
+        raise LocationError(f"{path} is a single file; a table needs a folder")
+    entries = [name for name in files.entry_names(spark, path) if name != VERSIONS_FOLDER]
+    if not all(map(_TABLE_ENTRY.match, entries)):
+        raise LocationError(f"{path} holds something other than a table")
+    return entries
 
 
-def _holds_table_or_nothing(spark: SparkSession, path: str) -> bool:
-    if path.rstrip("/").rpartition(".")[2] in FILE_FORMATS or files.is_finished(spark, path):
-        return True
-    return all(_TABLE_ENTRY.match(name) for name in files.entry_names(spark, path))
+def _set_aside(spark: SparkSession, path: str, entries: Sequence[str], name: str) -> None:
+    """Keep a replaced plain table among the versions, where no tool takes it for current."""
+    if entries:
+        system, folder = files.resolve(spark, version_path(path, name))
+        system.mkdirs(folder)
+    for entry in entries:
+        files.rename(spark, f"{path}/{entry}", version_path(path, f"{name}/{entry}"))

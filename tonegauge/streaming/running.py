@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tonegauge.errors import LocationError
 from tonegauge.sources import files
 from tonegauge.sources.keyed import KeyedTable
-from tonegauge.sources.tables import overwrite_table, read_path, small_table
+from tonegauge.sources.tables import read_path, small_table, write_files
 
 BatchStep = Callable[[DataFrame], DataFrame]
 
@@ -68,7 +68,7 @@ def append_batches(
         with _kept(batch):
             spread = _spread(batch)
             for path, step in outputs.items():
-                overwrite_table(step(spread), f"{path}/{_BATCH}={batch_id}")
+                write_files(step(spread), f"{path}/{_BATCH}={batch_id}")
 
     def read() -> DataFrame:
         if files.is_empty(spark, result_path):
@@ -100,7 +100,7 @@ def append_unseen(rows: DataFrame, path: str, key: str, options: StreamOptions)
             is_near = F.col(key).between(lowest, highest)
             seen = stored(batch.sparkSession).where((F.col(_BATCH) < batch_id) & is_near)
             unseen = batch.distinct().join(seen, batch.columns, "left_anti")
-            overwrite_table(unseen, f"{path}/{_BATCH}={batch_id}")
+            write_files(unseen, f"{path}/{_BATCH}={batch_id}")
 
     return RunningStream(_start(rows, write, options), lambda: stored(spark).drop(_BATCH))
 

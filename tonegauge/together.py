@@ -12,6 +12,6 @@ from pyspark.sql import SparkSession
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of ``steps``, in order. One step's small stages leave the cores to the others."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
