@@ -57,6 +57,7 @@ def build_parser() -> ArgumentParser:
         ("screen", _screen, tables, fmt),
         ("merge-latest", _merge_latest, tables),
         ("refresh", _refresh, tables),
+        ("moves", _moves, _add_moves_arguments),
         ("shards", _shards, tables, fmt, _add_shard_arguments),
         ("train", _train, tables, fmt, training),
         ("record", _record, _add_record_arguments),
@@ -102,6 +103,11 @@ def _refresh(args: Namespace) -> None:
     refresh.refresh_rankings(_inputs(args), args.output)
 
 
+def _moves(args: Namespace) -> None:
+    """Store which entities have risen or fallen in the refreshed rankings."""
+    overwrite_table(refresh.moves_since(build_session(), args.folder, args.since), args.output)
+
+
 def _shards(args: Namespace) -> None:
     """Store the prepared texts and labels as shards."""
     train.write_shards(_inputs(args), args.output, args.shards, args.output_format)
@@ -242,6 +248,12 @@ def _add_version_argument(command: ArgumentParser) -> None:
     command.add_argument("version", type=int, help="its number, as the versions command lists it")
 
 
+def _add_moves_arguments(command: ArgumentParser) -> None:
+    command.add_argument("folder", help="the output of the refresh command")
+    command.add_argument("--since", type=int, metavar="REVISION", help="by default, the one before")
+    command.add_argument("--output", required=True, metavar="LOCATION")
+
+
 def _add_record_arguments(command: ArgumentParser) -> None:
     command.add_argument("scored", metavar="PATH", help="the output of the train command")
 

@@ -76,27 +76,6 @@ def entity_stats(
     )
 
 
-def net_entity_stats(df: DataFrame, sign: str, score: str = PREDICTED) -> DataFrame:
-    """``entity_stats`` of whole scores, where a row with ``sign`` -1 withdraws one with 1."""
-    count, total, squares = (
-        F.sum(F.col(sign) * term).cast("decimal(18,0)")
-        for term in (F.lit(1), F.col(score), F.col(score) * F.col(score))
-    )
-    spread = F.try_divide((count * squares - total * total).cast("double"), count * (count - 1))
-    return (
-        per_entity(df.where(F.col(score).isNotNull()), [score, sign])
-        .where(F.col("entity").isNotNull())
-        .groupBy(*ENTITY_KEY)
-        .agg(
-            count.cast("bigint").alias("responses"),
-            F.try_divide(total.cast("double"), count).alias("mean_score"),
-            F.sqrt(spread).alias("stddev_score"),
-            exact_ratio(total, count).alias("exact_mean"),
-        )
-        .where(F.col("responses") > 0)
-    )
-
-
 def rank_entities(stats: DataFrame, ascending: bool = False) -> DataFrame:
     """Order each kind by mean.
 
