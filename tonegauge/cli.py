@@ -7,7 +7,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 
 from tonegauge.errors import DataQualityError, FormatError, LocationError
-from tonegauge.jobs import aspects, end_to_end, evaluate, prepare, refresh, report, train
+from tonegauge.jobs import aspects, end_to_end, evaluate, features, prepare, refresh, report, train
 from tonegauge.models.settings import CnnSettings, EarlyStopping, Sharding
 from tonegauge.models.tuning import Grid
 from tonegauge.operators.aspects import DEFAULT_CUES
@@ -59,6 +59,7 @@ def build_parser() -> ArgumentParser:
         ("refresh", _refresh, tables),
         ("moves", _moves, _add_moves_arguments),
         ("shards", _shards, tables, fmt, _add_shard_arguments),
+        ("encode", _encode, tables, _add_vocabulary_argument),
         ("train", _train, tables, fmt, training),
         ("record", _record, _add_record_arguments),
         ("fit", _fit, tables, training),
@@ -113,6 +114,11 @@ def _shards(args: Namespace) -> None:
     train.write_shards(_inputs(args), args.output, args.shards, args.output_format)
 
 
+def _encode(args: Namespace) -> None:
+    """Store the network's vocabulary and every prepared response's word ids."""
+    features.write_sequences(_inputs(args), args.vocabulary, args.output)
+
+
 def _train(args: Namespace) -> None:
     """Train the network and the trees, and score the test rows."""
     train.train_and_score(_inputs(args), args.output, _training(args), args.output_format)
@@ -254,6 +260,10 @@ def _add_moves_arguments(command: ArgumentParser) -> None:
     command.add_argument("--output", required=True, metavar="LOCATION")
 
 
+def _add_vocabulary_argument(command: ArgumentParser) -> None:
+    command.add_argument("--vocabulary", required=True, metavar="LOCATION", help="a path or a name")
+
+
 def _add_record_arguments(command: ArgumentParser) -> None:
     command.add_argument("scored", metavar="PATH", help="the output of the train command")
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonegauge.columns import CUSTOMER
 from tonegauge.functions.arrays import pad_ids
-from tonegauge.jobs import train
+from tonegauge.jobs import features, prepare, train
 from tonegauge.jobs.word_tables import WordTables
 from tonegauge.operators import sequences, splits, tfidf
 from tonegauge.sources.inputs import Inputs, Tables
+from tonegauge.sources.names import create_database
+from tonegauge.sources.tables import read_table
 from tonegauge.sources.workspace import new_folder
 
 
@@ -47,6 +51,20 @@ def encode_sequences(spark: SparkSession, data_dir: Tables) -> DataFrame:
     return _encoded(spark, data_dir).select("id", "split", CUSTOMER, "known_words", padded)
 
 
+def catalog_stage_handoff(spark: SparkSession, data_dir: Tables) -> DataFrame:
+    """The network's stored training input, made from the export by stages that share only names.
+
+    One stage stores the prepared table in the catalog. The next finds it there, and stores its
+    vocabulary and its encoded rows under two more names. All three are in a new database.
+    """
+    database = f"handoff_{uuid.uuid4().hex}"
+    create_database(spark, database, new_folder(spark, "database"))
+    prepared, words, encoded = (f"{database}.{t}" for t in ("prepared", "vocabulary", "encoded"))
+    prepare.prepare(Inputs.of(spark, data_dir), prepared)
+    features.write_sequences(Inputs(spark).replacing(training_feedback=prepared), words, encoded)
+    return read_table(spark, encoded)
+
+
 def vocabulary_coverage(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """How much text of each split the vocabulary limit and the sequence length discard."""
     return sequences.vocabulary_coverage(_encoded(spark, data_dir), "split")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tonegauge.plans.common_sql import TRAINING, pieces, stop_list
+from tonegauge.plans.export_sql import PREPARED
 
 # The words of a prepared comment as the network sees them.
 SEQUENCE_WORDS = pieces("expanded_comment", r'[ \t\n!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~]')
@@ -18,20 +19,25 @@ words AS (
            count(*) AS occurrences
     FROM words WHERE split <> 'test' GROUP BY term QUALIFY term_id < 20000
 ), encoded AS (
-    SELECT id, split, survey_score, coalesce(n, 0) AS total, coalesce(found, []) AS ids
+    SELECT training.*, coalesce(n, 0) AS total, coalesce(found, []) AS ids
     FROM training LEFT JOIN (
         SELECT row_no, count(*) AS n, list(term_id ORDER BY pos) FILTER (term_id > 0) AS found
         FROM words LEFT JOIN vocabulary USING (term) GROUP BY row_no) USING (row_no)
 )"""
 
+_PADDED = "list_transform(range(len(ids) - 99, len(ids) + 1), lambda i: if(i > 0, ids[i], 0))"
+
 ASSIGN_SPLIT = f"WITH {TRAINING} SELECT id, survey_score, bucket, split FROM training"
 
 FIT_VOCABULARY = f"WITH {_ENCODED} SELECT * FROM vocabulary"
 
 ENCODE_SEQUENCES = f"""WITH {_ENCODED}
-SELECT id, split, survey_score, len(ids)::INT AS known_words,
-       list_transform(range(len(ids) - 99, len(ids) + 1), lambda i: if(i > 0, ids[i], 0))
-           AS term_ids
+SELECT id, split, survey_score, len(ids)::INT AS known_words, {_PADDED} AS term_ids FROM encoded"""
+
+CATALOG_STAGE_HANDOFF = f"""WITH {PREPARED}, training_feedback AS (
+    SELECT * EXCLUDE (row_no) FROM prepared
+), {_ENCODED}
+SELECT id, expanded_comment, survey_score, sentiment_score, split, {_PADDED} AS term_ids
 FROM encoded"""
 
 VOCABULARY_COVERAGE = f"""WITH {_ENCODED}

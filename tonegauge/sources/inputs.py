@@ -65,6 +65,10 @@ class Inputs:
         location, schema = self.location(name), INPUT_SCHEMAS[name]
         return tables.read_source(self.spark, location, self._format(name), schema)
 
+    def read_as_stored(self, name: str) -> DataFrame:
+        """Scan a table with all its own columns and types."""
+        return tables.read_source(self.spark, self.location(name), self._format(name))
+
     def read_columns(self, name: str, schema: StructType) -> DataFrame:
         """Scan some columns of a table, whatever their stored types. It need have no others."""
         location, fmt = self.location(name), self._format(name)
@@ -126,11 +130,10 @@ class Inputs:
         """Fail before any work if a table lacks columns or writing ``output`` would damage it."""
         self.protect(*names, output=output)
         for name in names:
-            location, fmt = self.location(name), self._format(name)
             # JSON leaves out null fields, so its columns cannot be told from its files.
-            if fmt != "json":
-                stored = tables.read_source(self.spark, location, fmt)
-                tables.require_columns(stored.columns, INPUT_SCHEMAS[name], location)
+            if self._format(name) != "json":
+                columns = self.read_as_stored(name).columns
+                tables.require_columns(columns, INPUT_SCHEMAS[name], self.location(name))
 
     def protect(self, *names: str, output: str) -> None:
         """Refuse an ``output`` that is one of these tables, or holds or lies in its path."""
