@@ -10,12 +10,15 @@ from itertools import batched
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
+from pyspark.ml.linalg import SparseVector, Vectors
 from pyspark.ml.regression import GBTRegressor
 
 from tests.awkward_tables import STOP_WORDS
 from tests.helpers import assert_same_rows
 from tonegauge.jobs.train import split_responses
+from tonegauge.models.ensemble import TreeEnsembleModel, TreeNode
 from tonegauge.models.trees import TreeSettings, fit_gbt_baseline
+from tonegauge.models.vectors import fit_tf_idf
 from tonegauge.operators.language import stop_lookup
 from tonegauge.plans import features
 from tonegauge.sources.inputs import Inputs
@@ -58,7 +61,26 @@ def test_trees_equal_those_of_spark_ml(labelled, no_stops, spark_ml_predictions,
     model = fit_gbt_baseline(labelled.repartition(partitions), no_stops, SMALL)
     predictions = dict(model.transform(labelled).select("expanded_comment", "prediction").collect())
     assert predictions == pytest.approx(spark_ml_predictions, abs=1e-6)
-    assert ">= 2" in model.forest.sql("counts", tree=0)
+    # Some split asks for more than one occurrence of a word.
+    _, _, weighting, trees, _ = model.stages
+    splits = [node for node in trees.nodes.values() if node.tree == 0 and node.threshold]
+    assert any(node.threshold > weighting.idf[node.feature_no] for node in splits)
+
+
+def test_a_spark_ml_estimator_takes_the_vectors(labelled, no_stops, spark_ml_predictions):
+    vectors = fit_tf_idf(labelled, no_stops, SMALL.features).transform(labelled)
+    assert vectors.columns == [*labelled.columns, "features"]
+    assert isinstance(vectors.first().features, SparseVector)
+    trees = GBTRegressor(labelCol="survey_score", maxIter=SMALL.trees, maxDepth=SMALL.depth)
+    scored = trees.fit(vectors).transform(vectors).select("expanded_comment", "prediction")
+    assert dict(scored.collect()) == pytest.approx(spark_ml_predictions)
+
+
+def test_the_trees_read_dense_and_sparse_vectors_alike(spark):
+    nodes = [TreeNode(0, 1, 2, -0.5), TreeNode(0, 2, value=1.0), TreeNode(0, 3, value=2.0)]
+    vectors = [Vectors.dense(0, 0, -1), Vectors.sparse(3, {2: -1}), Vectors.sparse(3, {})]
+    rows = spark.createDataFrame([(vector,) for vector in vectors], ["features"])
+    assert [row[1] for row in TreeEnsembleModel(nodes).transform(rows).collect()] == [1, 1, 2]
 
 
 def test_texts_without_tokens_get_the_mean(spark, no_stops):
@@ -107,3 +129,12 @@ def test_tf_idf_equals_a_plain_count(spark, awkward_dir):
         for feature, n in count.items()
     ]
     assert_same_rows(weights, small_table(spark, expected, weights.schema))
+
+    vectors = features.tf_idf_vectors(spark, awkward_dir).collect()
+    expected = [
+        (row.id, row.split, row.survey_score, sorted(c), [c[n] * idf[n] for n in sorted(c)])
+        for row, c in zip(rows, counts)
+    ]
+    for vector, (*exact, weights) in zip(sorted(vectors), sorted(expected), strict=True):
+        assert (list(vector[:4]), vector.weights) == (exact, pytest.approx(weights))
+        assert vector.unit_weights == pytest.approx([w / math.hypot(*weights) for w in weights])

@@ -5,9 +5,20 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
+from functools import partial
 
 from tonegauge.errors import DataQualityError, FormatError, LocationError
-from tonegauge.jobs import aspects, end_to_end, evaluate, features, prepare, refresh, report, train
+from tonegauge.jobs import (
+    aspects,
+    end_to_end,
+    evaluate,
+    features,
+    prepare,
+    refresh,
+    report,
+    score,
+    train,
+)
 from tonegauge.models.settings import CnnSettings, EarlyStopping, Sharding
 from tonegauge.models.tuning import Grid
 from tonegauge.operators.aspects import DEFAULT_CUES
@@ -56,14 +67,17 @@ def build_parser() -> ArgumentParser:
         ("prepare", _prepare, tables, fmt),
         ("screen", _screen, tables, fmt),
         ("merge-latest", _merge_latest, tables),
-        ("refresh", _refresh, tables),
+        ("refresh", _refresh, tables, _add_trees_argument),
         ("moves", _moves, _add_moves_arguments),
         ("shards", _shards, tables, fmt, _add_shard_arguments),
         ("encode", _encode, tables, _add_vocabulary_argument),
+        ("vectors", _vectors, tables),
         ("train", _train, tables, fmt, training),
         ("record", _record, _add_record_arguments),
         ("fit", _fit, tables, training),
-        ("score", _score, tables, fmt),
+        ("fit-trees", _fit_trees, tables),
+        ("score", _score, tables, fmt, _add_trees_argument),
+        ("score-export", _score_export, tables, fmt, partial(_add_trees_argument, required=True)),
         ("aspects", _aspects, tables, fmt, _add_cue_arguments),
         ("tune", _tune, tables, fmt, _add_grid_arguments),
         ("publish", _publish, tables, fmt),
@@ -101,7 +115,7 @@ def _merge_latest(args: Namespace) -> None:
 
 def _refresh(args: Namespace) -> None:
     """Rate the new and revised responses of an export batch, and update the rankings."""
-    refresh.refresh_rankings(_inputs(args), args.output)
+    refresh.refresh_rankings(_inputs(args), args.output, trees=args.trees)
 
 
 def _moves(args: Namespace) -> None:
@@ -119,6 +133,11 @@ def _encode(args: Namespace) -> None:
     features.write_sequences(_inputs(args), args.vocabulary, args.output)
 
 
+def _vectors(args: Namespace) -> None:
+    """Store every prepared response's sparse TF-IDF vector, for Spark ML."""
+    features.write_vectors(_inputs(args), args.output)
+
+
 def _train(args: Namespace) -> None:
     """Train the network and the trees, and score the test rows."""
     train.train_and_score(_inputs(args), args.output, _training(args), args.output_format)
@@ -134,9 +153,19 @@ def _fit(args: Namespace) -> None:
     train.fit_and_save(_inputs(args), args.output, _training(args))
 
 
+def _fit_trees(args: Namespace) -> None:
+    """Train the tree baseline and save it as a Spark ML pipeline."""
+    train.fit_and_save_trees(_inputs(args), args.output)
+
+
 def _score(args: Namespace) -> None:
-    """Rate every prepared response with a saved network."""
-    train.score_all(_inputs(args), args.output, fmt=args.output_format)
+    """Score every prepared response with a saved network, and with saved trees if given."""
+    score.score_all(_inputs(args), args.output, args.trees, fmt=args.output_format)
+
+
+def _score_export(args: Namespace) -> None:
+    """Turn a raw export into a scored table with the saved network and trees."""
+    score.score_export(_inputs(args), args.trees, args.output, args.output_format)
 
 
 def _aspects(args: Namespace) -> None:
@@ -264,6 +293,10 @@ def _add_vocabulary_argument(command: ArgumentParser) -> None:
     command.add_argument("--vocabulary", required=True, metavar="LOCATION", help="a path or a name")
 
 
+def _add_trees_argument(command: ArgumentParser, required: bool = False) -> None:
+    command.add_argument("--trees", required=required, metavar="PATH", help="output of fit-trees")
+
+
 def _add_record_arguments(command: ArgumentParser) -> None:
     command.add_argument("scored", metavar="PATH", help="the output of the train command")
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tonegauge.columns import CUSTOMER, SUPPLIER, TEXT
 from tonegauge.functions.arrays import pad_ids
 from tonegauge.jobs.train import split_responses
+from tonegauge.jobs.word_tables import WordTables
+from tonegauge.models.vectors import fit_tf_idf
 from tonegauge.operators.profiling import table_shape
 from tonegauge.operators.sequences import (
     SEQUENCE_LENGTH,
@@ -62,3 +64,19 @@ def write_sequences(
         "id", TEXT, CUSTOMER, SUPPLIER, "split", term_ids
     )
     return Encoded(overwrite_table(encoded, output), vocabulary, rows, columns)
+
+
+def feature_vectors(inputs: Inputs) -> DataFrame:
+    """Every prepared response's ``split``, rating and sparse TF-IDF vector ``features``.
+
+    The weights come from the non-test rows. Spark ML's estimators take the table as it is.
+    """
+    responses = split_responses(inputs)
+    weighting = fit_tf_idf(for_fitting(responses), WordTables(inputs).baseline_stops)
+    return weighting.transform(responses).select("id", "split", CUSTOMER, "features")
+
+
+def write_vectors(inputs: Inputs, output: str) -> DataFrame:
+    """Replace a table with the ``feature_vectors``, and return it as stored."""
+    inputs.check("training_feedback", "stop_words", output=output)
+    return overwrite_table(feature_vectors(inputs), output)

@@ -6,7 +6,7 @@ import logging
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.ml import Model
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,15 +15,14 @@ from tonegauge.columns import CUSTOMER, PREDICTED, SUPPLIER, TEXT, TREES
 from tonegauge.functions.ratings import prediction_to_rating
 from tonegauge.jobs.word_tables import WordTables
 from tonegauge.models.cnn import CnnFit, fit_text_cnn
+from tonegauge.models.persistence import save_pipeline
 from tonegauge.models.progress import training_history
-from tonegauge.models.scoring import NETWORK_TABLES, load_text_cnn, score_text_cnn
 from tonegauge.models.settings import CnnSettings, EarlyStopping, Sharding
 from tonegauge.models.trees import TreeSettings, fit_gbt_baseline
 from tonegauge.models.tuning import TRIAL_SETTINGS, Grid, grid_search
 from tonegauge.operators.gaps import signed_gaps
 from tonegauge.operators.metrics import regression_metrics
 from tonegauge.operators.profiling import require_values
-from tonegauge.operators.sequences import SEQUENCE_LENGTH
 from tonegauge.operators.splits import (
     SHARDS,
     TEST,
@@ -91,7 +90,7 @@ def fit_network(inputs: Inputs, options: TrainingOptions = TrainingOptions()) ->
     return fit
 
 
-def fit_trees(inputs: Inputs, options: TrainingOptions = TrainingOptions()) -> Model:
+def fit_trees(inputs: Inputs, options: TrainingOptions = TrainingOptions()) -> PipelineModel:
     """Train the tree baseline on the train and validation rows."""
     stops = WordTables(inputs).baseline_stops
     return fit_gbt_baseline(for_fitting(split_responses(inputs)), stops, options.trees)
@@ -176,21 +175,14 @@ def fit_and_save(
     return overwrite_table(history, f"{model_folder}/history.{DEFAULT_FORMAT}")
 
 
-def score_all(
-    inputs: Inputs, output: str, length: int = SEQUENCE_LENGTH, fmt: str = DEFAULT_FORMAT
-) -> DataFrame:
-    """Replace the scored table with a saved network's rating of every prepared response.
-
-    The reports then cover all responses and not only the test rows. No trees take part, so their
-    column is null.
-    """
-    inputs.check("training_feedback", *NETWORK_TABLES, output=output)
-    scored = (
-        score_text_cnn(split_responses(inputs), load_text_cnn(inputs, length))
-        .withColumnRenamed("rating", PREDICTED)
-        .withColumn(TREES, F.lit(None).cast("double"))
-    )
-    return overwrite_table(scored, output, fmt)
+def fit_and_save_trees(
+    inputs: Inputs, location: str, options: TrainingOptions = TrainingOptions()
+) -> PipelineModel:
+    """Train the tree baseline and replace the pipeline at ``location`` with it, all at once."""
+    inputs.check("training_feedback", "stop_words", output=location)
+    trees = fit_trees(inputs, options)
+    save_pipeline(inputs.spark, trees, location)
+    return trees
 
 
 def tune(

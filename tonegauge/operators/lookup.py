@@ -41,6 +41,11 @@ class TokenLookup:
         entries = table.select(F.col(word).alias("token"), value.alias("value"))
         self._entries = entries.where("token IS NOT NULL")
 
+    @property
+    def words(self) -> DataFrame:
+        """Each word of the table once, as ``token``."""
+        return self._entries.select("token").distinct()
+
     @property
     def needs_join(self) -> bool:
         """Whether the table is beyond the inline limits."""

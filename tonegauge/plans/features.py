@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,6 +100,26 @@ def tf_idf_features(spark: SparkSession, data_dir: Tables) -> DataFrame:
     return tfidf.tf_idf(counted, tfidf.idf_table(splits.for_fitting(counted)))
 
 
+def tf_idf_vectors(spark: SparkSession, data_dir: Tables) -> DataFrame:
+    """Every prepared response's stored TF-IDF vector, and that vector scaled to length 1.
+
+    One row per response, even without tokens. ``weights`` and ``unit_weights`` go with the
+    ascending ``feature_nos``. The vectors are stored as Spark ML's type and scaled by its stage.
+    """
+    stored = features.write_vectors(Inputs.of(spark, data_dir), new_folder(spark, "vectors"))
+    scaled = Normalizer(inputCol="features", outputCol="unit").transform(stored)
+    for vector in ("features", "unit"):
+        scaled = tfidf.with_entries(scaled, vector, vector)
+    return scaled.select(
+        "id",
+        "split",
+        CUSTOMER,
+        F.col("features.feature_no").alias("feature_nos"),
+        F.col("features.weight").alias("weights"),
+        F.col("unit.weight").alias("unit_weights"),
+    )
+
+
 def _encoded(spark: SparkSession, data_dir: Tables) -> DataFrame:
     ids = sequences.id_lookup(fit_vocabulary(spark, data_dir))
     return sequences.encode_tokens(train.split_responses(Inputs.of(spark, data_dir)), ids)

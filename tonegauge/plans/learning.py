@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonegauge.columns import CUSTOMER, SUPPLIER, TEXT
-from tonegauge.jobs import aspects, end_to_end, train
+from tonegauge.jobs import aspects, end_to_end, score, train
 from tonegauge.jobs.word_tables import WordTables
 from tonegauge.models.progress import training_history
 from tonegauge.models.scoring import load_text_cnn, score_text_cnn
@@ -108,6 +108,17 @@ def gbt_baseline_scores(spark: SparkSession, data_dir: Tables) -> DataFrame:
     return scored.select("id", CUSTOMER, "prediction")
 
 
+def score_export_with_saved_models(spark: SparkSession, data_dir: Tables) -> DataFrame:
+    """The export's usable responses as a complete scored table, from models that were saved.
+
+    The trees are trained on the prepared table and saved. The scoring job then loads them and the
+    network, and sees no training row.
+    """
+    inputs, trees = Inputs.of(spark, data_dir), new_folder(spark, "trees")
+    train.fit_and_save_trees(inputs, trees)
+    return score.score_export(inputs, trees, new_folder(spark, "scored"))
+
+
 def model_comparison(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The network and the trees against the lexicon, the supplier and a constant, on test rows."""
     inputs = Inputs.of(spark, data_dir)
