@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, raw_response, read_rows, rows_of, run_sql, write_table
 from tests.test_queries_match_sql import QUERIES
 from tonegauge.errors import DataQualityError, FormatError
-from tonegauge.jobs import end_to_end, prepare, report, train
+from tonegauge.jobs import end_to_end, prepare, report, train, tune
 from tonegauge.models.settings import CnnSettings, EarlyStopping
 from tonegauge.models.trees import TreeSettings
 from tonegauge.plans import export_sql, features
@@ -98,11 +98,11 @@ def test_scored_table_holds_exactly_the_test_rows(spark, awkward_dir, tmp_path):
     assert cnn.val_mae == [record.val_mae for record in result.fit.records]
 
 
-@pytest.mark.parametrize("job", [prepare.prepare, train.tune])
+@pytest.mark.parametrize("job", [prepare.prepare, tune.tune])
 def test_an_unsuitable_format_is_refused_before_any_work(
     spark, awkward_dir, tmp_path, job, monkeypatch
 ):
-    monkeypatch.setattr(train, "grid_search", pytest.fail)
+    monkeypatch.setattr(tune, "grid_search", pytest.fail)
     with pytest.raises(FormatError, match="csv cannot hold"):
         job(Inputs(spark, awkward_dir), str(tmp_path / "out"), fmt="csv")
     assert not list(tmp_path.iterdir())

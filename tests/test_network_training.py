@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, rows_of, settings
 from tests.plain_network import nearest_rating, saved_network_predictions
 from tonegauge.errors import DataQualityError, LocationError
-from tonegauge.jobs import train
+from tonegauge.jobs import train, tune
 from tonegauge.limits import FILTER_WEIGHTS
 from tonegauge.models.cnn import fit_text_cnn
 from tonegauge.models.epochs import Network, train_epoch, train_next_wave
@@ -250,7 +250,7 @@ def test_filters_beyond_the_limit_name_the_setting_that_admits_them(spark, small
 
 def test_the_best_trial_is_marked(spark, sample_dir, tmp_path):
     inputs, grid = Inputs(spark, sample_dir), Grid([(1, 2)], [4, 8], [0.5], [16], 2, SMALL)
-    together = train.tune(inputs, str(tmp_path), grid)
+    together = tune.tune(inputs, str(tmp_path), grid)
     best, other = together.orderBy(F.desc("is_best")).collect()
     assert (best.is_best, other.is_best) == (True, False)
     assert best.correlation_with_survey_score >= other.correlation_with_survey_score > 0.3

@@ -18,6 +18,7 @@ from tonegauge.jobs import (
     report,
     score,
     train,
+    tune,
 )
 from tonegauge.models.settings import CnnSettings, EarlyStopping, Sharding
 from tonegauge.models.tuning import Grid
@@ -79,7 +80,8 @@ def build_parser() -> ArgumentParser:
         ("score", _score, tables, fmt, _add_trees_argument),
         ("score-export", _score_export, tables, fmt, partial(_add_trees_argument, required=True)),
         ("aspects", _aspects, tables, fmt, _add_cue_arguments),
-        ("tune", _tune, tables, fmt, _add_grid_arguments),
+        ("tune", _tune, tables, fmt, _add_grid_arguments, _add_state_argument),
+        ("tune-and-fit", _tune_and_fit, tables, _add_grid_arguments, _add_stopping_arguments),
         ("publish", _publish, tables, fmt),
         ("evaluate", _evaluate, tables, fmt),
         ("report", _report, tables, fmt),
@@ -176,9 +178,14 @@ def _aspects(args: Namespace) -> None:
 
 def _tune(args: Namespace) -> None:
     """Try a grid of network settings."""
-    axes = (args.filter_sizes, args.num_filters, args.dropout_rates, args.batch_sizes)
-    grid, sharding = Grid(*axes, args.epochs), Sharding(min_tasks=args.wave_shards)
-    train.tune(_inputs(args), args.output, grid, args.evaluate_on, args.output_format, sharding)
+    search = (_grid(args), args.evaluate_on, args.output_format, _sharding(args), args.state)
+    tune.tune(_inputs(args), args.output, *search)
+
+
+def _tune_and_fit(args: Namespace) -> None:
+    """Try a grid, then train and save the best network. A second run continues the first."""
+    search = (_grid(args), args.evaluate_on, _stopping(args), _sharding(args))
+    tune.tune_then_train(_inputs(args), args.output, *search).where("is_best").show(vertical=True)
 
 
 def _publish(args: Namespace) -> None:
@@ -335,17 +342,25 @@ def _add_query_arguments(command: ArgumentParser) -> None:
 
 
 def _add_training_arguments(command: ArgumentParser) -> None:
-    network, stopping = CnnSettings(), EarlyStopping()
+    network = CnnSettings()
     command.add_argument("--filter-sizes", type=_widths, default=network.filter_sizes)
     command.add_argument("--num-filters", type=int, default=network.num_filters)
     command.add_argument("--dropout-rate", type=float, default=network.dropout_rate)
     command.add_argument("--batch-size", type=int, default=network.batch_size)
-    command.add_argument("--patience", type=int, default=stopping.patience)
-    command.add_argument("--max-epochs", type=int, default=stopping.max_epochs)
-    command.add_argument("--state", metavar="FOLDER", help="store each epoch, and resume from it")
+    _add_stopping_arguments(command)
+    _add_state_argument(command)
     _add_wave_argument(command)
 
 
+def _add_stopping_arguments(command: ArgumentParser) -> None:
+    command.add_argument("--patience", type=int, default=EarlyStopping.patience)
+    command.add_argument("--max-epochs", type=int, default=EarlyStopping.max_epochs)
+
+
+def _add_state_argument(command: ArgumentParser) -> None:
+    command.add_argument("--state", metavar="FOLDER", help="store each epoch, and resume from it")
+
+
 def _add_grid_arguments(command: ArgumentParser) -> None:
     grid = Grid()
     command.add_argument("--filter-sizes", type=_widths, nargs="+", default=grid.filter_sizes)
@@ -393,6 +408,18 @@ def _training(args: Namespace) -> train.TrainingOptions:
         dropout_rate=args.dropout_rate,
         batch_size=args.batch_size,
     )
-    stopping = EarlyStopping(args.patience, args.max_epochs)
-    sharding = Sharding(min_tasks=args.wave_shards)
+    stopping, sharding = _stopping(args), _sharding(args)
     return train.TrainingOptions(network, stopping, state_folder=args.state, sharding=sharding)
+
+
+def _grid(args: Namespace) -> Grid:
+    axes = (args.filter_sizes, args.num_filters, args.dropout_rates, args.batch_sizes)
+    return Grid(*axes, args.epochs)
+
+
+def _stopping(args: Namespace) -> EarlyStopping:
+    return EarlyStopping(args.patience, args.max_epochs)
+
+
+def _sharding(args: Namespace) -> Sharding:
+    return Sharding(min_tasks=args.wave_shards)

@@ -1,4 +1,4 @@
-"""Jobs on the prepared table: training both models, scoring with them, and tuning the network."""
+"""Jobs on the prepared table: training both models, saving them and scoring the test rows."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tonegauge.columns import CUSTOMER, PREDICTED, SUPPLIER, TEXT, TREES
 from tonegauge.functions.ratings import prediction_to_rating
@@ -19,7 +18,6 @@ from tonegauge.models.persistence import save_pipeline
 from tonegauge.models.progress import training_history
 from tonegauge.models.settings import CnnSettings, EarlyStopping, Sharding
 from tonegauge.models.trees import TreeSettings, fit_gbt_baseline
-from tonegauge.models.tuning import TRIAL_SETTINGS, Grid, grid_search
 from tonegauge.operators.gaps import signed_gaps
 from tonegauge.operators.metrics import regression_metrics
 from tonegauge.operators.profiling import require_values
@@ -38,7 +36,6 @@ from tonegauge.sources.tables import (
     DEFAULT_FORMAT,
     overwrite_table,
     read_version,
-    require_storable,
     small_table,
     stored_version,
 )
@@ -185,21 +182,6 @@ def fit_and_save_trees(
     return trees
 
 
-def tune(
-    inputs: Inputs,
-    output: str,
-    grid: Grid = Grid(),
-    evaluate_on: str = TEST,
-    fmt: str = DEFAULT_FORMAT,
-    sharding: Sharding = Sharding(),
-) -> DataFrame:
-    """Try every combination of the grid, and replace the trial table with the results."""
-    inputs.check("training_feedback", output=output)
-    require_storable(StructType.fromDDL(TRIAL_SETTINGS), fmt)
-    trials = grid_search(split_responses(inputs), grid, sharding, evaluate_on)
-    return overwrite_table(trials, output, fmt)
-
-
 def write_shards(
     inputs: Inputs, output: str, shards: int = SHARDS, fmt: str = DEFAULT_FORMAT
 ) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonegauge.columns import CUSTOMER, SUPPLIER, TEXT
-from tonegauge.jobs import aspects, end_to_end, score, train
+from tonegauge.jobs import aspects, end_to_end, score, train, tune
 from tonegauge.jobs.word_tables import WordTables
 from tonegauge.models.progress import training_history
 from tonegauge.models.scoring import load_text_cnn, score_text_cnn
 from tonegauge.models.settings import EarlyStopping
+from tonegauge.models.tuning import Grid
 from tonegauge.operators import metrics
 from tonegauge.operators.language import lexicon_polarity
 from tonegauge.operators.splits import for_fitting, held_out
@@ -44,7 +45,27 @@ def tune_text_cnn(spark: SparkSession, data_dir: Tables) -> DataFrame:
     Every trial trains for ten epochs. The best one correlates most with the customers' ratings on
     the test rows.
     """
-    return train.tune(Inputs.of(spark, data_dir), new_folder(spark, "trials"))
+    return tune.tune(Inputs.of(spark, data_dir), new_folder(spark, "trials"))
+
+
+def tune_then_train(spark: SparkSession, data_dir: Tables) -> DataFrame:
+    """The sixteen trials of a search that stops and resumes, and the network trained from the best.
+
+    A first run stops after two of each trial's ten epochs. A second, which has only the stored
+    state, finishes them, and then trains, saves and measures a network with the best settings.
+    """
+    inputs, folder = Inputs.of(spark, data_dir), tune.TuningFolder(new_folder(spark, "tuning"))
+    begun = Grid(epochs=_EPOCHS_BEFORE_PAUSE)
+    tune.tune(inputs, folder.trials, begun, state_folder=folder.search_state)
+    trials = tune.tune_then_train(inputs, folder.path)
+    in_first_run = F.array_size(F.filter("epoch_runs", lambda run_no: run_no == 1))
+    settings = ("trial_id", "filter_sizes", "num_filters", "dropout_rate", "batch_size")
+    return trials.select(
+        *settings,
+        in_first_run.alias("epochs_first_run"),
+        (F.array_size("epoch_runs") - in_first_run).alias("epochs_second_run"),
+        *trials.drop(*settings, "epochs", "epoch_runs").columns,
+    )
 
 
 def raw_to_rankings(spark: SparkSession, data_dir: Tables) -> DataFrame:
