@@ -80,8 +80,9 @@ def build_parser() -> ArgumentParser:
         ("score", _score, tables, fmt, _add_trees_argument),
         ("score-export", _score_export, tables, fmt, partial(_add_trees_argument, required=True)),
         ("aspects", _aspects, tables, fmt, _add_cue_arguments),
-        ("tune", _tune, tables, fmt, _add_grid_arguments, _add_state_argument),
-        ("tune-and-fit", _tune_and_fit, tables, _add_grid_arguments, _add_stopping_arguments),
+        ("tune", _tune, tables, fmt, _add_search_arguments, _add_state_argument),
+        ("tune-and-fit", _tune_and_fit, tables, _add_search_arguments, _add_stopping_arguments),
+        ("cross-validate", _cross_validate, tables, _add_grid_arguments, _add_folds_argument),
         ("publish", _publish, tables, fmt),
         ("evaluate", _evaluate, tables, fmt),
         ("report", _report, tables, fmt),
@@ -188,6 +189,11 @@ def _tune_and_fit(args: Namespace) -> None:
     tune.tune_then_train(_inputs(args), args.output, *search).where("is_best").show(vertical=True)
 
 
+def _cross_validate(args: Namespace) -> None:
+    """Measure a grid of network settings on several folds."""
+    tune.cross_validate(_inputs(args), args.output, _grid(args), args.folds, args.wave_shards)
+
+
 def _publish(args: Namespace) -> None:
     """Store the scored table with its derived columns."""
     report.publish_scored(_inputs(args), args.output, args.output_format)
@@ -368,10 +374,18 @@ def _add_grid_arguments(command: ArgumentParser) -> None:
     command.add_argument("--dropout-rates", type=float, nargs="+", default=grid.dropout_rates)
     command.add_argument("--batch-sizes", type=int, nargs="+", default=grid.batch_sizes)
     command.add_argument("--epochs", type=int, default=grid.epochs)
-    command.add_argument("--evaluate-on", choices=(TEST, VALIDATION), default=TEST)
     _add_wave_argument(command)
 
 
+def _add_search_arguments(command: ArgumentParser) -> None:
+    _add_grid_arguments(command)
+    command.add_argument("--evaluate-on", choices=(TEST, VALIDATION), default=TEST)
+
+
+def _add_folds_argument(command: ArgumentParser) -> None:
+    command.add_argument("--folds", type=int, default=tune.FOLDS)
+
+
 def _add_stream_arguments(command: ArgumentParser) -> None:
     command.add_argument("kind", choices=_STREAMS)
     command.add_argument("--checkpoint", required=True, metavar="FOLDER")

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tonegauge.errors import DataQualityError
 from tonegauge.functions.arrays import last_elements
+from tonegauge.functions.tokens import sequence_tokens
 from tonegauge.models.settings import CnnSettings, Sharding
 from tonegauge.operators.lookup import TokenLookup
-from tonegauge.operators.sequences import encode_tokens, fit_vocabulary, id_lookup
+from tonegauge.operators.sequences import fit_vocabulary, id_lookup
 from tonegauge.operators.splits import TRAIN, VALIDATION, for_fitting
 from tonegauge.sources.tables import write_once
 from tonegauge.sources.workspace import materialize
@@ -119,10 +120,15 @@ def store_examples(
     )
 
 
-def with_sequences(df: DataFrame, ids: TokenLookup, text: str, length: int) -> DataFrame:
-    """Add ``term_ids``: the last ``length`` known words of each text, without padding."""
-    sequence = last_elements(F.coalesce("term_ids", F.array()), length)
-    return encode_tokens(df, ids, text).select(*df.columns, sequence.alias("term_ids"))
+def with_sequences(
+    df: DataFrame, ids: TokenLookup, text: str, length: int, output: str = "term_ids"
+) -> DataFrame:
+    """Add the ids of the last ``length`` known words of each text, without padding."""
+    return (
+        ids.map_tokens(df, sequence_tokens(F.col(text)), output)
+        .withColumn(output, F.coalesce(F.array_compact(output), F.array()))
+        .withColumn(output, last_elements(F.col(output), length))
+    )
 
 
 def deal(examples: DataFrame, piles: int, output: str, salt: int) -> DataFrame:

@@ -77,22 +77,17 @@ class TextCnnModel(Model):
     def save(self, folder: str) -> None:
         """Replace the tables ``cnn_embeddings`` and ``cnn_filters`` in ``folder``."""
         spark = self._vocabulary.sparkSession
-        target = Inputs(spark, folder)
         terms = self._vocabulary.toArrow().sort_by("term_id")["term"].to_pylist()
         embeddings = list(zip([PADDING_TERM, *terms], self._embedding, strict=True))
-        filters = [
-            (f"bank{number}_{n:05d}", bank.width, bank.kernel[:, n].ravel().tolist(), bias, weight)
-            for number, bank in enumerate(self._banks)
-            for n, (bias, weight) in enumerate(zip(bank.bias.tolist(), bank.out_weight.tolist()))
-        ]
-        overwrite_table(
-            small_table(spark, embeddings, CNN_EMBEDDINGS), target.location("cnn_embeddings")
-        )
-        overwrite_table(small_table(spark, filters, CNN_FILTERS), target.location("cnn_filters"))
+        _save_network(small_table(spark, embeddings, CNN_EMBEDDINGS), self._banks, folder)
+
+    def with_prediction(self, df: DataFrame, text: str, output: str) -> DataFrame:
+        """Add the prediction for any text column, under any name."""
+        encoded = with_sequences(df, self._ids, text, self._length, "_ids")
+        return encoded.withColumn(output, self.predict(F.col("_ids"))).drop("_ids")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        encoded = with_sequences(dataset, self._ids, self._text, self._length)
-        return encoded.withColumn("prediction", self.predict(F.col("term_ids"))).drop("term_ids")
+        return self.with_prediction(dataset, self._text, "prediction")
 
 
 class JoinedCnnModel(Model):
@@ -105,13 +100,22 @@ class JoinedCnnModel(Model):
         self._vectors = TokenLookup(embeddings, "term", F.col("embedding"))
         padding = embeddings.where(F.col("term") == PADDING_TERM).first()["embedding"]
         self._score = _vector_scorer(embeddings.sparkSession, np.array(padding), banks, length)
+        self._embeddings, self._banks = embeddings, list(banks)
         self._length, self._text = length, text
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        embedded = self._vectors.map_tokens(dataset, sequence_tokens(F.col(self._text)), "_vectors")
+    def save(self, folder: str) -> None:
+        """Replace the tables ``cnn_embeddings`` and ``cnn_filters`` in ``folder``."""
+        _save_network(self._embeddings, self._banks, folder)
+
+    def with_prediction(self, df: DataFrame, text: str, output: str) -> DataFrame:
+        """Add the prediction for any text column, under any name."""
+        embedded = self._vectors.map_tokens(df, sequence_tokens(F.col(text)), "_vectors")
         known = embedded.withColumn("_vectors", F.coalesce(F.array_compact("_vectors"), F.array()))
         sequence = last_elements(F.col("_vectors"), self._length)
-        return known.withColumn("prediction", self._score(sequence)).drop("_vectors")
+        return known.withColumn(output, self._score(sequence)).drop("_vectors")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.with_prediction(dataset, self._text, "prediction")
 
 
 def load_text_cnn(inputs: Inputs, length: int = SEQUENCE_LENGTH, text: str = TEXT) -> Model:
@@ -142,6 +146,17 @@ def score_text_cnn(df: DataFrame, model: Model) -> DataFrame:
     return model.transform(df).withColumn("rating", prediction_to_rating(F.col("prediction")))
 
 
+def _save_network(embeddings: DataFrame, banks: Sequence[FilterBank], folder: str) -> None:
+    target = Inputs(embeddings.sparkSession, folder)
+    filters = [
+        (f"bank{number}_{n:05d}", bank.width, bank.kernel[:, n].ravel().tolist(), bias, weight)
+        for number, bank in enumerate(banks)
+        for n, (bias, weight) in enumerate(zip(bank.bias.tolist(), bank.out_weight.tolist()))
+    ]
+    overwrite_table(embeddings, target.location("cnn_embeddings"))
+    overwrite_table(small_table(target.spark, filters, CNN_FILTERS), target.location("cnn_filters"))
+
+
 def _load_banks(filters: DataFrame, dim: int, length: int) -> list[FilterBank]:
     width, values = F.col("width"), F.array_size("kernel")
     size, misfits = filters.agg(

@@ -19,6 +19,7 @@ from tonegauge.sources.inputs import Inputs, Tables
 from tonegauge.sources.workspace import new_folder
 
 _EPOCHS_BEFORE_PAUSE = 2
+_SHAPES = Grid(dropout_rates=[0.5], batch_sizes=[8], epochs=3)
 
 
 def train_and_score(spark: SparkSession, data_dir: Tables) -> DataFrame:
@@ -68,6 +69,14 @@ def tune_then_train(spark: SparkSession, data_dir: Tables) -> DataFrame:
     )
 
 
+def cross_validated_cnn(spark: SparkSession, data_dir: Tables) -> DataFrame:
+    """Four shapes of the network, each with its error and that error's spread over three folds.
+
+    Spark ML's cross-validator trains each for three epochs per fold. No test row takes part.
+    """
+    return tune.cross_validate(Inputs.of(spark, data_dir), new_folder(spark, "trials"), _SHAPES)
+
+
 def raw_to_rankings(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Ranked entities from the raw export, by way of preparation, training and scoring.
 
