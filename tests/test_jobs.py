@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, raw_response, read_rows, rows_of, run_sql, write_table
 from tests.test_queries_match_sql import QUERIES
 from tonegauge.errors import DataQualityError, FormatError
-from tonegauge.jobs import end_to_end, prepare, report, train, tune
+from tonegauge.jobs import audit, end_to_end, prepare, report, train, tune
 from tonegauge.models.settings import CnnSettings, EarlyStopping
 from tonegauge.models.trees import TreeSettings
 from tonegauge.plans import export_sql, features
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.schemas import TRAINING_FEEDBACK
-from tonegauge.sources.tables import read_path
+from tonegauge.sources.tables import read_path, read_version, stored_version
 from tonegauge.sources.versions import current_folder, restore_version
 
 QUICK = train.TrainingOptions(
@@ -117,6 +117,19 @@ def test_report_folder_holds_each_side_table(spark, awkward_dir, tmp_path):
         assert_same_rows(read_path(spark, str(tmp_path / name)), run_sql(sql, awkward_dir))
 
 
+def test_an_audit_by_name_replaces_the_earlier_one(spark, small_dir, awkward_dir, tmp_path):
+    audit.write_audit(Inputs(spark, small_dir), str(tmp_path))
+    Inputs(spark, awkward_dir).read("raw_feedback").createOrReplaceTempView("audited_export")
+    by_name = Inputs(spark, awkward_dir).replacing(raw_feedback="audited_export")
+    audit.write_audit(by_name, str(tmp_path))
+
+    stored = stored_version(spark, str(tmp_path))
+    assert len(stored.notes["side_tables"]) == 7
+    for name in (None, *stored.notes["side_tables"]):
+        _, sql = QUERIES[name or "audit_raw_export"]
+        assert_same_rows(read_version(spark, stored, name), run_sql(sql, awkward_dir))
+
+
 def test_stages_restart_from_the_stored_tables(spark, small_dir, tmp_path):
     tables = [end_to_end.stage_table(tmp_path, stage) for stage in end_to_end.STAGES]
     export = tmp_path / "export"

@@ -10,6 +10,7 @@ from functools import partial
 from tonegauge.errors import DataQualityError, FormatError, LocationError
 from tonegauge.jobs import (
     aspects,
+    audit,
     end_to_end,
     evaluate,
     features,
@@ -29,7 +30,13 @@ from tonegauge.session import build_session
 from tonegauge.sources import versions
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.schemas import INPUT_SCHEMAS
-from tonegauge.sources.tables import DEFAULT_FORMAT, overwrite_table, restore_table, stored_version
+from tonegauge.sources.tables import (
+    DEFAULT_FORMAT,
+    overwrite_table,
+    restore_table,
+    side_folder,
+    stored_version,
+)
 from tonegauge.streaming import export, scored
 from tonegauge.streaming.running import StreamOptions
 
@@ -67,6 +74,7 @@ def build_parser() -> ArgumentParser:
     for name, run, *argument_groups in (
         ("prepare", _prepare, tables, fmt),
         ("screen", _screen, tables, fmt),
+        ("audit", _audit, tables, fmt),
         ("merge-latest", _merge_latest, tables),
         ("refresh", _refresh, tables, _add_trees_argument),
         ("moves", _moves, _add_moves_arguments),
@@ -88,7 +96,7 @@ def build_parser() -> ArgumentParser:
         ("report", _report, tables, fmt),
         ("run-all", _run_all, tables, training, _add_stage_arguments),
         ("stream", _stream, tables, _add_stream_arguments),
-        ("locate", _locate, _add_location_argument),
+        ("locate", _locate, _add_location_argument, _add_side_argument),
         ("versions", _versions, _add_location_argument, _add_retention_arguments),
         ("restore", _restore, _add_location_argument, _add_version_argument),
         ("list", _list_queries),
@@ -111,6 +119,11 @@ def _screen(args: Namespace) -> None:
     prepare.set_rejects_aside(_inputs(args), args.output, args.output_format)
 
 
+def _audit(args: Namespace) -> None:
+    """Store which entities lose responses to screening, with the side tables that say why."""
+    audit.write_audit(_inputs(args), args.output, args.output_format)
+
+
 def _merge_latest(args: Namespace) -> None:
     """Merge a batch of the export into the table of current responses."""
     prepare.merge_export(_inputs(args), args.output)
@@ -222,7 +235,8 @@ def _stream(args: Namespace) -> None:
 
 def _locate(args: Namespace) -> None:
     """Print the folder with a stored table's current files, for other tools to read."""
-    print(stored_version(build_session(), args.location).folder)
+    folder = stored_version(build_session(), args.location).folder
+    print(side_folder(folder, args.side) if args.side else folder)
 
 
 def _versions(args: Namespace) -> None:
@@ -286,6 +300,10 @@ def _add_location_argument(command: ArgumentParser) -> None:
     command.add_argument("location", help="the path or catalog name of a table that a job stored")
 
 
+def _add_side_argument(command: ArgumentParser) -> None:
+    command.add_argument("--side", metavar="NAME", help="one of the table's side tables")
+
+
 def _add_retention_arguments(command: ArgumentParser) -> None:
     command.add_argument(
         "--unused-beyond", type=int, metavar="N", help="list what the last N versions do not use"

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonegauge.columns import LEXICON, SUPPLIER, TEXT
-from tonegauge.functions.text import first_foreign_char, foreign_run, normalize_text, stays_foreign
+from tonegauge.columns import LEXICON, TEXT
+from tonegauge.functions.text import normalize_text
 from tonegauge.jobs import prepare
+from tonegauge.jobs.audit import Audit, write_audit
 from tonegauge.jobs.word_tables import WordTables
 from tonegauge.operators import cleaning, entities, language, profiling
 from tonegauge.operators.cleaning import KEPT, has_status
-from tonegauge.operators.preparation import expand_comments
 from tonegauge.sources.inputs import Inputs, Tables
 from tonegauge.sources.workspace import new_folder
 
@@ -69,22 +69,22 @@ def normalize_comments(spark: SparkSession, data_dir: Tables) -> DataFrame:
     )
 
 
+def audit_raw_export(spark: SparkSession, data_dir: Tables) -> DataFrame:
+    """Which agents, managers, departments and call types lose responses to screening.
+
+    One row per entity, as stored with the audit's seven side tables. A ``mean_rejected_score`` far
+    from ``mean_kept_score`` shows that screening biases that entity's figures.
+    """
+    return write_audit(Inputs.of(spark, data_dir), new_folder(spark, "audit"))
+
+
 def preparation_funnel(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """How many rows each preparation filter removes, and how many remain.
 
     One row. ``expanded_rows`` are the kept rows in which expansion changed a word, even if only by
     lower-casing it.
     """
-    inputs = Inputs.of(spark, data_dir)
-    # Rejected rows lose their text, so the same pass expands only the kept ones.
-    texts = cleaning.screen(inputs.read_spread("raw_feedback")).select(
-        "status", F.when(has_status(KEPT), F.col("comment")).alias("comment")
-    )
-    was_expanded = F.array_size("expanded_abbreviations") > 0
-    return profiling.count_where(
-        expand_comments(texts, WordTables(inputs).meanings),
-        {**profiling.funnel_steps(), "expanded_rows": was_expanded},
-    )
+    return _audit(spark, data_dir).preparation_funnel()
 
 
 def table_shapes(spark: SparkSession, data_dir: Tables) -> DataFrame:
@@ -102,7 +102,7 @@ def missing_value_profile(spark: SparkSession, data_dir: Tables) -> DataFrame:
 
     One row per column. ``nulls_after_filter`` is what is still missing among the complete rows.
     """
-    return profiling.missing_value_profile(_raw(spark, data_dir))
+    return _audit(spark, data_dir).missing_value_profile()
 
 
 def zero_score_comments(spark: SparkSession, data_dir: Tables) -> DataFrame:
@@ -111,9 +111,7 @@ def zero_score_comments(spark: SparkSession, data_dir: Tables) -> DataFrame:
     Only complete rows count, and comments must match exactly. Comparing ``zero_score_rows`` with
     ``all_rows`` shows whether the supplier skips a phrase always or only sometimes.
     """
-    unscored = F.col(SUPPLIER) == cleaning.UNSCORED
-    comments = profiling.distinct_values(_complete(spark, data_dir), "comment", unscored)
-    return comments.withColumnRenamed("matching_rows", "zero_score_rows")
+    return _audit(spark, data_dir).zero_score_comments()
 
 
 def charset_flagged_comments(spark: SparkSession, data_dir: Tables) -> DataFrame:
@@ -122,19 +120,12 @@ def charset_flagged_comments(spark: SparkSession, data_dir: Tables) -> DataFrame
     ``comment`` is the cleaned text. Unlike ``foreign_run``, ``first_non_ascii`` may be a pound
     sign.
     """
-    comment = F.col("comment")
-    return _flagged(spark, data_dir).select(
-        "id",
-        comment,
-        foreign_run(comment).alias("foreign_run"),
-        first_foreign_char(comment).alias("first_non_ascii"),
-    )
+    return _audit(spark, data_dir).charset_flagged_comments()
 
 
 def charset_bias_check(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Whether dropping comments with foreign characters shifts the mean supplied score."""
-    scored = cleaning.drop_sentinel(_complete(spark, data_dir))
-    return profiling.cohort_means(scored, SUPPLIER, stays_foreign("comment"))
+    return _audit(spark, data_dir).charset_bias_check()
 
 
 def foreign_char_counts(spark: SparkSession, data_dir: Tables) -> DataFrame:
@@ -142,7 +133,7 @@ def foreign_char_counts(spark: SparkSession, data_dir: Tables) -> DataFrame:
 
     One row per code point, ranked by its count within each comment's first non-ASCII run.
     """
-    return profiling.char_frequencies(_flagged(spark, data_dir), "comment")
+    return _audit(spark, data_dir).foreign_char_counts()
 
 
 def expand_abbreviations(spark: SparkSession, data_dir: Tables) -> DataFrame:
@@ -160,10 +151,7 @@ def expand_abbreviations(spark: SparkSession, data_dir: Tables) -> DataFrame:
 
 def expansion_audit(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The comments that expansion changed, with the words that it brought in."""
-    inputs = Inputs.of(spark, data_dir)
-    meanings, raw = WordTables(inputs).meanings, inputs.read_spread("raw_feedback")
-    expanded = language.expand_terms(raw.select("id", "comment"), "comment", meanings, TEXT)
-    return language.expansion_audit(expanded, "comment", TEXT)
+    return _audit(spark, data_dir).expansion_audit()
 
 
 def abbreviation_usage(spark: SparkSession, data_dir: Tables) -> DataFrame:
@@ -193,10 +181,5 @@ def _raw(spark: SparkSession, data_dir: Tables) -> DataFrame:
     return Inputs.of(spark, data_dir).read("raw_feedback")
 
 
-def _complete(spark: SparkSession, data_dir: Tables) -> DataFrame:
-    return cleaning.drop_incomplete(typed_feedback(spark, data_dir))
-
-
-def _flagged(spark: SparkSession, data_dir: Tables) -> DataFrame:
-    _, flagged = cleaning.split_by_charset(cleaning.drop_sentinel(_complete(spark, data_dir)))
-    return flagged.withColumn("comment", normalize_text("comment"))
+def _audit(spark: SparkSession, data_dir: Tables) -> Audit:
+    return Audit.of(Inputs.of(spark, data_dir))

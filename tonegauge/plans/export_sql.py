@@ -137,6 +137,20 @@ SCREEN_FEEDBACK = f"WITH {SCREENED} SELECT id, status, missing_column FROM scree
 NORMALIZE_COMMENTS = f"""WITH {SCREENED}
 SELECT id, normalized AS normalized_comment, normalized <> comment AS changed FROM screened"""
 
+AUDIT_RAW_EXPORT = f"""WITH {SCREENED}
+SELECT entity_kind, entity, count(*) AS raw_rows,
+       count(*) FILTER (status = 'incomplete') AS incomplete_rows,
+       count(*) FILTER (status = 'zero_score') AS zero_score_rows,
+       count(*) FILTER (status = 'charset') AS charset_rows,
+       count(*) FILTER (status = 'kept') AS kept_rows,
+       avg(survey_score) FILTER (status = 'kept') AS mean_kept_score,
+       avg(survey_score) FILTER (status <> 'kept') AS mean_rejected_score
+FROM (SELECT status, survey_score,
+             unnest(['agent', 'manager', 'department', 'call_type']) AS entity_kind,
+             unnest([agent_username, team_manager, department, {lower("call_type")}]) AS entity
+      FROM screened)
+WHERE entity IS NOT NULL GROUP BY entity_kind, entity"""
+
 PREPARATION_FUNNEL = f"""WITH {PREPARED}
 SELECT count(*) AS raw_rows,
        count(*) FILTER (status = 'incomplete') AS incomplete_rows,

@@ -45,9 +45,6 @@ _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}")
 # What Spark puts in a table's folder: data files, partition folders, markers and staging folders.
 _TABLE_ENTRY = re.compile(r"part-|\w+=|_|\.spark-staging")
 
-# Readers of a table skip this folder inside it.
-_SIDE_TABLES = "_side"
-
 
 def format_options(fmt: str) -> dict[str, str]:
     """Reader and writer options under which ``fmt`` keeps text intact."""
@@ -101,13 +98,18 @@ def read_version(spark: SparkSession, version: Version, side_table: str | None =
     """Scan one version of a table, or one of the side tables that were stored with it."""
     folder, schema = version.folder, version.notes.get("schema")
     if side_table:
-        folder = f"{folder}/{_SIDE_TABLES}/{side_table}"
+        folder = side_folder(folder, side_table)
         schema = version.notes.get("side_tables", {}).get(side_table)
     if schema is None:
         raise LocationError(f"{version.location} holds no table {side_table or 'of rows'}")
     return _read_files(spark, folder, version.notes["format"], StructType.fromJson(schema))
 
 
+def side_folder(folder: str, side_table: str) -> str:
+    """Where a side table lies in a version's folder. Readers of the main table skip it."""
+    return f"{folder}/_side/{side_table}"
+
+
 def stored_version(spark: SparkSession, location: str) -> Version:
     """The current version of a table that was stored under a catalog name or at a path."""
     version = current_version(spark, versions_location(spark, location))
@@ -164,7 +166,7 @@ def overwrite_table(
         if verify:
             verify(stored)
         writes = [
-            partial(write_files, table, f"{draft.folder}/{_SIDE_TABLES}/{name}", fmt)
+            partial(write_files, table, side_folder(draft.folder, name), fmt)
             for name, table in sides.items()
         ]
         run_together(spark, *writes)
