@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,12 @@ def words_of(name: str) -> Column:
     return F.regexp_extract_all(text_or_empty(name), F.lit(WORD_PATTERN), 0)
 
 
+def ascii_lower(name: str) -> Column:
+    """A column of words with only A to Z lower-cased. Most have no capital, and skip the work."""
+    lowered = F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.col(name).rlike("[A-Z]"), lowered).otherwise(F.col(name))
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """A name for a working column that none of the columns of ``df`` has."""
     taken = {name.lower() for name in df.columns}
