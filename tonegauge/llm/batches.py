@@ -70,6 +70,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def packed_ids(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Runs of token ids, each as the bytes of little-endian unsigned 32-bit integers."""
+    buffers = map(pa.py_buffer, (offsets_of(4 * lengths), ids.astype("<u4", copy=False)))
+    runs = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, *buffers])
+    return runs.cast(pa.binary())
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, with the finalizer of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

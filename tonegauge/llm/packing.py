@@ -7,9 +7,7 @@ is shuffled.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,22 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tonegauge.llm.batches import MEGABYTE, bounded, offsets_of, ranges
+from tonegauge.llm.batches import packed_ids, ranges
 from tonegauge.llm.best_fit import best_fit
 from tonegauge.llm.frames import deal_into_groups, limit_batch_bytes, text_or_empty
-from tonegauge.llm.tokenizing import BatchEncoder, merge_ranks
+from tonegauge.llm.tokenizing import SharedTokenizer
 from tonegauge.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
 _PIECE_FIELDS = "piece int, start long, length long, ids binary"
-_ID_BYTES = 4
-
-
-def default_tokenizer() -> str:
-    """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError("give a tokenizer file, or set TOKENIZER_DIR to the folder that holds it")
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def cut_pieces(
@@ -50,43 +40,37 @@ def cut_pieces(
     are full but the first. The tokenizer file is read here and sent to the executors.
 
     A null or empty text is the end id alone. Keys may be null or repeated: every row gives its own
-    pieces. Other columns are ignored, and an empty table gives no rows.
+    pieces. A key that is named like one of the four new columns gets an underscore appended. Other
+    columns are ignored, and an empty table gives no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
     limit_batch_bytes(docs.sparkSession)
-    definition = Path(tokenizer_path or default_tokenizer()).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast((definition, merge_ranks(definition)))
-    keys = list(keys)
+    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
+    schema, carried = StructType.fromDDL(_PIECE_FIELDS), [f"key{n}" for n in range(len(keys))]
+    rows = docs.select(*keys, text_or_empty(text_col)).toDF(*carried, "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs a task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = None
-        for batch in bounded(batches, text_col, 4 * MEGABYTE):
-            encoder = encoder or BatchEncoder(*shared.value)
-            ids, offsets = encoder.encode(batch[text_col])
-            ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+        for batch, ids, offsets in tokenizer.encode(batches, "text", end_id):
+            sizes = np.diff(offsets)
             counts = -(-sizes // capacity)
             row = np.repeat(np.arange(len(sizes)), counts)
             piece = ranges(np.zeros_like(counts), counts)
             ends = sizes[row] - (counts[row] - 1 - piece) * capacity
             lengths = np.minimum(ends, capacity)
-            parts = (offsets_of(lengths * _ID_BYTES), ids.astype("<u4", copy=False))
-            buffers = [None, *map(pa.py_buffer, parts)]
-            packed = pa.Array.from_buffers(pa.large_binary(), len(row), buffers)
             yield pa.record_batch(
                 {
-                    **{name: batch[name].take(row) for name in keys},
+                    **{name: batch[name].take(row) for name in carried},
                     "piece": piece.astype(np.int32),
                     "start": ends - lengths,
                     "length": lengths,
-                    "ids": packed.cast(pa.binary()),
+                    "ids": packed_ids(ids, lengths),
                 }
             )
 
-    schema = StructType([*docs.select(keys).schema, *StructType.fromDDL(_PIECE_FIELDS)])
-    return docs.select(*keys, text_or_empty(text_col).alias(text_col)).mapInArrow(run, schema)
+    pieces = rows.mapInArrow(run, StructType([*rows.schema[: len(keys)], *schema]))
+    names = [f"{key}_" if key.lower() in schema.names else key for key in keys]
+    return pieces.toDF(*names, *schema.names)
 
 
 def pack_pieces(

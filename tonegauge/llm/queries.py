@@ -14,6 +14,7 @@ from tonegauge.llm.packing import cut_pieces, pack_pieces
 from tonegauge.llm.passages import remove_repeated_passages
 from tonegauge.llm.quality import judge_quality
 from tonegauge.llm.templates import extract_main_text
+from tonegauge.llm.token_files import TokenFiles, write_token_files
 from tonegauge.sources.workspace import materialize, new_folder
 
 SHARDS = 8
@@ -111,3 +112,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(
         read_table(spark, data_dir, "documents"), Similarity(shingle_words=2)
     )
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in flat files of token ids and a checksum, as read back from them."""
+    location = new_folder(spark, "token-files")
+    write_token_files(read_table(spark, data_dir, "documents"), location)
+    stored = TokenFiles.open(spark, location).documents()
+    return stored.select(
+        F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
+import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import cached_property
+from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tonegauge.llm.batches import offsets_of
+from tonegauge.llm.batches import MEGABYTE, bounded, offsets_of
 
 # How a byte-level tokenizer splits text before it merges.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -21,6 +27,48 @@ _WORDS_PER_STRING = 64
 _LONGEST_RANKED_STRING = 4096
 
 
+def default_tokenizer() -> str:
+    """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("give a tokenizer file, or set TOKENIZER_DIR to the folder that holds it")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+class Encoded(NamedTuple):
+    """Some rows with their token ids. Row ``i`` has ``ids[offsets[i]:offsets[i + 1]]``."""
+
+    rows: pa.RecordBatch
+    ids: np.ndarray
+    offsets: np.ndarray
+
+
+class SharedTokenizer:
+    """A ``tokenizers`` file that is read once, by the Spark driver, and sent to the executors."""
+
+    def __init__(self, spark: SparkSession, path: str | None = None) -> None:
+        definition = Path(path or default_tokenizer()).read_text(encoding="utf-8")
+        self.sha256 = hashlib.sha256(definition.encode()).hexdigest()
+        self._shared = spark.sparkContext.broadcast((definition, merge_ranks(definition)))
+
+    @property
+    def largest_id(self) -> int:
+        """The largest id that a text can give."""
+        return max(Tokenizer.from_str(self._shared.value[0]).get_vocab().values())
+
+    def encode(
+        self, batches: Iterable[pa.RecordBatch], text: str, end_id: int
+    ) -> Iterator[Encoded]:
+        """In a task: each text's ids followed by ``end_id``, a few megabytes of text at a time."""
+        # Spark already runs a task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        encoder = None
+        for rows in bounded(batches, text, 4 * MEGABYTE):
+            encoder = encoder or BatchEncoder(*self._shared.value)
+            ids, offsets = encoder.encode(rows[text])
+            with_ends = np.insert(ids, offsets[1:], end_id)
+            yield Encoded(rows, with_ends, offsets + np.arange(len(offsets)))
+
+
 def merge_ranks(definition: str) -> tuple[dict[bytes, int], dict[str, int]] | None:
     """The ids of a plain byte-level BPE by their bytes, and its added tokens; else ``None``."""
     spec = json.loads(definition)
