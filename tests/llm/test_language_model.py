@@ -9,11 +9,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from tests.helpers import read_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words
-from tonegauge.llm import maxent, queries
-from tonegauge.llm.language_model import Training, fit_language_model, score_documents
+from tonegauge.llm import maxent, queries, waves
+from tonegauge.llm.batches import mix
+from tonegauge.llm.language_model import fit_language_model, score_documents
+from tonegauge.llm.waves import Training
 
 SMALL = Training(hash_bits=12, shard_tokens=5_000, wave_shards=3, broadcast_words=40)
 
@@ -41,18 +44,97 @@ def test_the_sample_is_counted_exactly_and_the_model_beats_its_base(spark, sampl
     assert gain / sum(rows[number].n_tokens for number in held_out) > 0.03
 
 
-@pytest.mark.parametrize("history", [(), (7,), (3000, maxent.RARE)])
+def test_twelve_shards_keep_most_of_one_shards_gain(spark, sample_dir):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    learned, held_out = docs.where("doc_id % 7 <> 2"), docs.where("doc_id % 7 = 2")
+
+    def fit_and_gain(training):
+        model = fit_language_model(learned, training)
+        rows = score_documents(held_out, model).collect()
+        return model, sum(row.score - row.base_score for row in rows)
+
+    model, alone = fit_and_gain(Training(hash_bits=17))
+    twelve = Training(hash_bits=17, shard_tokens=model.train_tokens // 12 + 1, wave_shards=12)
+    assert twelve.waves(model.train_tokens) == 1
+    assert fit_and_gain(twelve)[1] > 0.8 * alone > 0
+
+
+def test_the_waves_keep_growing_with_the_tokens():
+    assert [Training().waves(10**power) for power in (7, 9, 11, 13)] == [1, 4, 40, 396]
+
+
+@pytest.mark.parametrize("history", [(), (7,), (2000, 2**32 - 1)])
 def test_class_probabilities_add_up_to_one(history):
     draw = np.random.default_rng(0)
     mass = draw.integers(1, 100, maxent.CLASSES).astype(float)
     weights = draw.normal(size=maxent.new_weights(8).shape).astype(np.float32)
-    _, members = np.unique(maxent.class_of(np.arange(maxent.RARE + 1)), return_index=True)
-    texts = np.array([(maxent.END, *history, member) for member in members], np.uint16)
-    tokens = texts.ravel()
-    lift = maxent.log10_lift(weights, maxent.branch_priors(mass), tokens, tokens.astype(np.int64))
+    members = maxent.tokens_of(np.arange(maxent.CLASSES), np.arange(maxent.CLASSES))
+    assert maxent.class_of(members).tolist() == list(range(maxent.CLASSES))
+    texts = np.array([(maxent.END, *history, member) for member in members], np.uint32)
+    lift = maxent.log10_lift(weights, maxent.branch_priors(mass), texts.ravel())
     assert 10 ** lift.reshape(texts.shape)[:, -1] @ mass / mass.sum() == pytest.approx(1, rel=1e-5)
 
 
+def plain_choices(tokens, weights, mass):
+    """For each token and each digit of its class: the rows, the digit and all probabilities."""
+    table_rows, golden = len(weights) // 3, 0x9E3779B97F4A7C15
+
+    def row(feature, context, node):
+        key = 0
+        for token in context:
+            key = int(mix(np.array([(key + token) % 2**64], np.uint64))[0])
+        key = (key + node) * golden % 2**64
+        return feature * table_rows + (key ^ key >> 32) * golden % 2**64 * table_rows // 2**64
+
+    for second_last, last, token in zip([0, 0, *tokens], [0, *tokens], tokens):
+        number, node, below = token if token < 2048 else 2048 + token % 2048, 0, mass
+        for digit in (number // 256, number // 16 % 16, number % 16):
+            contexts = [(last,), (last, second_last), (second_last,)]
+            rows = [row(feature, context, node) for feature, context in enumerate(contexts)]
+            odds = below.reshape(16, -1).sum(axis=1) * np.exp(weights[rows].astype(float).sum(0))
+            yield rows, digit, odds / odds.sum()
+            node, below = 16 * node + 1 + digit, below.reshape(16, -1)[digit]
+
+
+def test_the_score_equals_a_plain_forward_pass(spark):
+    seen = [prose(seed, 200, 150) for seed in range(100)]
+    model = fit_language_model(documents(spark, seen), SMALL)
+    ranks = {word % 2**64: rank for rank, word in enumerate(model.frequent.words.tolist())}
+
+    def token(word):
+        hashed = xxhash.xxh3_64_intdigest(word.encode()) if word else 0
+        return ranks.get(hashed, hashed % 2**31 + 2**31)
+
+    def class_of(word):
+        return min(token(word), 2048 + token(word) % 2048)
+
+    counts = Counter(word for text in seen for word in [*words(text), None])
+    mass = np.repeat([0, 1 / 2048], 2048)
+    for word, count in counts.items():
+        mass[class_of(word)] += count + 1
+    texts = [seen[0], prose("new", 80, 200), ""]
+    for number, row in by_id(score_documents(documents(spark, texts), model)).items():
+        text = [*words(texts[number]), None]
+        of_class = [p[d] for _, d, p in plain_choices(list(map(token, text)), model.weights, mass)]
+        in_class = [(counts[word] + 1) / mass[class_of(word)] for word in text]
+        assert row.score == pytest.approx(np.log10([*of_class, *in_class]).sum(), rel=1e-5)
+
+
+def test_a_step_follows_the_plain_gradient():
+    draw, tokens = np.random.default_rng(1), [5, 2**31 + 77, 5, 900, 5, 2**31 + 77, maxent.END]
+    mass = draw.integers(1, 100, maxent.CLASSES).astype(float)
+    weights = draw.normal(size=maxent.new_weights(10).shape).astype(np.float32)
+    choices, expected = list(plain_choices(tokens, weights, mass)), weights.astype(float)
+    visited = Counter(row for rows, _, _ in choices for row in rows)
+    for rows, digit, probabilities in choices:
+        for row in rows:
+            expected[row] += 0.1 / math.sqrt(3 + visited[row]) * (np.eye(16)[digit] - probabilities)
+
+    visits = np.full(len(weights), 3.0)
+    maxent.descend(weights, visits, maxent.branch_priors(mass), np.array(tokens, np.uint32), 0.1)
+    assert np.allclose(weights, expected, atol=1e-5)
+
+
 def skipping_text(seed):
     """Each word follows from the one two places back, and the word between tells nothing."""
     chain = random.Random(seed).choices(range(20), k=2)
@@ -95,6 +177,29 @@ def test_the_texts_are_read_twice_however_many_waves_there_are(spark):
     assert read.value == 2 * 1200
 
 
+def test_a_stopped_training_repeats_no_wave(spark, tmp_path, monkeypatch):
+    def stop_in_the_second(*arguments):
+        begun.append(len(begun))
+        if begun == [0, 1]:
+            raise InterruptedError
+        return descend(*arguments)
+
+    docs = documents(spark, [skipping_text(seed) for seed in range(900)])
+    whole, descend, begun = fit_language_model(docs, SMALL), waves._descend, []
+    monkeypatch.setattr(waves, "_descend", stop_in_the_second)
+    with pytest.raises(InterruptedError):
+        fit_language_model(docs, SMALL, state_folder=str(tmp_path))
+    resumed = fit_language_model(docs, SMALL, state_folder=str(tmp_path))
+    assert len(begun) == SMALL.waves(whole.train_tokens) + 1
+    assert np.array_equal(resumed.weights, whole.weights)
+
+
+def test_a_document_without_an_id_is_learned_from(spark, tmp_path):
+    documents(spark, ["two words"], [None]).write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = queries.language_model_scores(spark, str(tmp_path)).collect()
+    assert (row.held_out, row.n_known) == (False, 3)
+
+
 def test_odd_rows_and_words_beyond_the_broadcast(spark):
     seen = [*ODD_TEXTS, *ODD_TEXTS, prose(0, 3_000, 500)]
     model = fit_language_model(documents(spark, seen, [None] * len(seen)), SMALL)

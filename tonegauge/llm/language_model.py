@@ -6,14 +6,15 @@ added to each, and to one unknown word. With zero weights the product is that ad
 model, which is reported beside it as the base.
 
 Words are the runs between ASCII white space with A to Z lower-cased, and every text ends with an
-end token. A word is identified by a 64-bit hash.
+end token. A word is identified by a 64-bit hash, which also gives a rare or unknown one its class.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from contextlib import nullcontext
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -24,52 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonegauge.llm import maxent
-from tonegauge.llm.batches import MEGABYTE, bounded, offsets_of, split_words
-from tonegauge.llm.frames import deal_into_groups, text_or_empty
-from tonegauge.sources.workspace import materialize, scratch_folder
+from tonegauge.llm.batches import MEGABYTE, bounded, offsets_of, packed_ids, split_words
+from tonegauge.llm.frames import limit_batch_bytes, text_or_empty
+from tonegauge.llm.waves import ENCODED_SCHEMA, Training, train_in_waves
+from tonegauge.sources.workspace import claim_folder, materialize, scratch_folder
 
 SCORE_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 _END_WORD = 0
 _BATCH_BYTES = 8 * MEGABYTE
-_BLOCK_ROWS = 1024
-_ENCODED_SCHEMA = "draw long, n_tokens long, tokens binary, rare_words binary"
-_BLOCK_SCHEMA = "block int, shard long, tokens long, weights binary"
-# The most shards whose weights one task averages.
-_FAN_IN = 512
-_LEAST_HASH_BITS = 17
-# Every training task holds all weights, which at this size take 805 MB.
-_MOST_HASH_BITS = 22
-
-
-@dataclass(frozen=True)
-class Training:
-    """The size of the model and the layout of its training. The cluster's size plays no part.
-
-    Each feature has ``2 ** hash_bits`` rows of weights: by default the fewest, from 17 to 22 bits,
-    that give it a row for every distinct training word. Texts are hashed into shards of about
-    ``shard_tokens``. The shards of a wave descend side by side from the same weights, and their
-    average starts the next wave; a wave has ``wave_shards`` shards until there are ``max_waves``,
-    and grows from then on. The counts of up to ``broadcast_words`` frequent words go to every
-    task, and those of all others are joined.
-    """
-
-    hash_bits: int | None = None
-    learning_rate: float = 0.18
-    shard_tokens: int = 4_000_000
-    wave_shards: int = 16
-    max_waves: int = 8
-    broadcast_words: int = 500_000
-
-    def __post_init__(self) -> None:
-        given = [value for value in vars(self).values() if value is not None]
-        if (self.hash_bits or 0) > _MOST_HASH_BITS or min(given) <= 0:
-            raise ValueError("hash_bits must lie in 1 to 22, and the other settings be positive")
-
-    def sized_for(self, distinct_words: int) -> Training:
-        """These settings, with ``hash_bits`` taken from the vocabulary unless it is given."""
-        bits = min(max((distinct_words - 1).bit_length(), _LEAST_HASH_BITS), _MOST_HASH_BITS)
-        return replace(self, hash_bits=self.hash_bits or bits)
 
 
 class FrequentWords(NamedTuple):
@@ -92,28 +56,35 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, training: Training = Training(), id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    training: Training = Training(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    state_folder: str | None = None,
 ) -> LanguageModel:
     """Count every token of every text, then train on all of them once.
 
+    With a ``state_folder``, a stopped training continues after its last finished wave.
+
     A null or empty text is the end token alone, repeated rows all count, and texts of any length
     are used whole. Equal counts are ranked by hash. The id, which may be null, only spreads copies
-    of a text over the shards. An empty table gives a model in which every word is unknown.
+    of a text over the shards. Partitioning changes nothing, unless identical rows crowd a shard and
+    are dealt by their places. An empty table gives a model in which every word is unknown.
     """
+    spark = docs.sparkSession
+    limit_batch_bytes(spark)
     texts = docs.select(
         F.xxhash64(id_col, text_col).alias("draw"), text_or_empty(text_col).alias("text")
     )
+    if state_folder:
+        content = texts.agg(F.count("*"), F.sum(F.col("draw").cast("decimal(38,0)"))).first()
+        claim_folder(spark, state_folder, repr((training, *content)))
     counts = materialize(_count_words(texts.select("text")))
     total, distinct, frequent = _summarize(counts, training.broadcast_words)
-
-    ranked = frequent.counts[: maxent.RARE]
-    class_mass = np.bincount(maxent.class_of(np.arange(len(ranked))), ranked + 1, maxent.CLASSES)
-    class_mass[-1] += max(1, total + distinct + 1 - class_mass.sum())
-    priors = maxent.branch_priors(class_mass)
-
-    vocabulary = frequent.words[: maxent.RARE]
-    encoded = _encode(texts, vocabulary)
-    weights = _train(encoded, vocabulary, total, priors, training.sized_for(distinct))
+    own = FrequentWords(*(column[: maxent.OWN_CLASSES] for column in frequent))
+    priors = maxent.branch_priors(_class_mass(counts, own))
+    with nullcontext(state_folder) if state_folder else scratch_folder(spark, "waves") as folder:
+        weights = train_in_waves(_encode(texts, own.words), total, priors, training, folder)
     return LanguageModel(counts, total, distinct, frequent, priors, weights)
 
 
@@ -128,6 +99,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, text_col: str = "text
     columns replace input columns of the same names; other columns pass through. An empty table
     gives no rows.
     """
+    limit_batch_bytes(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(
         (*model.frequent, model.priors, model.weights)
     )
@@ -139,7 +111,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, text_col: str = "text
             words, codes, offsets = _tokens(batch["text"])
             ranks = index.get_indexer(words)
             counts, is_rare = np.where(ranks < 0, 0, frequent_counts[ranks]), (ranks < 0)[codes]
-            lift = maxent.log10_lift(weights, priors, _model_tokens(ranks)[codes], words[codes])
+            lift = maxent.log10_lift(weights, priors, maxent.tokens_of(words, ranks)[codes])
             rare_offsets = offsets_of(is_rare)[offsets].astype(np.int32)
             yield pa.record_batch(
                 {
@@ -187,10 +159,6 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words, codes, split.offsets + np.arange(len(split.offsets))
 
 
-def _model_tokens(ranks: np.ndarray) -> np.ndarray:
-    return np.where(ranks < 0, maxent.RARE, np.minimum(ranks, maxent.RARE)).astype(np.uint16)
-
-
 def _count_words(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", _BATCH_BYTES):
@@ -219,108 +187,29 @@ def _summarize(counts: DataFrame, most: int) -> tuple[int, int, FrequentWords]:
     return total, distinct, FrequentWords(words, times)
 
 
-def _encode(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """Two bytes for each token's rank, and the whole hash of each word outside ``vocabulary``."""
+def _class_mass(counts: DataFrame, own: FrequentWords) -> np.ndarray:
+    """Each class's count with one added per word. The shared classes split the unknown word's."""
+    own_mass = np.zeros(maxent.OWN_CLASSES)
+    own_mass[: len(own.counts)] = own.counts + 1
+    by_hash = (
+        counts.where(F.col("word") != _END_WORD)
+        .groupBy(F.pmod("word", F.lit(maxent.OWN_CLASSES)))
+        .agg(F.sum(F.col("count") + 1))
+        .toArrow()
+    )
+    shared_mass = np.zeros(maxent.OWN_CLASSES, np.int64)
+    shared_mass[by_hash[0].to_numpy()] = by_hash[1].to_numpy()
+    np.subtract.at(shared_mass, own.words[1:] % maxent.OWN_CLASSES, own.counts[1:] + 1)
+    return np.append(own_mass, shared_mass + 1 / maxent.OWN_CLASSES)
 
-    def packed(values: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-        return [part.tobytes() for part in np.split(values, offsets[1:-1])]
 
+def _encode(texts: DataFrame, own_words: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(vocabulary)
+        index = pd.Index(own_words)
         for batch in bounded(batches, "text", _BATCH_BYTES):
             words, codes, offsets = _tokens(batch["text"])
-            tokens = _model_tokens(index.get_indexer(words))[codes]
-            is_rare = tokens == maxent.RARE
-            yield pa.record_batch(
-                {
-                    "draw": batch["draw"],
-                    "n_tokens": np.diff(offsets),
-                    "tokens": packed(tokens, offsets),
-                    "rare_words": packed(words[codes[is_rare]], offsets_of(is_rare)[offsets]),
-                }
-            )
-
-    return texts.mapInArrow(run, _ENCODED_SCHEMA)
-
-
-def _decode(encoded: pa.Table, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of encoded texts laid end to end, and the word of each."""
-    tokens = np.frombuffer(b"".join(encoded["tokens"].to_pylist()), np.uint16)
-    rare_words = np.frombuffer(b"".join(encoded["rare_words"].to_pylist()), np.int64)
-    words = vocabulary.take(tokens, mode="clip")
-    words[tokens == maxent.RARE] = rare_words
-    return tokens, words
-
-
-def _train(
-    encoded: DataFrame, vocabulary: np.ndarray, total: int, priors: np.ndarray, training: Training
-) -> np.ndarray:
-    """The weights after all waves. The tokens are stored by wave, so the texts are read once."""
-    spark, weights = encoded.sparkSession, maxent.new_weights(training.hash_bits).astype(np.float16)
-    wave_tokens = training.shard_tokens * training.wave_shards
-    waves = min(training.max_waves, math.ceil(total / wave_tokens))
-    if not waves:
-        return weights
-    with scratch_folder(spark, "tokens") as folder:
-        by_wave = encoded.withColumn("wave", F.pmod(F.xxhash64("draw"), F.lit(waves)))
-        by_wave.write.parquet(folder, partitionBy="wave")
-        stored = spark.read.schema(by_wave.schema).parquet(folder)
-        for wave in range(waves):
-            rows = stored.where(F.col("wave") == wave)
-            dealt, shards = deal_into_groups(rows, rows.draw, rows.n_tokens, training.shard_tokens)
-            sharded = dealt.select(
-                F.col("group").alias("shard"), "row.draw", "row.tokens", "row.rare_words"
-            )
-            trained = _train_shards(sharded, vocabulary, weights, priors, training.learning_rate)
-            averaged = _average(trained, shards)
-            weights = averaged if len(averaged) else weights
-    return weights
-
-
-def _train_shards(
-    encoded: DataFrame, vocabulary: np.ndarray, start: np.ndarray, priors: np.ndarray, rate: float
-) -> DataFrame:
-    """Each shard's weights after one pass from ``start``, in blocks."""
-    shared = encoded.sparkSession.sparkContext.broadcast(start)
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = pa.Table.from_batches(batches)
-        tokens, words = _decode(shard.sort_by("draw"), vocabulary)
-        weights = shared.value.astype(np.float32)
-        maxent.descend(weights, priors, tokens, words, rate)
-        for block, first in enumerate(range(0, len(weights), _BLOCK_ROWS)):
-            yield pa.record_batch(
-                {
-                    "block": pa.array([block], pa.int32()),
-                    "shard": [shard["shard"][0].as_py()],
-                    "tokens": [len(tokens)],
-                    "weights": [weights[first : first + _BLOCK_ROWS].astype(np.float16).tobytes()],
-                }
-            )
-
-    return encoded.groupBy("shard").applyInArrow(train, _BLOCK_SCHEMA)
-
-
-def _average(blocks: DataFrame, shards: int) -> np.ndarray:
-    """The shards' weights averaged by tokens, in a tree of tasks. Only the result is collected."""
-
-    def merge(group: pa.Table) -> pa.Table:
-        group = group.sort_by("shard")
-        tokens = group["tokens"].to_numpy()
-        stacked = np.frombuffer(b"".join(group["weights"].to_pylist()), np.float16)
-        mean = (tokens / tokens.sum()) @ stacked.reshape(len(tokens), -1)
-        return pa.table(
-            {
-                "block": group["block"][:1],
-                "shard": [group["shard"][0].as_py() // _FAN_IN],
-                "tokens": [tokens.sum()],
-                "weights": [mean.astype(np.float16).tobytes()],
-            }
-        )
+            tokens, sizes = maxent.tokens_of(words, index.get_indexer(words)), np.diff(offsets)
+            columns = [batch["draw"], sizes, packed_ids(tokens[codes], sizes)]
+            yield pa.record_batch(columns, ["draw", "n_tokens", "tokens"])
 
-    parent = F.floor(F.col("shard") / _FAN_IN)
-    while shards > 1:
-        groups = blocks.withColumn("parent", parent).groupBy("block", "parent")
-        blocks, shards = groups.applyInArrow(merge, _BLOCK_SCHEMA), math.ceil(shards / _FAN_IN)
-    merged = b"".join(blocks.toArrow().sort_by("block")["weights"].to_pylist())
-    return np.frombuffer(merged, np.float16).reshape(-1, maxent.BRANCHES)
+    return texts.mapInArrow(run, ENCODED_SCHEMA)

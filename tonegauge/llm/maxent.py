@@ -1,9 +1,9 @@
 """The arithmetic of the hashed maximum-entropy model, for a batch of tokens inside a task.
 
-A token is the frequency rank of a word; rank 0 is the end of a text. Ranks map to classes, and a
-class is predicted digit by digit, each digit with a softmax over ``BRANCHES`` choices. A feature
-of the history, hashed together with the digits so far, selects one row of weights for it. The
-history is read from ``words``, each token's own 64-bit hash, so it tells all words apart.
+A token is the frequency rank of one of the commonest words, or else the word's own hash; rank 0 is
+the end of a text. Tokens map to classes, and a class is predicted digit by digit, each digit with a
+softmax over ``BRANCHES`` choices. A feature of the history, hashed together with the digits so far,
+selects one row of weights for it.
 """
 
 from __future__ import annotations
@@ -19,10 +19,12 @@ BRANCHES = 1 << BRANCH_BITS
 LEVELS = 3
 CLASSES = BRANCHES**LEVELS
 
-# The end of a text, as a token and as a word.
+# So many words are a class each, and as many classes are shared by all others.
+OWN_CLASSES = CLASSES // 2
+
 END = 0
-# The token of every word beyond the most frequent ones, and of unknown words.
-RARE = np.iinfo(np.uint16).max
+# Tells a hash from a rank.
+_HASHED = 1 << 31
 
 # How far back each feature looks: a bigram, a trigram and a skip-bigram.
 FEATURES = ((1,), (1, 2), (2,))
@@ -33,12 +35,20 @@ _SHIFTS = BRANCH_BITS * np.arange(LEVELS - 1, -1, -1)[:, None]
 _FIRST_NODES = (BRANCHES ** np.arange(LEVELS)[:, None] - 1) // (BRANCHES - 1)
 # The largest step that the tokens of one batch may take together on one row.
 _MOST_STEP = 2.0
+# How sharply the loss is taken to curve along a row, to tell how far its steps have brought it.
+_CURVATURE = 0.125
+
+
+def tokens_of(words: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The tokens of words with these 64-bit hashes and ranks; a rare word may have the rank -1."""
+    has_own_class = (ranks >= 0) & (ranks < OWN_CLASSES)
+    return np.where(has_own_class, ranks, words | _HASHED).astype(np.uint32)
 
 
 def class_of(tokens: np.ndarray) -> np.ndarray:
-    """The most frequent words are classes of their own, and the others share one by frequency."""
-    tokens, own = tokens.astype(np.int64), CLASSES // 2
-    return np.where(tokens < own, tokens, own + (tokens - own) * (own - 1) // (RARE - own))
+    """The most frequent words are classes of their own, and hashes spread all others evenly."""
+    tokens = tokens.astype(np.int64)
+    return np.where(tokens < OWN_CLASSES, tokens, OWN_CLASSES + tokens % OWN_CLASSES)
 
 
 def branch_priors(class_mass: np.ndarray) -> np.ndarray:
@@ -46,20 +56,19 @@ def branch_priors(class_mass: np.ndarray) -> np.ndarray:
     mass = np.concatenate(
         [class_mass.reshape(BRANCHES**level, BRANCHES, -1).sum(axis=2) for level in range(LEVELS)]
     )
-    return (mass / np.maximum(mass.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+    totals = mass.sum(axis=1, keepdims=True)
+    return (mass / np.where(totals > 0, totals, 1)).astype(np.float32)
 
 
 def new_weights(hash_bits: int) -> np.ndarray:
     """Zero weights, with which the model gives exactly the priors."""
-    return np.zeros((len(FEATURES) << hash_bits, BRANCHES), np.float32)
+    return np.zeros((len(FEATURES) << hash_bits, BRANCHES), np.float16)
 
 
-def log10_lift(
-    weights: np.ndarray, priors: np.ndarray, tokens: np.ndarray, words: np.ndarray
-) -> np.ndarray:
+def log10_lift(weights: np.ndarray, priors: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """For each token, log10 of its class's probability in its context over the class's prior."""
     lifts = [np.empty(0)]
-    for rows, nodes, branches in _batches(tokens, words, len(weights) // len(FEATURES)):
+    for rows, nodes, branches in _batches(tokens, len(weights) // len(FEATURES)):
         logits, _, totals = _forward(weights, priors, rows, nodes)
         chosen = logits[np.arange(len(branches)), branches] - np.log(totals)
         lifts.append(chosen.reshape(LEVELS, -1).sum(axis=0, dtype=np.float64))
@@ -67,28 +76,33 @@ def log10_lift(
 
 
 def descend(
-    weights: np.ndarray, priors: np.ndarray, tokens: np.ndarray, words: np.ndarray, rate: float
+    weights: np.ndarray, visits: np.ndarray, priors: np.ndarray, tokens: np.ndarray, rate: float
 ) -> None:
     """One pass of mini-batch gradient steps on the log-likelihood, in place.
 
-    A row's step shrinks with the square root of the number of tokens that it has seen.
+    A row's step shrinks with the square root of its ``visits``, which this pass adds to.
     """
-    seen = np.zeros(len(weights), np.float32)
     # Adding two weights at a time, as one complex number, halves the scattered writes.
     pairs, lanes = weights.reshape(-1).view(np.complex64), np.arange(BRANCHES // 2)
-    for rows, nodes, branches in _batches(tokens, words, len(weights) // len(FEATURES)):
+    for rows, nodes, branches in _batches(tokens, len(weights) // len(FEATURES)):
         _, gradient, totals = _forward(weights, priors, rows, nodes)
         gradient /= -totals[:, None]
         gradient[np.arange(len(branches)), branches] += 1
         for feature_rows in rows:
-            before = seen[feature_rows]
-            np.add.at(seen, feature_rows, np.float32(1))
-            after = seen[feature_rows]
-            step = np.minimum(rate / np.sqrt(after), _MOST_STEP / np.maximum(after - before, 1))
-            change = (gradient * step[:, None]).reshape(-1).view(np.complex64)
+            before = visits.take(feature_rows)
+            np.add.at(visits, feature_rows, 1.0)
+            after = visits.take(feature_rows)
+            step = np.minimum(rate / np.sqrt(after), _MOST_STEP / (after - before))
+            change = (gradient * step.astype(np.float32)[:, None]).reshape(-1).view(np.complex64)
             np.add.at(pairs, (feature_rows[:, None] * len(lanes) + lanes).reshape(-1), change)
 
 
+def reach(before: np.ndarray, visits: np.ndarray, rate: float) -> np.ndarray:
+    """About which share of the way to its optimum a row goes in so many further ``visits``."""
+    steps = 2 * rate * visits / (np.sqrt(before + visits) + np.sqrt(before))
+    return (steps / (steps + 1 / _CURVATURE)).astype(np.float32)[:, None]
+
+
 def _forward(weights: np.ndarray, priors: np.ndarray, rows: list[np.ndarray], nodes: np.ndarray):
     logits = weights.take(rows[0], axis=0).astype(np.float32, copy=False)
     for feature_rows in rows[1:]:
@@ -98,9 +112,9 @@ def _forward(weights: np.ndarray, priors: np.ndarray, rows: list[np.ndarray], no
     return logits, mass, np.einsum("ij->i", mass)
 
 
-def _batches(tokens: np.ndarray, words: np.ndarray, table_rows: int) -> Iterator[tuple]:
+def _batches(tokens: np.ndarray, table_rows: int) -> Iterator[tuple]:
     """For every token and level: the weight row of each feature, the node and the true branch."""
-    history = [words.view(np.uint64)]
+    history = [tokens]
     for distance in range(1, max(map(max, FEATURES)) + 1):
         earlier = np.insert(history[-1], 0, END)[:-1]
         history.append(earlier if distance == 1 else np.where(history[-1] == END, END, earlier))

@@ -54,8 +54,11 @@ def packing_layout(docs: DataFrame) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's log10 probability under a model that never saw the held-out seventh."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    """Every document's log10 probability under a model that never saw the held-out seventh.
+
+    A hash of the id picks that seventh. A document without an id is learned from.
+    """
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id", held_out.alias("held_out"), "text"
     )
