@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 
 import pytest
 from hypothesis import given
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from tests.helpers import read_rows, rows_of
 from tests.llm.corpus import prose, with_clashing_columns, words
 from tonegauge.llm import queries
-from tonegauge.llm.slots import main_text
+from tonegauge.llm.slots import main_text, page_tokens
 from tonegauge.llm.templates import deduce_templates, extract_main_text
 from tonegauge.sources.tables import small_table
 
@@ -100,6 +101,55 @@ def test_only_the_template_can_tell_opaque_furniture(spark):
     assert len(template.fixed_texts) == 2
 
 
+@pytest.mark.parametrize("layout", ["opaque", "apart"])
+def test_classes_are_the_tokens_with_equal_plain_occurrence_vectors(spark, layout):
+    pages = list(site(layout))
+    vectors, elements, classes = defaultdict(lambda: [0] * len(pages)), set(), defaultdict(set)
+    for number, (_, page, _) in enumerate(pages):
+        for token, _, _, _, kind, occurrences, *_ in page_tokens(page)[2]:
+            vectors[token][number] = occurrences
+            elements |= {token} if kind != "text" else set()
+    for token, vector in vectors.items():
+        if len(pages) - vector.count(0) >= 4:
+            classes[tuple(vector)].add(token)
+    (template,) = deduce_templates(pages_of(spark, pages)).collect()
+    expected = sorted(sorted(tokens) for tokens in classes.values() if tokens & elements)
+    assert sorted(sorted(found.tokens) for found in template.classes) == expected
+
+
+# Pages of which every block is article text, but for those that say "gone".
+WHOLE_ARTICLES = {
+    "topics": "<article><h1>{0}</h1><p>{1}<section id=related-work><p>{2}</section>"
+    "<h2 id=binary-search>{3}</h2><p>At <span class=share-price>{4}</span> today.</p>"
+    "<div class=share-buttons>gone {5}</div><div class=related-picks><a>gone {5}</a></div>",
+    "halves": "<main><div class=a><h1>{0}</h1><p>{1}</div><div class=b><p>{2}<p>{3}<p>{4}</div>"
+    "<div class=c>gone</div></main><div class=d><p>gone {5}</div>",
+    "undeclared": "<div class=a><h1>{0}</h1><p>{1}</div><div class=b><p>{2}<p>{3}<p>{4}</div>"
+    "<div class=c>gone {5}</div>",
+    "links": "<article><h1>{0}</h1><p>{1}<p>{2}<ul><li><a>{3}</a><li><a>{4}</a></ul></article>",
+    "amid": "<div><ul><li><a>gone {5}</a></ul><h1>{0}</h1><ul><li><a>{1}</a></ul><p>{2}</div>",
+}
+
+
+def test_no_part_of_an_article_is_lost(spark):
+    def with_article(host, page):
+        blocks = re.split("<[^>]*>", re.sub("</?span[^>]*>", "", page))
+        return f"//{host}.example", page, "\n".join(b for b in blocks if b and "gone" not in b)
+
+    pages = [
+        with_article(host, layout.format(*(prose((n, k), 20) for k in range(6))))
+        for host, layout in WHOLE_ARTICLES.items()
+        for n in range(12)
+    ]
+    rich = "<article><h1>Copied</h1><p>First.<h2>Part</h2><blockquote>Said.</blockquote></article>"
+    for host, beside in (("copies", ""), ("near-copies", "<div>gone {}</div>")):
+        plain = (f"<article><h1>{n}</h1><p>{prose(n, 40)}</article>" for n in range(12))
+        site_pages = [*plain, *[rich] * 4]
+        pages += [with_article(host, page + beside.format(n)) for n, page in enumerate(site_pages)]
+    found = dict(extract_main_text(pages_of(spark, pages)).select("page_id", "text").collect())
+    assert found == {number: page[2] for number, page in enumerate(pages)}
+
+
 def test_the_sample_gives_exactly_its_articles(spark, sample_dir):
     def article(page):
         inner = re.search("<article>(.*)</article>", page, re.S)[1]

@@ -14,6 +14,8 @@ from typing import NamedTuple
 _REPEAT_DISCOUNT = 4
 # A line among the paragraphs must be on this many pages, and missing from none, to be fixed.
 _PAGES_FOR_A_LINE = 8
+# The main slot may have this many times the prose of another that is still a part of the article.
+PART_RATIO = 4
 
 
 class Token(NamedTuple):
@@ -28,16 +30,18 @@ class Token(NamedTuple):
     pages: int
     occurrences: int
     weight: int
+    paragraph_prose: int
 
 
 def build_template(tokens: list[Token]) -> dict:
-    """The template's nested ``classes``, its fixed texts, its main slot and its lists of records.
+    """The template's nested ``classes``, fixed texts, content slots and lists of records.
 
     A class is valid where its tokens hang together in the tree: each is in the class of its parent
     if the two share a vector, and otherwise starts a class nested in its parent's, together with
     the siblings that share its vector. Tokens that merely coincide are thereby split. A text is
     fixed only if it shares the vector of its own element or slot, so a line that many articles
-    repeat is not.
+    repeat is not. Nor is a text on just the pages that share such a line: these are copies of one
+    article, whose subheadings would otherwise pass for a piece of the template.
     """
     tokens = sorted(tokens, key=lambda token: (token.depth, token.token))
     by_id = {token.token: token for token in tokens}
@@ -58,8 +62,9 @@ def build_template(tokens: list[Token]) -> dict:
         with_slot = text.vector == by_id[text.slot].vector and text.pages >= _PAGES_FOR_A_LINE
         return with_slot or class_of[text.token] == class_of[text.parent]
 
-    fixed = [token for token in tokens if token.kind == "text" and is_fixed(token)]
-    main, fixed = _main_slot([token for token in tokens if token.kind == "container"], fixed)
+    texts, slots = ([t for t in tokens if t.kind == kind] for kind in ("text", "container"))
+    of_copies = {text.vector for text in texts if not is_fixed(text)} - {tokens[0].vector}
+    main, fixed = _main_slot(slots, [t for t in texts if is_fixed(t) and t.vector not in of_copies])
     return {
         "classes": [
             {
@@ -74,6 +79,7 @@ def build_template(tokens: list[Token]) -> dict:
         "main_role": main.token if main else None,
         "fixed_texts": sorted(token.token for token in fixed),
         "record_roles": _record_roles(valid, by_id, main) if main else [],
+        "content_roles": _content_roles(slots, fixed, main) if main else [],
     }
 
 
@@ -94,6 +100,20 @@ def _main_slot(slots: list[Token], fixed: list[Token]) -> tuple[Token | None, li
     return max(slots, key=worth), fixed
 
 
+def _content_roles(slots: list[Token], fixed: list[Token], main: Token) -> list[int]:
+    """The slots beside the main one with a fair share of varying paragraphs."""
+    varying = Counter({slot.token: slot.paragraph_prose for slot in slots})
+    for token in fixed:
+        varying[token.slot] -= token.paragraph_prose
+    return [
+        slot.token
+        for slot in slots
+        if slot.parent == main.parent
+        and not _repeats(slot)
+        and PART_RATIO * varying[slot.token] >= varying[main.token] > 0
+    ]
+
+
 def _record_roles(
     classes: dict[int, list[Token]], by_id: dict[int, Token], main: Token
 ) -> list[int]:

@@ -38,10 +38,20 @@ _FURNITURE_TAGS = frozenset(
     "video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog footer masthead "
-    "menu menubar modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply search share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement adverts alertdialog breadcrumb breadcrumbs comment comments "
+    "complementary contentinfo footer masthead menubar nav navbar newsletter pagination popup "
+    "promo sidebar sponsored widget".split()
+)
+# These name furniture too, but are also what articles are about: "share-price", "related-work".
+_AMBIGUOUS_WORDS = frozenset(
+    "alert banner consent cookie cookies copyright dialog menu modal navigation notice related "
+    "replies reply search share social sponsor subscribe".split()
+)
+# These only say where a part of a page is or what form it has.
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block bottom box btn button buttons container content form icons "
+    "inline inner item left link links list main page panel post posts primary reader right "
+    "section site slot stories tools top user wrap wrapper".split()
 )
 # A class name that starts with one of these describes a page, and does not name a part of it.
 _MODIFIERS = frozenset("category has is no tag with without".split())
@@ -66,6 +76,7 @@ class Traits(NamedTuple):
 
     name: str
     is_furniture: bool
+    is_doubtful: bool
     is_header: bool
     is_article: bool
 
@@ -75,7 +86,8 @@ class Element:
     """An element. Its ``role`` hashes its path, and its blocks are ``first`` up to ``end``.
 
     ``slot`` is the nearest container around or at it, and ``article`` the nearest element that
-    declares itself the article or the main content.
+    declares itself the article or the main content. ``doubts`` counts the elements around or at it
+    whose names might mean furniture.
     """
 
     tag: str
@@ -84,6 +96,7 @@ class Element:
     first: int
     end: int = 0
     depth: int = 0
+    doubts: int = 0
     slot: Element | None = None
     article: Element | None = None
     is_furniture: bool = False
@@ -132,23 +145,40 @@ def token_of(text: str, role: int) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), role) >> 1
 
 
+def _words_of(name: str) -> set[str]:
+    parts = [part.lower() for part in _NAME_WORD.findall(name) if not part.isdigit()]
+    # Letters mixed with digits are a generated name, in which a word is only an accident.
+    if not parts or parts[0] in _MODIFIERS or (name.isalnum() and _DIGITS.search(name)):
+        return set()
+    return set(parts)
+
+
 def _traits(tag: str, attributes: str) -> Traits:
+    """What the tag and its names say. A heading's id is only its anchor, and says nothing.
+
+    A name marks furniture if it has no word of any other topic, or if it is a class with a word
+    that can mean nothing else. Any other name with a furniture word merely raises a doubt.
+    """
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    words = set()
-    for name in names:
-        parts = [part.lower() for part in _NAME_WORD.findall(name)]
-        # Letters mixed with digits are a generated name, in which a word is only an accident.
-        if parts and parts[0] not in _MODIFIERS and not (name.isalnum() and _DIGITS.search(name)):
-            words.update(parts)
+    keys = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = [(key, name) for key in keys if key in values for name in values[key].split()]
+    words, is_named, is_doubtful = set(), False, False
+    for key, name in names:
+        own = _words_of(name)
+        if telling := (own & _FURNITURE_WORDS) | (own & _AMBIGUOUS_WORDS):
+            is_certain = key != "id" and not telling <= _AMBIGUOUS_WORDS
+            is_named |= is_certain or own - telling <= _LAYOUT_WORDS
+            is_doubtful = True
+        words |= own
     hidden = (
         "hidden" in values
         or values.get("aria-hidden") == "true"
         or bool(_INVISIBLE.search(values.get("style", "")))
     )
     return Traits(
-        re.sub(r"[-_]\d+", "", names[0]) if names else "",
-        hidden or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS),
+        re.sub(r"[-_]\d+", "", names[0][1]) if names else "",
+        hidden or tag in _FURNITURE_TAGS or is_named,
+        is_doubtful,
         tag == "header" or "header" in words,
         tag in ("article", "main") or values.get("role") in ("article", "main"),
     )
@@ -220,7 +250,7 @@ class _Reader:
             self._siblings[parent, tag] += 1
             step += str(self._siblings[parent, tag])
         element = Element(tag, parent, token_of(f"<{step}", parent.role), len(self.page.blocks))
-        element.depth = len(self._open)
+        element.depth, element.doubts = len(self._open), parent.doubts + traits.is_doubtful
         element.slot = element if is_container else parent.slot
         element.article = element if traits.is_article else parent.article
         element.is_furniture = traits.is_furniture or (traits.is_header and not parent.article)

@@ -11,9 +11,11 @@ from collections.abc import Iterator, Set
 from itertools import accumulate
 from typing import NamedTuple
 
+from tonegauge.llm.equivalence import PART_RATIO
 from tonegauge.llm.markup import Block, Element, Page, read_page, token_of
 
-# How much more prose weighs inside a declared article, and again beside the headline.
+# How much more prose weighs inside a declared article, and again beside the headline. It
+# weighs as much less under a doubtful name.
 _BOOST = 4
 # A page overrules its host's main slot where another slot weighs this many times as much.
 _OVERRULE = 50
@@ -26,31 +28,35 @@ class PageTemplate(NamedTuple):
     main_role: int | None = None
     fixed_texts: Set[int] = frozenset()
     record_roles: Set[int] = frozenset()
+    content_roles: Set[int] = frozenset()
 
 
-def page_tokens(html: str) -> Iterator[tuple]:
-    """Each distinct token: its layout, itself, its parent, slot, depth, kind, count and weight.
+def page_tokens(html: str) -> tuple[int, int, list[tuple]]:
+    """A hash of what the page says, its layout, and its distinct tokens.
 
-    A token is an element in a role or a text in a role. A container's weight is that of its slot.
+    A token is an element in a role or a text in a role. Each comes with its parent, slot, depth,
+    kind, count, weight and prose in paragraphs. A container has the last two of its whole slot.
     """
     page = _marked_page(html)
-    layout = _layout(page)
     weights: Counter[int] = Counter()
+    written: Counter[int] = Counter()
     for block, weight in zip(page.blocks, _block_weights(page.blocks)):
-        weights[block.token] += weight
-        weights[block.element.slot.role] += weight
+        for token in (block.token, block.element.slot.role):
+            weights[token] += weight
+            written[token] += _paragraph_prose(block)
 
-    counts = Counter(element.role for element in page.elements)
+    tokens, counts = [], Counter(element.role for element in page.elements)
     for role, element in {element.role: element for element in page.elements}.items():
         parent = element.parent.role if element.parent else None
         kind = "container" if element.slot is element else "flow"
         place = (parent, element.slot.role, element.depth)
-        yield layout, role, *place, kind, counts[role], weights[role]
-    counts = Counter(block.token for block in page.blocks)
-    for token, element in {block.token: block.element for block in page.blocks}.items():
-        if not element.is_furniture:
-            place = (element.role, element.slot.role, element.depth + 1)
-            yield layout, token, *place, "text", counts[token], weights[token]
+        tokens.append((role, *place, kind, counts[role], weights[role], written[role]))
+    blocks = [block for block in page.blocks if not block.element.is_furniture]
+    counts = Counter(block.token for block in blocks)
+    for token, element in {block.token: block.element for block in blocks}.items():
+        place = (element.role, element.slot.role, element.depth + 1)
+        tokens.append((token, *place, "text", counts[token], weights[token], written[token]))
+    return token_of(str(list(counts.items())), 0), _layout(page), tokens
 
 
 def page_layout(html: str) -> int:
@@ -59,7 +65,7 @@ def page_layout(html: str) -> int:
 
 
 def main_text(html: str, template: PageTemplate = PageTemplate()) -> str:
-    """The blocks of the page's main slot and its headline, without the template's own parts."""
+    """The blocks of the page's content slots and its headline, without the template's own parts."""
     page = _marked_page(html, template.record_roles)
     blocks = [
         block
@@ -76,7 +82,7 @@ def main_text(html: str, template: PageTemplate = PageTemplate()) -> str:
         role = template.main_role
 
     slots = [element for element in page.elements if element.role == role]
-    inside = _extent(page, slots)
+    inside = _extent(page, [*slots, *_further_slots(blocks, slots[0], weights, template)])
     chosen = [block for block in blocks if block.element in inside]
     if not any(map(_is_headline, chosen)):
         earlier = [block for block in blocks if block.element.end <= slots[0].first]
@@ -137,21 +143,50 @@ def _marked_page(html: str, record_roles: Set[int] = frozenset()) -> Page:
     return page
 
 
+def _further_slots(
+    blocks: list[Block], main: Element, weights: Counter[int], template: PageTemplate
+) -> set[Element]:
+    """The other slots that the article goes on in.
+
+    They are those that the template names, and those in the same declared main content that have
+    paragraphs or a fair share of the prose. A declared article needs none: it is taken whole.
+    """
+
+    def continues_in(slot: Element, block: Block) -> bool:
+        is_beside = main.article and (slot.article, slot.doubts) == (main.article, main.doubts)
+        is_prose = _paragraph_prose(block) or PART_RATIO * weights[slot.role] >= weights[main.role]
+        return slot.role in template.content_roles or bool(is_beside and is_prose)
+
+    if main.article and main.article.tag == "article":
+        return set()
+    return {block.element.slot for block in blocks if continues_in(block.element.slot, block)}
+
+
 def _extent(page: Page, slots: list[Element]) -> set[Element]:
-    """The elements in these slots or in the articles around them, except for lists of links."""
-    prose = [0, *accumulate(_prose(block) for block in page.blocks)]
+    """The elements in these slots or in the articles around them, except for menus.
+
+    A menu is a group that is mostly links, and either has a doubtful name or lies before or after
+    all the prose of a slot that is no declared article.
+    """
+    prose = [0, *accumulate(0 if b.element.is_furniture else _prose(b) for b in page.blocks)]
     links = [0, *accumulate(block.link_chars for block in page.blocks)]
-    inside = {
-        slot.article if slot.article and slot.article.tag == "article" else slot for slot in slots
-    }
-    inside.update(slots)
+
+    def is_menu(element: Element, top: Element) -> bool:
+        first, end = element.first, element.end
+        if links[end] - links[first] <= 2 * (prose[end] - prose[first]):
+            return False
+        if element.doubts > element.parent.doubts:
+            return True
+        is_group = element.slot is element and element.tag != "td" or element.tag in _LISTS
+        is_amid_prose = prose[top.first] < prose[first] and prose[end] < prose[top.end]
+        return is_group and top.tag != "article" and not is_amid_prose
+
+    tops = [s.article if s.article and s.article.tag == "article" else s for s in slots]
+    top_of = dict(zip(slots, tops)) | dict(zip(tops, tops))
     for element in page.elements:
-        if element.parent in inside:
-            is_group = element.slot is element and element.tag != "td" or element.tag in _LISTS
-            linked = links[element.end] - links[element.first]
-            if not (is_group and linked > 2 * (prose[element.end] - prose[element.first])):
-                inside.add(element)
-    return inside
+        if (top := top_of.get(element.parent)) and not is_menu(element, top):
+            top_of[element] = top
+    return set(top_of)
 
 
 def _block_weights(blocks: list[Block]) -> Iterator[int]:
@@ -159,12 +194,19 @@ def _block_weights(blocks: list[Block]) -> Iterator[int]:
     for block in blocks:
         element = block.element
         boost = _BOOST ** ((element.article is not None) + (element.slot in headed))
-        yield 0 if element.is_furniture else _prose(block) * boost
+        discount = _BOOST if element.doubts else 1
+        yield 0 if element.is_furniture else -(-_prose(block) * boost // discount)
 
 
 def _prose(block: Block) -> int:
     return max(0, len(block.text) - block.link_chars)
 
 
+def _paragraph_prose(block: Block) -> int:
+    """The prose of a block that is marked up as writing, unlike the bare text of an advert."""
+    element = block.element
+    return 0 if element.is_furniture or element.slot is element else _prose(block)
+
+
 def _is_headline(block: Block) -> bool:
     return block.element.tag == "h1"

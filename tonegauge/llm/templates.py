@@ -12,20 +12,21 @@ from pyspark.sql.types import StructType
 
 from tonegauge.llm.batches import MEGABYTE, bounded
 from tonegauge.llm.equivalence import Token, build_template
-from tonegauge.llm.frames import free_name, join_side, text_or_empty
+from tonegauge.llm.frames import free_name, join_side, limit_batch_bytes, text_or_empty
 from tonegauge.llm.slots import PageTemplate, main_text, page_layout, page_tokens
 from tonegauge.operators.joins import attach_totals
 from tonegauge.operators.sizing import measure
 
 _HOST = r"^\s*(?:[^:/?#]+:)?//(?:[^/?#@]*@)?([^:/?#]*)"
-_TOKEN_FIELDS = (
-    "host string, page long, layout long, token long, parent long, slot long, depth int, "
-    "kind string, occurrences long, weight long"
+_PAGE_FIELDS = (
+    "host string, source long, page long, layout long, tokens array<struct<token:long,parent:long,"
+    "slot:long,depth:int,kind:string,occurrences:long,weight:long,paragraph_prose:long>>"
 )
 _TEMPLATE_FIELDS = (
     "host string, layout long, "
     "classes array<struct<class_id:long,nested_in:long,pages:long,occurrences:long,"
-    "tokens:array<long>>>, main_role long, fixed_texts array<long>, record_roles array<long>"
+    "tokens:array<long>>>, main_role long, fixed_texts array<long>, record_roles array<long>, "
+    "content_roles array<long>"
 )
 
 
@@ -49,19 +50,17 @@ def deduce_templates(
     A token takes part if it is on ``min_pages`` pages and on ``min_share`` of the row's pages.
     Its occurrence vector is hashed into a sum with a term per page, which tasks add up before the
     shuffle. So the pages of a host never meet in one task, however many they are. Pages without a
-    host take no part.
+    host take no part, and pages that say the same outside their furniture count as one.
     """
-    token_schema, template_schema = map(StructType.fromDDL, (_TOKEN_FIELDS, _TEMPLATE_FIELDS))
-    token_type = pa.struct(to_arrow_schema(token_schema))
+    page_schema, template_schema = map(StructType.fromDDL, (_PAGE_FIELDS, _TEMPLATE_FIELDS))
+    page_type = pa.struct(to_arrow_schema(page_schema))
     template_type = to_arrow_schema(template_schema)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "html", 4 * MEGABYTE):
             rows = zip(*batch.to_pydict().values())
-            found = [
-                (host, page, *token) for host, page, html in rows for token in page_tokens(html)
-            ]
-            yield pa.RecordBatch.from_struct_array(pa.array(found, token_type))
+            found = [(host, source, *page_tokens(html)) for host, source, html in rows]
+            yield pa.RecordBatch.from_struct_array(pa.array(found, page_type))
 
     def nest(key: tuple[pa.Scalar, ...], frequent: pa.Table) -> pa.Table:
         rows = frequent.select(Token._fields).to_pylist()
@@ -71,18 +70,20 @@ def deduce_templates(
 
     hosted = pages.select(
         host_of(url_col).alias("host"),
-        F.xxhash64(url_col, html_col).alias("page"),
+        F.xxhash64(html_col).alias("source"),
         text_or_empty(html_col).alias("html"),
     ).where(F.col("host") != "")
     tokens = (
-        hosted.mapInArrow(tokenize, token_schema)
+        hosted.mapInArrow(tokenize, page_schema)
+        .groupBy("host", "page", "layout")
+        .agg(F.min_by("tokens", "source").alias("tokens"))
+        .select("host", "page", "layout", F.inline("tokens"))
         .withColumn("layout", F.explode(F.array("layout", F.lit(None))))
         .groupBy("host", "layout", "token", "parent", "slot", "depth", "kind")
         .agg(
             F.sum(F.hash("page", "occurrences")).alias("vector"),
             F.count("*").alias("pages"),
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("weight").alias("weight"),
+            *[F.sum(name).alias(name) for name in ("occurrences", "weight", "paragraph_prose")],
         )
         .where(F.col("pages") >= min_pages)
     )
@@ -104,19 +105,20 @@ def extract_main_text(
 ) -> DataFrame:
     """Add each page's article as ``text``, using ``templates`` or those that the pages show.
 
-    The template gives the main slot, and removes fixed texts and lists of records. What the markup
-    itself calls a menu, header, footer, sidebar, notice, advert, form or comment goes too, since
-    its text may differ on every page. A page without a template takes its own heaviest slot.
+    The template gives the content slots, and removes fixed texts and lists of records. What the
+    markup plainly calls a menu, header, footer, sidebar, notice, advert, form or comment goes too,
+    since its text may differ on every page. A page without a template takes its own heaviest slot.
     Character references are decoded, ASCII white space within a block becomes one space, and
     blocks are trimmed and joined in page order by line feeds. Equal weights go to the first slot.
 
-    A page has the fixed texts and records of both its layout and its host, and its layout's main
-    slot before its host's.
+    A page has the fixed texts and records of both its layout and its host, and its layout's content
+    slots before its host's.
 
     Null or empty HTML gives the empty text, and a null address has no host. Pages of any length or
     depth are read whole, and repeated rows are each extracted. ``text`` replaces an input column
     of that name; other columns pass through. An empty table gives no rows.
     """
+    limit_batch_bytes(pages.sparkSession)
     if templates is None:
         templates = deduce_templates(pages, url_col=url_col, html_col=html_col)
     names = ("host", "size", "template", "layouts", "layout", "own")
@@ -133,10 +135,12 @@ def extract_main_text(
 
     def one(html: pa.Scalar, *found: pa.Scalar) -> str:
         of_host, of_layout = (PageTemplate(**(value.as_py() or {})) for value in found)
+        leading = of_host if of_layout.main_role is None else of_layout
         merged = PageTemplate(
-            of_host.main_role if of_layout.main_role is None else of_layout.main_role,
+            leading.main_role,
             {*of_host.fixed_texts, *of_layout.fixed_texts},
             {*of_host.record_roles, *of_layout.record_roles},
+            set(leading.content_roles),
         )
         return main_text(html.as_py(), merged)
 
