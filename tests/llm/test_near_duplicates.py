@@ -8,9 +8,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import read_rows, rows_of
+from tests.helpers import read_rows, rows_of, settings
 from tests.llm.corpus import ODD_TEXTS, altered, documents, prose, with_clashing_columns, words
+from tonegauge.errors import DataQualityError
 from tonegauge.llm import near_duplicates, queries
 from tonegauge.llm.components import connected_components
 from tonegauge.llm.near_duplicates import (
@@ -142,6 +144,28 @@ def test_a_row_that_repeats_often_is_compared_once(spark, monkeypatch):
     assert compared == [2]
 
 
+def test_a_large_unlinked_bucket_is_joined_by_many_tasks(spark, monkeypatch):
+    def watched_join(left, *arguments):
+        joined = join(left, *arguments)
+        per_task.extend(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect())
+        return joined
+
+    cells = spark.range(1000).selectExpr(
+        "id div 1000 AS key", "id % 100 AS block", "id AS label", "0L AS largest", "1000L AS n"
+    )
+    join, per_task = type(cells).join, []
+    monkeypatch.setattr(type(cells), "join", watched_join)
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, shuffled):
+        assert near_duplicates._visits(cells, 10).count() == 1000 * 99
+    assert max(per_task) < sum(per_task) / 4
+
+
+def test_ids_that_are_no_integers_are_refused(spark):
+    with pytest.raises(DataQualityError, match="doc_id must hold integers"):
+        near_duplicate_groups(spark.sql("SELECT 'a1' AS doc_id, 'text' AS text"))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert check(spark, [], PAIRS) == []
 

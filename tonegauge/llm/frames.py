@@ -7,7 +7,9 @@ import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from tonegauge.errors import DataQualityError
 from tonegauge.operators.sizing import Measured, measure
 
 # A word is a run of anything but ASCII white space.
@@ -34,6 +36,14 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def integer_column(df: DataFrame, name: str) -> Column:
+    """An integer column as a long. Any other type is refused here, and not by a failing task."""
+    (field,) = df.select(name).schema
+    if not isinstance(field.dataType, IntegralType):
+        raise DataQualityError(f"{name} must hold integers, not {field.dataType.simpleString()}")
+    return F.col(name).cast("long")
+
+
 def words_of(name: str) -> Column:
     """The words of a text column, in order; none for null."""
     return F.regexp_extract_all(text_or_empty(name), F.lit(WORD_PATTERN), 0)

@@ -25,7 +25,13 @@ from pyspark.sql import functions as F
 from tonegauge.llm import shingles
 from tonegauge.llm.batches import MEGABYTE, bounded, split_words
 from tonegauge.llm.components import connected_components, relabel
-from tonegauge.llm.frames import join_side, limit_batch_bytes, matching, text_or_empty
+from tonegauge.llm.frames import (
+    integer_column,
+    join_side,
+    limit_batch_bytes,
+    matching,
+    text_or_empty,
+)
 from tonegauge.llm.shingles import CHUNK_SYMBOLS, SYMBOL_BITS
 from tonegauge.operators.joins import attach_totals
 from tonegauge.operators.sizing import Measured, measure
@@ -79,10 +85,10 @@ def near_duplicate_groups(
     A null or wordless text has no shingles and is linked with nothing. A row without an id is
     linked with nothing either: it is kept, with a null component. Rows that share an id are each
     returned, and their links all count for that id. Texts of any length are used whole, other
-    columns are ignored, and an empty table gives no rows.
+    columns are ignored, and an empty table gives no rows. Ids of another type are refused.
     """
     texts = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text")
+        integer_column(docs, id_col).alias("doc_id"), text_or_empty(text_col).alias("text")
     )
     sketches = materialize(sketch(texts, similarity))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
@@ -248,19 +254,35 @@ def _link_across_blocks(
     if not unsettled.rows:
         return None
 
+    visits = _visits(attach_totals(cells, unsettled, ["key"], "n"), similarity.block_documents)
+    texts = candidates.join(join_side(labelled), ["doc_id", "block"])
+    return _confirm(texts.join(join_side(measure(visits)), ["block", "label"]), similarity)
+
+
+def _visits(cells: DataFrame, part_documents: int) -> DataFrame:
+    """Each cell with the pairs of blocks, as ``task``, in which it must be compared.
+
+    A bucket of ``n`` documents is joined in parts of about ``part_documents``, each of which meets
+    all its blocks. So no task pairs up a whole bucket, however large it is.
+    """
+    parts = F.ceil(F.col("n") / part_documents)
+    in_largest = F.col("label") == F.col("largest")
     # A bucket's largest group need not meet itself, so it visits only the blocks of the others.
-    cells = attach_totals(cells, unsettled, ["key"], "n")
-    cells = cells.withColumn("in_largest", F.col("label") == F.col("largest"))
-    welcome = F.when(F.col("in_largest"), F.lit([False])).otherwise(F.lit([False, True]))
-    hosts = cells.select("key", "block", F.explode(welcome)).toDF("key", "host", "in_largest")
-    visits = (
-        cells.join(hosts.distinct(), ["key", "in_largest"])
+    welcome = F.when(in_largest, F.lit([False])).otherwise(F.lit([False, True]))
+    hosts = (
+        cells.select("key", "n", "block", F.explode(welcome).alias("in_largest"))
+        .distinct()
+        .select("key", "in_largest", "block", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .toDF("key", "in_largest", "host", "part")
+    )
+    part = F.pmod(F.xxhash64("block", "label"), parts)
+    return (
+        cells.withColumns({"in_largest": in_largest, "part": part})
+        .join(hosts, ["key", "in_largest", "part"])
         .where(F.col("block") != F.col("host"))
         .select("block", "label", F.sort_array(F.array("block", "host")).alias("task"))
         .distinct()
     )
-    texts = candidates.join(join_side(labelled), ["doc_id", "block"])
-    return _confirm(texts.join(join_side(measure(visits)), ["block", "label"]), similarity)
 
 
 def _confirm(rows: DataFrame, similarity: Similarity) -> Measured:
