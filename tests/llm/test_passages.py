@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import read_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words
+from tonegauge.errors import DataQualityError
 from tonegauge.llm import queries
 from tonegauge.llm.passages import remove_repeated_passages
 
@@ -32,7 +33,7 @@ def repeated_words(texts, line_words, passage_words):
         yield gone
 
 
-def check(found, texts, line_words=50, passage_words=50):
+def check(found, texts, line_words=20, passage_words=50):
     rows = by_id(found)
     assert len(rows) == len(texts)
     for number, gone in enumerate(repeated_words(texts, line_words, passage_words)):
@@ -49,6 +50,8 @@ def test_the_sample_matches_the_plain_pass(spark, sample_dir):
     rows = sorted(read_rows(sample_dir, "documents"), key=lambda row: row["doc_id"])
     found = check(queries.deduplicated_passages(spark, sample_dir), [row["text"] for row in rows])
     assert 0 < sum(row.removed_words > 0 for row in found.values()) < len(rows) / 2
+    # Only line hashing can cut less than a passage.
+    assert any(0 < row.removed_words < 50 for row in found.values())
 
 
 def test_a_passage_inside_a_line_goes_and_a_shorter_one_stays(spark):
@@ -117,5 +120,10 @@ def test_a_row_that_repeats_often_is_one_document(spark):
     assert rows_of(found) == [(1, passage, 0)] + [(2, rest, 50)] * 300
 
 
+def test_ids_that_are_no_integers_are_refused(spark):
+    with pytest.raises(DataQualityError, match="doc_id must hold integers"):
+        remove_repeated_passages(spark.sql("SELECT 'a1' AS doc_id, 'text' AS text"))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []

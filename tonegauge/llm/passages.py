@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tonegauge.functions.arrays import bind
 from tonegauge.llm import units
 from tonegauge.llm.batches import MEGABYTE, bounded
-from tonegauge.llm.frames import free_name, join_side, limit_batch_bytes
+from tonegauge.llm.frames import free_name, integer_column, join_side, limit_batch_bytes
 from tonegauge.operators.sizing import measure
 from tonegauge.sources.workspace import materialize
 
@@ -36,7 +36,7 @@ _BATCH_BYTES = 2 * MEGABYTE
 
 def remove_repeated_passages(
     docs: DataFrame,
-    line_words: int = 50,
+    line_words: int = 20,
     passage_words: int | None = 50,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -45,10 +45,10 @@ def remove_repeated_passages(
     """Cut from each text what occurred before, in the same document or an earlier one.
 
     That is every repeated line of at least ``line_words`` words, and every repeated run of
-    ``passage_words`` words; ``None`` leaves it at lines. Lower ``line_words`` to remove short
-    boilerplate too. Units are compared by their words, ignoring the case of A to Z and the kind
-    and amount of white space. Documents are ordered by the integer ``rank_col``, nulls last, and
-    then by id.
+    ``passage_words`` words; ``None`` leaves it at lines. The default spares stock
+    sentences, which unrelated documents share; lower it to remove those too. Units are compared by
+    their words, ignoring the case of A to Z and the kind and amount of white space. Documents are
+    ordered by ``rank_col``, nulls last, and then by id; both must be integers.
 
     Every row comes back with its new text, ``removed_spans`` (``[start, end)`` in code points of
     the original text) and ``removed_words``. These two replace input columns of the same names;
@@ -60,10 +60,10 @@ def remove_repeated_passages(
     if line_words < 1 or (passage_words is not None and passage_words < 1):
         raise ValueError("line_words and passage_words must be positive")
     limit_batch_bytes(docs.sparkSession)
-    rank = F.col(rank_col).cast("long") if rank_col else F.lit(0).cast("long")
+    rank = integer_column(docs, rank_col) if rank_col else F.lit(0).cast("long")
     document = F.struct(
         F.coalesce(rank, F.lit(np.iinfo(np.int64).max)).alias("rank"),
-        F.col(id_col).cast("long").alias("doc_id"),
+        integer_column(docs, id_col).alias("doc_id"),
         F.hash(text_col).alias("variant"),
     )
     usable = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
