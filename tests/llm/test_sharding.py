@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.helpers import read_rows, rows_of
-from tests.llm.corpus import by_id, with_clashing_columns
+from tests.llm.corpus import by_id, documents, with_clashing_columns
 from tonegauge.llm import queries, sharding
 from tonegauge.llm.sharding import Records, SlotMap, assign_shards, plan_shards, rebalance
 from tonegauge.sources.tables import small_table
@@ -65,6 +65,51 @@ def test_of_nine_large_groups_only_the_one_without_room_is_scattered(rows):
     assert imbalance(grouped, slot_map, records) < 0.001
 
 
+def test_the_map_equals_a_plain_largest_first_deal(rows):
+    slots = rows.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(64)), "size").collect()
+    sizes, loads, shard_of = Counter(), [0] * 5, {}
+    for _, slot, size in slots:
+        sizes[slot] += size
+    for slot in sorted(sizes, key=lambda slot: (-sizes[slot], slot)):
+        shard_of[slot] = loads.index(min(loads))
+        loads[shard_of[slot]] += sizes[slot]
+    found = assign_shards(rows, plan_shards(rows, 5, slots=64)).select("doc_id", "shard")
+    assert dict(found.collect()) == {doc_id: shard_of[slot] for doc_id, slot, _ in slots}
+
+
+def test_small_groups_in_the_slot_of_a_scattered_one_stay_whole(rows):
+    grouped = rows.withColumn("site", F.when(F.col("doc_id") % 3 > 0, F.expr("doc_id div 3")))
+    records = Records(group_col="site")
+    placed = assign_shards(grouped, plan_shards(grouped, 8, records, slots=256), records)
+    spread = placed.groupBy("site").agg(F.count_distinct("shard").alias("shards"))
+    assert rows_of(spread.where("shards > 1")) == [(None, 8)]
+
+
+def test_two_large_groups_of_one_shard_are_parted(rows):
+    large = F.when(F.col("doc_id") < 3000, F.col("doc_id") % 2)
+    grouped = rows.withColumn("site", F.coalesce(large, "doc_id"))
+    records = Records(group_col="site")
+    homes = {row[0] for row in grouped.limit(2).select(records.slot(SlotMap.even(8))).collect()}
+    crowded = SlotMap(1, 8, tuple(0 if slot in homes else slot % 8 for slot in range(8192)))
+    edited = rebalance(grouped, crowded, records=records)
+    assert not edited.scattered
+    assert imbalance(grouped, edited, records) < 0.011
+
+
+@pytest.mark.parametrize("size", [0, 6000])
+def test_identical_rows_and_null_texts_are_balanced(spark, tmp_path, size):
+    ids = [number if number % 3 else 0 for number in range(size)]
+    texts = [None if number % 100 == 1 else f"text {number}" for number in ids]
+    documents(spark, texts, ids).write.parquet(str(tmp_path / "documents.parquet"))
+    found, loads = queries.balanced_shards(spark, str(tmp_path)).collect(), [0] * 8
+    for row in found:
+        loads[row.shard] += row.size
+    assert sorted(row.size for row in found) == sorted(len(text or "") + 1 for text in texts)
+    assert max(loads) <= 1.01 * min(loads)
+    assert {row.map_version for row in found} <= {2}
+    assert_gapless([(row.shard, row.slot) for row in found])
+
+
 @pytest.mark.parametrize(("shards", "most_moved"), [(8, 0), (9, 0.12), (7, 0.13)])
 def test_rebalancing_moves_only_what_it_must(rows, shards, most_moved):
     first = plan_shards(rows, 8)

@@ -26,9 +26,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages of 50 words or more that occurred before it.
+    """Every document without the lines and passages that occurred before it.
 
-    ``removed_spans`` locates them in the original text.
+    A line counts from 20 words on, and a passage from 50. ``removed_spans`` locates them in the
+    original text.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_passages(docs)
@@ -82,8 +83,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard among eight of nearly equal bytes, and its place there as ``slot``.
 
-    Equal texts share a shard, unless together they would overflow it. Bytes decide the shard, so
-    ``grown_shard``, the shard that a key alone would give among nine, is null.
+    A map that deals the virtual slots out evenly is rebalanced by their bytes. Equal texts share a
+    shard, unless together they would overflow it. Bytes decide the shard, so ``grown_shard``, the
+    shard that a key alone would give among nine, is null. A null text is the empty one.
     """
     text = text_or_empty("text")
     sizes = materialize(
@@ -94,7 +96,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     records, maps = sharding.Records(group_col="text_crc32"), new_folder(spark, "slot-maps")
-    sharding.plan_shards(sizes, SHARDS, records).save(spark, maps)
+    even = sharding.SlotMap.even(SHARDS)
+    for version in (even, sharding.rebalance(sizes, even, records=records, tolerance=0)):
+        version.save(spark, maps)
     slot_map = sharding.SlotMap.load(spark, maps)
     placed = sharding.number_within_shards(sharding.assign_shards(sizes, slot_map, records))
     return placed.select(

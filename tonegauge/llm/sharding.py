@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import heapq
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,11 @@ from tonegauge.llm.frames import free_name, join_side
 from tonegauge.operators.sizing import measure
 from tonegauge.sources import files
 
-_MAP_SCHEMA = "version int, shards int, shard_of array<int>, scattered array<int>"
+SLOTS = 8192
+
+_MAP_SCHEMA = (
+    "version int, shards int, shard_of array<int>, scattered array<long>, repeated array<long>"
+)
 _VERSION_PREFIX = "v"
 # How far above the mean a shard may be filled to keep a group together.
 _SLACK = 0.01
@@ -32,21 +37,43 @@ class Records:
     size_col: str = "size"
     group_col: str = "doc_id"
 
-    def slot(self, slots: int, scattered: Sequence[int] = ()) -> Column:
-        """The slot of the record's group. The records of a ``scattered`` slot go by their id."""
-        own = F.pmod(F.xxhash64(self.group_col), F.lit(slots))
-        by_id = F.pmod(F.xxhash64(F.lit("scattered"), self.id_col), F.lit(slots))
-        return F.when(own.isin(list(scattered)), by_id).otherwise(own).cast("int")
+    def slot(self, slot_map: SlotMap) -> Column:
+        """The slot of the record's group. A scattered one goes by id, a repeated id by row."""
+        group, by_id = self.group_hash(), self.id_hash()
+        if slot_map.repeated:
+            by_row = F.xxhash64(F.monotonically_increasing_id())
+            by_id = F.when(by_id.isin(*slot_map.repeated), by_row).otherwise(by_id)
+        draw = F.when(group.isin(*slot_map.scattered), by_id).otherwise(group)
+        return F.pmod(draw, F.lit(len(slot_map.shard_of))).cast("int")
+
+    def group_hash(self) -> Column:
+        """What the map knows a group by."""
+        return F.xxhash64(self.group_col)
+
+    def id_hash(self) -> Column:
+        """What the map knows an id by."""
+        return F.xxhash64(F.lit("scattered"), self.id_col)
 
 
 @dataclass(frozen=True)
 class SlotMap:
-    """One version of the map. ``scattered`` lists the slots that no shard had room for."""
+    """One version of the map.
+
+    ``scattered`` has the hashes of the groups that no shard had room for, and ``repeated`` those of
+    the ids in them whose rows alone would make a heavy slot.
+    """
 
     version: int
     shards: int
     shard_of: tuple[int, ...]
     scattered: tuple[int, ...] = ()
+    repeated: tuple[int, ...] = ()
+
+    @classmethod
+    def even(cls, shards: int, slots: int = SLOTS) -> SlotMap:
+        """A first map for records that are not known yet: the shards take the slots in turn."""
+        _require_fitting(shards, slots)
+        return cls(1, shards, tuple(slot % shards for slot in range(slots)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store this version beside the earlier ones. A stored version is never replaced."""
@@ -54,7 +81,8 @@ class SlotMap:
             F.lit(self.version).alias("version"),
             F.lit(self.shards).alias("shards"),
             _integers(self.shard_of).alias("shard_of"),
-            _integers(self.scattered).alias("scattered"),
+            _integers(self.scattered, "long").alias("scattered"),
+            _integers(self.repeated, "long").alias("repeated"),
         )
         row.write.parquet(f"{folder}/{_VERSION_PREFIX}{self.version}")
 
@@ -71,27 +99,26 @@ class SlotMap:
                 raise FileNotFoundError(f"{folder} holds no slot map")
             version = max(stored)
         row = spark.read.schema(_MAP_SCHEMA).parquet(f"{folder}/{_VERSION_PREFIX}{version}").first()
-        return cls(row.version, row.shards, tuple(row.shard_of), tuple(row.scattered))
+        return cls(row.version, row.shards, *map(tuple, row[2:]))
 
 
 def plan_shards(
-    rows: DataFrame, shards: int, records: Records = Records(), slots: int = 8192
+    rows: DataFrame, shards: int, records: Records = Records(), slots: int = SLOTS
 ) -> SlotMap:
     """The first map: slots go, largest first, to the shard with the fewest bytes so far.
 
-    The records of a group share a shard, unless no shard has room left for their slot. Only the
-    bytes per slot are collected. A null size counts as 0, repeated rows all count, ties go to the
-    lower slot and shard, and the slots of an empty table are dealt out evenly.
+    The records of a group share a shard, unless no shard has room left for the group; it is then
+    scattered, and the other groups in its slot stay. Only the bytes per slot and the few groups
+    heavier than a slot are collected. A null size counts as 0, repeated rows all count, ties go to
+    the lower slot and shard, and the slots of an empty table are dealt out evenly.
     """
-    if not 0 < shards <= slots:
-        raise ValueError("there must be at least one shard, and no more shards than slots")
-    sizes, scattered = _slot_bytes(rows, records, slots, shards, ())
+    sizes, first = _slot_bytes(rows, records, SlotMap.even(shards, slots))
     loads, shard_of = [(0, shard) for shard in range(shards)], [0] * slots
     for slot in _largest_first(sizes):
         load, lightest = loads[0]
         shard_of[slot] = lightest if sizes[slot] else slot % shards
         heapq.heapreplace(loads, (load + sizes[slot], lightest))
-    return SlotMap(1, shards, tuple(shard_of), scattered)
+    return replace(first, shard_of=tuple(shard_of))
 
 
 def rebalance(
@@ -103,14 +130,13 @@ def rebalance(
 ) -> SlotMap:
     """The next version of a map, for today's rows and perhaps another number of shards.
 
-    Slots stay where they are unless their shard is gone or holds too much. They move from the
-    fullest shard to the emptiest until these differ by at most ``tolerance`` times the mean, or
-    no move narrows the gap.
+    Each shard keeps its slots, largest first, as far as it has room; the others go to the emptiest.
+    Slots then move from the fullest shard to the emptiest until these differ by at most
+    ``tolerance`` times the mean, or no move narrows the gap. Odd rows count as in ``plan_shards``.
     """
     shards, shard_of = previous.shards if shards is None else shards, list(previous.shard_of)
-    if not 0 < shards <= len(shard_of):
-        raise ValueError("there must be at least one shard, and no more shards than slots")
-    sizes, scattered = _slot_bytes(rows, records, len(shard_of), shards, previous.scattered)
+    _require_fitting(shards, len(shard_of))
+    sizes, edited = _slot_bytes(rows, records, replace(previous, shards=shards))
     held: list[list[tuple[int, int]]] = [[] for _ in range(shards)]
     loads = [0] * shards
 
@@ -120,11 +146,19 @@ def rebalance(
         if sizes[slot]:
             insort(held[shard], (sizes[slot], slot))
 
-    # The slots of shards that are gone come last, largest first.
-    order = sorted(range(len(sizes)), key=lambda slot: (shard_of[slot] >= shards, -sizes[slot]))
-    for slot in order:
-        stays = shard_of[slot] < shards or not sizes[slot]
-        place(slot, shard_of[slot] % shards if stays else loads.index(min(loads)))
+    room = (1 + tolerance / 2) * sum(sizes) / shards
+    # What each shard will still be asked to keep, so that a leaving slot displaces none of that.
+    waiting = Counter()
+    for slot, shard in enumerate(shard_of):
+        waiting[shard] += sizes[slot]
+    for slot in _largest_first(sizes):
+        size, home = sizes[slot], shard_of[slot]
+        waiting[home] -= size
+        if not size or (home < shards and loads[home] + size <= room):
+            place(slot, home % shards)
+        else:
+            overflow = [max(0, load + size - room) for load in loads]
+            place(slot, min(range(shards), key=lambda s: (overflow[s], loads[s] + waiting[s])))
     while (gap := max(loads) - min(loads)) > tolerance * sum(loads) / shards:
         fullest, emptiest = loads.index(max(loads)), loads.index(min(loads))
         at = max(0, bisect_left(held[fullest], (gap // 2 + 1, 0)) - 1)
@@ -133,18 +167,18 @@ def rebalance(
         size, slot = held[fullest].pop(at)
         loads[fullest] -= size
         place(slot, emptiest)
-    return SlotMap(previous.version + 1, shards, tuple(shard_of), scattered)
+    return replace(edited, version=previous.version + 1, shard_of=tuple(shard_of))
 
 
 def assign_shards(rows: DataFrame, slot_map: SlotMap, records: Records = Records()) -> DataFrame:
     """Add each record's ``virtual_slot`` and ``shard``, without a shuffle.
 
-    Null ids and groups hash like any other value. The two columns replace input columns of the
-    same names; other columns pass through.
+    Null ids and groups hash like any other value. The rows of a much repeated id go by their places
+    in ``rows``, which should therefore be a stored table. The two columns replace input columns of
+    the same names; other columns pass through.
     """
-    slot = records.slot(len(slot_map.shard_of), slot_map.scattered)
-    shard = F.get(_integers(slot_map.shard_of), slot)
-    return rows.withColumns({"virtual_slot": slot, "shard": shard})
+    shard = F.get(_integers(slot_map.shard_of), "virtual_slot")
+    return rows.withColumn("virtual_slot", records.slot(slot_map)).withColumn("shard", shard)
 
 
 def number_within_shards(
@@ -153,10 +187,10 @@ def number_within_shards(
     """Add ``position``, which counts each shard's rows from 0 in a repeatable random order.
 
     A shard is hashed into ``lanes`` that are numbered side by side, each starting after the rows
-    of the lanes before it. Rows that share an id get successive positions. The input is read twice.
+    of the lanes before it. Repeated rows each get a position. The input is read twice.
     """
     lane, before = free_name(sharded, "lane"), free_name(sharded, "before")
-    draw = F.xxhash64(F.lit("position"), id_col)
+    draw = F.xxhash64(F.lit("position"), id_col, "virtual_slot")
     laned = sharded.withColumn(lane, F.pmod(draw, F.lit(lanes)))
     earlier = Window.partitionBy("shard").orderBy(lane).rowsBetween(Window.unboundedPreceding, -1)
     counts = laned.groupBy("shard", lane).count()
@@ -174,22 +208,39 @@ def write_shards(
     sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
 
 
-def _slot_bytes(
-    rows: DataFrame, records: Records, slots: int, shards: int, scattered: tuple[int, ...]
-) -> tuple[list[int], tuple[int, ...]]:
-    """The bytes of each slot once those that fit in no shard are scattered, and these slots."""
+def _slot_bytes(rows: DataFrame, records: Records, slot_map: SlotMap) -> tuple[list[int], SlotMap]:
+    """The bytes of each slot once the groups that fit in no shard are scattered, and that map."""
+    slots, size = len(slot_map.shard_of), F.greatest(F.col(records.size_col).cast("long"), F.lit(0))
+
+    def bytes_by(key: Column, among: Column = F.lit(True)) -> DataFrame:
+        sized = rows.where(among).select(key.alias("key"), size.alias("size"))
+        return sized.groupBy("key").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
 
-    def tally(apart: Sequence[int]) -> list[int]:
-        size = F.greatest(F.col(records.size_col).cast("long"), F.lit(0))
-        totals = dict(rows.groupBy(records.slot(slots, apart)).agg(F.sum(size)).collect())
+    def tally(version: SlotMap) -> list[int]:
+        totals = dict(bytes_by(records.slot(version)).drop("rows").collect())
         return [totals.get(slot, 0) for slot in range(slots)]
 
-    sizes = tally(scattered)
-    heavy = set(_oversized(sizes, shards)) - set(scattered)
-    if not heavy:
-        return sizes, scattered
-    scattered = tuple(sorted(heavy.union(scattered)))
-    return tally(scattered), scattered
+    def heavier_than_a_slot(key: Column, among: Column) -> list[tuple[int, int]]:
+        # At most `slots` keys can each have more than the mean slot's bytes.
+        heavy = bytes_by(key, among).where(f"rows > 1 AND bytes > {sum(sizes) // slots}")
+        return sorted(heavy.select("bytes", "key").collect())
+
+    sizes, group = tally(slot_map), records.group_hash()
+    while oversized := list(_oversized(sizes, slot_map.shards)):
+        in_them = F.pmod(group, F.lit(slots)).isin(oversized) & ~group.isin(*slot_map.scattered)
+        largest = {key % slots: key for _, key in heavier_than_a_slot(group, in_them)}
+        if not largest:
+            break
+        scattered = tuple(sorted({*slot_map.scattered, *largest.values()}))
+        repeated = heavier_than_a_slot(records.id_hash(), group.isin(*scattered))
+        slot_map = replace(slot_map, scattered=scattered, repeated=tuple(k for _, k in repeated))
+        sizes = tally(slot_map)
+    return sizes, slot_map
+
+
+def _require_fitting(shards: int, slots: int) -> None:
+    if not 0 < shards <= slots:
+        raise ValueError("there must be at least one shard, and no more shards than slots")
 
 
 def _oversized(sizes: Sequence[int], shards: int) -> Iterator[int]:
@@ -210,7 +261,7 @@ def _largest_first(sizes: Sequence[int]) -> list[int]:
     return sorted(range(len(sizes)), key=lambda slot: -sizes[slot])
 
 
-def _integers(values: Sequence[int]) -> Column:
+def _integers(values: Sequence[int], kind: str = "int") -> Column:
     """An array constant that is a single node of the plan, however long it is."""
     listed = F.split(F.lit(",".join(map(str, values))), ",") if values else F.array()
-    return listed.cast("array<int>")
+    return listed.cast(f"array<{kind}>")
