@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +34,30 @@ def entropy(weights):
     return -sum(weight * math.log2(weight) for weight in weights.values())
 
 
+def test_the_rows_equal_a_plain_reading_of_permuted_blocks(docs):
+    low, high = 0.0, 1.0
+    for _ in range(32):
+        middle = (low + high) / 2
+        low, high = (middle, high) if entropy(weights_at(middle)) > 1.5 else (low, middle)
+
+    # Spark supplies only the hashes: each row's block, and that block's draw in each epoch.
+    block = F.struct(F.struct("source"), F.pmod(F.xxhash64(F.lit(0), "doc_id"), F.lit(16)))
+    draws = F.array(*[F.xxhash64(F.lit(0), F.lit(epoch), block) for epoch in range(50)])
+    blocks, expected = defaultdict(lambda: defaultdict(list)), {}
+    for doc_id, source, by_epoch in docs.select("doc_id", "source", draws).collect():
+        blocks[source][tuple(by_epoch)].append(doc_id)
+    for source, weight in weights_at(high).items():
+        budget, read = weight * 2000 * WORDS, 0
+        for epoch in range(50):
+            for _, ids in sorted(blocks[source].items(), key=lambda item: item[0][epoch]):
+                if read + len(ids) * WORDS / 2 < budget:
+                    expected |= {(doc_id, epoch): read / budget for doc_id in ids}
+                read += len(ids) * WORDS
+
+    mixed = mix_sources(docs, MixTarget(entropy_bits=1.5, max_epochs=50, blocks_per_source=16)).rows
+    assert {(r.doc_id, r.epoch): r.position for r in mixed.collect()} == pytest.approx(expected)
+
+
 def test_the_target_entropy_is_met_and_realised(docs):
     mixture = mix_sources(docs, MixTarget(entropy_bits=1.5, max_epochs=50))
     weights = weights_at(mixture.exponent)

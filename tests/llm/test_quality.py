@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -77,6 +78,50 @@ def test_conjunctions_are_recovered_despite_wrong_labels(spark):
     assert table.where(rules.first_match().isNotNull() != F.col("truth")).isEmpty()
 
 
+def plain_covering(points, targets, held_back):
+    """The rows that each rule is first to cover, trying every threshold on the rows themselves."""
+
+    def score(rows):
+        return len(rows & targets) - len(rows - targets)
+
+    def gain(before, after):
+        hits, sizes = ([len(r & among) for r in (before, after)] for among in (wanted, growing))
+        return hits[1] and hits[1] * math.log2(hits[1] / sizes[1] * sizes[0] / hits[0])
+
+    remaining = set(range(len(points)))
+    growing, wanted = remaining - held_back, targets - held_back
+    columns = zip(*points)
+    above = [{n for n in remaining if col[n] >= least} for col in columns for least in set(col)]
+    while True:
+        steps = [remaining]
+        while len(steps) <= 4 and (steps[-1] & growing) - targets:
+            options = [side for rows in above for side in (steps[-1] & rows, steps[-1] - rows)]
+            best = max(options, key=lambda rows: gain(steps[-1], rows))
+            if gain(steps[-1], best) <= 0:
+                break
+            steps.append(best)
+        rule = max(steps[1:], key=lambda r: (score(r & held_back), score(r & growing)), default={})
+        if len(rule) < 3 or score(rule & held_back) < 0 or len(rule & targets) < 0.8 * len(rule):
+            return
+        yield rule
+        remaining = remaining - rule
+
+
+def test_the_rules_cover_what_a_plain_learner_covers(spark):
+    draw = random.Random(2)
+    points = [[2.0 ** draw.randrange(6) for _ in range(3)] for _ in range(900)]
+    truth = [(x >= 8 and y < 4) or (z >= 16 and x < 8) for x, y, z in points]
+    rows = [(n, *points[n], truth[n] != (draw.random() < 0.05)) for n in range(900)]
+    table = small_table(spark, rows, "n long, x double, y double, z double, seen boolean")
+    rules = learn_decision_list(table, ["x", "y", "z"], F.col("seen"), F.col("n"))
+
+    judged = table.select("n", "seen", F.xxhash64("n") % 3 == 0, rules.first_match()).collect()
+    targets, held_back = ({row.n for row in judged if row[column]} for column in (1, 2))
+    covered = [{row.n for row in judged if row[3] == str(rule)} for rule in rules.rules]
+    assert covered == list(plain_covering(points, targets, held_back))
+    assert len(covered) >= 2
+
+
 def test_without_usable_labels_only_the_fixed_checks_apply(spark):
     good = prose(0, 50)
     texts, ids = [good, good, prose(0, 49), "a b c " * 30, None, good], [1, 1, 1, 2, None, None]
