@@ -2,7 +2,7 @@
 
 ``cut_pieces`` tokenizes, ``pack_pieces`` places the pieces, and ``assemble_sequences`` lays their
 ids end to end. A caller who needs only the layout drops ``ids`` before packing, and then no token
-is shuffled.
+is shuffled. ``pack_sequences`` does both steps in one shuffle of the tokens.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tonegauge.llm.batches import packed_ids, ranges
 from tonegauge.llm.best_fit import best_fit
@@ -23,6 +24,7 @@ from tonegauge.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
 _PIECE_FIELDS = "piece int, start long, length long, ids binary"
+_SEQUENCES_PER_BATCH = 512
 
 
 def cut_pieces(
@@ -104,6 +106,52 @@ def pack_pieces(
     return dealt.groupBy("group").applyInArrow(pack, schema)
 
 
+def pack_sequences(
+    pieces: DataFrame,
+    capacity: int = SEQUENCE_TOKENS,
+    keys: Sequence[str] = ("doc_id", "piece"),
+    group_tokens: int = 8_000_000,
+) -> DataFrame:
+    """Pack the result of ``cut_pieces`` like ``pack_pieces``, and return the sequences themselves.
+
+    A row has a ``sequence_id``, its ``length``, its ``ids``, and its ``pieces`` in order, each with
+    its ``offset`` and all its columns but the ids. Groups are sized by their tokens, and the task
+    that packs a group also joins its ids, so these are shuffled once. Ties, repeated rows, null
+    keys and empty tables are treated as in ``pack_pieces``.
+    """
+    pieces = materialize(pieces.drop("offset"))
+    draw = F.xxhash64(*keys, "length")
+    dealt, groups = deal_into_groups(pieces, draw, F.col("length"), group_tokens)
+    order = [("length", "descending"), *((name, "ascending") for name in (*keys, "ids"))]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.Table.from_batches(batches)
+        rows = pa.Table.from_struct_array(group["row"])
+        ranked = pc.sort_indices(rows, order).to_numpy()
+        lengths = rows["length"].to_numpy()[ranked]
+        bins, offsets = np.array(list(best_fit(lengths.tolist(), capacity))).T
+        laid_out, ids = np.lexsort((offsets, bins)), rows["ids"].combine_chunks()
+        described = rows.drop_columns("ids").take(ranked).append_column("offset", pa.array(offsets))
+        edges = np.flatnonzero(np.diff(bins[laid_out] // _SEQUENCES_PER_BATCH)) + 1
+        for some in np.split(laid_out, edges):
+            numbers, firsts = np.unique(bins[some], return_index=True)
+            sizes = np.add.reduceat(lengths[some], firsts)
+            joined = np.frombuffer(b"".join(ids.take(ranked[some]).to_pylist()), "<u4")
+            members = described.take(some).to_struct_array().combine_chunks()
+            yield pa.record_batch(
+                {
+                    "sequence_id": numbers * groups + group["group"][0].as_py(),
+                    "length": sizes,
+                    "ids": packed_ids(joined, sizes),
+                    "pieces": pa.ListArray.from_arrays([*firsts, len(some)], members),
+                }
+            )
+
+    piece = StructType([*pieces.drop("ids").schema]).add("offset", "long")
+    schema = StructType.fromDDL("sequence_id long, length long, ids binary")
+    return dealt.groupBy("group").applyInArrow(pack, schema.add("pieces", ArrayType(piece)))
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """A row per sequence: its ``length``, its ``ids`` and the ``boundaries`` where pieces start."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
