@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences, in five stages that hand on stored tables.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+
+The same command continues a run that was stopped.
 """
 
 from __future__ import annotations
@@ -12,11 +14,13 @@ from pyspark.sql import functions as F
 
 from tonegauge.llm.mixing import MixTarget, mix_sources
 from tonegauge.llm.near_duplicates import keep_one_per_group
+from tonegauge.llm.packing import cut_pieces, pack_sequences
 from tonegauge.llm.passages import remove_repeated_passages
 from tonegauge.llm.quality import keep_good_documents
-from tonegauge.llm.queries import packing_layout, read_table
+from tonegauge.llm.queries import read_table
 from tonegauge.session import build_session
-from tonegauge.sources.workspace import new_folder
+from tonegauge.sources.versions import current_version, new_version
+from tonegauge.sources.workspace import claim_folder, new_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -42,9 +46,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that occurred before, and drop what this leaves empty.
+    """Cut lines of 20 words and passages of 50 that occurred before; drop what is left empty.
 
-    Texts that were null or empty to begin with stay as they are.
+    The smallest id keeps its copy, and identical rows are one document and all fare alike. Rows
+    without an id, and texts that were null or empty to begin with, stay as they are.
     """
     cut = remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS))
     changed = F.col("removed_words") > 0
@@ -64,9 +69,14 @@ def even_out_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return mix_sources(docs.select(*DOCUMENT_COLUMNS), MIX_TARGET).rows.select(*DOCUMENT_COLUMNS)
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the tokens of every row out in sequences of 2,048. A null text is the end token alone."""
-    return packing_layout(docs)
+def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack the tokens of every row into sequences of at most 2,048: a row per sequence.
+
+    ``ids`` holds them as little-endian unsigned 32-bit integers, and ``pieces`` says which part of
+    which document lies where. A null text is the end token alone, repeated rows are all packed, and
+    equally long pieces go by id.
+    """
+    return pack_sequences(cut_pieces(docs))
 
 
 STAGES = [
@@ -74,31 +84,52 @@ STAGES = [
     ("near_duplicates", drop_near_duplicates),
     ("substring_dedup", cut_repeated_passages),
     ("source_mixing", even_out_sources),
-    ("best_fit_packing", pack_sequences),
+    ("best_fit_packing", pack_documents),
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return the last one's table.
 
-    Each result is written as Parquet to the shared folder and read again by the next stage. Every
-    stage ignores columns beyond ``DOCUMENT_COLUMNS``, uses texts of any length whole, and gives no
-    rows for an empty table.
+    Each result is written as Parquet to ``work_folder``, by default a new one in the shared folder,
+    and read again by the next stage. A table that this run wrote is removed once the next is
+    stored. A later run with the same folder and input files continues after the last stored stage.
+
+    Every stage ignores columns beyond ``DOCUMENT_COLUMNS``, uses texts of any length whole, and
+    gives no rows for an empty table.
     """
-    folder, docs = new_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    if work_folder:
+        claim_folder(spark, work_folder, _input_listing(spark, sf_dir))
+    folder, previous = work_folder or new_folder(spark, "corpus"), None
+    stored = current_version(spark, folder)
+    finished = stored.number if stored else 0
+    docs = spark.read.parquet(stored.folder) if stored else read_table(spark, sf_dir, "documents")
+    for number, (name, stage) in enumerate(STAGES[finished:], finished):
+        with new_version(spark, folder, follows=number) as draft:
+            stage(spark, docs, sf_dir).write.parquet(draft.folder)
+            draft.notes["stage"] = name
+        if previous:
+            previous.discard()
+        docs, previous = spark.read.parquet(draft.folder), draft
     return docs
 
 
+def _input_listing(spark: SparkSession, sf_dir: str) -> str:
+    """A text that changes with the names, sizes or dates of the input files."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    listed = reader.load([f"{sf_dir}/{name}.parquet" for name in ("documents", "labels")])
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return f"the files {listed.agg(digest).first()[0]} of {sf_dir}"
+
+
 def main() -> None:
-    """Run the pipeline from the command line."""
+    """Run the pipeline from the command line, and print the folder that holds the sequences."""
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the result")
-    options = parser.parse_args()
-    run(build_session("corpus-pipeline"), options.data).write.parquet(options.output)
+    parser.add_argument("output", help="a new folder, or that of a run to continue")
+    options, spark = parser.parse_args(), build_session("corpus-pipeline")
+    run(spark, options.data, options.output)
+    print(current_version(spark, options.output).folder)
 
 
 if __name__ == "__main__":
