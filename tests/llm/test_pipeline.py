@@ -5,11 +5,16 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_TEXTS, altered, by_id, prose, with_clashing_columns, words
+from tonegauge.errors import LocationError
+from tonegauge.llm.tokenizing import default_tokenizer
 from tonegauge.sources.tables import small_table
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -28,7 +33,21 @@ def source_entropy(table):
     return -sum(n / sources.total() * math.log2(n / sources.total()) for n in sources.values())
 
 
-def test_planted_cases_are_caught_stage_by_stage(spark, tmp_path):
+def decoded_texts(sequences):
+    """Each document's text, from its pieces in the sequences' ids."""
+    pieces, tokenizer = [], Tokenizer.from_file(default_tokenizer())
+    for sequence in sequences.collect():
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert len(ids) == sequence.length == sum(p.length for p in sequence.pieces) <= 2048
+        pieces += [(p.doc_id, p.start, ids[p.offset :][: p.length]) for p in sequence.pieces]
+    whole = {}
+    for doc_id, _, ids in sorted(pieces):
+        whole.setdefault(doc_id, []).extend(ids)
+    assert {ids.pop() for ids in whole.values()} == {0}
+    return {doc_id: tokenizer.decode(ids) for doc_id, ids in whole.items()}
+
+
+def test_planted_cases_are_caught_stage_by_stage(spark, tmp_path, monkeypatch):
     passage = prose("passage", 60)
     texts = {n: prose(n, 200) for n in range(100)}
     texts |= {n: prose(n, 80).replace(" ", "### ") for n in range(100, 120)}
@@ -41,8 +60,8 @@ def test_planted_cases_are_caught_stage_by_stage(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
-        tables.append(by_id(docs))
-    good, distinct, cut, mixed, packed = tables
+        tables.append(docs)
+    good, distinct, cut, mixed = map(by_id, tables[:-1])
     assert set(texts) - set(good) == {*range(100, 120), 202}
     assert set(good) - set(distinct) == {200, 201}
     assert set(distinct) - set(cut) == {302}
@@ -53,8 +72,22 @@ def test_planted_cases_are_caught_stage_by_stage(spark, tmp_path):
     assert {cut[n].source for n in set(cut) - set(mixed)} == {"big"}
     before, after = source_entropy(cut), source_entropy(mixed)
     assert after == pytest.approx(before + 0.9 * (1 - before), abs=0.005)
-    assert set(packed) == set(mixed)
-    assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == rows_of(docs)
+    assert decoded_texts(docs) == {n: row.text for n, row in mixed.items()}
+
+    def stop(*_):
+        raise InterruptedError
+
+    # A run that stops in its third stage, and one that could not repeat the first two.
+    stages, work = corpus_pipeline.STAGES, str(tmp_path / "work")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], ("stopped", stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, str(tmp_path), work)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*[("stopped", stop)] * 2, *stages[2:]])
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path), work)) == rows_of(docs)
+    assert len(list(tmp_path.glob("work/_versions/*/"))) == 2
+    small_table(spark, [(1, 0)], LABELS).write.parquet(f"{tmp_path}/labels.parquet", "append")
+    with pytest.raises(LocationError, match="other rows"):
+        corpus_pipeline.run(spark, str(tmp_path), work)
 
 
 @pytest.mark.parametrize("sources", [1, 4])
@@ -80,6 +113,7 @@ def test_every_stage_takes_odd_rows(spark, tmp_path):
     docs = write_tables(spark, tmp_path, rows, [(None, None)])
     results = [stage(spark, docs, str(tmp_path)) for _, stage in corpus_pipeline.STAGES]
     assert all(result.dtypes == docs.dtypes[:5] for result in results[:-1])
+    results[-1] = results[-1].select(F.inline("pieces"))
     good, distinct, cut, mixed, packed = ([row[0] for row in rows_of(r)] for r in results)
     assert good == [50, 50, None]
     assert {row[0] for row in rows} - set(distinct) == {4, 6}
