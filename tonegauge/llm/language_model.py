@@ -109,6 +109,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, text_col: str = "text
         index = pd.Index(frequent_words)
         for batch in bounded(batches, "text", _BATCH_BYTES):
             words, codes, offsets = _tokens(batch["text"])
+            weights = maxent.widened_for(weights, len(codes))
             ranks = index.get_indexer(words)
             counts, is_rare = np.where(ranks < 0, 0, frequent_counts[ranks]), (ranks < 0)[codes]
             lift = maxent.log10_lift(weights, priors, maxent.tokens_of(words, ranks)[codes])

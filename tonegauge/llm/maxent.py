@@ -65,6 +65,12 @@ def new_weights(hash_bits: int) -> np.ndarray:
     return np.zeros((len(FEATURES) << hash_bits, BRANCHES), np.float16)
 
 
+def widened_for(weights: np.ndarray, tokens: int) -> np.ndarray:
+    """The same weights in single precision, if scoring would convert more rows than there are."""
+    is_worth_it = tokens * LEVELS * len(FEATURES) > len(weights)
+    return weights.astype(np.float32, copy=False) if is_worth_it else weights
+
+
 def log10_lift(weights: np.ndarray, priors: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """For each token, log10 of its class's probability in its context over the class's prior."""
     lifts = [np.empty(0)]

@@ -111,7 +111,8 @@ def _descend(
         shard = pa.Table.from_batches(batches).sort_by("draw").combine_chunks()
         zeros = maxent.new_weights(hash_bits)
         old_weights, old_visits = start.value if start else (zeros, np.zeros(len(zeros)))
-        weights, visits = old_weights.astype(np.float32), old_visits.copy()
+        # A plain copy would keep the unpickled type object, for which `np.add.at` has no fast path.
+        weights, visits = old_weights.astype(np.float32), old_visits.astype(np.float64)
         for texts in bounded(shard.to_batches(), "tokens", 4 * MEGABYTE):
             tokens = np.frombuffer(b"".join(texts["tokens"].to_pylist()), np.uint32)
             maxent.descend(weights, visits, priors, tokens, rate)
