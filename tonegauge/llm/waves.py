@@ -92,8 +92,9 @@ def train_in_waves(
     for wave in range(waves):
         with ExitStack() as cleanup:
             compute = partial(run_wave, wave, cleanup)
-            merged = write_once(spark, f"{folder}/wave-{wave}", _UPDATES_SCHEMA, compute).toArrow()
-        for block, packed in zip(merged["block"].to_pylist(), merged["updates"]):
+            merged = write_once(spark, f"{folder}/wave-{wave}", _UPDATES_SCHEMA, compute)
+        # The model's size bounds these rows, and they arrive one partition at a time.
+        for block, _, packed in merged.toLocalIterator():
             places, new_visits, optimum = _unpack(packed)
             rows = block * _BLOCK_ROWS + places
             weights[rows] += maxent.reach(visits[rows], new_visits, rate) * optimum
@@ -134,7 +135,7 @@ def _merge(updates: DataFrame, shards: int) -> DataFrame:
 
     def run(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         totals, sums = np.zeros(_BLOCK_ROWS), np.zeros((_BLOCK_ROWS, maxent.BRANCHES))
-        for places, visits, optimum in map(_unpack, group.sort_by("shard")["updates"]):
+        for places, visits, optimum in map(_unpack, group.sort_by("shard")["updates"].to_pylist()):
             totals[places] += visits
             sums[places] += visits[:, None] * optimum
         places, (block, parent) = np.flatnonzero(totals), (part.as_py() for part in key)
@@ -158,7 +159,7 @@ def _pack(
     return pa.record_batch({"block": [block], "shard": [shard], "updates": [updates.tobytes()]})
 
 
-def _unpack(packed: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    updates = np.frombuffer(packed.as_buffer(), _UPDATE)
+def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    updates = np.frombuffer(packed, _UPDATE)
     optimum = updates["direction"] * updates["scale"].astype(np.float32)[:, None]
     return updates["row"].astype(np.int64), updates["visits"], optimum
