@@ -17,7 +17,7 @@ from tonegauge.plans import export_sql, features
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.schemas import TRAINING_FEEDBACK
 from tonegauge.sources.tables import read_path, read_version, stored_version
-from tonegauge.sources.versions import current_folder, restore_version
+from tonegauge.sources.versions import VERSIONS_FOLDER, current_folder, restore_version
 
 QUICK = train.TrainingOptions(
     CnnSettings(embedding_dim=8, filter_sizes=(1, 2), num_filters=4, learning_rate=0.02),
@@ -110,7 +110,7 @@ def test_an_unsuitable_format_is_refused_before_any_work(
 
 def test_report_folder_holds_each_side_table(spark, awkward_dir, tmp_path):
     names = set(report.write_report(Inputs(spark, awkward_dir), str(tmp_path)))
-    assert {path.name for path in tmp_path.iterdir()} == names
+    assert {path.name for path in tmp_path.iterdir()} == {*names, VERSIONS_FOLDER}
     assert len(names) == 7
     for name in names - {"scorecard"}:
         _, sql = QUERIES[name]

@@ -21,6 +21,7 @@ from tonegauge.jobs import (
     train,
     tune,
 )
+from tonegauge.models.scoring import with_network
 from tonegauge.models.settings import CnnSettings, EarlyStopping, Sharding
 from tonegauge.models.tuning import Grid
 from tonegauge.operators.aspects import DEFAULT_CUES
@@ -252,7 +253,7 @@ def _versions(args: Namespace) -> None:
 
 
 def _restore(args: Namespace) -> None:
-    """Make an earlier version of a stored table the current one again."""
+    """Make an earlier version of a stored table, report or model the current one again."""
     restore_table(build_session(), args.location, args.version)
 
 
@@ -289,6 +290,7 @@ def _add_input_arguments(command: ArgumentParser) -> None:
         metavar="NAME=LOCATION",
         help="the path or catalog name of one input table",
     )
+    command.add_argument("--network", metavar="FOLDER", help="output of fit, for both its tables")
     command.add_argument("--input-format", default=DEFAULT_FORMAT, metavar="FORMAT")
 
 
@@ -430,7 +432,8 @@ def _widths(text: str) -> tuple[int, ...]:
 
 
 def _inputs(args: Namespace) -> Inputs:
-    return Inputs(build_session(), args.inputs, dict(args.table), args.input_format)
+    inputs = Inputs(build_session(), args.inputs, dict(args.table), args.input_format)
+    return with_network(inputs, args.network) if args.network else inputs
 
 
 def _training(args: Namespace) -> train.TrainingOptions:

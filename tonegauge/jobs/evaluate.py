@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -15,8 +14,7 @@ from tonegauge.functions.ratings import finite_or_null
 from tonegauge.operators import distributions, gaps, metrics, summaries
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.schemas import SCORED_FEEDBACK
-from tonegauge.sources.tables import DEFAULT_FORMAT, overwrite_table
-from tonegauge.together import run_together
+from tonegauge.sources.tables import DEFAULT_FORMAT, overwrite_tables
 
 RATINGS = (CUSTOMER, SUPPLIER, PREDICTED)
 SCORES = StructType([SCORED_FEEDBACK[name] for name in (*RATINGS, TREES)])
@@ -108,11 +106,8 @@ EVALUATION_TABLES = (
 def write_evaluation(
     inputs: Inputs, folder: str, fmt: str = DEFAULT_FORMAT
 ) -> dict[str, DataFrame]:
-    """Replace the evaluation's tables in ``folder``, side by side, and return them as stored."""
+    """Replace the evaluation's tables in ``folder``, all at once, and return them as stored."""
     inputs.protect("scored_feedback", output=folder)
     evaluation = Evaluation.of(inputs)
-
-    def write(table: Callable[[Evaluation], DataFrame]) -> tuple[str, DataFrame]:
-        return table.__name__, overwrite_table(table(evaluation), f"{folder}/{table.__name__}", fmt)
-
-    return dict(run_together(inputs.spark, *[partial(write, table) for table in EVALUATION_TABLES]))
+    builders = {table.__name__: partial(table, evaluation) for table in EVALUATION_TABLES}
+    return overwrite_tables(inputs.spark, builders, folder, fmt)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -14,7 +14,7 @@ from tonegauge.jobs.evaluate import Evaluation
 from tonegauge.jobs.word_tables import WordTables
 from tonegauge.operators import entities, gaps, phrases, terms, volume
 from tonegauge.sources.inputs import Inputs
-from tonegauge.sources.tables import DEFAULT_FORMAT, overwrite_table
+from tonegauge.sources.tables import DEFAULT_FORMAT, overwrite_table, overwrite_tables
 from tonegauge.sources.workspace import materialize
 from tonegauge.together import run_together
 
@@ -80,23 +80,23 @@ REPORT_TABLES = (
 def write_report(inputs: Inputs, folder: str, fmt: str = DEFAULT_FORMAT) -> dict[str, DataFrame]:
     """Fill ``folder`` with the report's tables and return them as stored.
 
-    The tables are written side by side, each reading only the columns that it needs. The job fails
-    if the volume bands do not account for every agent and response.
+    The tables are written side by side, each reading only the columns that it needs, and take
+    effect together. The earlier report stays if one fails, or if the volume bands do not account
+    for every agent and response.
     """
     inputs.check("scored_feedback", "stop_words", output=folder)
     report = Report.of(inputs)
     # Three tables need only the few contradictions, so the texts are scanned for them once.
     report = replace(report, discrepancies=materialize(report.discrepancies))
 
-    def write(table: Callable[[Report], DataFrame]) -> tuple[str, DataFrame]:
-        return table.__name__, overwrite_table(table(report), f"{folder}/{table.__name__}", fmt)
+    def require_balance(stored: Mapping[str, DataFrame]) -> None:
+        totals = volume.reconcile_entities(report.scored, stored["volume_band_stats"])
+        unbalanced = totals.where(~F.col("balanced")).collect()
+        if unbalanced:
+            raise DataQualityError(f"the volume bands do not add up: {unbalanced}")
 
-    stored = dict(run_together(inputs.spark, *[partial(write, table) for table in REPORT_TABLES]))
-    totals = volume.reconcile_entities(report.scored, stored["volume_band_stats"])
-    unbalanced = totals.where(~F.col("balanced")).collect()
-    if unbalanced:
-        raise DataQualityError(f"the volume bands do not add up: {unbalanced}")
-    return stored
+    builders = {table.__name__: partial(table, report) for table in REPORT_TABLES}
+    return overwrite_tables(inputs.spark, builders, folder, fmt, require_balance)
 
 
 def publish_scored(inputs: Inputs, output: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:

@@ -164,12 +164,16 @@ def read_run_record(spark: SparkSession, output: str) -> DataFrame:
 def fit_and_save(
     inputs: Inputs, model_folder: str, options: TrainingOptions = TrainingOptions()
 ) -> DataFrame:
-    """Train the network and save it in ``model_folder`` with its learning curve; return that."""
+    """Train the network and save it in ``model_folder`` with its learning curve; return that.
+
+    Weights and curve replace the earlier ones in one step, so scoring jobs may run meanwhile, and
+    restoring a version of the folder brings back that whole network.
+    """
     inputs.check("training_feedback", output=model_folder)
     fit = fit_network(inputs, options)
-    fit.model.save(model_folder)
     history = training_history(inputs.spark, fit.records)
-    return overwrite_table(history, f"{model_folder}/history.{DEFAULT_FORMAT}")
+    fit.model.save(model_folder, **{HISTORY_TABLE: history})
+    return history
 
 
 def fit_and_save_trees(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from tonegauge.operators.lookup import TokenLookup
 from tonegauge.operators.sequences import SEQUENCE_LENGTH, id_lookup
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.schemas import CNN_EMBEDDINGS, CNN_FILTERS
-from tonegauge.sources.tables import overwrite_table, small_table
+from tonegauge.sources.tables import DEFAULT_FORMAT, overwrite_tables, small_table
 
 NETWORK_TABLES = ("cnn_embeddings", "cnn_filters")
 PADDING_TERM = ""
@@ -74,12 +74,13 @@ class TextCnnModel(Model):
         """Release the executors' copies of the weights. The model cannot predict afterwards."""
         self._shared.destroy()
 
-    def save(self, folder: str) -> None:
-        """Replace the tables ``cnn_embeddings`` and ``cnn_filters`` in ``folder``."""
+    def save(self, folder: str, **companions: DataFrame) -> None:
+        """Replace the ``NETWORK_TABLES`` in ``folder``, and any ``companions``, all at once."""
         spark = self._vocabulary.sparkSession
         terms = self._vocabulary.toArrow().sort_by("term_id")["term"].to_pylist()
         embeddings = list(zip([PADDING_TERM, *terms], self._embedding, strict=True))
-        _save_network(small_table(spark, embeddings, CNN_EMBEDDINGS), self._banks, folder)
+        table = small_table(spark, embeddings, CNN_EMBEDDINGS)
+        _save_network(table, self._banks, folder, companions)
 
     def with_prediction(self, df: DataFrame, text: str, output: str) -> DataFrame:
         """Add the prediction for any text column, under any name."""
@@ -103,9 +104,9 @@ class JoinedCnnModel(Model):
         self._embeddings, self._banks = embeddings, list(banks)
         self._length, self._text = length, text
 
-    def save(self, folder: str) -> None:
-        """Replace the tables ``cnn_embeddings`` and ``cnn_filters`` in ``folder``."""
-        _save_network(self._embeddings, self._banks, folder)
+    def save(self, folder: str, **companions: DataFrame) -> None:
+        """Replace the ``NETWORK_TABLES`` in ``folder``, and any ``companions``, all at once."""
+        _save_network(self._embeddings, self._banks, folder, companions)
 
     def with_prediction(self, df: DataFrame, text: str, output: str) -> DataFrame:
         """Add the prediction for any text column, under any name."""
@@ -118,8 +119,15 @@ class JoinedCnnModel(Model):
         return self.with_prediction(dataset, self._text, "prediction")
 
 
+def with_network(inputs: Inputs, folder: str) -> Inputs:
+    """The same inputs, with the network that was saved in ``folder``."""
+    saved = Inputs(inputs.spark, folder)
+    return inputs.replacing(**{name: saved.location(name) for name in NETWORK_TABLES})
+
+
 def load_text_cnn(inputs: Inputs, length: int = SEQUENCE_LENGTH, text: str = TEXT) -> Model:
-    """The network saved in the tables ``cnn_embeddings`` and ``cnn_filters``."""
+    """The network saved in ``cnn_embeddings`` and ``cnn_filters``, both as of one moment."""
+    inputs = inputs.pinned(*NETWORK_TABLES)
     spark, embeddings = inputs.spark, inputs.read("cnn_embeddings")
     values = F.array_size("embedding")
     size, shortest, dim, paddings = embeddings.agg(
@@ -146,15 +154,24 @@ def score_text_cnn(df: DataFrame, model: Model) -> DataFrame:
     return model.transform(df).withColumn("rating", prediction_to_rating(F.col("prediction")))
 
 
-def _save_network(embeddings: DataFrame, banks: Sequence[FilterBank], folder: str) -> None:
-    target = Inputs(embeddings.sparkSession, folder)
+def _save_network(
+    embeddings: DataFrame,
+    banks: Sequence[FilterBank],
+    folder: str,
+    companions: Mapping[str, DataFrame],
+) -> None:
+    spark = embeddings.sparkSession
     filters = [
         (f"bank{number}_{n:05d}", bank.width, bank.kernel[:, n].ravel().tolist(), bias, weight)
         for number, bank in enumerate(banks)
         for n, (bias, weight) in enumerate(zip(bank.bias.tolist(), bank.out_weight.tolist()))
     ]
-    overwrite_table(embeddings, target.location("cnn_embeddings"))
-    overwrite_table(small_table(target.spark, filters, CNN_FILTERS), target.location("cnn_filters"))
+    weights = dict(zip(NETWORK_TABLES, (embeddings, small_table(spark, filters, CNN_FILTERS))))
+    builders = {
+        f"{name}.{DEFAULT_FORMAT}": lambda table=table: table
+        for name, table in {**companions, **weights}.items()
+    }
+    overwrite_tables(spark, builders, folder)
 
 
 def _load_banks(filters: DataFrame, dim: int, length: int) -> list[FilterBank]:

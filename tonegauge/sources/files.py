@@ -27,6 +27,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def has_entry(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether ``folder`` is a folder with this name in it. HDFS refuses to look inside a file."""
+    return not is_file(spark, folder) and exists(spark, f"{folder}/{name}")
+
+
 def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in a folder, listed only as far as asked; none if it is absent."""
     system, location = resolve(spark, folder)

@@ -15,7 +15,7 @@ from tonegauge.errors import LocationError
 from tonegauge.sources import files, tables
 from tonegauge.sources.names import full_name
 from tonegauge.sources.schemas import INPUT_SCHEMAS
-from tonegauge.sources.versions import current_folder
+from tonegauge.sources.versions import Version, current_folder, current_versions
 
 # A file of up to this size may be a single row group, which one task must read.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -37,6 +37,7 @@ class Inputs:
     folder: str | None = None
     locations: Mapping[str, str] = field(default_factory=dict)
     fmt: str = tables.DEFAULT_FORMAT
+    pins: Mapping[str, Version] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         unknown = sorted(set(self.locations) - set(INPUT_SCHEMAS))
@@ -50,7 +51,19 @@ class Inputs:
 
     def replacing(self, **locations: str) -> Inputs:
         """The same inputs, with some tables taken from elsewhere."""
-        return replace(self, locations={**self.locations, **locations})
+        pins = {name: version for name, version in self.pins.items() if name not in locations}
+        return replace(self, locations={**self.locations, **locations}, pins=pins)
+
+    def pinned(self, *names: str) -> Inputs:
+        """The same inputs, with these tables held at the versions that they all have right now.
+
+        A job that reads them one after another then never mixes two versions of a set. Catalog
+        tables and plain files have no pointer to hold, and are read as they are.
+        """
+        loose = [name for name in names if name not in self.pins and not self._in_catalog(name)]
+        found = current_versions(self.spark, [self.location(name) for name in loose])
+        pins = {name: version for name, version in zip(loose, found) if version}
+        return replace(self, pins={**self.pins, **pins})
 
     def location(self, name: str) -> str:
         """The path or catalog name of a table."""
@@ -62,18 +75,16 @@ class Inputs:
 
     def read(self, name: str) -> DataFrame:
         """Scan a table."""
-        location, schema = self.location(name), INPUT_SCHEMAS[name]
-        return tables.read_source(self.spark, location, self._format(name), schema)
+        return self._scan(name, INPUT_SCHEMAS[name])
 
     def read_as_stored(self, name: str) -> DataFrame:
         """Scan a table with all its own columns and types."""
-        return tables.read_source(self.spark, self.location(name), self._format(name))
+        return self._scan(name, None)
 
     def read_columns(self, name: str, schema: StructType) -> DataFrame:
         """Scan some columns of a table, whatever their stored types. It need have no others."""
-        location, fmt = self.location(name), self._format(name)
-        stored = tables.read_source(self.spark, location, fmt, schema if fmt == "json" else None)
-        return tables.conform(stored, schema, location)
+        stored = self._scan(name, schema if self._format(name) == "json" else None)
+        return tables.conform(stored, schema, self.location(name))
 
     def content_digest(self, *names: str) -> str:
         """A text that changes with the rows of these tables, but not with their order or files."""
@@ -117,7 +128,7 @@ class Inputs:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._in_catalog(name):
             return tables.conform(reader.table(location), schema, location)
-        location = current_folder(self.spark, location)
+        location = self._files(name).rstrip("/")
         if files.is_file(self.spark, location):
             # The file source takes a folder or a pattern, so a pattern must stand for the file.
             parent, slash, leaf = location.rpartition("/")
@@ -150,7 +161,15 @@ class Inputs:
                 if source.startswith(target) or target.startswith(source):
                     raise LocationError(f"the output {output} overlaps the input table {name}")
 
+    def _scan(self, name: str, schema: StructType | None) -> DataFrame:
+        if name not in self.pins:
+            return tables.read_source(self.spark, self.location(name), self._format(name), schema)
+        stored = tables.read_version(self.spark, self.pins[name])
+        return stored if schema is None else tables.conform(stored, schema, self.location(name))
+
     def _files(self, name: str) -> str:
+        if name in self.pins:
+            return self.pins[name].folder
         return current_folder(self.spark, self.location(name))
 
     def _in_catalog(self, name: str) -> bool:

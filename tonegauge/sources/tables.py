@@ -14,6 +14,7 @@ from pyspark.sql.types import AtomicType, StructType
 from tonegauge.errors import DataQualityError, FormatError, LocationError
 from tonegauge.sources import files, names
 from tonegauge.sources.versions import (
+    SET_MARK,
     VERSIONS_FOLDER,
     Version,
     current_version,
@@ -41,6 +42,7 @@ _FORMAT_OPTIONS = {
 }
 
 _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}")
+_NAME_IN_SET = re.compile(r"[^\W_][\w.-]*")
 
 # What Spark puts in a table's folder: data files, partition folders, markers and staging folders.
 _TABLE_ENTRY = re.compile(r"part-|\w+=|_|\.spark-staging")
@@ -182,8 +184,51 @@ def overwrite_table(
     return stored
 
 
+def overwrite_tables(
+    spark: SparkSession,
+    builders: Mapping[str, Callable[[], DataFrame]],
+    folder: str,
+    fmt: str = DEFAULT_FORMAT,
+    verify: Callable[[Mapping[str, DataFrame]], None] | None = None,
+) -> dict[str, DataFrame]:
+    """Replace a set of tables, each at ``<folder>/<name>``, all at once; return them as stored.
+
+    They are built and written side by side, and take effect in one step after ``verify`` has
+    accepted them. Until then, and after a failure at any step, readers get all the old tables, even
+    if those were stored one by one. Anything else in ``folder`` is left alone, but a folder that is
+    itself a table, or whose set has a table that would be lost, is refused.
+    """
+    _require_room_for_set(spark, folder, list(builders))
+    paths = [f"{folder}/{name}" for name in builders]
+    plain_entries = [_plain_table_entries(spark, path) for path in paths]
+
+    with new_version(spark, folder) as draft:
+
+        def write(name: str) -> tuple[str, DataFrame]:
+            table = builders[name]()
+            require_storable(table.schema, fmt)
+            write_files(table, f"{draft.folder}/{name}", fmt)
+            return name, _read_files(spark, f"{draft.folder}/{name}", fmt, table.schema)
+
+        stored = dict(run_together(spark, *[partial(write, name) for name in builders]))
+        if verify:
+            verify(stored)
+        draft.notes["tables"] = {
+            name: {"format": fmt, "schema": table.schema.jsonValue()}
+            for name, table in stored.items()
+        }
+        # A mark means nothing until a pointer lists its table.
+        for path in paths:
+            if not files.has_entry(spark, path, SET_MARK):
+                files.create_whole(spark, f"{path}/{SET_MARK}", "")
+
+    for path, entries in zip(paths, plain_entries):
+        _set_aside(spark, path, entries, f"before-{draft.name}")
+    return stored
+
+
 def restore_table(spark: SparkSession, location: str, number: int) -> Version:
-    """Undo replacements: make version ``number`` of a table current again, copying no row."""
+    """Undo replacements: make version ``number`` of a table or a set current, copying no row."""
     version = restore_version(spark, versions_location(spark, location), number)
     if is_table_name(location):
         name_version(spark, location, version)
@@ -249,11 +294,23 @@ def _read_files(spark: SparkSession, path: str, fmt: str, schema: StructType | N
     return conform(reader.load(path), schema, path)
 
 
+def _require_room_for_set(spark: SparkSession, folder: str, tables: Sequence[str]) -> None:
+    if not all(map(_NAME_IN_SET.fullmatch, tables)):
+        raise ValueError(f"the tables of a set need plain names, not {', '.join(tables)}")
+    version = current_version(spark, folder)
+    is_plain_table = files.is_file(spark, folder) or files.is_finished(spark, folder)
+    if is_plain_table or (version and "tables" not in version.notes):
+        raise LocationError(f"{folder} holds something other than a set of tables")
+    if version and (lost := sorted(set(version.notes["tables"]) - set(tables))):
+        raise LocationError(f"{folder} holds another set, with the tables {', '.join(lost)}")
+
+
 def _plain_table_entries(spark: SparkSession, path: str) -> list[str]:
     """What another writer's table has at ``path``. Anything that is no such table is refused."""
     if files.is_file(spark, path):
         raise LocationError(f"{path} is a single file; a table needs a folder")
-    entries = [name for name in files.entry_names(spark, path) if name != VERSIONS_FOLDER]
+    own = (VERSIONS_FOLDER, SET_MARK)
+    entries = [name for name in files.entry_names(spark, path) if name not in own]
     if not all(map(_TABLE_ENTRY.match, entries)):
         raise LocationError(f"{path} holds something other than a table")
     return entries

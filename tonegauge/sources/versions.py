@@ -8,6 +8,12 @@ could not do in one step.
 
     <location>/_versions/1.json, 2.json, ...   the pointers, without gaps
     <location>/_versions/<random name>/        the files of one version
+
+Tables that belong together form a set and share their folder's pointers. Each keeps its own path,
+which holds only a mark that sends readers there.
+
+    <location>/<table>/_IN_SET                     the mark
+    <location>/_versions/<random name>/<table>/    the table's files in one version of the set
 """
 
 from __future__ import annotations
@@ -15,9 +21,9 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from typing import Any
 
@@ -27,6 +33,7 @@ from tonegauge.errors import ConflictError, LocationError
 from tonegauge.sources import files
 
 VERSIONS_FOLDER = "_versions"
+SET_MARK = "_IN_SET"
 
 
 @dataclass(frozen=True)
@@ -69,8 +76,25 @@ def version_path(location: str, name: str) -> str:
 
 def current_version(spark: SparkSession, location: str) -> Version | None:
     """What readers of ``location`` get now; ``None`` if no version was ever committed there."""
-    number = _latest_number(spark, location)
-    return find_version(spark, location, number) if number else None
+    return version_in_set(spark, location) or _own_version(spark, location)
+
+
+def current_versions(spark: SparkSession, locations: Sequence[str]) -> list[Version | None]:
+    """The versions that all ``locations`` had at one moment: they are read until none has moved."""
+    found = None
+    while (again := [current_version(spark, location) for location in locations]) != found:
+        found = again
+    return found
+
+
+def version_in_set(spark: SparkSession, location: str) -> Version | None:
+    """A table's part of its set's current version; ``None`` if it belongs to no committed set."""
+    if not files.has_entry(spark, location, SET_MARK):
+        return None
+    folder, _, table = files.qualified(spark, location).rpartition("/")
+    whole = _own_version(spark, folder)
+    notes = whole.notes.get("tables", {}).get(table) if whole else None
+    return replace(whole, name=f"{whole.name}/{table}", notes=notes) if notes else None
 
 
 def current_folder(spark: SparkSession, location: str) -> str:
@@ -101,6 +125,7 @@ def new_version(spark: SparkSession, location: str, follows: int | None = None)
     gives that number as ``follows`` (0 for none), and gets a ``ConflictError`` if another writer
     came between.
     """
+    _refuse_part_of_set(spark, location)
     draft = Draft(spark, location)
     try:
         yield draft
@@ -117,6 +142,7 @@ def new_version(spark: SparkSession, location: str, follows: int | None = None)
 
 def restore_version(spark: SparkSession, location: str, number: int) -> Version:
     """Make an earlier version the current one again, under a new number. No row is copied."""
+    _refuse_part_of_set(spark, location)
     earlier = find_version(spark, location, number)
     for name in (earlier.name, *earlier.needs):
         if not files.exists(spark, version_path(location, name)):
@@ -138,6 +164,16 @@ def unused_folders(spark: SparkSession, location: str, keep: int = 2) -> list[st
     return sorted(version_path(location, name) for name in unused)
 
 
+def _own_version(spark: SparkSession, location: str) -> Version | None:
+    number = _latest_number(spark, location)
+    return find_version(spark, location, number) if number else None
+
+
+def _refuse_part_of_set(spark: SparkSession, location: str) -> None:
+    if part := version_in_set(spark, location):
+        raise LocationError(f"{location} changes only with the other tables of {part.location}")
+
+
 def _commit(
     spark: SparkSession, location: str, source: Draft | Version, follows: int | None
 ) -> Version:
