@@ -64,11 +64,14 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def minimal_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    """One response with an empty comment, and word tables without rows."""
+    """One response with an empty comment, word tables without rows and a constant network."""
     folder = tmp_path_factory.mktemp("minimal")
     for name in INPUT_SCHEMAS:
         write_table(folder, name, [])
     write_responses(folder, [""])
+    intercept = {"filter_name": "f", "width": 1, "kernel": [0.0], "bias": 1.0, "out_weight": 4.0}
+    write_table(folder, "cnn_embeddings", [{"term": "", "embedding": [0.0]}])
+    write_table(folder, "cnn_filters", [intercept])
     return str(folder)
 
 

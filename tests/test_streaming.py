@@ -179,3 +179,19 @@ def test_a_backdated_file_of_a_catalog_table_is_read(spark, awkward_dir, tmp_pat
     backdate(folder / "second.parquet")
     stats = scored.entity_stats_stream(inputs, str(tmp_path / "stats"), options).result()
     assert_same_rows(stats, run_sql(streams_sql.STREAM_ENTITY_STATS, awkward_dir))
+
+
+def test_streamed_rankings_count_each_current_version_once(awkward_dir, run_with_a_stop):
+    rankings = run_with_a_stop("raw_feedback", export.rankings_stream)
+    assert_same_rows(rankings, run_sql(streams_sql.STREAM_CURRENT_RANKINGS, awkward_dir))
+
+
+def test_streamed_rankings_need_the_batches_of_their_checkpoint(spark, awkward_dir, tmp_path):
+    (tmp_path / "raw_feedback.parquet").mkdir()
+    inputs = Inputs(spark, awkward_dir).replacing(raw_feedback=f"{tmp_path}/raw_feedback.parquet")
+    options = StreamOptions(str(tmp_path / "checkpoint"))
+    assert export.rankings_stream(inputs, str(tmp_path / "live"), options).result().isEmpty()
+    write_table(tmp_path, "raw_feedback", [raw_response()], part="first")
+    assert export.rankings_stream(inputs, str(tmp_path / "live"), options).result().count() == 4
+    with pytest.raises(LocationError, match="lacks the batches"):
+        export.rankings_stream(inputs, str(tmp_path / "other"), options)

@@ -48,6 +48,7 @@ _STREAMS = {
         inputs, f"{output}/prepared", f"{output}/rejected", options
     ),
     "score": export.score_stream,
+    "rankings": export.rankings_stream,
     "daily-scores": export.daily_scores_stream,
     "entity-stats": scored.entity_stats_stream,
     "alerts": scored.alerts_stream,
@@ -78,7 +79,8 @@ def build_parser() -> ArgumentParser:
         ("audit", _audit, tables, fmt),
         ("merge-latest", _merge_latest, tables),
         ("refresh", _refresh, tables, _add_trees_argument),
-        ("moves", _moves, _add_moves_arguments),
+        ("rescore", _rescore, tables, _add_refreshed_argument, _add_trees_argument),
+        ("moves", _moves, _add_refreshed_argument, _add_moves_arguments),
         ("shards", _shards, tables, fmt, _add_shard_arguments),
         ("encode", _encode, tables, _add_vocabulary_argument),
         ("vectors", _vectors, tables),
@@ -96,7 +98,7 @@ def build_parser() -> ArgumentParser:
         ("evaluate", _evaluate, tables, fmt),
         ("report", _report, tables, fmt),
         ("run-all", _run_all, tables, training, _add_stage_arguments),
-        ("stream", _stream, tables, _add_stream_arguments),
+        ("stream", _stream, tables, _add_stream_arguments, _add_trees_argument),
         ("locate", _locate, _add_location_argument, _add_side_argument),
         ("versions", _versions, _add_location_argument, _add_retention_arguments),
         ("restore", _restore, _add_location_argument, _add_version_argument),
@@ -135,9 +137,18 @@ def _refresh(args: Namespace) -> None:
     refresh.refresh_rankings(_inputs(args), args.output, trees=args.trees)
 
 
+def _rescore(args: Namespace) -> None:
+    """Rate a refreshed folder's responses with other models. A further run catches up with it."""
+    refresh.rescore_rankings(_inputs(args), args.folder, args.output, trees=args.trees)
+
+
 def _moves(args: Namespace) -> None:
     """Store which entities have risen or fallen in the refreshed rankings."""
-    overwrite_table(refresh.moves_since(build_session(), args.folder, args.since), args.output)
+    if args.against:
+        moves = refresh.moves_between(build_session(), args.against, args.folder)
+    else:
+        moves = refresh.moves_since(build_session(), args.folder, args.since)
+    overwrite_table(moves, args.output)
 
 
 def _shards(args: Namespace) -> None:
@@ -231,7 +242,12 @@ def _run_all(args: Namespace) -> None:
 def _stream(args: Namespace) -> None:
     """Keep a table current as files arrive."""
     options = StreamOptions(args.checkpoint, args.interval, args.files_per_batch)
-    _STREAMS[args.kind](_inputs(args), args.output, options).query.awaitTermination()
+    start = _STREAMS[args.kind]
+    if args.trees:
+        if start is not export.rankings_stream:
+            raise SystemExit("only the stream of rankings takes --trees")
+        start = partial(start, trees=args.trees)
+    start(_inputs(args), args.output, options).query.awaitTermination()
 
 
 def _locate(args: Namespace) -> None:
@@ -316,9 +332,14 @@ def _add_version_argument(command: ArgumentParser) -> None:
     command.add_argument("version", type=int, help="its number, as the versions command lists it")
 
 
-def _add_moves_arguments(command: ArgumentParser) -> None:
+def _add_refreshed_argument(command: ArgumentParser) -> None:
     command.add_argument("folder", help="the output of the refresh command")
-    command.add_argument("--since", type=int, metavar="REVISION", help="by default, the one before")
+
+
+def _add_moves_arguments(command: ArgumentParser) -> None:
+    before = command.add_mutually_exclusive_group()
+    before.add_argument("--since", type=int, metavar="REVISION", help="by default, the one before")
+    before.add_argument("--against", metavar="FOLDER", help="another folder to compare with")
     command.add_argument("--output", required=True, metavar="LOCATION")
 
 

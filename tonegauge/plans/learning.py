@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonegauge.columns import CUSTOMER, SUPPLIER, TEXT
-from tonegauge.jobs import aspects, end_to_end, score, train, tune
+from tonegauge.jobs import aspects, end_to_end, refresh, score, train, tune
 from tonegauge.jobs.word_tables import WordTables
 from tonegauge.models.progress import training_history
-from tonegauge.models.scoring import load_text_cnn, score_text_cnn
+from tonegauge.models.scoring import load_text_cnn, score_text_cnn, with_network
 from tonegauge.models.settings import EarlyStopping
 from tonegauge.models.tuning import Grid
 from tonegauge.operators import metrics
@@ -17,6 +17,7 @@ from tonegauge.operators.language import lexicon_polarity
 from tonegauge.operators.splits import for_fitting, held_out
 from tonegauge.sources.inputs import Inputs, Tables
 from tonegauge.sources.workspace import new_folder
+from tonegauge.together import run_together
 
 _EPOCHS_BEFORE_PAUSE = 2
 _SHAPES = Grid(dropout_rates=[0.5], batch_sizes=[8], epochs=3)
@@ -122,6 +123,23 @@ def score_with_saved_cnn(spark: SparkSession, data_dir: Tables) -> DataFrame:
     return score_text_cnn(texts, load_text_cnn(inputs)).drop(TEXT)
 
 
+def retrained_ranking_moves(spark: SparkSession, data_dir: Tables) -> DataFrame:
+    """Which entities would rise or fall if a newly trained network replaced the saved one.
+
+    The saved network ranks the export. The new one then rates the responses stored by that run,
+    without the export, and the result has every entity whose mean or place differs.
+    """
+    inputs, folder = Inputs.of(spark, data_dir), new_folder(spark, "retraining")
+    live, network, candidate = (f"{folder}/{name}" for name in ("live", "network", "candidate"))
+    run_together(
+        spark,
+        lambda: refresh.refresh_rankings(inputs, live),
+        lambda: train.fit_and_save(inputs, network),
+    )
+    refresh.rescore_rankings(with_network(inputs, network), live, candidate)
+    return refresh.moves_between(spark, live, candidate)
+
+
 def aspect_sentiment(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The saved network's rating of what each comment says on quality, delivery and service.
 

@@ -35,6 +35,14 @@ def stream_score_with_saved_cnn(spark: SparkSession, data_dir: Tables) -> DataFr
     return export.score_stream(*_fresh_run(spark, data_dir)).result()
 
 
+def stream_current_rankings(spark: SparkSession, data_dir: Tables) -> DataFrame:
+    """All entities ranked by the saved network's ratings, kept current as the export arrives.
+
+    Each response counts once, by its latest version, and only if that version passes screening.
+    """
+    return export.rankings_stream(*_fresh_run(spark, data_dir)).result()
+
+
 def stream_daily_department_scores(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each department's daily mean scores, kept current as the export arrives, late rows too.
 

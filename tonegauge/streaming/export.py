@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonegauge.columns import AGENT, CUSTOMER, SUPPLIER, TEXT
+from tonegauge.errors import LocationError
 from tonegauge.functions.ratings import signed_gap
+from tonegauge.jobs.refresh import Refresher, response_ledger, stored_rankings
 from tonegauge.jobs.word_tables import WordTables
 from tonegauge.models.scoring import load_text_cnn, score_text_cnn
 from tonegauge.operators import cleaning
+from tonegauge.sources import files
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.keyed import KeyedTable
-from tonegauge.streaming.running import RunningStream, StreamOptions, append_batches, merge_into
+from tonegauge.sources.tables import small_table
+from tonegauge.streaming.running import (
+    RunningStream,
+    StreamOptions,
+    append_batches,
+    apply_batches,
+    merge_into,
+)
 
 
 def prepare_stream(
@@ -45,6 +55,31 @@ def score_stream(inputs: Inputs, output: str, options: StreamOptions) -> Running
     return append_batches(kept.select("id", AGENT, CUSTOMER, "comment"), {output: score}, options)
 
 
+def rankings_stream(
+    inputs: Inputs, folder: str, options: StreamOptions, trees: str | None = None
+) -> RunningStream:
+    """Keep the scored responses and rankings in ``folder`` current as the export arrives.
+
+    A revised response withdraws its earlier rating, however late it comes. The folder's ledger is
+    the only state, so the stream may continue a folder that batch refreshes or rescoring filled. A
+    checkpoint that has already passed some files cannot begin a new one.
+    """
+    spark = inputs.spark
+    inputs.protect("raw_feedback", output=folder)
+    is_under_way = not files.is_empty(spark, f"{options.checkpoint}/commits")
+    if is_under_way and not response_ledger(spark, folder).revision:
+        raise LocationError(f"{folder} lacks the batches that {options.checkpoint} has passed")
+    refresher = Refresher(inputs, folder, trees=trees)
+    raw = inputs.stream("raw_feedback", options.files_per_batch)
+
+    def read() -> DataFrame:
+        if response_ledger(spark, folder).revision:
+            return stored_rankings(spark, folder)
+        return refresher.apply(small_table(spark, [], raw.schema))
+
+    return apply_batches(raw, refresher.apply, read, options)
+
+
 def daily_department_scores(typed: DataFrame) -> DataFrame:
     """Responses and mean scores per department and day on which the response was given."""
     usable = cleaning.drop_incomplete(typed, ["created", "department", CUSTOMER, SUPPLIER])

@@ -115,6 +115,13 @@ def merge_into(changes: DataFrame, table: KeyedTable, options: StreamOptions) ->
     return RunningStream(_start(changes, lambda batch, _: table.merge(batch), options), table.read)
 
 
+def apply_batches(
+    rows: DataFrame, apply: BatchStep, read: Callable[[], DataFrame], options: StreamOptions
+) -> RunningStream:
+    """Pass each batch to a job that stores its own tables, in which a repeat changes nothing."""
+    return RunningStream(_start(rows, lambda batch, _: apply(batch), options), read)
+
+
 @contextmanager
 def _kept(batch: DataFrame) -> Iterator[None]:
     """Cache a batch while it is written. A lost executor's part is read again from its files."""
