@@ -20,7 +20,7 @@ from tonegauge.models.trees import TreeSettings
 from tonegauge.plans import export_sql, learning
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.schemas import TRAINING_FEEDBACK
-from tonegauge.sources.tables import read_path, small_table
+from tonegauge.sources.tables import overwrite_table, read_path, small_table
 from tonegauge.sources.versions import current_folder
 
 
@@ -82,6 +82,15 @@ def test_a_failed_save_keeps_the_saved_trees(spark, trees, location, tmp_path, m
         load_pipeline(spark, str(tmp_path))
 
 
+def test_saved_trees_and_tables_do_not_replace_each_other(spark, trees, location, tmp_path):
+    with pytest.raises(LocationError, match="other than a table"):
+        overwrite_table(spark.range(1), location)
+    overwrite_table(spark.range(1), str(tmp_path / "table"))
+    with pytest.raises(LocationError, match="other than a saved pipeline"):
+        save_pipeline(spark, trees, str(tmp_path / "table"))
+    assert len(load_pipeline(spark, location).stages) == len(trees.stages)
+
+
 def test_an_export_becomes_a_complete_scored_table(spark, awkward_dir, trees, location, tmp_path):
     inputs = Inputs(spark, awkward_dir).replacing(training_feedback=str(tmp_path / "absent"))
     scored = score.score_export(inputs, location, str(tmp_path / "scored"))

@@ -311,7 +311,9 @@ def _plain_table_entries(spark: SparkSession, path: str) -> list[str]:
         raise LocationError(f"{path} is a single file; a table needs a folder")
     own = (VERSIONS_FOLDER, SET_MARK)
     entries = [name for name in files.entry_names(spark, path) if name not in own]
-    if not all(map(_TABLE_ENTRY.match, entries)):
+    # Saved models and ledgers keep versions too, but record no schema with them.
+    version = current_version(spark, path)
+    if not all(map(_TABLE_ENTRY.match, entries)) or (version and "schema" not in version.notes):
         raise LocationError(f"{path} holds something other than a table")
     return entries
 
