@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -18,6 +19,7 @@ from tonegauge.errors import LocationError
 from tonegauge.llm import queries, token_files
 from tonegauge.llm.token_files import TokenFiles, write_token_files
 from tonegauge.llm.tokenizing import default_tokenizer
+from tonegauge.sources.tables import overwrite_table, read_path
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -106,3 +108,30 @@ def test_a_corpus_is_replaced_whole_and_damage_is_noticed(spark, tmp_path):
     tokens.write_bytes(tokens.read_bytes()[:-2])
     with pytest.raises(ValueError, match="do not agree"):
         first.part(tokens.stem)
+
+
+@pytest.mark.parametrize(
+    ("suffix", "byte", "reason"),
+    [("tokens", 2, "its checksum"), ("offsets", 8, "its checksum"), ("offsets", 12, "do not rise")],
+)
+def test_one_changed_bit_fails_the_read(spark, tmp_path, suffix, byte, reason):
+    corpus = write_token_files(documents(spark, [prose(n, 20) for n in range(3)]), str(tmp_path))
+    (file,) = Path(corpus.version.folder).glob(f"*.{suffix}")
+    # Damaged on purpose, without changing its length.
+    content = bytearray(file.read_bytes())
+    content[byte] ^= 1
+    file.write_bytes(content)
+    with pytest.raises(PythonException, match=reason):
+        corpus.documents().collect()
+
+
+def test_a_table_and_a_corpus_do_not_replace_each_other(spark, tmp_path):
+    docs, table, corpus = documents(spark, ["one"]), f"{tmp_path}/table", f"{tmp_path}/corpus"
+    overwrite_table(docs, table)
+    write_token_files(docs, corpus)
+    with pytest.raises(LocationError, match="other than token files"):
+        write_token_files(docs, table)
+    with pytest.raises(LocationError, match="other than a table"):
+        overwrite_table(docs, corpus)
+    assert rows_of(read_path(spark, table)) == rows_of(docs)
+    assert TokenFiles.open(spark, corpus).documents().count() == 1

@@ -24,13 +24,13 @@ from pyspark.sql.types import StructField, StructType
 from tonegauge.errors import LocationError
 from tonegauge.llm.batches import MEGABYTE, packed_ids
 from tonegauge.llm.frames import limit_batch_bytes, text_or_empty
-from tonegauge.llm.token_parts import PartReader, PartWriter, id_type
+from tonegauge.llm.token_parts import Checksum, PartReader, PartWriter, id_type
 from tonegauge.llm.tokenizing import Encoded, SharedTokenizer
 from tonegauge.operators.ranking import running_totals
 from tonegauge.sources import files
 from tonegauge.sources.versions import VERSIONS_FOLDER, Version, current_version, new_version
 
-_WRITTEN = "part string, documents long, tokens long"
+_WRITTEN = "part string, documents long, tokens long, checksum string"
 _MANIFEST = f"{_WRITTEN}, first_document long, first_token long"
 _DOCUMENT_FIELDS = "number long, start long, n_tokens long, ids binary"
 _READ_TOKENS = MEGABYTE
@@ -62,7 +62,7 @@ class TokenFiles:
         return np.dtype(self.version.notes["id_type"])
 
     def manifest(self) -> DataFrame:
-        """A row per ``part``: its size, and the documents and the tokens that come before it."""
+        """A row per ``part``: its size, its checksum, and the documents and tokens before it."""
         return self.spark.read.schema(_MANIFEST).parquet(f"{self.folder}/manifest")
 
     def part(self, name: str) -> PartReader:
@@ -74,6 +74,7 @@ class TokenFiles:
 
         ``start`` counts the ids of all documents before it, and ``n_tokens`` its own with the end
         id. ``ids`` holds them as little-endian unsigned 32-bit integers, whatever the files' type.
+        The read fails on a part whose ids or offsets have changed since they were written.
         """
         key = StructField.fromJson(self.version.notes["key"])
         schema = StructType([key, *StructType.fromDDL(_DOCUMENT_FIELDS)])
@@ -94,7 +95,7 @@ def write_token_files(
 
     Ids take 16 bits if the vocabulary allows it, and else 32. A part ends with the document that
     brings it to ``part_tokens``, so texts of any length stay whole. The files replace an earlier
-    corpus at ``location`` all at once.
+    corpus at ``location`` all at once; a table or a model there is refused.
 
     A null or empty text is the end id alone. Null keys come first, equal keys go by a hash of their
     texts, and repeated rows are all stored; even those are spread over tasks. Other columns are
@@ -103,7 +104,9 @@ def write_token_files(
     spark = docs.sparkSession
     if part_tokens < 1 or end_id < 0:
         raise ValueError("part_tokens must be positive, and end_id not negative")
-    if set(files.entry_names(spark, location)) - {VERSIONS_FOLDER}:
+    version = current_version(spark, location)
+    has_other_files = set(files.entry_names(spark, location)) - {VERSIONS_FOLDER}
+    if has_other_files or (version and "id_type" not in version.notes):
         raise LocationError(f"{location} holds something other than token files")
     limit_batch_bytes(spark)
     tokenizer = SharedTokenizer(spark, tokenizer_path)
@@ -160,24 +163,29 @@ def _write_parts(
                 rest = Encoded(rows[taken:], ids, offsets[taken:])
                 pending = rest if len(rest.rows) else next(encoded, None)
         sizes = {"documents": [part.documents], "tokens": [part.tokens]}
-        yield pa.record_batch({"part": [name], **sizes})
+        yield pa.record_batch({"part": [name], **sizes, "checksum": [str(part.checksum)]})
 
 
 def _read_parts(
     folder: str, dtype: np.dtype, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
-        part, first = PartReader(f"{folder}/{entry['part']}", dtype), 0
+        part, checksum, first = PartReader(f"{folder}/{entry['part']}", dtype), Checksum(), 0
         while first < len(part.keys):
             last = np.searchsorted(part.offsets[:-1], part.offsets[first] + _READ_TOKENS)
             offsets = part.offsets[first : last + 1]
+            ids = part.ids(offsets[0], offsets[-1])
+            checksum.add(ids, offsets[1:])
             yield pa.record_batch(
                 {
                     "key": part.keys[first:last],
                     "number": entry["first_document"] + np.arange(first, last),
                     "start": entry["first_token"] + offsets[:-1],
                     "n_tokens": np.diff(offsets),
-                    "ids": packed_ids(part.ids(offsets[0], offsets[-1]), np.diff(offsets)),
+                    "ids": packed_ids(ids, np.diff(offsets)),
                 }
             )
             first = last
+        # A manifest that was written without checksums has nulls here.
+        if entry["checksum"] not in (None, str(checksum)):
+            raise ValueError(f"{folder}/{entry['part']} does not match its checksum")

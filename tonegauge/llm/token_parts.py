@@ -10,6 +10,7 @@ The first two have no header, so ``numpy.memmap`` reads them as they are.
 from __future__ import annotations
 
 import uuid
+import zlib
 from contextlib import ExitStack
 from typing import Self
 
@@ -29,6 +30,20 @@ def id_type(largest_id: int) -> np.dtype:
     return np.dtype("<u2" if largest_id < 2**16 else "<u4")
 
 
+class Checksum:
+    """The CRC-32 of a part's ids and that of its documents' ends, however they are batched."""
+
+    def __init__(self) -> None:
+        self._of_ids = self._of_ends = 0
+
+    def __str__(self) -> str:
+        return f"{self._of_ids:08x}{self._of_ends:08x}"
+
+    def add(self, ids: np.ndarray, ends: np.ndarray) -> None:
+        """Take in the next documents, with both arrays as they lie in the files."""
+        self._of_ids, self._of_ends = zlib.crc32(ids, self._of_ids), zlib.crc32(ends, self._of_ends)
+
+
 class PartWriter:
     """Streams documents into a part. The files get their names only when all are complete.
 
@@ -46,6 +61,7 @@ class PartWriter:
         self._keys = self._open.enter_context(pa.ipc.new_file(keys, pa.schema({"key": key_type})))
         self._offsets.write(np.zeros(1, OFFSET_TYPE))
         self.documents = self.tokens = 0
+        self.checksum = Checksum()
 
     def __enter__(self) -> Self:
         return self
@@ -60,8 +76,11 @@ class PartWriter:
 
     def append(self, keys: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> None:
         """Add documents, of which number ``i`` is ``ids[offsets[i]:offsets[i + 1]]``."""
-        self._tokens.write(ids[offsets[0] : offsets[-1]].astype(self._dtype))
-        self._offsets.write((offsets[1:] - offsets[0] + self.tokens).astype(OFFSET_TYPE))
+        stored = ids[offsets[0] : offsets[-1]].astype(self._dtype)
+        ends = (offsets[1:] - offsets[0] + self.tokens).astype(OFFSET_TYPE)
+        self._tokens.write(stored)
+        self._offsets.write(ends)
+        self.checksum.add(stored, ends)
         self._keys.write(pa.record_batch({"key": keys}))
         self.documents += len(keys)
         self.tokens += int(offsets[-1] - offsets[0])
@@ -84,6 +103,8 @@ class PartReader:
         is_whole = len(self.offsets) == len(self.keys) + 1
         if not is_whole or self._tokens.size() != self.offsets[-1] * dtype.itemsize:
             raise ValueError(f"the files of {part} do not agree in length")
+        if self.offsets[0] or (self.offsets[1:] <= self.offsets[:-1]).any():
+            raise ValueError(f"the offsets of {part} do not rise from 0")
 
     def ids(self, start: int, end: int) -> np.ndarray:
         """The part's ids from ``start`` up to ``end``, without a copy where the file is mapped."""
