@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from dataclasses import replace
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -21,6 +22,7 @@ from tonegauge.llm.near_duplicates import (
     near_duplicate_groups,
     shared_buckets,
 )
+from tonegauge.llm.overlap import link_bounds
 from tonegauge.sources.tables import small_table
 
 PAIRS = Similarity(shingle_words=2)
@@ -40,12 +42,14 @@ def smallest_reachable(nodes, edges):
     return {node: root(node) for node in nodes}
 
 
+def shingle_set(text: str | None, width: int) -> set[str]:
+    parts = words(text, lower=True)
+    starts = range(max(1, len(parts) - width + 1)) if parts else ()
+    return {" ".join(parts[at : at + width]) for at in starts}
+
+
 def brute_force(texts: dict, width: int) -> list[tuple]:
-    sets = {}
-    for number, text in texts.items():
-        parts = words(text, lower=True)
-        starts = range(max(1, len(parts) - width + 1)) if parts else ()
-        sets[number] = {" ".join(parts[at : at + width]) for at in starts}
+    sets = {number: shingle_set(text, width) for number, text in texts.items()}
 
     def linked(a, b):
         if not a or 100 * min(len(a), len(b)) < 80 * max(len(a), len(b)):
@@ -129,14 +133,54 @@ def test_null_and_repeated_ids(spark):
     assert rows_of(kept.select("doc_id", "kept")) == [(3, "extra"), (7, "extra"), (None, "extra")]
 
 
-def test_a_row_that_repeats_often_is_compared_once(spark, monkeypatch):
-    confirm, compared = near_duplicates._confirm, []
+@pytest.fixture
+def compared(monkeypatch):
+    """How many texts travel to be compared: within blocks, and then across them."""
+    confirm, counts = near_duplicates._confirm, []
 
     def counting(rows, similarity):
-        compared.append(rows.count())
+        counts.append(rows.count())
         return confirm(rows, similarity)
 
     monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    return counts
+
+
+def form_letters(count, own_words):
+    """Texts that share 80 word pairs. With 10 words of their own, their similarity is 0.8."""
+    return [f"{prose('form', 81)} {prose((own_words, n), own_words)}" for n in range(count)]
+
+
+def test_a_family_just_under_the_threshold_stays_in_its_blocks(spark, compared):
+    groups = check(spark, form_letters(300, 11), replace(PAIRS, block_documents=10))
+    assert all(kept for *_, kept in groups)
+    assert len(compared) == 1
+
+
+def test_links_at_the_threshold_are_found_inside_such_a_family(spark, compared):
+    texts = form_letters(120, 12) + form_letters(3, 10) + form_letters(1, 9) + form_letters(2, 11)
+    groups = check(spark, texts, replace(PAIRS, block_documents=4))
+    assert [component for _, _, component, _ in groups] == [*range(120), *[120] * 6]
+    assert compared[1] <= 6 * 5
+
+
+def test_bounds_equal_a_plain_search_for_the_largest_partner(spark):
+    texts = [*ODD_TEXTS, *(prose(n, 3 * n, 9) for n in range(20)), prose(0, 50_000, 300)]
+    rows = [(number, number // 3, text) for number, text in enumerate(texts)]
+    sets = [shingle_set(text, 2) for text in texts]
+    expected = []
+    for number, label, _ in rows:
+        size = len(sets[number])
+        others = set().union(*(sets[other] for other, theirs, _ in rows if theirs != label))
+        if shared := len(sets[number] & others):
+            reach = max(n for n in range(-size, 2 * size) if 5 * shared >= 4 * (size + n - shared))
+            expected.append((number, size, reach, reach < size))
+    table = small_table(spark, rows, "doc_id long, label long, text string")
+    assert sorted(rows_of(link_bounds(table, 2, Fraction(4, 5)).table)) == expected
+    assert not link_bounds(table.limit(0), 2, Fraction(4, 5)).rows
+
+
+def test_a_row_that_repeats_often_is_compared_once(spark, compared):
     text = prose(0, 100)
     docs = documents(spark, [text] * 300 + [altered(text, 0, 1)], [2] * 300 + [1])
     found = near_duplicate_groups(docs).select("doc_id", "component_id")
@@ -152,7 +196,7 @@ def test_a_large_unlinked_bucket_is_joined_by_many_tasks(spark, monkeypatch):
 
     cells = spark.range(1000).selectExpr(
         "id div 1000 AS key", "id % 100 AS block", "id AS label", "0L AS largest", "1000L AS n"
-    )
+    ).selectExpr("*", "50 AS size", "60 AS reach", "false AS needs_smaller")
     join, per_task = type(cells).join, []
     monkeypatch.setattr(type(cells), "join", watched_join)
     shuffled = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}

@@ -7,7 +7,8 @@
 3. Documents that share keys are compared on their full sets, in blocks of bounded size. A block
    returns only the links that merge groups, never all its pairs.
 4. Candidates that are still in different groups and never met in a block are compared too, so
-   the size of a block loses no link.
+   the size of a block loses no link. Where they are many, as in a family of form letters, set
+   sizes and unshared shingles first rule out the meetings that cannot give one.
 """
 
 from __future__ import annotations
@@ -32,12 +33,15 @@ from tonegauge.llm.frames import (
     matching,
     text_or_empty,
 )
+from tonegauge.llm.overlap import link_bounds
 from tonegauge.llm.shingles import CHUNK_SYMBOLS, SYMBOL_BITS
 from tonegauge.operators.joins import attach_totals
 from tonegauge.operators.sizing import Measured, measure
 from tonegauge.sources.workspace import materialize
 
 _SKETCH_SCHEMA = "doc_id long, n_shingles long, digest binary, signature array<long>"
+# Bounds that rule out no link.
+_NO_BOUNDS = {"size": 0, "reach": 0, "needs_smaller": False}
 
 
 @dataclass(frozen=True)
@@ -68,6 +72,11 @@ class Similarity:
         """Signatures that differ in at most this many symbols are certain to be compared."""
         return self.chunks * (self.chunk_errors + 1) - 1
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a fraction, so that a similarity equal to it links."""
+        return max(Fraction(self.threshold).limit_denominator(10**6), Fraction(1, 10**6))
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -240,6 +249,25 @@ def _link_across_blocks(
     labelled = measure(relabel(unlinked, within))
     entries = buckets.join(join_side(labelled), "doc_id")
     cells = measure(entries.groupBy("key", "block", "label").count()).table
+    unsettled = _unsettled_buckets(cells)
+    if not unsettled.rows:
+        return None
+
+    texts = candidates.join(join_side(labelled), ["doc_id", "block"])
+    # Bounds cost a shuffle of shingles, which pays only if texts would travel to many blocks.
+    if unsettled.table.where(F.col("strays") > similarity.block_documents).isEmpty():
+        no_bounds = {name: F.lit(value) for name, value in _NO_BOUNDS.items()}
+        cells = attach_totals(cells, unsettled, ["key"], "n").withColumns(no_bounds)
+    else:
+        cells = _bounded_cells(attach_totals(entries, unsettled, ["key"], "n"), texts, similarity)
+    visits = measure(_visits(cells, similarity.block_documents))
+    if not visits.rows:
+        return None
+    return _confirm(texts.join(join_side(visits), ["block", "label"]), similarity)
+
+
+def _unsettled_buckets(cells: DataFrame) -> Measured:
+    """The buckets with several groups and blocks. ``strays`` are outside the ``largest`` group."""
     spans = (
         cells.groupBy("key", "label")
         .agg(F.sum("count").alias("n"), F.min("block").alias("low"), F.max("block").alias("high"))
@@ -247,39 +275,53 @@ def _link_across_blocks(
         .agg(
             ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("is_unsettled"),
             F.max_by("label", "n").alias("largest"),
+            (F.sum("n") - F.max("n")).alias("strays"),
             F.sum("n").alias("n"),
         )
     )
-    unsettled = measure(spans.where("is_unsettled"))
-    if not unsettled.rows:
-        return None
+    return measure(spans.where("is_unsettled").drop("is_unsettled"))
+
+
+def _bounded_cells(entries: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The cells of the unsettled buckets' entries, each with bounds that hold for all its texts."""
+    ids = measure(entries.select("doc_id").distinct())
+    unsettled_texts = matching(texts, F.col("doc_id"), ids, "semi")
+    bounds = link_bounds(unsettled_texts, similarity.shingle_words, similarity.exact_threshold)
+    return materialize(
+        entries.join(join_side(bounds), "doc_id")
+        .groupBy("key", "n", "largest", "block", "label")
+        .agg(*_widest_bounds(), F.bool_and("needs_smaller").alias("needs_smaller"))
+    )
 
-    visits = _visits(attach_totals(cells, unsettled, ["key"], "n"), similarity.block_documents)
-    texts = candidates.join(join_side(labelled), ["doc_id", "block"])
-    return _confirm(texts.join(join_side(measure(visits)), ["block", "label"]), similarity)
+
+def _widest_bounds() -> list[Column]:
+    return [F.min("size").alias("size"), F.max("reach").alias("reach")]
 
 
 def _visits(cells: DataFrame, part_documents: int) -> DataFrame:
     """Each cell with the pairs of blocks, as ``task``, in which it must be compared.
 
     A bucket of ``n`` documents is joined in parts of about ``part_documents``, each of which meets
-    all its blocks. So no task pairs up a whole bucket, however large it is.
+    all its blocks. So no task pairs up a whole bucket, however large it is. A cell skips the blocks
+    whose sizes are beyond its reach, and those that do not reach its own size.
     """
     parts = F.ceil(F.col("n") / part_documents)
+    # Cells that share a bit need not meet: both are of the largest group, or need a smaller set.
     in_largest = F.col("label") == F.col("largest")
-    # A bucket's largest group need not meet itself, so it visits only the blocks of the others.
-    welcome = F.when(in_largest, F.lit([False])).otherwise(F.lit([False, True]))
+    cells = cells.withColumn("bits", in_largest.cast("int") + 2 * F.expr("int(needs_smaller)"))
     hosts = (
-        cells.select("key", "n", "block", F.explode(welcome).alias("in_largest"))
-        .distinct()
-        .select("key", "in_largest", "block", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .toDF("key", "in_largest", "host", "part")
+        cells.withColumn("welcome", F.explode(F.lit([0b00, 0b01, 0b10, 0b11])))
+        .where("welcome & bits = 0")
+        .groupBy("key", "n", "welcome", "block")
+        .agg(*_widest_bounds())
+        .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .drop("n")
+        .toDF("key", "bits", "host", "host_size", "host_reach", "part")
     )
-    part = F.pmod(F.xxhash64("block", "label"), parts)
     return (
-        cells.withColumns({"in_largest": in_largest, "part": part})
-        .join(hosts, ["key", "in_largest", "part"])
-        .where(F.col("block") != F.col("host"))
+        cells.withColumn("part", F.pmod(F.xxhash64("block", "label"), parts))
+        .join(hosts, ["key", "bits", "part"])
+        .where("block != host AND size <= host_reach AND host_size <= reach")
         .select("block", "label", F.sort_array(F.array("block", "host")).alias("task"))
         .distinct()
     )
@@ -288,7 +330,7 @@ def _visits(cells: DataFrame, part_documents: int) -> DataFrame:
 def _confirm(rows: DataFrame, similarity: Similarity) -> Measured:
     """The components that labels form once the texts of each ``task`` are compared exactly."""
     width, chunks, errors = similarity.shingle_words, similarity.chunks, similarity.chunk_errors
-    threshold = Fraction(similarity.threshold).limit_denominator(1_000_000)
+    threshold = similarity.exact_threshold
 
     def compare(block: pa.Table) -> pa.Table:
         before = block["label"].to_numpy()
