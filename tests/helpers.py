@@ -6,14 +6,16 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tonegauge.sources import files, versions
 from tonegauge.sources.schemas import INPUT_SCHEMAS
 from tonegauge.sources.tables import small_table
 
@@ -116,6 +118,27 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def stop_at(patch, step):
+    """Stop the writer before its ``step``-th action on storage, as abruptly as a kill would."""
+    steps = count()
+
+    def guarded(action):
+        def run(*arguments):
+            if next(steps) == step:
+                raise InterruptedError
+            result = action(*arguments)
+            if next(steps) == step:
+                raise InterruptedError
+            return result
+
+        return run
+
+    patch.setattr(versions.Draft, "discard", lambda _: None)
+    patch.setattr(DataFrameWriter, "save", guarded(DataFrameWriter.save))
+    for name in ("create_whole", "rename"):
+        patch.setattr(files, name, guarded(getattr(files, name)))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def spelled(kind: pa.DataType) -> str:
         return f"array<{kind.value_type}>" if pa.types.is_list(kind) else str(kind)

@@ -7,12 +7,11 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.helpers import rows_of
+from tests.helpers import rows_of, stop_at
 from tonegauge.errors import ConflictError, LocationError
-from tonegauge.sources import files, versions
+from tonegauge.sources import versions
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.tables import (
     FILE_FORMATS,
@@ -32,27 +31,6 @@ def new_rows(spark):
     return spark.range(5, 8, numPartitions=3).withColumn("note", F.lit("new"))
 
 
-def stop_at(patch, step):
-    """Stop the writer before its ``step``-th action on storage, as abruptly as a kill would."""
-    steps = count()
-
-    def guarded(action):
-        def run(*arguments):
-            if next(steps) == step:
-                raise InterruptedError
-            result = action(*arguments)
-            if next(steps) == step:
-                raise InterruptedError
-            return result
-
-        return run
-
-    patch.setattr(versions.Draft, "discard", lambda _: None)
-    patch.setattr(DataFrameWriter, "save", guarded(DataFrameWriter.save))
-    for name in ("create_whole", "rename"):
-        patch.setattr(files, name, guarded(getattr(files, name)))
-
-
 @pytest.mark.parametrize("is_plain", [False, True])
 def test_a_stop_at_any_step_leaves_a_whole_table_and_blocks_nothing(spark, tmp_path, is_plain):
     seen = []

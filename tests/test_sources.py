@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -15,6 +16,7 @@ from tonegauge.sources import workspace
 from tonegauge.sources.inputs import Inputs
 from tonegauge.sources.keyed import KeyedTable, read_keyed_table
 from tonegauge.sources.tables import FILE_FORMATS, overwrite_table, read_path, small_table
+from tonegauge.sources.versions import current_version, unused_folders
 
 VERSIONS = "id bigint, version int, note string"
 
@@ -130,14 +132,15 @@ def test_merging_keeps_the_greatest_version(spark, keyed):
     expected = [(1, 2, "b"), (2, 2, None), (3, 1, "new")]
     assert merge(keyed, *late_and_new) == expected
     assert merge(keyed, *late_and_new) == expected
-    assert rows_of(read_keyed_table(spark, keyed.path, ["id"])) == expected
+    assert rows_of(read_keyed_table(spark, keyed.path)) == expected
 
 
 def test_compaction_bounds_the_stored_versions(keyed, tmp_path):
     eager = replace(keyed, min_compaction_bytes=0)
     for version in range(8):
         assert merge(eager, (1, version, "a"), (2, 0, "b")) == [(1, version, "a"), (2, 0, "b")]
-    assert len(list(tmp_path.rglob("*.parquet"))) <= 5
+    unused = unused_folders(keyed.spark, keyed.path, keep=2)
+    assert sum(str(file.parent) not in unused for file in tmp_path.rglob("*.parquet")) <= 5
 
 
 def test_an_interrupted_compaction_loses_nothing(keyed, tmp_path):
@@ -145,7 +148,8 @@ def test_an_interrupted_compaction_loses_nothing(keyed, tmp_path):
     merge(keyed, (1, 2, "b"))
     keyed.compact()
     # As if the compaction had stopped before it wrote any rows.
-    for path in [*tmp_path.glob("table/odd/*.parquet"), *tmp_path.rglob("_GENERATION*")]:
+    compacted = current_version(keyed.spark, keyed.path)
+    for path in [*Path(compacted.folder).glob("*.parquet"), *tmp_path.rglob("*3.json*")]:
         path.unlink()
     expected = [(1, 2, "b"), (2, 1, "c"), (3, 1, "a")]
     assert merge(keyed, (2, 1, "c")) == expected

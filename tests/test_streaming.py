@@ -14,7 +14,7 @@ from tonegauge.errors import LocationError
 from tonegauge.plans import export_sql, streams_sql
 from tonegauge.sources.inputs import Inputs
 from tonegauge.streaming import export, scored
-from tonegauge.streaming.running import StreamOptions
+from tonegauge.streaming.running import StreamOptions, append_batches
 
 
 def backdate(path, days=45):
@@ -85,6 +85,26 @@ def test_state_survives_a_stop(awkward_dir, run_with_a_stop, name, start, sql):
     assert_same_rows(run_with_a_stop(name, start), run_sql(sql, awkward_dir))
 
 
+def test_a_restart_keeps_finished_files_and_sets_unfinished_ones_aside(spark, tmp_path):
+    spark.range(5).coalesce(1).write.parquet(str(tmp_path / "source"))
+    tables = [tmp_path / "finished", tmp_path / "stopped"]
+
+    def run():
+        rows = spark.readStream.schema("id long").parquet(str(tmp_path / "source"))
+        outputs = {str(table): lambda batch: batch for table in tables}
+        return append_batches(rows, outputs, StreamOptions(str(tmp_path / "checkpoint"))).result()
+
+    early_reader = run()
+    written = {file.name for table in tables for file in table.rglob("*.parquet")}
+    # As if the stream had stopped while it wrote its second table.
+    for mark in [*(tmp_path / "checkpoint" / "commits").iterdir(), *tables[1].rglob("_SUCCESS")]:
+        mark.unlink()
+    run()
+    assert written < {file.name for table in tables for file in table.rglob("*.parquet")}
+    for stored in (early_reader, *(spark.read.parquet(str(table)) for table in tables)):
+        assert_same_rows(stored.select("id"), spark.range(5))
+
+
 def test_copies_of_an_alert_in_two_batches_raise_one(spark, awkward_dir, tmp_path):
     row = read_rows(awkward_dir, "scored_feedback")[0]
     contradiction = row | {"survey_score": 5, "predicted_sentiment_score": 1}

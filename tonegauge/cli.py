@@ -30,6 +30,7 @@ from tonegauge.plans.catalog import all_queries
 from tonegauge.session import build_session
 from tonegauge.sources import versions
 from tonegauge.sources.inputs import Inputs
+from tonegauge.sources.keyed import KeyedTable
 from tonegauge.sources.schemas import INPUT_SCHEMAS
 from tonegauge.sources.tables import (
     DEFAULT_FORMAT,
@@ -102,6 +103,7 @@ def build_parser() -> ArgumentParser:
         ("locate", _locate, _add_location_argument, _add_side_argument),
         ("versions", _versions, _add_location_argument, _add_retention_arguments),
         ("restore", _restore, _add_location_argument, _add_version_argument),
+        ("compact", _compact, _add_location_argument),
         ("list", _list_queries),
         ("query", _query, _add_input_arguments, fmt, _add_query_arguments),
     ):
@@ -252,8 +254,10 @@ def _stream(args: Namespace) -> None:
 
 def _locate(args: Namespace) -> None:
     """Print the folder with a stored table's current files, for other tools to read."""
-    folder = stored_version(build_session(), args.location).folder
-    print(side_folder(folder, args.side) if args.side else folder)
+    version = stored_version(build_session(), args.location)
+    if "keys" in version.notes and version.needs:
+        raise LocationError(f"the rows of {args.location} lie in several folders; compact it first")
+    print(side_folder(version.folder, args.side) if args.side else version.folder)
 
 
 def _versions(args: Namespace) -> None:
@@ -273,6 +277,11 @@ def _restore(args: Namespace) -> None:
     restore_table(build_session(), args.location, args.version)
 
 
+def _compact(args: Namespace) -> None:
+    """Fold a keyed table into one folder of plain files that hold just its current rows."""
+    KeyedTable.open(build_session(), args.location).compact()
+
+
 def _list_queries(_: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in all_queries().items():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -245,9 +246,15 @@ def name_version(spark: SparkSession, name: str, version: Version) -> None:
 def write_files(
     df: DataFrame, folder: str, fmt: str = DEFAULT_FORMAT, partition_by: Sequence[str] = ()
 ) -> None:
-    """Write plain files to one of a job's own folders, over what a stopped attempt left there."""
-    writer = df.write.format(fmt).mode("overwrite").partitionBy(*partition_by)
-    writer.options(partitionOverwriteMode="static", **format_options(fmt)).save(folder)
+    """Write plain files to one of a job's own folders.
+
+    What a stopped attempt left there is kept beside it, under a name that readers skip.
+    """
+    spark = df.sparkSession
+    if files.exists(spark, folder):
+        parent = files.qualified(spark, folder).rpartition("/")[0]
+        files.rename(spark, folder, f"{parent}/_stopped-{uuid.uuid4().hex}")
+    df.write.format(fmt).partitionBy(*partition_by).options(**format_options(fmt)).save(folder)
 
 
 def create_table(df: DataFrame, path: str) -> None:

@@ -57,8 +57,9 @@ def append_batches(
 ) -> RunningStream:
     """Append ``step(batch)`` to the table at each path; the first table is the stream's result.
 
-    A batch is read once. It has its own folder in every table and replaces it when repeated, so a
-    stop between two writes neither loses nor doubles a row.
+    A batch is read once. It has its own folder in every table, and when repeated it writes only
+    those that it had not finished. So a stop between two writes neither loses nor doubles a row,
+    and a restart takes no finished file from under a reader.
     """
     spark = rows.sparkSession
     result_path, result_step = next(iter(outputs.items()))
@@ -68,7 +69,7 @@ def append_batches(
         with _kept(batch):
             spread = _spread(batch)
             for path, step in outputs.items():
-                write_files(step(spread), f"{path}/{_BATCH}={batch_id}")
+                _write_batch(step(spread), path, batch_id)
 
     def read() -> DataFrame:
         if files.is_empty(spark, result_path):
@@ -100,7 +101,7 @@ def append_unseen(rows: DataFrame, path: str, key: str, options: StreamOptions)
             is_near = F.col(key).between(lowest, highest)
             seen = stored(batch.sparkSession).where((F.col(_BATCH) < batch_id) & is_near)
             unseen = batch.distinct().join(seen, batch.columns, "left_anti")
-            write_files(unseen, f"{path}/{_BATCH}={batch_id}")
+            _write_batch(unseen, path, batch_id)
 
     return RunningStream(_start(rows, write, options), lambda: stored(spark).drop(_BATCH))
 
@@ -122,6 +123,12 @@ def apply_batches(
     return RunningStream(_start(rows, lambda batch, _: apply(batch), options), read)
 
 
+def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    folder = f"{path}/{_BATCH}={batch_id}"
+    if not files.is_finished(rows.sparkSession, folder):
+        write_files(rows, folder)
+
+
 @contextmanager
 def _kept(batch: DataFrame) -> Iterator[None]:
     """Cache a batch while it is written. A lost executor's part is read again from its files."""
