@@ -7,6 +7,7 @@ import pytest
 from tests.helpers import rows_of
 from tonegauge import cli
 from tonegauge.plans import learning
+from tonegauge.sources.keyed import read_keyed_table
 from tonegauge.sources.tables import overwrite_table, read_path, read_version, stored_version
 from tonegauge.sources.versions import current_folder
 
@@ -16,7 +17,6 @@ from tonegauge.sources.versions import current_folder
     [
         ("prepare", "", "new_sentiment_score"),
         ("screen", "outcome=rejected", "missing_column"),
-        ("merge-latest", "even", "updated"),
         ("refresh", "rankings", "place"),
         ("aspects --aspect speed=quick,slow", "", "aspect_text"),
         ("evaluate", "scorecard", "weighted_f1"),
@@ -35,6 +35,14 @@ def test_a_command_stores_its_table(spark, small_dir, tmp_path, command, table,
     assert not stored.isEmpty()
 
 
+def test_merging_stores_one_row_per_response(spark, small_dir, tmp_path):
+    assert cli.main(["merge-latest", "--inputs", small_dir, "--output", str(tmp_path)]) == 0
+    stored = read_keyed_table(spark, str(tmp_path))
+    ids = spark.read.parquet(f"{small_dir}/raw_feedback.parquet").select("id").distinct()
+    assert "updated" in stored.columns
+    assert stored.count() == ids.count() > 0
+
+
 def test_scores_are_published_over_an_older_table(spark, small_dir, tmp_path):
     scored, published = str(tmp_path / "scored"), str(tmp_path / "published")
     spark.range(3).toDF("older").write.parquet(published)
