@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 
 from tests.plain_network import activation
 from tonegauge.models import descent
+from tonegauge.models.batches import make_batches, window_parts
 from tonegauge.models.convolution import make_windows, predict
 from tonegauge.models.settings import CnnSettings, EarlyStopping, Sharding, best_epoch
 
@@ -101,6 +103,48 @@ def test_deferred_embedding_steps_equal_plain_adam():
     assert weights == pytest.approx(expected, abs=1e-7)
 
 
+def test_equal_windows_of_a_row_get_its_gradient_once():
+    sequences, labels = [[4] * 6, [1, 2] * 3], LABELS[:2]
+    weights, keep = random_weights(), np.ones((2, 2, SETTINGS.num_filters))
+    gradient = np.zeros_like(weights)
+    views = (descent.layer_views(part, SETTINGS) for part in (weights, gradient))
+    batch = windows_of(sequences)
+    _, gradient[:WORDS] = descent.batch_gradients(weights[:WORDS], batch, labels, keep, *views)
+    assert gradient == pytest.approx(numeric_gradient(weights, sequences, labels), abs=1e-6)
+
+
+@pytest.mark.parametrize("size", [1, 3, 8, 600])
+def test_batches_prepared_together_equal_those_prepared_alone(size):
+    windows, rows = windows_of(SEQUENCES * 157), len(SEQUENCES) * 157
+    random, alone = np.random.default_rng(3), np.random.default_rng(3)
+    batches = make_batches(windows, replace(SETTINGS, batch_size=size), random, LABELS.dtype)
+    for start, batch in zip(range(0, rows, size), batches, strict=True):
+        stop = min(start + size, rows)
+        own = windows.rows(start, stop)
+        words, ids = np.unique(own.ids, return_inverse=True)
+        own = own._replace(ids=ids.reshape(own.ids.shape))
+        keep = 2.0 * (alone.random((2, stop - start, SETTINGS.num_filters)) >= 0.5)
+        parts = window_parts(own, SETTINGS.filter_sizes, len(words))
+        assert batch.rows == slice(start, stop)
+        np.testing.assert_equal(batch[1:], (words, own, parts, keep))
+
+
+def test_weights_sent_to_a_task_train_with_the_dtype_that_has_fast_loops(monkeypatch):
+    def watched(vectors, *args, **options):
+        dtypes.append(vectors.dtype)
+        return batch_gradients(vectors, *args, **options)
+
+    dtypes, batch_gradients = [], descent.batch_gradients
+    monkeypatch.setattr(descent, "batch_gradients", watched)
+    local = random_weights().astype(np.float32)
+    sent = pickle.loads(pickle.dumps(local))
+    for weights in (local, sent):
+        random = np.random.default_rng(4)
+        descent.run_batches(weights, SETTINGS, windows_of(SEQUENCES), LABELS, random)
+    assert {dtype is np.dtype(np.float32) for dtype in dtypes} == {True}
+    assert np.array_equal(sent, local)
+
+
 def test_early_stopping_keeps_the_first_of_equal_losses():
     losses = [0.9, 0.5, 0.5, 0.6]
     assert [EarlyStopping().is_due(losses[:n]) for n in range(5)] == [False] * 4 + [True]
