@@ -242,6 +242,24 @@ def test_the_examples_are_dealt_once_for_all_networks(responses, tmp_path, monke
     assert seen.value == examples.table.count()
 
 
+def test_networks_get_tasks_of_their_own_and_the_longest_start_first(
+    responses, tmp_path, monkeypatch
+):
+    def watched(frame, function, schema):
+        if starts := getattr(function, "args", None):
+            teams.append([number for number, *_ in starts[0]])
+        return map_in_arrow(frame, function, schema)
+
+    examples = store_examples(responses, TEXT, LABEL, SMALL, THREE_SHARDS, str(tmp_path))
+    shapes = [replace(SMALL, num_filters=n, batch_size=size) for n in (2, 8) for size in (8, 4)]
+    teams, map_in_arrow = [], type(responses).mapInArrow
+    monkeypatch.setattr(type(responses), "mapInArrow", watched)
+    # With one task per shard, one of the two cores would be idle for half of the wave.
+    with_cores(monkeypatch, 2)
+    train_epoch(examples, [Network.untrained(shape, examples) for shape in shapes], 1)
+    assert teams == [[3], [2], [1], [0]]
+
+
 def test_filters_beyond_the_limit_name_the_setting_that_admits_them(spark, small_dir):
     with settings(spark, {FILTER_WEIGHTS.key: 10}):
         with pytest.raises(DataQualityError, match=FILTER_WEIGHTS.key):
