@@ -113,6 +113,45 @@ def test_equal_windows_of_a_row_get_its_gradient_once():
     assert gradient == pytest.approx(numeric_gradient(weights, sequences, labels), abs=1e-6)
 
 
+def gradient_of_responsive_filters(weights, shape, keep):
+    """The gradient with biases so high that only ``keep`` decides which filters are idle."""
+    gradient = np.full_like(weights, np.nan)
+    layers, gradients = (descent.layer_views(part, shape) for part in (weights, gradient))
+    for bank in layers[0]:
+        bank.bias[:] = 5
+    gradient[WORDS + sum(shape.filter_sizes) * shape.num_filters :] = 0
+    _, gradient[:WORDS] = descent.batch_gradients(
+        weights[:WORDS], windows_of(SEQUENCES), LABELS, keep, layers, gradients
+    )
+    return gradient
+
+
+@pytest.mark.parametrize("narrow", [(0, 0, 0), (0, 2, 0), (2, 2, 0), (2, 2, 2)])
+@pytest.mark.parametrize("wide", [(0, 0, 0), (2, 0, 2), (2, 2, 2)])
+def test_gradients_are_exact_with_any_number_of_idle_filters(narrow, wide):
+    weights = random_weights()
+    keep = np.array([[narrow], [wide]], float).repeat(len(SEQUENCES), axis=1)
+    gradient = gradient_of_responsive_filters(weights, SETTINGS, keep)
+    assert gradient == pytest.approx(numeric_gradient(weights, SEQUENCES, LABELS, keep), abs=1e-6)
+
+
+def test_idle_filters_are_multiplied_only_on_the_way_forward(monkeypatch):
+    def counted(first, second, **options):
+        product = matmul(first, second, **options)
+        multiplications[-1] += product.size * first.shape[-1]
+        return product
+
+    shape, multiplications, matmul = replace(SETTINGS, num_filters=32), [], np.matmul
+    monkeypatch.setattr(np, "matmul", counted)
+    for kept in (32, 2):
+        multiplications.append(0)
+        keep = np.zeros((2, len(SEQUENCES), shape.num_filters))
+        keep[:, :, :kept] = 2
+        weights = descent.initial_weights(shape, WORDS, 3).astype(float)
+        gradient_of_responsive_filters(weights, shape, keep)
+    assert multiplications[1] < 0.45 * multiplications[0]
+
+
 @pytest.mark.parametrize("size", [1, 3, 8, 600])
 def test_batches_prepared_together_equal_those_prepared_alone(size):
     windows, rows = windows_of(SEQUENCES * 157), len(SEQUENCES) * 157
