@@ -184,6 +184,20 @@ def test_weights_sent_to_a_task_train_with_the_dtype_that_has_fast_loops(monkeyp
     assert np.array_equal(sent, local)
 
 
+@pytest.mark.parametrize("size", [1, 4, 8])
+@pytest.mark.parametrize("shape", [SETTINGS, replace(SETTINGS, embedding_dim=100, num_filters=64)])
+def test_twins_end_bit_for_bit_as_each_would_alone(shape, size):
+    shape, rates = replace(shape, batch_size=size), [0.5, 0.6, 0]
+    rows = windows_of(SEQUENCES * 11), np.tile(LABELS, 11)
+    alone = [descent.initial_weights(replace(shape, seed=seed), WORDS, 3) for seed in range(3)]
+    together = np.stack(alone)
+    errors = descent.run_batches(together, shape, *rows, np.random.default_rng(5), rates)
+    for twin, (rate, weights) in enumerate(zip(rates, alone)):
+        own, random = replace(shape, dropout_rate=rate), np.random.default_rng(5)
+        assert np.array_equal(errors[twin], descent.run_batches(weights, own, *rows, random))
+        assert np.array_equal(together[twin], weights)
+
+
 def test_early_stopping_keeps_the_first_of_equal_losses():
     losses = [0.9, 0.5, 0.5, 0.6]
     assert [EarlyStopping().is_due(losses[:n]) for n in range(5)] == [False] * 4 + [True]

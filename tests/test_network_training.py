@@ -260,6 +260,29 @@ def test_networks_get_tasks_of_their_own_and_the_longest_start_first(
     assert teams == [[3], [2], [1], [0]]
 
 
+def test_twins_share_their_tasks_unless_cores_would_be_idle(responses, tmp_path, monkeypatch):
+    def watched(frame, function, schema):
+        if starts := getattr(function, "args", None):
+            teams.append([number for number, *_ in starts[0]])
+        return map_in_arrow(frame, function, schema)
+
+    def trained(cores):
+        teams.clear()
+        with_cores(monkeypatch, cores)
+        results = train_epoch(examples, [Network.untrained(shape, examples) for shape in shapes], 1)
+        return [(result.network.weights.tobytes(), result.loss, result.mae) for result in results]
+
+    examples = store_examples(responses, TEXT, LABEL, SMALL, THREE_SHARDS, str(tmp_path))
+    shapes = Grid([(1, 3)], [6], [0.5, 0.6], [4, 8], base=SMALL).trials()
+    teams, map_in_arrow = [], type(responses).mapInArrow
+    monkeypatch.setattr(type(responses), "mapInArrow", watched)
+    together = trained(cores=1)
+    assert teams == [[0, 2], [1, 3]]
+    assert trained(cores=12) == together
+    assert teams == [[0], [2], [1], [3]]
+    assert len(set(together)) == len(shapes)
+
+
 def test_filters_beyond_the_limit_name_the_setting_that_admits_them(spark, small_dir):
     with settings(spark, {FILTER_WEIGHTS.key: 10}):
         with pytest.raises(DataQualityError, match=FILTER_WEIGHTS.key):
